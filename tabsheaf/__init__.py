@@ -1,6 +1,6 @@
 """Many unrelated tabular datasets in one Spark table, with a catalog and typed views."""
 
-from tabsheaf.model import Dataset, Field, UnknownDataset
+from tabsheaf.dataset import Dataset, Field, UnknownDataset
 from tabsheaf.session import build_session
 from tabsheaf.store import Store
 

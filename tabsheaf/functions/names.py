@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabsheaf.functions.text import normalize_term, strip_accents
 
 VIEW_PREFIX = "vw_"
+UNNAMED_COLUMN = "col"
 
 
 def urn(namespace: Column, name: Column) -> Column:
@@ -46,5 +47,5 @@ def column_names(field_names: Column) -> Column:
         free = F.when(F.array_contains(taken, name), F.array_except(numbered, taken)[0]).otherwise(name)
         return F.concat(taken, F.array(free))
 
-    wanted = F.transform(field_names, lambda name: F.regexp_replace(base_name(name), r"\A\z", "col"))
+    wanted = F.transform(field_names, lambda name: F.regexp_replace(base_name(name), r"\A\z", UNNAMED_COLUMN))
     return F.aggregate(wanted, F.array().cast("array<string>"), take_free_name)

@@ -14,6 +14,11 @@ SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
 SIZE_LIMIT = 10240
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Exact integer division, towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def round_decimal(value: Column, digits: int = 0, mode: str = "dec") -> Column:
     """Round a float by its shortest decimal form, halves away from zero. Any mode but 'dec' gives NaN."""
     return F.round(value, digits) if mode == "dec" else F.lit(math.nan)
@@ -25,35 +30,35 @@ def percent(part: Column, whole: Column, digits: int | None = None, null_as_zero
     A null operand gives 0 (or null), a zero part gives 0 and a zero whole gives infinity. With
     `digits`, the exact quotient is rounded, halves away from zero.
     """
-    quotient = part.cast("double") * 100 / whole.cast("double")
+    share = part.cast("double") * 100 / whole.cast("double")
     if digits is not None and digits >= 0:
-        quotient = F.coalesce(_exactly_rounded_percent(part, whole, digits), F.round(quotient, digits))
+        share = F.coalesce(_percent_units(part, whole, digits) / 10.0**digits, F.round(share, digits))
     return (
         F.when(part.isNull() | whole.isNull(), F.lit(0.0 if null_as_zero else None))
         .when(part == 0, 0.0)
         .when(whole == 0, math.inf)
-        .otherwise(quotient)
+        .otherwise(share)
     )
 
 
 def percent_int(part: Column, whole: Column) -> Column:
-    """`percent` rounded to a whole number; null where it is infinite."""
-    return percent(part, whole, digits=0).try_cast("bigint")
+    """`percent` rounded to a whole number; null where that is infinite or beyond 64 bits."""
+    return F.coalesce(_percent_units(part, whole, 0), F.round(percent(part, whole)).try_cast("bigint"))
 
 
-def _exactly_rounded_percent(part: Column, whole: Column, digits: int) -> Column:
-    """Null where the operands or the result are too large for decimal arithmetic.
+def _percent_units(part: Column, whole: Column, digits: int) -> Column:
+    """The exactly rounded percentage in units of its last digit; null where decimal arithmetic cannot hold it.
 
     Decimal division rounds its result, and rounding that again can go the wrong way. Cutting the
     quotient one digit after the last wanted one decides every half correctly.
     """
     shift = digits + 3
     if shift > 18:
-        return F.lit(None).cast("double")
+        return F.lit(None).cast("bigint")
     scaled = part.try_cast(f"decimal({36 - shift},18)") * F.lit(10**shift).cast(f"decimal({shift + 1},0)")
     divisor = whole.try_cast("decimal(38,18)")
-    in_range = F.abs(scaled.cast("double")) < F.abs(divisor.cast("double")) * 1e18
-    return F.when(in_range, F.round(F.call_function("div", scaled, divisor), -1) / 10 ** (digits + 1))
+    in_range = F.abs(scaled.cast("double")) < F.abs(divisor.cast("double")) * 9e18
+    return F.when(in_range, quotient(F.round(quotient(scaled, divisor), -1), 10))
 
 
 def size_label(n_bytes: Column) -> Column:

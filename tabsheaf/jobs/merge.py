@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsheaf.dataset import Dataset
 from tabsheaf.functions.arrays import has_null
 from tabsheaf.functions.binding import with_evaluated
 from tabsheaf.functions.cells import cells_at, chunk_rows, field_cells, row_json
 from tabsheaf.functions.json_text import json_array, read_json, with_member
-from tabsheaf.model import CHUNKS, DEFAULT_LAYOUT, PACKED_LAYOUTS, Dataset
+from tabsheaf.model import CHUNKS, DEFAULT_LAYOUT, PACKED_LAYOUTS
 from tabsheaf.operators import merges
 from tabsheaf.operators.catalog import describe
 from tabsheaf.operators.rows import chunks_of, chunks_of_one, explode_rows, field_names_of, joined_in_order, rows_in_chunk

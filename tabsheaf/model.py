@@ -1,4 +1,4 @@
-"""The vocabulary of the library: layouts, tables, datasets and their fields."""
+"""The layouts of stored data and the three tables of a store."""
 
 from __future__ import annotations
 
@@ -31,30 +31,3 @@ CATALOG = Table(
     ("dataset_id",),
 )
 CHUNKS = Table("dataset_chunks", "chunk_id bigint, dataset_id bigint, is_distrib boolean, j string", ("chunk_id",))
-
-
-@dataclass(frozen=True)
-class Field:
-    """One field of a dataset. `position` counts from 1 and `column` is its name in the typed view."""
-
-    position: int
-    name: str | None
-    type: str | None
-    column: str
-    spark_type: str | None = None
-
-
-@dataclass(frozen=True)
-class Dataset:
-    """What the catalog says about one dataset. `key` is empty unless the whole declared key names fields."""
-
-    dataset_id: int
-    urn: str
-    layout: str
-    view_name: str
-    fields: tuple[Field, ...]
-    key: tuple[Field, ...]
-
-
-class UnknownDataset(LookupError):
-    """No dataset of the catalog has the requested URN."""

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsheaf.dataset import Dataset
 from tabsheaf.functions.arrays import position_map
 from tabsheaf.functions.binding import let, with_evaluated
 from tabsheaf.functions.cells import chunk_rows, field_cells, row_json
 from tabsheaf.functions.json_text import json_array, json_object
-from tabsheaf.model import DEFAULT_LAYOUT, PACKED_LAYOUTS, SINGLE_ROW_LAYOUTS, Dataset
+from tabsheaf.functions.numbers import quotient
+from tabsheaf.model import DEFAULT_LAYOUT, PACKED_LAYOUTS, SINGLE_ROW_LAYOUTS
 from tabsheaf.operators.catalog import describe, has_fields
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.numbering import with_preceding_total
@@ -161,7 +163,7 @@ def pack_rows(
 
     def piece(offset: Column) -> Column:
         texts = F.slice("texts", F.greatest(offset, F.lit(0)) + 1, F.least(offset, F.lit(0)) + rows_per_pack)
-        pack_no = F.call_function("div", before + offset, F.lit(rows_per_pack)) + 1
+        pack_no = quotient(before + offset, rows_per_pack) + 1
         return F.struct(pack_no.alias("pack_no"), F.size(texts).alias("n_rows"), F.array_join(texts, ",").alias("text"))
 
     pieces = numbered.select("dataset_id", "headers", "chunk_id", F.inline(F.transform(offsets, piece)))

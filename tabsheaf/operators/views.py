@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsheaf.dataset import Dataset, Field
 from tabsheaf.functions.field_types import typed_value
-from tabsheaf.model import Dataset, Field
 from tabsheaf.operators.rows import chunks_of_one, explode_rows, with_rows_before
 from tabsheaf.plans.numbering import with_position
 from tabsheaf.plans.sizing import spread

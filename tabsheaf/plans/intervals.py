@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsheaf.functions.numbers import quotient
+
 _FAN_OUT = 16
 _TILE_WIDTHS = [_FAN_OUT**level for level in range(8)]
 
@@ -21,22 +23,18 @@ def _with_levels(df: DataFrame) -> DataFrame:
     return df.withColumn("tile_width", F.explode(F.lit(_TILE_WIDTHS).cast("array<bigint>")))
 
 
-def _floor_div(value: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", value, F.lit(divisor))
-
-
 def point_tiles(points: DataFrame, point: str) -> DataFrame:
     """One row per level, with the `TILE` that holds the point."""
-    return _with_levels(points).withColumn("tile_no", _floor_div(F.col(point), F.col("tile_width")))
+    return _with_levels(points).withColumn("tile_no", quotient(F.col(point), F.col("tile_width")))
 
 
 def interval_tiles(intervals: DataFrame, lo: str, hi: str) -> DataFrame:
     """One row per `TILE` of the half-open interval: at most 30 per level."""
     width = F.col("tile_width")
-    first, end = _floor_div(F.col(lo) + width - 1, width), _floor_div(F.col(hi), width)
+    first, end = quotient(F.col(lo) + width - 1, width), quotient(F.col(hi), width)
     # The tiles between these two are covered by the next level.
-    inner_first = _floor_div(first + (_FAN_OUT - 1), _FAN_OUT) * _FAN_OUT
-    inner_end = _floor_div(end, _FAN_OUT) * _FAN_OUT
+    inner_first = quotient(first + (_FAN_OUT - 1), _FAN_OUT) * _FAN_OUT
+    inner_end = quotient(end, _FAN_OUT) * _FAN_OUT
 
     def span(start: Column, stop: Column) -> Column:
         return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())

@@ -25,7 +25,7 @@ PAYMENT_RULES = (
     Rule("1.1", "payment_id is not null", "payments without an id", pgroup="keys"),
     Rule("1.2", "paid_at is not null", "payments without a time", pgroup="keys"),
     Rule("2.1", "amount >= 0", "negative or missing amounts", pgroup="amounts", is_warning=True),
-    Rule("2.2", "not settled or amount is not null", "settled payments without an amount", pgroup="amounts"),
+    Rule("2.2", "settled is not true or amount is not null", "settled payments without an amount", pgroup="amounts"),
     Rule("3.1", "tags is null or size(tags) <= 100", "payments with over 100 tags", "tag lists are short"),
 )
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsheaf.model import Dataset
+from tabsheaf.dataset import Dataset
 from tabsheaf.operators import links, rows, validation
 from tabsheaf.operators.views import in_key_order
 from tabsheaf.plans.joins import lookup_join

@@ -7,14 +7,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsheaf.dataset import Dataset, UnknownDataset
 from tabsheaf.functions import names
 from tabsheaf.functions.sql import SQL_FUNCTIONS, register_functions
-from tabsheaf.model import CATALOG, CHUNKS, DEFAULT_LAYOUT, NAMESPACES, Dataset, UnknownDataset
+from tabsheaf.model import CATALOG, CHUNKS, DEFAULT_LAYOUT, NAMESPACES
 from tabsheaf.operators import summary
-from tabsheaf.operators.catalog import field_documents, find_datasets, list_fields
+from tabsheaf.operators.catalog import field_documents, list_fields
 from tabsheaf.operators.views import typed_view
 from tabsheaf.plans.numbering import with_increasing_id, with_position
 from tabsheaf.storage.files import Location, path_of_uri
@@ -88,11 +89,11 @@ class Store:
             condition = F.col("urn") == name
         else:
             condition = (F.col("ns_name") == namespace) & (F.col("urn") == names.urn(F.lit(namespace), F.lit(name)))
-        return next(iter(find_datasets(self.catalog, condition)), None)
+        return next(iter(self._fetch(condition)), None)
 
     def datasets(self, *urns: str) -> list[Dataset]:
         """The datasets with these URNs, in the same order."""
-        found = {dataset.urn: dataset for dataset in find_datasets(self.catalog, F.col("urn").isin(*urns))}
+        found = {dataset.urn: dataset for dataset in self._fetch(F.col("urn").isin(*urns))}
         if missing := [urn for urn in urns if urn not in found]:
             raise UnknownDataset(", ".join(missing))
         return [found[urn] for urn in urns]
@@ -119,7 +120,7 @@ class Store:
         for name in words & _CATALOG_VIEWS.keys():
             _CATALOG_VIEWS[name](self).createOrReplaceTempView(name)
         if view_names := [word for word in words if word.startswith(names.VIEW_PREFIX)]:
-            self._create_views(find_datasets(self.catalog, names.view_name(F.col("urn")).isin(view_names)))
+            self._create_views(self._fetch(names.view_name(F.col("urn")).isin(view_names)))
         return self.spark.sql(statement, args=parameters or None)
 
     @contextmanager
@@ -131,6 +132,9 @@ class Store:
             yield Change(transaction)
         self._refresh_views()
 
+    def _fetch(self, names_them: Column) -> list[Dataset]:
+        return [Dataset.from_entry(entry) for entry in self.catalog.where(names_them).collect()]
+
     def _create_views(self, datasets: Sequence[Dataset]) -> None:
         for dataset in datasets:
             other = self._urn_of_view.setdefault(dataset.view_name, dataset.urn)
@@ -143,7 +147,7 @@ class Store:
         for name in stale:
             self.spark.catalog.dropTempView(name)
         if stale:
-            self._create_views(find_datasets(self.catalog, F.col("urn").isin(*stale.values())))
+            self._create_views(self._fetch(F.col("urn").isin(*stale.values())))
 
 
 class Change:
