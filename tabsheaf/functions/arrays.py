@@ -32,3 +32,8 @@ def position_map(array: Column) -> Column:
 
 def has_null(array: Column) -> Column:
     return F.exists(array, lambda element: element.isNull())
+
+
+def collect_in_order(column: str, *, by: str) -> Column:
+    """Aggregate a column into an array that is sorted by another one. Only for groups of bounded size."""
+    return F.sort_array(F.collect_list(F.struct(by, column)))[column]

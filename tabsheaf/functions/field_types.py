@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.binding import let
-from tabsheaf.functions.json_text import json_number, json_value, read_json
+from tabsheaf.functions.json_text import json_number, json_scalar, read_json
 from tabsheaf.functions.numbers import decimal_text, float_text
 
 NUMBER = "decimal(38,18)"
@@ -134,7 +134,7 @@ def is_misfit(text: Column, field_type: Column) -> Column:
 def typed_json(text: Column, field_type: Column) -> Column:
     """The JSON text in which a cell is stored: 'null' for a null text, and null for a misfit."""
     written = _by_type(field_type, ((each.names, each.write_json(each.read(text))) for each in _FIELD_TYPES))
-    return F.when(text.isNull(), "null").otherwise(written.otherwise(json_value(text)))
+    return F.when(text.isNull(), "null").otherwise(written.otherwise(json_scalar(text)))
 
 
 def numeric_value(text: Column, field_type: Column) -> Column:

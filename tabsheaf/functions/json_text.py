@@ -42,9 +42,9 @@ def is_filled_array(value: Column) -> Column:
     return F.try_variant_get(value, "$[0]", "variant").isNotNull()
 
 
-def json_value(value: Column) -> Column:
-    """Any value as JSON text; null gives 'null'."""
-    return F.regexp_extract(F.to_json(F.array(value), LOSSLESS_JSON), r"(?s)\[(.*)\]", 1)
+def json_scalar(value: Column) -> Column:
+    """A string, number, boolean or time as JSON text; null gives 'null'."""
+    return F.btrim(F.to_json(F.array(value), LOSSLESS_JSON), F.lit("[]"))
 
 
 def json_number(digits: Column) -> Column:

@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.dataset import Dataset
-from tabsheaf.functions.arrays import has_null
+from tabsheaf.functions.arrays import collect_in_order, has_null
 from tabsheaf.functions.binding import with_evaluated
 from tabsheaf.functions.cells import cells_at, chunk_rows, field_cells, row_json
 from tabsheaf.functions.json_text import json_array, read_json, with_member
 from tabsheaf.model import CHUNKS, DEFAULT_LAYOUT, PACKED_LAYOUTS
 from tabsheaf.operators import merges
 from tabsheaf.operators.catalog import describe
-from tabsheaf.operators.rows import chunks_of, chunks_of_one, explode_rows, field_names_of, joined_in_order, rows_in_chunk
+from tabsheaf.operators.rows import chunks_of, chunks_of_one, explode_rows, field_names_of, rows_in_chunk
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
+from tabsheaf.sources.tables import local_table
 from tabsheaf.store import Store
 
 ORIGIN_FIELD = '{"description":"The dataset that the row was copied from.","name":"source_urn","type":"string"}'
@@ -46,8 +47,7 @@ class Upsert:
 
 def merge_into(store: Store, sources: Sequence[str], target: str) -> None:
     """Move all rows of the sources behind the target's and delete the sources, or raise `MergeRefused`."""
-    request = _accepted_request(store, sources, target)
-    _move(store, request.select("target_id", F.posexplode("source_ids").alias("merge_id", "dataset_id")))
+    _move(store, _checked_moves(store, sources, target))
 
 
 def replay_merges(store: Store, requests: DataFrame) -> Replay:
@@ -106,7 +106,7 @@ def upsert(store: Store, source: str, target: str) -> Upsert:
     Of several updates with one key the last wins, and replaces all target rows with that key. Only
     the chunks that lose a row are rewritten, and the winning updates are added at the end.
     """
-    _accepted_request(store, [source], target)
+    _checked_moves(store, [source], target)
     updating, updated = store.datasets(source, target)
     if not updated.key:
         raise MergeRefused(f"{target} has no primary key")
@@ -135,21 +135,14 @@ def upsert(store: Store, source: str, target: str) -> Upsert:
     return Upsert(changes, updates.where(has_null(F.col("key"))).drop("key"))
 
 
-def _accepted_request(store: Store, sources: Sequence[str], target: str) -> DataFrame:
-    """One row with the `target_id` and `source_ids` of datasets that can be merged."""
-    one_row = store.spark.range(1, numPartitions=1)
-    request = one_row.select(
-        F.col("id").alias("merge_id"),
-        F.lit(list(sources)).cast("array<string>").alias("source_urns"),
-        F.lit(target).alias("target_name"),
-    )
+def _checked_moves(store: Store, sources: Sequence[str], target: str) -> DataFrame:
+    """The moves that merge the sources into the target, or `MergeRefused`."""
+    request = local_table(store.spark, [(1, list(sources), target)], "merge_id bigint, source_urns array<string>, target_name string")
     [verdict] = merges.check_moves(request, store.catalog.where(F.col("urn").isin(target, *sources))).collect()
     if verdict.reason:
         raise MergeRefused(f"cannot merge {', '.join(sources) or 'nothing'} into {target}: {verdict.reason}")
-    return one_row.select(
-        F.lit(verdict.target_id).cast("bigint").alias("target_id"),
-        F.lit(verdict.source_ids).cast("array<bigint>").alias("source_ids"),
-    )
+    moves = [(source_id, verdict.target_id, turn) for turn, source_id in enumerate(verdict.source_ids)]
+    return local_table(store.spark, moves, "dataset_id bigint, target_id bigint, merge_id bigint")
 
 
 def _move(store: Store, moves: DataFrame) -> None:
@@ -158,10 +151,11 @@ def _move(store: Store, moves: DataFrame) -> None:
     target_columns = merges.target_shape(*map(F.col, shapes.columns))
     targets = shapes.withColumns(target_columns).select(*target_columns)
     routes = materialize(lookup_join(moves.join(shapes, "dataset_id"), targets, ["target_id"], spread_by=["dataset_id"]))
-    moved = merges.reshape_for_target(chunks_of(store.chunks, routes))
+    order = ["merge_id", "source_id", "chunk_id", "piece"]
+    moved = materialize(merges.reshape_for_target(chunks_of(store.chunks, routes)).select("dataset_id", *order, "j"))
     with store.change() as change:
         change.drop_datasets(routes)
-        change.add_chunks(moved, ["merge_id", "source_id", "chunk_id", "piece"])
+        change.add_chunks(moved, order)
 
 
 def _with_origin_field(info: Column) -> Column:
@@ -173,7 +167,7 @@ def _with_origin_field(info: Column) -> Column:
 
 def _as_chunks_of(rows: DataFrame, source: Dataset, target: Dataset) -> DataFrame:
     """Regroup some `(chunk_id, pos, row_json)` rows of the source into chunks of the target."""
-    packed = rows.groupBy("chunk_id").agg(json_array(joined_in_order("pos", "row_json")).alias("j"))
+    packed = rows.groupBy("chunk_id").agg(json_array(collect_in_order("row_json", by="pos")).alias("j"))
     routed = packed.withColumns(
         {
             "dataset_id": F.lit(source.dataset_id),

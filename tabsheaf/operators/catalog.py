@@ -11,6 +11,7 @@ from tabsheaf.functions.binding import with_evaluated
 from tabsheaf.functions.descriptors import FIELDS, key_names, key_positions, parse_descriptor, type_signature
 from tabsheaf.functions.json_text import json_object
 from tabsheaf.plans.joins import with_group_totals
+from tabsheaf.plans.sizing import spread
 
 
 def describe(df: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def describe(df: DataFrame) -> DataFrame:
     `fields`, `field_names` and `field_types` are empty, never null, for a dataset without fields.
     """
     fields = F.coalesce("descriptor.schema.fields", F.array().cast(FIELDS))
-    return with_evaluated(df, descriptor=parse_descriptor(F.col("info"))).withColumns(
+    return with_evaluated(_spread_catalog(df), descriptor=parse_descriptor(F.col("info"))).withColumns(
         {
             "fields": fields,
             "field_names": fields["name"],
@@ -29,6 +30,10 @@ def describe(df: DataFrame) -> DataFrame:
     )
 
 
+def _spread_catalog(df: DataFrame) -> DataFrame:
+    return spread(df, "dataset_id") if "dataset_id" in df.columns else df
+
+
 def has_fields() -> Column:
     return F.size("field_types") > 0
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsheaf.functions.arrays import has_null
+from tabsheaf.functions.arrays import collect_in_order, has_null
 from tabsheaf.functions.cells import field_cells, row_json
 from tabsheaf.functions.descriptors import type_signature
 from tabsheaf.functions.json_text import is_object, json_array
@@ -40,7 +40,7 @@ def _check_parties(requests: DataFrame, parties: Column, catalog: DataFrame) ->
         lookup_join(named, signed, ["urn"], "left", spread_by=["merge_id"])
         .groupBy("merge_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("index", "dataset_id")))["dataset_id"].alias("party_ids"),
+            collect_in_order("dataset_id", by="index").alias("party_ids"),
             F.min("signature").alias("signature"),
             reason.alias("reason"),
         )

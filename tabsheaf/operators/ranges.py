@@ -11,6 +11,7 @@ from tabsheaf.functions.ranges import format_range, parse_ranges
 from tabsheaf.plans.intervals import TILE, interval_tiles, point_tiles
 from tabsheaf.plans.joins import lookup_join, salted_join
 from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.sizing import spread
 
 
 def explode_ranges(df: DataFrame, column: str) -> DataFrame:
@@ -46,7 +47,7 @@ def look_up_ranges(points: DataFrame, code: str, ranges: DataFrame, owner: str,
     The best range is the narrowest, then that of the smallest owner. Ranges are aggregated per
     tile and codes are looked up once each, so no pair of a code and a range is ever formed.
     """
-    points, ranges = materialize(points), materialize(ranges)
+    points, ranges = materialize(points), spread(materialize(ranges), owner)
     candidate = F.struct((F.col("hi") - F.col("lo")).alias("width"), owner, F.struct(*ranges.columns).alias("range"))
     candidates = ranges.select("lo", "hi", F.lit(0).alias("n_owners"), candidate.alias("best"))
     owners = _coverage(ranges, owner).select("lo", "hi", F.lit(1).alias("n_owners"))

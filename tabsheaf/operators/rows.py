@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.dataset import Dataset
-from tabsheaf.functions.arrays import position_map
+from tabsheaf.functions.arrays import collect_in_order, position_map
 from tabsheaf.functions.binding import let, with_evaluated
 from tabsheaf.functions.cells import chunk_rows, field_cells, row_json
 from tabsheaf.functions.json_text import json_array, json_object
@@ -139,11 +139,6 @@ def rows_as_objects(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     return explode_rows(chunks_of(chunks, datasets)).select("chunk_id", "pos", "dataset_id", as_object.alias("row_json"))
 
 
-def joined_in_order(order: str, text: str) -> Column:
-    """Aggregate the JSON texts of a bounded group into an array of texts, sorted by `order`."""
-    return F.sort_array(F.collect_list(F.struct(order, text)))[text]
-
-
 def pack_rows(
     chunks: DataFrame, catalog: DataFrame, rows_per_pack: int = ROWS_PER_PACK, with_header: bool = False
 ) -> DataFrame:
@@ -168,7 +163,7 @@ def pack_rows(
 
     pieces = numbered.select("dataset_id", "headers", "chunk_id", F.inline(F.transform(offsets, piece)))
     packs = pieces.groupBy("dataset_id", "pack_no", "headers").agg(
-        F.sum("n_rows").cast("int").alias("n_rows"), joined_in_order("chunk_id", "text").alias("texts")
+        F.sum("n_rows").cast("int").alias("n_rows"), collect_in_order("text", by="chunk_id").alias("texts")
     )
     return packs.select("dataset_id", "pack_no", "n_rows", json_array(F.concat("headers", "texts")).alias("doc"))
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsheaf.functions.arrays import collect_in_order
 from tabsheaf.functions.json_text import json_array, json_object
 from tabsheaf.functions.numbers import size_label
 from tabsheaf.operators.catalog import describe
-from tabsheaf.operators.rows import joined_in_order, row_count
+from tabsheaf.operators.rows import row_count
 from tabsheaf.plans.numbering import with_position
 
 DATASETS_PER_PAGE = 1000
@@ -51,7 +52,7 @@ def summary_pages(summary: DataFrame, page_size: int = DATASETS_PER_PAGE) -> Dat
     return (
         with_position(objects, "sort_no", ["urn"])
         .groupBy(F.ceil(F.col("sort_no") / page_size).alias("page_no"))
-        .agg(F.count("*").alias("n_datasets"), json_array(joined_in_order("sort_no", "object")).alias("doc"))
+        .agg(F.count("*").alias("n_datasets"), json_array(collect_in_order("object", by="sort_no")).alias("doc"))
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsheaf.plans.sizing import fits_broadcast, max_salts
+from tabsheaf.plans.sizing import fits_broadcast, has_small_input, max_salts
 
 # Any key that is not among this many hottest has under 0.01 percent of the rows, and joins unsplit.
 MAX_SPLIT_KEYS = 10_000
@@ -68,10 +68,13 @@ def with_group_totals(
     A total is a pair such as `(F.min, F.col("urn"))`, whose function can also combine its own
     results: min, max or sum. Null is a key like any other.
     """
-    salted = df.withColumns(
-        {"_group": F.struct(*keys), "_salt": F.pmod(F.xxhash64(*spread_by), F.lit(max_salts(df.sparkSession)))}
-    )
-    parts = salted.groupBy("_group", "_salt").agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
+    grouped = df.withColumn("_group", F.struct(*keys))
+    aggregates = [fold(value).alias(name) for name, (fold, value) in totals.items()]
+    if has_small_input(df):
+        return grouped.join(F.broadcast(grouped.groupBy("_group").agg(*aggregates)), "_group").drop("_group")
+
+    salted = grouped.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(max_salts(df.sparkSession))))
+    parts = salted.groupBy("_group", "_salt").agg(*aggregates)
     group = Window.partitionBy("_group")
     wholes = parts.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
     return salted.join(wholes, ["_group", "_salt"]).drop("_group", "_salt")

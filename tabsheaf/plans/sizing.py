@@ -7,10 +7,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsheaf.storage.files import Location, path_of_uri
-
 _SMALLEST_SPLIT = 4 << 20  # Spark does not split files finer than this
-_BYTES_WORTH_A_TASK = 128 << 10
+_BYTES_WORTH_A_TASK = 96 << 10
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The total size of the files that a DataFrame reads, known without a job. Other sources count as huge."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -19,14 +23,19 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def has_small_input(df: DataFrame) -> bool:
+    """Whether all the files behind a DataFrame together are within the session's broadcast threshold."""
+    return input_bytes(df) <= _broadcast_limit(df.sparkSession)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast threshold.
+    """Whether a DataFrame is within the session's broadcast threshold.
 
-    They are measured uncompressed, with a job: file sizes and plan estimates can be far too low.
+    If its input is not small anyway, as for one dataset of a large store, its rows are measured with a job.
     """
     limit = _broadcast_limit(df.sparkSession)
-    if limit <= 0:
-        return False
+    if limit <= 0 or has_small_input(df):
+        return limit > 0
     [(n_bytes,)] = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
     return (n_bytes or 0) <= limit
 
@@ -42,11 +51,6 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
 
     A larger scan is returned as it is, so this adds no shuffle at scale.
     """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if len(files) >= cores:
-        return scan
-    n_bytes = sum(Location(spark, path_of_uri(uri)).size() for uri in files)
-    tasks = min(cores, n_bytes // _BYTES_WORTH_A_TASK)
-    return scan.repartition(tasks, *by) if tasks > max(len(files), n_bytes // _SMALLEST_SPLIT) else scan
+    n_bytes = input_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks, *by) if tasks > 2 * max(1, n_bytes // _SMALLEST_SPLIT) else scan

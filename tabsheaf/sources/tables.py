@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabsheaf.model import Table
 
@@ -25,3 +31,9 @@ ASSERT_RUNS = Table("assert_runs", "run_id bigint, dataset_id bigint, ran_at tim
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<name>.parquet`, which may be one file or a folder of files."""
     return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+
+
+def local_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+    """Python rows, such as a call's arguments, as a DataFrame. Through Arrow it has a known size and needs no Python workers."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns)), columns)

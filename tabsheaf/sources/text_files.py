@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tabsheaf.operators.rows import joined_in_order
+from tabsheaf.functions.arrays import collect_in_order
 from tabsheaf.plans.joins import lookup_join, with_group_totals
 from tabsheaf.plans.numbering import with_preceding_total
 from tabsheaf.plans.scratch import materialize
+from tabsheaf.sources.tables import local_table
 from tabsheaf.storage.files import without_wildcards
 
 MAX_RECORD_BYTES = 16 << 20
 
 
-def file_order(uri: Column) -> Column:
-    """A sort key for file names that compares the numbers in them by value, so 'part-9' precedes 'part-10'."""
-    return F.regexp_replace(F.regexp_replace(uri, "[0-9]+", "0" * 19 + "$0"), "0*([0-9]{20,})", "$1")
-
-
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`(uri, line_no, line)` for the given files and folders; lines end at line feeds and count from 0 per file."""
+    """`(uri, line_no, file_start, line)` for the given files and folders. Lines end at line feeds.
+
+    `line_no` counts from 0 in each file, and `file_start` is the number of lines in the files whose
+    names sort earlier. Only the number of lines of each input split is collected.
+    """
     scanned = materialize(
         spark.read.text([without_wildcards(path) for path in paths], lineSep="\n").select(
             F.col("_metadata.file_path").alias("uri"),
@@ -32,47 +33,56 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         )
     )
     splits = scanned.groupBy("uri", "split").agg(F.count("*").alias("n_lines"), F.min("id").alias("first_id"))
-    starts = with_preceding_total(splits, "first_no", weight=F.col("n_lines"), group=["uri"], position="split", block_bits=())
-    line_no = F.col("first_no") + F.col("id") - F.col("first_id")
-    return lookup_join(scanned, starts, ["uri", "split"], spread_by=["id"]).select("uri", line_no.alias("line_no"), "line")
+    starts, file_starts, n_before = [], {}, 0
+    for each in sorted(splits.collect(), key=_reading_order):
+        file_start = file_starts.setdefault(each.uri, n_before)
+        starts.append((each.uri, each.split, file_start, n_before - file_start - each.first_id))
+        n_before += each.n_lines
+    shifts = local_table(spark, starts, "uri string, split bigint, file_start bigint, shift bigint")
+    placed = lookup_join(scanned, shifts, ["uri", "split"], spread_by=["id"])
+    return placed.select("uri", (F.col("id") + F.col("shift")).alias("line_no"), "file_start", "line")
+
+
+def _reading_order(split: Row) -> tuple[str, str, int]:
+    """Numbers in file names compare by value, so 'part-9' precedes 'part-10'."""
+    return re.sub("[0-9]+", lambda digits: digits[0].zfill(20), split.uri), split.uri, split.split
 
 
 def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`(uri, record_no, record_text)` for CSV files whose quoted cells may hold line feeds.
+    """`(uri, line_no, file_start, record_text)` for CSV files whose quoted cells may hold line feeds.
 
     Spark's own multi-line reader gives each file to one task. But a line continues a record
-    exactly if an odd number of quotes precedes it, and that is a running total. `record_no` is the
-    number of the record's first line. A quote that is not closed within `MAX_RECORD_BYTES` gives
-    one record with a null text.
+    exactly if an odd number of quotes precedes it, and that is a running total. A record has the
+    `line_no` of its first line. A quote that is not closed within `MAX_RECORD_BYTES` gives one
+    record with a null text.
     """
     n_quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     lines = with_preceding_total(
         read_lines(spark, paths).withColumn("toggles", n_quotes.bitwiseAND(1)),
         "toggled",
         weight=F.col("toggles"),
-        group=["uri"],
+        group=["file_start"],
         position="line_no",
     )
-    is_whole_record = (F.col("toggles") == 0) & (F.col("toggled").bitwiseAND(1) == 0)
-    whole = lines.where(is_whole_record).select("uri", F.col("line_no").alias("record_no"), F.col("line").alias("record_text"))
-    records = whole.unionByName(_joined_lines(materialize(lines.where(~is_whole_record))))
-    return records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
+    lines = materialize(lines.withColumn("is_record", (F.col("toggles") == 0) & (F.col("toggled").bitwiseAND(1) == 0)))
+    records = _joined_lines(lines.where("not is_record"))
+    records = records.unionByName(lines.where("is_record").select(*records.columns))
+    return records.withColumn("record_text", F.regexp_replace("line", r"\r\z", "")).drop("line")
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
     measured = with_group_totals(
         lines.withColumn("span", F.shiftright("toggled", 1)),
-        ["uri", "span"],
+        ["file_start", "span"],
         spread_by=["line_no"],
-        record_no=(F.min, F.col("line_no")),
+        first_no=(F.min, F.col("line_no")),
         n_bytes=(F.sum, F.octet_length("line") + 1),
         n_toggles=(F.sum, F.col("toggles")),
     )
-    readable = measured.withColumn("is_closed", (F.col("n_toggles") == 2) & (F.col("n_bytes") <= MAX_RECORD_BYTES))
-    text = F.when(F.col("is_closed"), F.array_join(joined_in_order("line_no", "line"), "\n"))
     return (
-        readable.where("is_closed or line_no = record_no")
-        .groupBy("uri", "record_no", "is_closed")
-        .agg(text.alias("record_text"))
-        .drop("is_closed")
+        measured.withColumn("is_closed", (F.col("n_toggles") == 2) & (F.col("n_bytes") <= MAX_RECORD_BYTES))
+        .where("is_closed or line_no = first_no")
+        .groupBy("uri", "file_start", "first_no", "is_closed")
+        .agg(F.when(F.col("is_closed"), F.array_join(collect_in_order("line", by="line_no"), "\n")).alias("line"))
+        .select("uri", F.col("first_no").alias("line_no"), "file_start", "line")
     )

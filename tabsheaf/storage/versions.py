@@ -16,15 +16,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabsheaf.model import Table
 from tabsheaf.plans.joins import lookup_join
+from tabsheaf.sources.tables import local_table
 from tabsheaf.storage.files import Location, OwnFolder, path_of_uri, without_wildcards
 
 
 @dataclass(frozen=True)
 class Version:
-    """The data files of each table, relative to the folder if inside it, and small facts that jobs record."""
+    """Each table's files and folders of files, with relative paths where possible, and small facts that jobs record."""
 
     number: int = 0
     files: dict[str, list[str]] = field(default_factory=dict)
@@ -65,7 +67,7 @@ class VersionedTables:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         on_disk = map(path_of_uri, reader.load(without_wildcards(f"{self.folder}/data")).inputFiles())
         in_use = {f"{self.folder}/{path}" for paths in self.version.files.values() for path in paths}
-        return sorted(set(on_disk) - in_use)
+        return sorted(path for path in on_disk if in_use.isdisjoint([path, _folder_of(path)]))
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.folder}/versions/{number:012d}.json")
@@ -103,11 +105,10 @@ class Transaction:
         spark = self._tables.spark
         folder = OwnFolder(spark, f"{self._tables.folder}/data", table.name)
         self._written.append(folder)
-        columns = _read_files(spark, table, []).schema
+        columns = StructType.fromDDL(table.schema)
         rows.select(*[F.col(column.name).cast(column.dataType) for column in columns]).write.parquet(folder.path)
-        written = _read_files(spark, table, [folder.path])
-        self.share(table, [path_of_uri(uri) for uri in written.inputFiles()])
-        return written
+        self.share(table, [folder.path])
+        return _read_files(spark, table, [folder.path])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._files[table] = []
@@ -119,19 +120,23 @@ class Transaction:
         The caller appends what is to stay of them. Other files are not rewritten, so the cost of a
         change follows its size rather than the table's.
         """
-        files = self._files_of(table)
-        touched = set()
-        if files:
-            places = self.read(table).select(*keys.columns, F.col("_metadata.file_path").alias("_file")).distinct()
-            hits = places.join(keys, keys.columns, "left_semi").select("_file").distinct()
-            touched = {path_of_uri(hit["_file"]) for hit in hits.collect()}
-        self._files[table] = [path for path in files if path not in touched]
-        return _read_files(self._tables.spark, table, sorted(touched))
+        spark, listed = self._tables.spark, self._files_of(table)
+        if not listed:
+            return self.read(table)
+        places = self.read(table).select(*keys.columns, F.col("_metadata.file_path").alias("_file")).distinct()
+        hits = places.join(keys, keys.columns, "left_semi").select("_file").distinct()
+        touched = {path_of_uri(hit["_file"]) for hit in hits.collect()}
+
+        opened = set(listed) & set(map(_folder_of, touched))
+        inside = map(path_of_uri, _read_files(spark, table, sorted(opened)).inputFiles())
+        self._files[table] = [path for path in [*listed, *inside] if path not in touched and path not in opened]
+        return _read_files(spark, table, sorted(touched))
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Delete the rows that equal a row of `keys` in its columns."""
+        before = self._files_of(table)
         touched = self.take_files(table, keys)
-        if touched.inputFiles():
+        if self._files_of(table) != before:
             self.append(table, lookup_join(touched, keys, keys.columns, "left_anti", spread_by=table.key))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -161,5 +166,9 @@ class Transaction:
 
 def _read_files(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     if not paths:
-        return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{table.schema}>>"))).limit(0)
+        return local_table(spark, [], table.schema)
     return spark.read.schema(table.schema).parquet(*map(without_wildcards, paths))
+
+
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0]

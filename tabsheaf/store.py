@@ -18,7 +18,6 @@ from tabsheaf.operators import summary
 from tabsheaf.operators.catalog import field_documents, list_fields
 from tabsheaf.operators.views import typed_view
 from tabsheaf.plans.numbering import with_increasing_id, with_position
-from tabsheaf.storage.files import Location, path_of_uri
 from tabsheaf.storage.versions import Transaction, Version, VersionedTables
 
 # A variant holds 128 MiB at most, and may be larger than its JSON text.
@@ -61,8 +60,7 @@ class Store:
             raise FileExistsError(f"{folder} already holds a store")
         with copy.tables.transaction() as transaction:
             for table in _TABLES:
-                if any(Location(self.spark, path).exists() for path in self.tables.files(table)):
-                    transaction.share(table, [path_of_uri(uri) for uri in self.tables.read(table).inputFiles()])
+                transaction.share(table, self.tables.files(table))
         return copy
 
     @property
@@ -215,4 +213,4 @@ def with_catalog_defaults(entries: DataFrame) -> DataFrame:
 
 
 def _greatest(table: DataFrame, id_column: str) -> int:
-    return (table.agg(F.max(id_column)).collect()[0][0] or 0) if table.inputFiles() else 0
+    return max([0] + [row[0] for row in table.select(id_column).orderBy(F.desc(id_column)).take(1)])
