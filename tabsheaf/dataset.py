@@ -49,11 +49,13 @@ class Dataset:
         except ValueError:
             descriptor = None
         schema = _member(descriptor, "schema", dict)
-        fields = _fields(_member(schema, "fields", list) or [])
+        fields = fields_of(descriptor)
         key_names = _member(descriptor, "primaryKey", (str, list))
         if key_names is None:
             key_names = _member(schema, "primaryKey", (str, list))
-        key = tuple(_field_named(name, fields) for name in ([key_names] if isinstance(key_names, str) else key_names or []))
+        key = tuple(
+            _field_named(name, fields) for name in ([key_names] if isinstance(key_names, str) else key_names or [])
+        )
         return cls(entry.dataset_id, entry.urn, entry.layout, fields, key if all(key) else ())
 
     @property
@@ -66,7 +68,9 @@ def _member(value: Any, name: str, kind: type | tuple[type, ...]) -> Any:
     return found if isinstance(found, kind) else None
 
 
-def _fields(declared: list[Any]) -> tuple[Field, ...]:
+def fields_of(descriptor: Any) -> tuple[Field, ...]:
+    """The fields that a parsed descriptor declares, each with a column name of its own."""
+    declared = _member(_member(descriptor, "schema", dict), "fields", list) or []
     fields: dict[str, Field] = {}
     for position, field in enumerate(declared, start=1):
         name, field_type, spark_type = (_member(field, member, str) for member in ("name", "type", "sparkType"))
@@ -92,4 +96,6 @@ def _base_name(name: str | None) -> str:
 
 def _joined_words(text: str, kept_marks: str) -> str:
     """Replace each run of characters other than letters, digits and `kept_marks` with '_'."""
-    return re.sub(" +", "_", "".join(each if each.isalpha() or each.isdecimal() or each in kept_marks else " " for each in text))
+    return re.sub(
+        " +", "_", "".join(each if each.isalpha() or each.isdecimal() or each in kept_marks else " " for each in text)
+    )

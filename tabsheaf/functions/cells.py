@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabsheaf.functions.binding import let
 from tabsheaf.functions.field_types import as_float, as_integer
+from tabsheaf.functions.json_text import element_texts
 from tabsheaf.model import PACKED_LAYOUTS, SINGLE_ROW_LAYOUTS
 
 
@@ -23,6 +24,14 @@ def chunk_rows(chunk: Column, layout: Column) -> Column:
     )
 
 
+def chunk_row_texts(chunk: Column, layout: Column) -> Column:
+    """`chunk_rows` as JSON texts, for jobs that pass rows on without looking into them."""
+    whole = F.when(F.try_parse_json(chunk).isNull(), "null").otherwise(chunk)
+    return F.when(layout.isin(*PACKED_LAYOUTS), element_texts(chunk)).when(
+        layout.isin(*SINGLE_ROW_LAYOUTS), F.array(whole)
+    )
+
+
 def row_json(row: Column) -> Column:
     """A row as compact JSON."""
     return F.coalesce(F.to_json(row), F.lit("null"))

@@ -23,6 +23,12 @@ def split_cells(record: Column, separator: Column) -> Column:
     return F.transform(raw_cells, _unquote)
 
 
+def quote_cell(cell: Column) -> Column:
+    """A cell as it stands in a record: quoted, or empty for null."""
+    quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(quoted, F.lit(""))
+
+
 def _unquote(raw: Column) -> Column:
     inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw.startswith('"') & raw.endswith('"'), inner).when(raw != "", raw)

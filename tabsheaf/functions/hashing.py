@@ -14,11 +14,6 @@ def hash_id(text: Column) -> Column:
     return F.when(text == "", 0).otherwise(F.conv(F.substring(F.sha1(text), 1, 7), 16, 10).cast("int"))
 
 
-def bucket_pattern(digits: int, start: int) -> str:
-    """The pattern whose first group is the bucket in a decimal id."""
-    return rf"\A.{{0,{start - 1}}}+0{{0,{BUCKET_STARTS[-1] - start}}}+(.{{0,{digits}}})"
-
-
 def hash_bucket(text: Column, digits: int = 2, start: int = 2) -> Column:
     """A bucket label without a leading zero: `digits` digits of the decimal `hash_id`.
 
@@ -27,5 +22,6 @@ def hash_bucket(text: Column, digits: int = 2, start: int = 2) -> Column:
     """
     if digits < 1 or start not in BUCKET_STARTS:
         return F.lit(None).cast("string")
-    label = F.regexp_extract(hash_id(text).cast("string"), bucket_pattern(digits, start), 1)
+    rest = F.substr(hash_id(text).cast("string"), F.lit(start))
+    label = F.substring(F.regexp_replace(rest, rf"\A0{{0,{BUCKET_STARTS[-1] - start}}}", ""), 1, digits)
     return F.when(~label.startswith("0"), F.when(text == "", "0").otherwise(label))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabsheaf.functions.binding import let
+
 MEMBERS = "map<string,variant>"
 # By default Spark's JSON writer drops null members and cuts times to milliseconds.
 LOSSLESS_JSON = {
@@ -20,6 +22,24 @@ LOSSLESS_JSON = {
 _MAX_EXACT_DIGITS = 38
 
 
+def _compact_value(depth: int) -> str:
+    """The pattern of one value in valid compact JSON, nested at most `depth` deep."""
+    string, nested = r'"(?:[^"\\]++|\\.)*+"', ""
+    for _ in range(depth):
+        nested = rf'|[\[{{](?:[^\[\]{{}}"\s]++|{string}{nested})*+[\]}}]'
+    return rf'[^,\[\]{{}}"\s]++|{string}{nested}'
+
+
+def element_texts(array_text: Column) -> Column:
+    """The JSON text of each element of a JSON array; null for any other text.
+
+    Compact text is cut apart, which is faster than parsing and rewriting it and changes nothing.
+    """
+    cut = F.regexp_extract_all(array_text, F.lit(rf"\G[\[,]({_compact_value(6)})"))
+    rewritten = F.transform(F.try_parse_json(array_text).try_cast("array<variant>"), lambda each: F.to_json(each))
+    return let(cut, lambda texts: F.when(F.size(texts) == F.json_array_length(array_text), texts).otherwise(rewritten))
+
+
 def read_json(text: Column, schema: str) -> Column:
     """Read JSON text as `schema`. Invalid text gives null, and so does each part of another shape."""
     # The parser stops after the first value; inside an envelope, trailing text becomes an error.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.text import normalize_term, strip_accents
@@ -49,3 +49,8 @@ def column_names(field_names: Column) -> Column:
 
     wanted = F.transform(field_names, lambda name: F.regexp_replace(base_name(name), r"\A\z", UNNAMED_COLUMN))
     return F.aggregate(wanted, F.array().cast("array<string>"), take_free_name)
+
+
+def with_plain_names(df: DataFrame) -> DataFrame:
+    """Name the columns by position, so that any can be referred to, even if its name was odd or repeated."""
+    return df.toDF(*[f"column_{index}" for index in range(len(df.columns))])

@@ -48,14 +48,17 @@ SQL_FUNCTIONS = {
                 else left(get(regexp_extract_all(conv(left(sha1(phrase), 7), 16, 10), '^.0{0,4}+(?!0)(.*)'), 0), digits)
            end""",
     ),
-    "json_texts": ("document string", "try_cast(try_parse_json(document) as array<string>)"),
+    "json_texts": (
+        "document string",
+        """try_variant_get(try_parse_json('[{"v":' || document || '}]'), '$[0].v', 'array<string>')""",
+    ),
     "bag_cardinality": (f"bag {BAG}", "aggregate(map_values(bag), 0L, (total, m) -> total + coalesce(m, 0))"),
     "bag_contains": (f"bag {BAG}, element string", "try_element_at(bag, element) is not null"),
     "bag_scale": (f"bag {BAG}, factor bigint", "transform_values(bag, (e, m) -> m * factor)"),
     "bag_intersect": (
         f"a {BAG}, b {BAG}",
         """transform_values(
-               map_filter(a, (e, m) -> map_contains_key(b, e)),
+               map_filter(if(b is null, null, a), (e, m) -> map_contains_key(b, e)),
                (e, m) -> case when m <= b[e] then m when m > b[e] then b[e] end)""",
     ),
     "bag_union": (

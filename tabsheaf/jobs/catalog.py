@@ -1,10 +1,13 @@
-"""Adding datasets to the catalog and removing them."""
+"""Adding datasets to the catalog, renaming them and removing them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabsheaf.operators.registration import judge_requests
+from tabsheaf.model import CATALOG
+from tabsheaf.operators.registration import derive_entries, judge_requests
+from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
 from tabsheaf.store import Store
 
@@ -22,3 +25,32 @@ def drop_datasets(store: Store, urns: DataFrame) -> None:
     doomed = store.catalog.join(urns.select("urn").distinct(), "urn", "left_semi")
     with store.change() as change:
         change.drop_datasets(materialize(doomed.select("dataset_id")))
+
+
+def rename_dataset(store: Store, urn: str, new_name: str) -> None:
+    """Give a dataset another name in its namespace. Links to it follow, and no stored row is touched."""
+    store.dataset(urn)
+    _rename(store, store.catalog.where(F.col("urn") == urn).withColumn("dataset_name", F.lit(new_name)))
+
+
+def rename_namespace(store: Store, old: str, new: str) -> None:
+    """Move all datasets of a namespace to another one. Links to them follow, and no stored row is touched."""
+    _rename(store, store.catalog.where(F.col("ns_name") == old).withColumn("ns_name", F.lit(new)))
+
+
+def _rename(store: Store, renamed: DataFrame) -> None:
+    """Store catalog rows whose name or namespace was changed, or raise `ValueError` if any new URN is not free."""
+    entries = materialize(derive_entries(renamed.withColumn("old_urn", F.col("urn"))))
+    others = store.catalog.join(entries, "dataset_id", "left_anti")
+    catalog = others.unionByName(entries.select(*others.columns))
+    clashes = catalog.groupBy("urn").count().where("count > 1").select("urn", F.lit("duplicate").alias("fault"))
+    if refused := entries.select("urn", "fault").where("fault is not null").unionByName(clashes).first():
+        raise ValueError(f"cannot rename to {refused.urn!r}: {refused.fault}")
+
+    for link in ("sametypes_as", "projection_of"):
+        new_urns = entries.select(F.col("old_urn").alias(link), F.col("urn").alias("new_urn"))
+        relinked = lookup_join(catalog, new_urns, [link], "left", spread_by=["dataset_id"])
+        catalog = relinked.withColumn(link, F.coalesce("new_urn", link)).drop("new_urn")
+    with store.change() as change:
+        change.tables.replace(CATALOG, catalog)
+        change.add_namespaces(entries)

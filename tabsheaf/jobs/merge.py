@@ -85,16 +85,24 @@ def merge_to_new(store: Store, requests: DataFrame) -> DataFrame:
             )
         )
         copies = lookup_join(
-            accepted.select(F.col("dataset_id").alias("new_id"), F.posexplode("source_ids").alias("source_pos", "dataset_id")),
+            accepted.select(
+                F.col("dataset_id").alias("new_id"), F.posexplode("source_ids").alias("source_pos", "dataset_id")
+            ),
             catalog.select("dataset_id", "urn", "layout", "field_names"),
             ["dataset_id"],
             spread_by=["new_id"],
         )
         origin = F.array(F.col("urn").cast("variant"))
-        rows = F.transform(rows_in_chunk(), lambda row: F.concat(field_cells(row, F.col("field_names"), "variant"), origin))
+        rows = F.transform(
+            rows_in_chunk(), lambda row: F.concat(field_cells(row, F.col("field_names"), "variant"), origin)
+        )
         copied = with_evaluated(chunks_of(store.chunks, materialize(copies)), rows=rows).where(F.size("rows") > 0)
         change.add_chunks(
-            materialize(copied.select(F.col("new_id").alias("dataset_id"), "source_pos", "chunk_id", F.to_json("rows").alias("j"))),
+            materialize(
+                copied.select(
+                    F.col("new_id").alias("dataset_id"), "source_pos", "chunk_id", F.to_json("rows").alias("j")
+                )
+            ),
             ["source_pos", "chunk_id"],
         )
     return verdicts.select("merge_id", "new_urn", "reason")
@@ -118,10 +126,15 @@ def upsert(store: Store, source: str, target: str) -> Upsert:
 
     updates = keyed_rows(updating).select("key", "chunk_id", "pos", row_json(F.col("row")).alias("row_json"))
     last = F.max(F.struct("chunk_id", "pos", "row_json"))
-    winners = materialize(updates.where(~has_null(F.col("key"))).groupBy("key").agg(last.alias("last")).select("key", "last.*"))
+    winners = materialize(
+        updates.where(~has_null(F.col("key"))).groupBy("key").agg(last.alias("last")).select("key", "last.*")
+    )
     replaced = materialize(
         lookup_join(
-            keyed_rows(updated).select("key", "chunk_id", "pos"), winners.select("key"), ["key"], spread_by=["chunk_id", "pos"]
+            keyed_rows(updated).select("key", "chunk_id", "pos"),
+            winners.select("key"),
+            ["key"],
+            spread_by=["chunk_id", "pos"],
         )
     )
     with store.change() as change:
@@ -137,7 +150,9 @@ def upsert(store: Store, source: str, target: str) -> Upsert:
 
 def _checked_moves(store: Store, sources: Sequence[str], target: str) -> DataFrame:
     """The moves that merge the sources into the target, or `MergeRefused`."""
-    request = local_table(store.spark, [(1, list(sources), target)], "merge_id bigint, source_urns array<string>, target_name string")
+    request = local_table(
+        store.spark, [(1, list(sources), target)], "merge_id bigint, source_urns array<string>, target_name string"
+    )
     [verdict] = merges.check_moves(request, store.catalog.where(F.col("urn").isin(target, *sources))).collect()
     if verdict.reason:
         raise MergeRefused(f"cannot merge {', '.join(sources) or 'nothing'} into {target}: {verdict.reason}")
@@ -150,7 +165,9 @@ def _move(store: Store, moves: DataFrame) -> None:
     shapes = describe(store.catalog).select("dataset_id", "layout", "field_names")
     target_columns = merges.target_shape(*map(F.col, shapes.columns))
     targets = shapes.withColumns(target_columns).select(*target_columns)
-    routes = materialize(lookup_join(moves.join(shapes, "dataset_id"), targets, ["target_id"], spread_by=["dataset_id"]))
+    routes = materialize(
+        lookup_join(moves.join(shapes, "dataset_id"), targets, ["target_id"], spread_by=["dataset_id"])
+    )
     order = ["merge_id", "source_id", "chunk_id", "piece"]
     moved = materialize(merges.reshape_for_target(chunks_of(store.chunks, routes)).select("dataset_id", *order, "j"))
     with store.change() as change:
@@ -184,4 +201,6 @@ def _without_holes(chunks: DataFrame, layout: str) -> DataFrame:
     if layout not in PACKED_LAYOUTS:
         return chunks.where("holes is null")
     kept = F.filter(chunk_rows(F.col("j"), F.lit(layout)), lambda _, index: ~F.array_contains("holes", index + 1))
-    return chunks.withColumn("j", F.when(F.isnull("holes"), F.col("j")).otherwise(json_array(F.transform(kept, row_json))))
+    return chunks.withColumn(
+        "j", F.when(F.isnull("holes"), F.col("j")).otherwise(json_array(F.transform(kept, row_json)))
+    )

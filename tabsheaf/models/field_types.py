@@ -13,7 +13,20 @@ from tabsheaf.operators.profiles import FIELD
 from tabsheaf.plans.scratch import materialize
 
 # The types that can be proposed. The first is also the answer when there is nothing to learn from.
-LABELS = ["string", "integer", "bigint", "year", "number", "float", "boolean", "date", "datetime", "time", "array", "object"]
+LABELS = [
+    "string",
+    "integer",
+    "bigint",
+    "year",
+    "number",
+    "float",
+    "boolean",
+    "date",
+    "datetime",
+    "time",
+    "array",
+    "object",
+]
 
 _NAME_BUCKETS = 128
 
@@ -29,7 +42,14 @@ def propose_types(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     fields = materialize(
         list_fields(catalog)
         .join(field_traits(chunks, catalog), FIELD)
-        .select(*FIELD, "field_type", "traits", name_words(F.col("field_name")).alias("words"), label.alias("label"), split.alias("split"))
+        .select(
+            *FIELD,
+            "field_type",
+            "traits",
+            name_words(F.col("field_name")).alias("words"),
+            label.alias("label"),
+            split.alias("split"),
+        )
     )
     examples = fields.withColumn("features", array_to_vector(F.concat("traits", _hashed(F.col("words")))))
     tree = fit_tree(examples.where("split = 'train'"), FIELD, max_depth=12)

@@ -40,7 +40,11 @@ def sum_groups(df: DataFrame, group: Sequence[str], bag: Column) -> DataFrame:
 def intersect_groups(df: DataFrame, group: Sequence[str], bag: Column) -> DataFrame:
     """The elements that every bag of a group lists, with their smallest count. A null bag lists nothing."""
     grouped = df.withColumn("_group", F.struct(*group))
-    elements = explode_bags(grouped, bag, "_group").groupBy("_group", "e").agg(F.min("m").alias("m"), F.count("*").alias("n_bags"))
+    elements = (
+        explode_bags(grouped, bag, "_group")
+        .groupBy("_group", "e")
+        .agg(F.min("m").alias("m"), F.count("*").alias("n_bags"))
+    )
     sizes = grouped.groupBy("_group").agg(F.count("*").alias("n_bags"))
     return lookup_join(elements, sizes, ["_group", "n_bags"], spread_by=["e"]).select("_group.*", "e", "m")
 
@@ -48,17 +52,23 @@ def intersect_groups(df: DataFrame, group: Sequence[str], bag: Column) -> DataFr
 def merge_groups(df: DataFrame, group: Sequence[str], bag: Column, order: Sequence[str]) -> DataFrame:
     """Each element's count in the last bag of the group that lists it, with that bag's `order` columns."""
     last = F.max(F.struct(*order, "m"))
-    return explode_bags(df, bag, *group, *order).groupBy(*group, "e").agg(last.alias("last")).select(*group, "e", "last.*")
+    return (
+        explode_bags(df, bag, *group, *order).groupBy(*group, "e").agg(last.alias("last")).select(*group, "e", "last.*")
+    )
 
 
-def with_is_sub_of_all(df: DataFrame, group: Sequence[str], inner: Column, outer: Column, *, spread_by: Sequence[str]) -> DataFrame:
+def with_is_sub_of_all(
+    df: DataFrame, group: Sequence[str], inner: Column, outer: Column, *, spread_by: Sequence[str]
+) -> DataFrame:
     """Add `is_sub`: whether the row's `inner` bag is a sub-bag of every `outer` bag of its group.
 
     That is the same as being a sub-bag of their intersection, which is no larger than any one of them.
     """
     grouped = df.withColumn("_key", F.struct(*group))
     counted = F.map_filter(outer, lambda _, count: count.isNotNull())
-    common = materialize(intersect_groups(grouped, ["_key"], counted).groupBy("_key").agg(collect_bag().alias("_common")))
+    common = materialize(
+        intersect_groups(grouped, ["_key"], counted).groupBy("_key").agg(collect_bag().alias("_common"))
+    )
     joined = lookup_join(grouped, common, ["_key"], "left", spread_by=spread_by)
     return joined.withColumn("is_sub", is_sub_bag(inner, F.coalesce("_common", empty_bag()))).drop("_key", "_common")
 

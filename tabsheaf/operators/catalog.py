@@ -53,7 +53,9 @@ def _published_fields() -> Column:
     return F.transform(
         "fields",
         lambda field: F.struct(
-            field["description"].alias("field_desc"), field["name"].alias("field_name"), field["type"].alias("field_type")
+            field["description"].alias("field_desc"),
+            field["name"].alias("field_name"),
+            field["type"].alias("field_type"),
         ),
     )
 
@@ -96,16 +98,21 @@ def compatible_datasets(catalog: DataFrame) -> DataFrame:
         .select("dataset_id", "urn", type_signature(F.col("field_types")).alias("type_signature"))
     )
     grouped = with_group_totals(
-        signed, ["type_signature"], spread_by=["dataset_id"], n_datasets=(F.sum, F.lit(1)), first_urn=(F.min, F.col("urn"))
+        signed,
+        ["type_signature"],
+        spread_by=["dataset_id"],
+        n_datasets=(F.sum, F.lit(1)),
+        first_urn=(F.min, F.col("urn")),
     )
     return grouped.where("n_datasets > 1")
 
 
 def diagram_boxes(catalog: DataFrame) -> DataFrame:
-    """Each dataset with fields as a box of a yUML class diagram, key columns marked: '[cities|-id:integer;name:string]'."""
+    """Each dataset with fields as a yUML diagram box, key columns marked: '[cities|-id:integer;name:string]'."""
     typed = F.zip_with(names.column_names(F.col("field_names")), "field_types", lambda a, b: F.concat_ws(":", a, b))
     lines = F.transform(
-        typed, lambda line, index: F.concat(F.when(F.array_contains("key_positions", index + 1), "-").otherwise(""), line)
+        typed,
+        lambda line, index: F.concat(F.when(F.array_contains("key_positions", index + 1), "-").otherwise(""), line),
     )
     box = F.format_string("[%s|%s]", "dataset_name", F.array_join(lines, ";"))
     return describe_keys(catalog).where(has_fields()).select("dataset_id", "urn", box.alias("box"))

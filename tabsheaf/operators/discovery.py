@@ -29,7 +29,8 @@ def find_duplicate_datasets(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
         for lane in range(_LANES)
     ]
     contents = digests.groupBy("dataset_id").agg(
-        F.count("*").alias("n_rows"), F.array(*[F.sum(lane.cast("decimal(28,0)")) for lane in lanes]).alias("fingerprint")
+        F.count("*").alias("n_rows"),
+        F.array(*[F.sum(lane.cast("decimal(28,0)")) for lane in lanes]).alias("fingerprint"),
     )
     groups = with_group_totals(
         materialize(contents.join(catalog.select("dataset_id", "urn"), "dataset_id")),
@@ -42,14 +43,17 @@ def find_duplicate_datasets(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def find_join_keys(chunks: DataFrame, catalog: DataFrame, min_distinct: int = 5, min_percent: int = 90) -> DataFrame:
-    """All pairs of a string column (the child) and another dataset whose single string key (the parent) holds most of its values.
+    """Each string column (a child) with every other dataset (a parent) whose string key holds most of its values.
 
     Joining children to parents on every value would pair everything that shares a common word.
     But a parent that holds 90 percent of a child's values must hold one of any 11 percent, so only
     the values that the fewest parents have propose pairs. These are then counted exactly.
     """
     values = materialize(
-        field_values(chunks, catalog).where("field_type = 'string' and value is not null").select(*FIELD, "value").distinct()
+        field_values(chunks, catalog)
+        .where("field_type = 'string' and value is not null")
+        .select(*FIELD, "value")
+        .distinct()
     )
     key_fields = (
         describe_keys(catalog)
@@ -57,7 +61,9 @@ def find_join_keys(chunks: DataFrame, catalog: DataFrame, min_distinct: int = 5,
         .select("dataset_id", F.get("key_positions", 0).alias("field_pos"))
     )
     key_values = materialize(
-        lookup_join(values, key_fields, FIELD, spread_by=["value"]).select(F.col("dataset_id").alias("parent_id"), "value")
+        lookup_join(values, key_fields, FIELD, spread_by=["value"]).select(
+            F.col("dataset_id").alias("parent_id"), "value"
+        )
     )
     probes = _rarest_values(values, key_values, min_distinct, min_percent)
     candidates = materialize(

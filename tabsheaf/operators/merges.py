@@ -46,18 +46,22 @@ def _check_parties(requests: DataFrame, parties: Column, catalog: DataFrame) ->
         )
     )
     has_sources = F.array_size("source_urns") > 0
-    return requests.join(checked, "merge_id", "left").withColumn("reason", F.when(has_sources, F.col("reason")).otherwise("no_sources"))
+    return requests.join(checked, "merge_id", "left").withColumn(
+        "reason", F.when(has_sources, F.col("reason")).otherwise("no_sources")
+    )
 
 
 def check_moves(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Judge each request to merge into an existing dataset on its own: `target_id`, `source_ids` and any `reason` to refuse."""
+    """Judge each request to merge into a dataset on its own: `target_id`, `source_ids` and any `reason` to refuse."""
     checked = _check_parties(requests, F.concat(F.array("target_name"), "source_urns"), catalog)
     return checked.select(
         "merge_id",
         "signature",
         F.get("party_ids", 0).alias("target_id"),
         F.slice("party_ids", 2, F.size("party_ids")).alias("source_ids"),
-        F.when(F.array_contains("source_urns", F.col("target_name")), "self_merge").otherwise(F.col("reason")).alias("reason"),
+        F.when(F.array_contains("source_urns", F.col("target_name")), "self_merge")
+        .otherwise(F.col("reason"))
+        .alias("reason"),
     )
 
 
@@ -66,15 +70,23 @@ def check_copies(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Of the otherwise valid requests for one name, the earliest gets it.
     """
-    checked = _check_parties(requests, F.col("source_urns"), catalog).withColumn("new_urn", normalize_term(F.col("target_name")))
+    checked = _check_parties(requests, F.col("source_urns"), catalog).withColumn(
+        "new_urn", normalize_term(F.col("target_name"))
+    )
     valid_id = F.when(F.col("reason").isNull(), F.col("merge_id"))
-    claimed = with_group_totals(materialize(checked), ["new_urn"], spread_by=["merge_id"], first_valid_id=(F.min, valid_id))
+    claimed = with_group_totals(
+        materialize(checked), ["new_urn"], spread_by=["merge_id"], first_valid_id=(F.min, valid_id)
+    )
     taken = catalog.select(F.col("urn").alias("new_urn"), F.lit(True).alias("is_taken"))
     name_reason = F.when(F.coalesce("new_urn", F.lit("")) == "", "no_name").when(
         F.col("is_taken") | (F.col("first_valid_id") < F.col("merge_id")), "name_taken"
     )
     return lookup_join(claimed, taken, ["new_urn"], "left", spread_by=["merge_id"]).select(
-        "merge_id", "target_name", "new_urn", F.col("party_ids").alias("source_ids"), F.coalesce("reason", name_reason).alias("reason")
+        "merge_id",
+        "target_name",
+        "new_urn",
+        F.col("party_ids").alias("source_ids"),
+        F.coalesce("reason", name_reason).alias("reason"),
     )
 
 
@@ -136,12 +148,15 @@ def _replay_blocks(still_open: DataFrame, accepted: DataFrame, block_bits: int)
 
 
 def final_places(accepted: DataFrame) -> DataFrame:
-    """For each dataset that the accepted moves remove: the `merge_id` that does, its final `target_id`, and `n_moves`."""
+    """Per dataset that the accepted moves remove: the `merge_id` that does, its final `target_id`, and `n_moves`."""
     moves = accepted.select("merge_id", F.col("target_id").alias("next"), F.explode("source_ids").alias("node"))
     survivors = moves.select(F.col("next").alias("node")).distinct().join(moves.select("node"), "node", "left_anti")
     ways = follow_links(moves.select("node", "next").unionByName(survivors, allowMissingColumns=True))
     return moves.join(ways, "node").select(
-        F.col("node").alias("dataset_id"), "merge_id", F.col("end").alias("target_id"), F.col("steps").cast("int").alias("n_moves")
+        F.col("node").alias("dataset_id"),
+        "merge_id",
+        F.col("end").alias("target_id"),
+        F.col("steps").cast("int").alias("n_moves"),
     )
 
 
@@ -168,7 +183,9 @@ def reshape_for_target(chunks: DataFrame) -> DataFrame:
         cells = field_cells(row, names, "variant")
         fits_members = is_object(row) | F.array_size(row.try_cast("array<variant>")).between(1, F.size(names))
         return (
-            F.when(F.col("takes_objects") & fits_members, F.to_json(F.to_variant_object(F.map_from_arrays(members, cells))))
+            F.when(
+                F.col("takes_objects") & fits_members, F.to_json(F.to_variant_object(F.map_from_arrays(members, cells)))
+            )
             .when(is_object(row), F.to_json(cells))
             .otherwise(row_json(row))
         )
@@ -182,4 +199,6 @@ def reshape_for_target(chunks: DataFrame) -> DataFrame:
         .otherwise(rows)
     )
     exploded = chunks.select("*", F.posexplode(pieces).alias("piece", "text")).where("text is not null")
-    return exploded.withColumns({"source_id": F.col("dataset_id"), "dataset_id": F.col("target_id"), "j": F.col("text")})
+    return exploded.withColumns(
+        {"source_id": F.col("dataset_id"), "dataset_id": F.col("target_id"), "j": F.col("text")}
+    )

@@ -30,9 +30,13 @@ def fold_ranges(ranges: DataFrame, keys: Sequence[str], half_open: bool = False)
     counted = ranges.groupBy(*keys, "lo", "hi").agg(F.count("*").alias("n"))
     texts = F.transform(
         F.sort_array(F.collect_list(F.struct("lo", "hi", "n"))),
-        lambda each: F.repeat(F.concat(format_range(each["lo"], each["hi"], half_open), F.lit(" ")), each["n"].cast("int")),
+        lambda each: F.repeat(
+            F.concat(format_range(each["lo"], each["hi"], half_open), F.lit(" ")), each["n"].cast("int")
+        ),
+    )
+    return counted.groupBy(*keys).agg(
+        F.rtrim(F.array_join(texts, "")).alias("ranges_text"), F.sum("n").alias("n_ranges")
     )
-    return counted.groupBy(*keys).agg(F.rtrim(F.array_join(texts, "")).alias("ranges_text"), F.sum("n").alias("n_ranges"))
 
 
 def _coverage(ranges: DataFrame, owner: str) -> DataFrame:
@@ -41,7 +45,9 @@ def _coverage(ranges: DataFrame, owner: str) -> DataFrame:
     return ranges.select(owner, F.greatest("lo", F.max("hi").over(earlier)).alias("lo"), "hi").where("lo < hi")
 
 
-def look_up_ranges(points: DataFrame, code: str, ranges: DataFrame, owner: str, *, spread_by: Sequence[str]) -> DataFrame:
+def look_up_ranges(
+    points: DataFrame, code: str, ranges: DataFrame, owner: str, *, spread_by: Sequence[str]
+) -> DataFrame:
     """Add `n_owners`, how many owners have a range that holds the row's code, and the `best` such row of `ranges`.
 
     The best range is the narrowest, then that of the smallest owner. Ranges are aggregated per
@@ -53,7 +59,9 @@ def look_up_ranges(points: DataFrame, code: str, ranges: DataFrame, owner: str,
     owners = _coverage(ranges, owner).select("lo", "hi", F.lit(1).alias("n_owners"))
     totals = [F.sum("n_owners").alias("n_owners"), F.min("best").alias("best")]
 
-    tiles = interval_tiles(candidates.unionByName(owners, allowMissingColumns=True), "lo", "hi").groupBy(*TILE).agg(*totals)
+    tiles = (
+        interval_tiles(candidates.unionByName(owners, allowMissingColumns=True), "lo", "hi").groupBy(*TILE).agg(*totals)
+    )
     probes = point_tiles(points.select(code).dropna().distinct(), code)
     answers = materialize(salted_join(probes, tiles, TILE, spread_by=[code]).groupBy(code).agg(*totals))
     answered = lookup_join(points, answers.withColumn("best", F.col("best.range")), [code], "left", spread_by=spread_by)

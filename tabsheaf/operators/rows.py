@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabsheaf.dataset import Dataset
 from tabsheaf.functions.arrays import collect_in_order, position_map
 from tabsheaf.functions.binding import let, with_evaluated
-from tabsheaf.functions.cells import chunk_rows, field_cells, row_json
+from tabsheaf.functions.cells import chunk_row_texts, chunk_rows, field_cells
 from tabsheaf.functions.json_text import json_array, json_object
 from tabsheaf.functions.numbers import quotient
 from tabsheaf.model import DEFAULT_LAYOUT, PACKED_LAYOUTS, SINGLE_ROW_LAYOUTS
@@ -46,6 +46,10 @@ def rows_in_chunk() -> Column:
     return chunk_rows(F.col("j"), F.col("layout"))
 
 
+def row_texts_in_chunk() -> Column:
+    return chunk_row_texts(F.col("j"), F.col("layout"))
+
+
 def row_count(n_elements: Column, n_chunks: Column) -> Column:
     """How many rows there are, by `layout`, in chunks whose arrays have `n_elements` in all."""
     layout = F.col("layout")
@@ -60,9 +64,13 @@ def with_rows_before(chunks: DataFrame, within: tuple[str, ...] = ("dataset_id",
     return summed.drop("_n_rows")
 
 
-def explode_rows(chunks: DataFrame) -> DataFrame:
-    """One row per stored row: its `pos` in the chunk, the variant `row`, and `row_no` after `with_rows_before`."""
-    rows = chunks.select("*", F.posexplode(rows_in_chunk()).alias("pos", "row")).withColumn("pos", F.col("pos") + 1)
+def explode_rows(chunks: DataFrame, as_json: bool = False) -> DataFrame:
+    """One row per stored row, as the variant `row` or the text `row_json`, with its `pos` in the chunk.
+
+    After `with_rows_before`, rows also get their `row_no`.
+    """
+    values, name = (row_texts_in_chunk(), "row_json") if as_json else (rows_in_chunk(), "row")
+    rows = chunks.select("*", F.posexplode(values).alias("pos", name)).withColumn("pos", F.col("pos") + 1)
     if "rows_before" in chunks.columns:
         rows = rows.withColumn("row_no", F.col("rows_before") + F.col("pos"))
     return rows.drop("j", "rows_before")
@@ -91,14 +99,14 @@ def field_values(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
 def raw_rows(chunks: DataFrame, dataset: Dataset | None) -> DataFrame:
     """A dataset's rows as untyped JSON, with where they are stored. No dataset gives no rows."""
     own = chunks_of_one(chunks, dataset) if dataset else chunks.limit(0).withColumn("layout", F.lit(DEFAULT_LAYOUT))
-    return explode_rows(own).select("chunk_id", "pos", "dataset_id", row_json(F.col("row")).alias("row_json"))
+    return explode_rows(own, as_json=True).select("chunk_id", "pos", "dataset_id", "row_json")
 
 
 def unpack_arrays(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows of all array-of-arrays chunks as JSON; a chunk of any other layout gives one error object."""
     is_error = F.col("layout") != DEFAULT_LAYOUT
     error = json_object(ERROR=F.format_string(UNKNOWN_LAYOUT_MESSAGE, "layout"))
-    texts = F.when(is_error, F.array(error)).otherwise(F.transform(rows_in_chunk(), row_json))
+    texts = F.when(is_error, F.array(error)).otherwise(row_texts_in_chunk())
     unpacked = chunks_of(chunks, catalog.select("dataset_id", "layout")).select(
         "chunk_id", "dataset_id", "layout", F.posexplode(texts).alias("index", "row_json")
     )
@@ -109,9 +117,9 @@ def unpack_arrays(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
 def rows_after_header(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each dataset with fields: its field names as row 0, then its rows as JSON, numbered in stored order."""
     datasets = describe(catalog).where(has_fields())
-    rows = explode_rows(with_rows_before(chunks_of(chunks, datasets.select("dataset_id", "layout"))))
+    rows = explode_rows(with_rows_before(chunks_of(chunks, datasets.select("dataset_id", "layout"))), as_json=True)
     headers = datasets.select("dataset_id", F.lit(0).alias("row_no"), F.to_json("field_names").alias("row_json"))
-    return rows.select("dataset_id", "row_no", row_json(F.col("row")).alias("row_json")).unionByName(headers)
+    return rows.select("dataset_id", "row_no", "row_json").unionByName(headers)
 
 
 def row_as_object(row: Column, field_names: Column, members: Column) -> Column:
@@ -136,7 +144,9 @@ def rows_as_objects(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("dataset_id", "layout", "field_names", object_members(F.col("field_names")).alias("members"))
     )
     as_object = row_as_object(F.col("row"), F.col("field_names"), F.col("members"))
-    return explode_rows(chunks_of(chunks, datasets)).select("chunk_id", "pos", "dataset_id", as_object.alias("row_json"))
+    return explode_rows(chunks_of(chunks, datasets)).select(
+        "chunk_id", "pos", "dataset_id", as_object.alias("row_json")
+    )
 
 
 def pack_rows(
@@ -150,7 +160,7 @@ def pack_rows(
     headers = F.array(F.to_json("field_names")) if with_header else F.array().cast("array<string>")
     datasets = (describe(catalog) if with_header else catalog).select("dataset_id", "layout", headers.alias("headers"))
     numbered = with_evaluated(
-        with_rows_before(chunks_of(chunks, datasets)), texts=F.transform(rows_in_chunk(), row_json)
+        with_rows_before(chunks_of(chunks, datasets)), texts=row_texts_in_chunk()
     ).where(F.size("texts") > 0)
 
     before = F.col("rows_before")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.bags import cardinality, union
@@ -130,4 +130,6 @@ def _with_similarity(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
         pairs = salted_join(pairs, contents, [f"shape_{own}"], spread_by=[f"shape_{other}"])
     a, b, either = F.col("a"), F.col("b"), F.col("either")
     shared = cardinality(a) + cardinality(b) - either
-    return with_evaluated(pairs, either=cardinality(union(a, b))).select("shape_a", "shape_b", (shared / either).alias("similarity"))
+    return with_evaluated(pairs, either=cardinality(union(a, b))).select(
+        "shape_a", "shape_b", (shared / either).alias("similarity")
+    )

@@ -46,7 +46,7 @@ def summarize(catalog: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def summary_pages(summary: DataFrame, page_size: int = DATASETS_PER_PAGE) -> DataFrame:
-    """A summary as JSON arrays of objects, ordered by URN and cut into pages so that no value grows with the catalog."""
+    """A summary as JSON arrays of objects, ordered by URN and paged, so that no value grows with the catalog."""
     members = {name: F.col(name) for name in ("urn", "pkey", "lang", "n_cols", "n_rows")}
     objects = summary.select("urn", json_object(id=F.col("dataset_id"), jtd=F.col("layout"), **members).alias("object"))
     return (
@@ -57,7 +57,9 @@ def summary_pages(summary: DataFrame, page_size: int = DATASETS_PER_PAGE) -> Dat
 
 
 def _with_sizes(catalog: DataFrame, chunks: DataFrame) -> DataFrame:
-    sizes = chunks.groupBy("dataset_id").agg(F.count("*").alias("n_chunks"), F.sum(F.octet_length("j")).alias("n_bytes"))
+    sizes = chunks.groupBy("dataset_id").agg(
+        F.count("*").alias("n_chunks"), F.sum(F.octet_length("j")).alias("n_bytes")
+    )
     return catalog.join(sizes, "dataset_id", "left")
 
 
@@ -67,7 +69,9 @@ def _with_label(sizes: DataFrame) -> DataFrame:
 
 def dataset_sizes(catalog: DataFrame, chunks: DataFrame) -> DataFrame:
     """Per dataset: its number of chunks and the bytes of their JSON."""
-    return _with_label(_with_sizes(catalog, chunks).select("dataset_id", "urn", _or_zero("n_chunks"), _or_zero("n_bytes")))
+    return _with_label(
+        _with_sizes(catalog, chunks).select("dataset_id", "urn", _or_zero("n_chunks"), _or_zero("n_bytes"))
+    )
 
 
 def namespace_sizes(namespaces: DataFrame, catalog: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -77,4 +81,6 @@ def namespace_sizes(namespaces: DataFrame, catalog: DataFrame, chunks: DataFrame
         .groupBy("ns_name")
         .agg(F.count("*").alias("n_datasets"), F.sum("n_bytes").alias("n_bytes"))
     )
-    return _with_label(namespaces.join(used, "ns_name", "left").select("ns_name", _or_zero("n_datasets"), _or_zero("n_bytes")))
+    return _with_label(
+        namespaces.join(used, "ns_name", "left").select("ns_name", _or_zero("n_datasets"), _or_zero("n_bytes"))
+    )

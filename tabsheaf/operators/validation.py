@@ -108,7 +108,9 @@ def find_repeated_keys(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(~has_null(F.col("key_positions")))
         .select("dataset_id", "layout", "field_names", "key_positions")
     )
-    keys = F.transform(rows_in_chunk(), lambda row: cells_at(field_cells(row, F.col("field_names")), F.col("key_positions")))
+    keys = F.transform(
+        rows_in_chunk(), lambda row: cells_at(field_cells(row, F.col("field_names")), F.col("key_positions"))
+    )
     # Keys are cut out of the chunks first, so that numbering the rows shuffles only them.
     numbered = with_rows_before(chunks_of(chunks, keyed).withColumn("keys", keys)).select(
         "dataset_id", "rows_before", F.posexplode_outer("keys").alias("index", "key_cells")
@@ -126,7 +128,9 @@ def find_repeated_keys(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
 def key_texts(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each keyed dataset's rows with their key cells joined by ';'. A null cell or an unknown key name gives null."""
     keyed = (
-        describe_keys(catalog).where("key_names is not null").select("dataset_id", "layout", "field_names", "key_positions")
+        describe_keys(catalog).where("key_names is not null").select(
+            "dataset_id", "layout", "field_names", "key_positions"
+        )
     )
     rows = rows_with_cells(chunks, keyed).withColumn("key_cells", cells_at(F.col("cells"), F.col("key_positions")))
     key_text = F.when(~has_null(F.col("key_cells")), F.array_join("key_cells", ";"))

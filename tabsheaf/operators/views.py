@@ -21,11 +21,13 @@ def typed_view(
     *,
     extras: Sequence[str] = (),
     strict: bool = False,
+    keep_names: bool = False,
 ) -> DataFrame:
     """One row per stored row and one typed column per field, or per name in `columns`.
 
     A misfit reads as null, or is an error if `strict`. `extras` may ask for the row's place as
-    `chunk_id`, `pos` and `row_no`, and for `n_misfits`. Only `row_no` costs a shuffle.
+    `chunk_id`, `pos` and `row_no`, and for `n_misfits`. Only `row_no` costs a shuffle. With
+    `keep_names`, columns have the fields' original names rather than SQL-safe ones.
     """
     by_column = {field.column: field for field in dataset.fields}
     fields = [by_column[column] for column in columns] or dataset.fields
@@ -44,8 +46,9 @@ def typed_view(
     if "n_misfits" in extras:
         misfits = F.array(*[_is_misfit(field) for field in fields])
         rows = rows.withColumn("n_misfits", F.size(F.array_remove(misfits, False)))
-    values = [(_checked(field, dataset) if strict else F.col(_value(field))).alias(field.column) for field in fields]
-    return rows.select(*extras, *values)
+    values = [_checked(field, dataset) if strict else _value(field) for field in fields]
+    names = [field.name if keep_names and field.name else field.column for field in fields]
+    return rows.select(*extras, *values).toDF(*extras, *names)
 
 
 def in_key_order(chunks: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None) -> DataFrame:

@@ -21,7 +21,9 @@ from tabsheaf.plans.scratch import materialize
 CROWDED_BUCKET = 200
 
 
-def edit_distance_join(probes: DataFrame, words: DataFrame, max_distance: int, crowded: int = CROWDED_BUCKET) -> DataFrame:
+def edit_distance_join(
+    probes: DataFrame, words: DataFrame, max_distance: int, crowded: int = CROWDED_BUCKET
+) -> DataFrame:
     """From two sets of distinct `(scope, term)` to all `(scope, term, match, distance)` within `max_distance`."""
     probe_keys = materialize(_expected_segments(probes, max_distance))
     word_keys = materialize(_own_segments(words, max_distance))
@@ -36,7 +38,9 @@ def edit_distance_join(probes: DataFrame, words: DataFrame, max_distance: int, c
     if not crowded_keys.isEmpty():
         probe_keys = probe_keys.unionByName(deletions_if_crowded(probe_keys))
         word_keys = by_crowding(word_keys, "left_anti").unionByName(deletions_if_crowded(word_keys))
-    candidates = salted_join(probe_keys, word_keys.withColumnRenamed("term", "match"), ["scope", "key"], spread_by=["term"])
+    candidates = salted_join(
+        probe_keys, word_keys.withColumnRenamed("term", "match"), ["scope", "key"], spread_by=["term"]
+    )
     distance = F.levenshtein("term", "match", max_distance)
     return candidates.select("scope", "term", "match", distance.alias("distance")).where("distance >= 0").distinct()
 
@@ -48,7 +52,9 @@ def _segment_key(word_length: Column, segment: Column, shift: Column, max_distan
 
 def _own_segments(words: DataFrame, max_distance: int) -> DataFrame:
     segments = words.withColumn("segment", F.explode(F.lit(list(range(max_distance + 1)))))
-    return segments.select("scope", "term", _segment_key(F.length("term"), F.col("segment"), F.lit(0), max_distance).alias("key"))
+    return segments.select(
+        "scope", "term", _segment_key(F.length("term"), F.col("segment"), F.lit(0), max_distance).alias("key")
+    )
 
 
 def _expected_segments(probes: DataFrame, max_distance: int) -> DataFrame:

@@ -18,7 +18,10 @@ def follow_links(links: DataFrame) -> DataFrame:
     arrived = F.col("next").isNull()
     ways = materialize(
         links.select(
-            "node", F.coalesce("next", "node").alias("end"), (~arrived).cast("bigint").alias("steps"), arrived.alias("done")
+            "node",
+            F.coalesce("next", "node").alias("end"),
+            (~arrived).cast("bigint").alias("steps"),
+            arrived.alias("done"),
         )
     )
     finished, unfinished = ways.where("done"), ways.where("not done")

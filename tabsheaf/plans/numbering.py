@@ -47,6 +47,10 @@ def with_preceding_total(
     return joined.withColumn(name, F.col(name) + F.col(start)).drop(block, start)
 
 
+def index_in_partition(increasing_id: Column) -> Column:
+    return increasing_id.bitwiseAND(2**_INDEX_BITS - 1)
+
+
 def with_increasing_id(df: DataFrame, name: str, order: Sequence[str | Column], after: int = -1) -> DataFrame:
     """Sort the rows and add ids above `after` that increase with gaps. Write the result before using it twice."""
     return (df.orderBy(*order) if order else df).withColumn(name, F.monotonically_increasing_id() + (after + 1))
@@ -62,7 +66,7 @@ def with_position(df: DataFrame, name: str, order: Sequence[str | Column], after
     sizes = dict(ordered.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=after + 1)
     first = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[partition]
-    return ordered.withColumn(name, first + F.col(name).bitwiseAND(2**_INDEX_BITS - 1))
+    return ordered.withColumn(name, first + index_in_partition(F.col(name)))
 
 
 def sorted_with_rank(df: DataFrame, name: str, key: str, tie_breakers: Sequence[str]) -> DataFrame:

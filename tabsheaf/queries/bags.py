@@ -48,7 +48,9 @@ def bag_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bags that contain the element 'other', with its count."""
-    rows = with_evaluated(_rows(spark, data_dir), bag=_bag("bag_a")).where(algebra.contains(F.col("bag"), SOUGHT_ELEMENT))
+    rows = with_evaluated(_rows(spark, data_dir), bag=_bag("bag_a")).where(
+        algebra.contains(F.col("bag"), SOUGHT_ELEMENT)
+    )
     return rows.select("bag_id", "bag_group", algebra.count_of(F.col("bag"), SOUGHT_ELEMENT).alias("m")).distinct()
 
 
@@ -69,7 +71,9 @@ def bag_union_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The union and the sum of the two bags in each row, side by side."""
     a, b = F.col("a"), F.col("b")
     both = F.map_zip_with(
-        algebra.union(a, b), algebra.add(a, b), lambda _, most, total: F.struct(most.alias("m_max"), total.alias("m_sum"))
+        algebra.union(a, b),
+        algebra.add(a, b),
+        lambda _, most, total: F.struct(most.alias("m_max"), total.alias("m_sum")),
     )
     rows = _with_both_bags(_distinct_rows(spark, data_dir, "bag_a", "bag_b"))
     return groups.explode_bags(rows, both, "bag_id").select("bag_id", "e", "m.*")
@@ -79,7 +83,9 @@ def bag_is_sub_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the two bags in a row is contained in the other."""
     a, b = F.col("a"), F.col("b")
     rows = _with_both_bags(_rows(spark, data_dir))
-    return rows.select("bag_id", algebra.is_sub_bag(a, b).alias("a_in_b"), algebra.is_sub_bag(b, a).alias("b_in_a")).distinct()
+    return rows.select(
+        "bag_id", algebra.is_sub_bag(a, b).alias("a_in_b"), algebra.is_sub_bag(b, a).alias("b_in_a")
+    ).distinct()
 
 
 def bag_intersect_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +105,9 @@ def bag_sum_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_is_sub_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row's second bag is contained in every first bag of its group."""
-    judged = groups.with_is_sub_of_all(_rows(spark, data_dir), GROUP, _bag("bag_b"), _bag("bag_a"), spread_by=["bag_id"])
+    judged = groups.with_is_sub_of_all(
+        _rows(spark, data_dir), GROUP, _bag("bag_b"), _bag("bag_a"), spread_by=["bag_id"]
+    )
     return judged.select("bag_id", "bag_group", "is_sub").distinct()
 
 
@@ -118,5 +126,9 @@ def bag_from_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bag of payment tags per state and month, as JSON, with its size."""
     month = F.trunc(F.col("paid_at").cast("date"), "month")
     tagged = payments(spark, data_dir, "state", "paid_at", "tags").withColumn("paid_month", month)
-    bags = groups.bags_from_arrays(tagged.dropna(subset=["state", "paid_month"]), ["state", "paid_month"], F.col("tags"))
-    return bags.select("state", "paid_month", F.to_json("bag").alias("bag"), algebra.cardinality(F.col("bag")).alias("total"))
+    bags = groups.bags_from_arrays(
+        tagged.dropna(subset=["state", "paid_month"]), ["state", "paid_month"], F.col("tags")
+    )
+    return bags.select(
+        "state", "paid_month", F.to_json("bag").alias("bag"), algebra.cardinality(F.col("bag")).alias("total")
+    )

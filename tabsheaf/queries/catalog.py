@@ -37,7 +37,9 @@ def catalog_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_key_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset's primary key as a list of names and as field positions."""
-    return catalog.describe_keys(read_table(spark, data_dir, CATALOG)).select("dataset_id", "key_names", "key_positions")
+    return catalog.describe_keys(read_table(spark, data_dir, CATALOG)).select(
+        "dataset_id", "key_names", "key_positions"
+    )
 
 
 def column_name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,9 @@ def namespace_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_catalog_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each claim to have the types of a canonic dataset, or to be its projection, is true."""
-    return links.check_links(read_table(spark, data_dir, CATALOG)).select("dataset_id", "link_kind", "target_urn", "status")
+    return links.check_links(read_table(spark, data_dir, CATALOG)).select(
+        "dataset_id", "link_kind", "target_urn", "status"
+    )
 
 
 def canonic_roots(spark: SparkSession, data_dir: str) -> DataFrame:

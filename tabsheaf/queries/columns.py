@@ -21,12 +21,16 @@ def _untyped_rows(spark: SparkSession, data_dir: str, urn: str) -> DataFrame:
 def slice_sum_float(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each budget row's total over its twelve months and over the first three."""
     year, first_quarter = (cells.slice_sum_float(F.col("row"), 3, last) for last in (14, 5))
-    return _untyped_rows(spark, data_dir, BUDGET).select(*PLACE, year.alias("year_total"), first_quarter.alias("q1_total"))
+    return _untyped_rows(spark, data_dir, BUDGET).select(
+        *PLACE, year.alias("year_total"), first_quarter.alias("q1_total")
+    )
 
 
 def slice_sum_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each census row's exact total over all age groups, and whether a misfit or overflow prevented it."""
-    totals = _untyped_rows(spark, data_dir, AGE_COUNTS).select(*PLACE, cells.slice_sum_int(F.col("row"), 2).alias("total"))
+    totals = _untyped_rows(spark, data_dir, AGE_COUNTS).select(
+        *PLACE, cells.slice_sum_int(F.col("row"), 2).alias("total")
+    )
     return totals.withColumn("failed", F.isnull("total"))
 
 

@@ -25,13 +25,17 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities as lines of JSON arrays: the header as row 0, then the rows in stored order."""
-    folder = export.export_dataset(Store.from_tables(spark, data_dir), CITIES, output_folder(spark, "export"), "json-arrays")
+    folder = export.export_dataset(
+        Store.from_tables(spark, data_dir), CITIES, output_folder(spark, "export"), "json-arrays"
+    )
     return export.read_exported_rows(spark, folder, has_header=True)
 
 
 def export_json_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments as lines of JSON objects keyed by the original field names, in stored order."""
-    folder = export.export_dataset(Store.from_tables(spark, data_dir), PAYMENTS, output_folder(spark, "export"), "json-objects")
+    folder = export.export_dataset(
+        Store.from_tables(spark, data_dir), PAYMENTS, output_folder(spark, "export"), "json-objects"
+    )
     return export.read_exported_rows(spark, folder)
 
 

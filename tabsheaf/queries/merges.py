@@ -1,4 +1,4 @@
-"""Merges, upserts and drops. Each works on a copy of the store and returns what it reads back from it."""
+"""Changes to a store, from merges to compaction. Each works on a copy and returns what it reads back from it."""
 
 from __future__ import annotations
 
@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsheaf.jobs import merge
-from tabsheaf.jobs.catalog import drop_datasets
+from tabsheaf.jobs.catalog import drop_datasets, rename_namespace
+from tabsheaf.jobs.compact import compact_datasets
 from tabsheaf.operators.rows import chunks_of, explode_rows, with_rows_before
 from tabsheaf.operators.summary import with_row_counts
+from tabsheaf.operators.validation import chunk_statistics
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
-from tabsheaf.queries.common import CITIES, CITY_ARCHIVE, CITY_SYNONYMS, CITY_UPDATES, PLACE, log, store_copy, write_report
+from tabsheaf.queries.common import (
+    CITIES,
+    CITY_ARCHIVE,
+    CITY_SYNONYMS,
+    CITY_UPDATES,
+    PLACE,
+    log,
+    store_copy,
+    write_report,
+)
 from tabsheaf.sources.tables import MERGE_REQUESTS, read_table
 
 
@@ -20,7 +31,7 @@ def _requests(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
 
 
 def merge_into(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities after three merges into them: one of unlike types and one of themselves are refused, the last succeeds."""
+    """The cities after three merges into them: unlike types and a self-merge are refused, the last succeeds."""
     store = store_copy(spark, data_dir)
     for sources in ([CITY_ARCHIVE, CITY_SYNONYMS], [CITIES], [CITY_UPDATES, CITY_ARCHIVE]):
         try:
@@ -43,7 +54,11 @@ def merge_to_new(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = chunks_of(store.chunks, created.select("dataset_id", "layout", "new_urn", "merge_id"))
     rows = explode_rows(with_rows_before(chunks.withColumn("source_urn", origin), within=("dataset_id", "source_urn")))
     return rows.select(
-        "new_urn", "source_urn", F.col("row_no").alias("source_row_no"), "merge_id", F.col("row").cast("array<string>").alias("cells")
+        "new_urn",
+        "source_urn",
+        F.col("row_no").alias("source_row_no"),
+        "merge_id",
+        F.col("row").cast("array<string>").alias("cells"),
     )
 
 
@@ -55,7 +70,9 @@ def merge_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     write_report(replay.refused, "refused-merges")
 
     placed = materialize(
-        originals.join(replay.moves, "dataset_id", "left").withColumn("target_id", F.coalesce("target_id", "dataset_id"))
+        originals.join(replay.moves, "dataset_id", "left").withColumn(
+            "target_id", F.coalesce("target_id", "dataset_id")
+        )
     )
     totals = placed.groupBy(F.col("target_id").alias("dataset_id")).agg(F.sum("n_rows").alias("n_rows"))
     survivors = store.catalog.select(F.col("dataset_id").alias("target_id"), F.col("urn").alias("final_urn"))
@@ -81,7 +98,7 @@ def dataset_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities after their updates are upserted, each marked kept, updated or inserted. Rejected updates are reported."""
+    """The cities after an upsert, each marked kept, updated or inserted. Rejected updates are reported."""
     store = store_copy(spark, data_dir)
     outcome = merge.upsert(store, CITY_UPDATES, CITIES)
     write_report(outcome.rejected, "rejected-updates")
@@ -89,3 +106,21 @@ def dataset_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = store.view(cities, extras=PLACE).withColumn("key", F.array(*[field.column for field in cities.key]))
     marked = lookup_join(keyed, outcome.changes, ["key"], "left", spread_by=PLACE)
     return marked.drop("key", *PLACE).fillna("kept", ["change_kind"])
+
+
+def namespace_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's URNs and links after the namespace 'geo' is renamed to 'places'."""
+    store = store_copy(spark, data_dir)
+    rename_namespace(store, "geo", "places")
+    return store.catalog.select("dataset_id", "urn", "ns_name", "sametypes_as", "projection_of")
+
+
+def store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datasets that compaction repacks, with their chunks before and after and the rows they then hold."""
+    store = store_copy(spark, data_dir)
+    repacked = compact_datasets(store)
+    after = chunk_statistics(store.chunks, store.catalog.join(repacked, "dataset_id", "left_semi"))
+    counted = repacked.join(
+        after.select("dataset_id", F.col("n_chunks").alias("n_chunks_after"), "n_rows"), "dataset_id", "left"
+    )
+    return counted.fillna(0)

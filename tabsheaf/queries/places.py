@@ -59,7 +59,9 @@ def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_name_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of the city that each payment names, found by its name or else by a synonym."""
-    resolved = names.resolve_names(_mentions(spark, data_dir), *_city_names_and_synonyms(spark, data_dir), spread_by=PLACE)
+    resolved = names.resolve_names(
+        _mentions(spark, data_dir), *_city_names_and_synonyms(spark, data_dir), spread_by=PLACE
+    )
     return resolved.select(*PLACE, "matched_by", "n_candidates", F.col("label").alias("lexlabel"))
 
 

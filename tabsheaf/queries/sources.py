@@ -26,7 +26,9 @@ def package_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptor_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resources of each manifest entry's package as they are after the entry's corrections."""
-    resources = packages.manifest_resources(read_table(spark, data_dir, MANIFEST), read_table(spark, data_dir, PACKAGES))
+    resources = packages.manifest_resources(
+        read_table(spark, data_dir, MANIFEST), read_table(spark, data_dir, PACKAGES)
+    )
     return resources.select(
         "entry_id", "resource_pos", "resource_name", "resource_path", "ns_name", "lang", "key_names", "field_types"
     )
@@ -40,7 +42,9 @@ def resource_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("is_selected")
         .select("entry_id", "resource_pos", F.lit("kept").alias("status"), "resource_name", "resource_path")
     )
-    fruitless = packages.fruitless_entries(manifest, descriptors).select("entry_id", F.lit(0).alias("resource_pos"), "status")
+    fruitless = packages.fruitless_entries(manifest, descriptors).select(
+        "entry_id", F.lit(0).alias("resource_pos"), "status"
+    )
     return kept.unionByName(fruitless, allowMissingColumns=True)
 
 
@@ -75,7 +79,9 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup_join(files, inferred, ["file_id", "sep"], spread_by=["entry_id"])
         .select("entry_id", "file_path", F.inline("fields"))
-        .selectExpr("entry_id", "file_path", "index + 1 as field_pos", "name as field_name", "type as field_type", "n_values")
+        .selectExpr(
+            "entry_id", "file_path", "index + 1 as field_pos", "name as field_name", "type as field_type", "n_values"
+        )
     )
 
 

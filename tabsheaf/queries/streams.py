@@ -18,7 +18,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all CSV records as a stream: per resource and delivery, what was stored and what was quarantined."""
     store = new_store(spark)
     records.open_feeds(store, read_table(spark, data_dir, PACKAGES), read_table(spark, data_dir, DELIVERIES))
-    backfill(read_table(spark, data_dir, RECORDS), lambda stream: records.load_records(stream, store), split_by=RECORDS.key)
+    backfill(
+        read_table(spark, data_dir, RECORDS), lambda stream: records.load_records(stream, store)
+    )
 
     stored = stored_counts(store.chunks).withColumnRenamed("n_rows", "n_stored")
     quarantined = (
@@ -33,7 +35,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's size, row count and number of misshapen rows, kept current over a stream of chunks."""
     store, catalog = new_store(spark), read_table(spark, data_dir, CATALOG)
-    backfill(read_table(spark, data_dir, CHUNKS), lambda stream: totals.track_statistics(stream, catalog, store), split_by=CHUNKS.key)
+    backfill(
+        read_table(spark, data_dir, CHUNKS),
+        lambda stream: totals.track_statistics(stream, catalog, store),
+    )
     return catalog.select("dataset_id", "urn").join(store.tables.read(totals.DATASET_STATISTICS), "dataset_id")
 
 
@@ -44,7 +49,6 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill(
         read_table(spark, data_dir, CATALOG_REQUESTS),
         lambda stream: registrations.upsert_registrations(stream, store),
-        split_by=CATALOG_REQUESTS.key,
     )
     return (
         describe(store.catalog)
@@ -59,5 +63,5 @@ def stream_bag_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bag per day, summed from a stream of bags in which redeliveries count once."""
     store = new_store(spark)
     bags = read_table(spark, data_dir, BAGS).select("bag_id", "seen_at", F.col("bag_a").alias("bag"))
-    backfill(bags, lambda stream: totals.sum_daily_bags(stream, store), split_by=BAGS.key)
+    backfill(bags, lambda stream: totals.sum_daily_bags(stream, store))
     return store.tables.read(totals.DAILY_BAGS)

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from tabsheaf.model import Table
 
-MANIFEST = Table("manifest_entries", "entry_id bigint, entry_group string, entry_key string, spec string", ("entry_id",))
+MANIFEST = Table(
+    "manifest_entries", "entry_id bigint, entry_group string, entry_key string, spec string", ("entry_id",)
+)
 PACKAGES = Table("packages", "package_path string, descriptor_json string", ("package_path",))
 DELIVERIES = Table("csv_files", "file_id bigint, file_path string, modified_at timestamp_ntz", ("file_id",))
 RECORDS = Table("csv_records", "file_id bigint, record_no bigint, record_text string", ("file_id", "record_no"))
@@ -25,7 +27,9 @@ MERGE_REQUESTS = Table(
     "merge_requests", "merge_id bigint, verb string, source_urns array<string>, target_name string", ("merge_id",)
 )
 BAGS = Table("bags", "bag_id bigint, bag_group bigint, seen_at timestamp_ntz, bag_a string, bag_b string", ("bag_id",))
-ASSERT_RUNS = Table("assert_runs", "run_id bigint, dataset_id bigint, ran_at timestamp_ntz, assert_list string", ("run_id",))
+ASSERT_RUNS = Table(
+    "assert_runs", "run_id bigint, dataset_id bigint, ran_at timestamp_ntz, assert_list string", ("run_id",)
+)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -34,6 +38,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
-    """Python rows, such as a call's arguments, as a DataFrame. Through Arrow it has a known size and needs no Python workers."""
+    """Python rows, such as a call's arguments, as a DataFrame that has a known size and needs no Python workers."""
     columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns)), columns)
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns)), columns
+    )

@@ -149,7 +149,9 @@ class Transaction:
         """Add to a table whose columns are all sums, apart from its key."""
         touched = self.take_files(table, increments.select(*table.key))
         sums = [F.sum(name).alias(name) for name in touched.columns if name not in table.key]
-        self.append(table, touched.unionByName(increments).groupBy(*table.key).agg(*sums).repartitionByRange(*table.key))
+        self.append(
+            table, touched.unionByName(increments).groupBy(*table.key).agg(*sums).repartitionByRange(*table.key)
+        )
 
     def discard(self) -> None:
         for folder in self._written:

@@ -99,10 +99,10 @@ class Store:
     def dataset(self, urn: str) -> Dataset:
         return self.datasets(urn)[0]
 
-    def view(self, dataset: str | Dataset, *columns: str, extras: Sequence[str] = (), strict: bool = False) -> DataFrame:
-        """A dataset, or some of its columns, as a typed table; see `typed_view`."""
+    def view(self, dataset: str | Dataset, *columns: str, **options: Any) -> DataFrame:
+        """A dataset, or some of its columns, as a typed table. The options are those of `typed_view`."""
         found = self.dataset(dataset) if isinstance(dataset, str) else dataset
-        return typed_view(self.chunks, found, columns, extras=extras, strict=strict)
+        return typed_view(self.chunks, found, columns, **options)
 
     def create_views(self, *urns: str) -> None:
         """Make datasets visible to `spark.sql` as `vw_<namespace>_<name>`. The views follow this store's changes."""
@@ -187,7 +187,10 @@ class Change:
         last_id = self.tables.notes.get("last_chunk_id") or _greatest(self.tables.read(CHUNKS), "chunk_id")
         too_large = F.raise_error(F.format_string("a chunk of dataset %d is too large to be read back", "dataset_id"))
         numbered = with_increasing_id(chunks, "chunk_id", ["dataset_id", *order], after=last_id).withColumns(
-            {"is_distrib": F.lit(True), "j": F.when(F.octet_length("j") > MAX_CHUNK_BYTES, too_large).otherwise(F.col("j"))}
+            {
+                "is_distrib": F.lit(True),
+                "j": F.when(F.octet_length("j") > MAX_CHUNK_BYTES, too_large).otherwise(F.col("j")),
+            }
         )
         written = self.tables.append(CHUNKS, numbered)
         self.tables.notes["last_chunk_id"] = max(last_id, _greatest(written, "chunk_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,16 @@ from tabsheaf.plans.scratch import scratch_folder
 MAX_BYTES_PER_BATCH = 256 << 30
 
 
-def backfill(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], *, split_by: Sequence[str], runs: int = 3) -> None:
-    """Deliver all rows of a table to a folder in `runs` instalments, running the job on the folder after each.
+def backfill(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], runs: int = 3) -> None:
+    """Deliver all rows of a Parquet table to a folder in `runs` instalments, running the job on it after each.
 
     The job stops when it has caught up and restarts from its checkpoint, as a scheduled one would.
     """
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    instalment = F.pmod(F.xxhash64(*split_by), F.lit(runs))
+    instalment = F.pmod(F.xxhash64("_metadata.row_index"), F.lit(runs))
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     for run in range(runs):
         table.where(instalment == run).write.mode("append").parquet(inbox.path)
-        stream = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(inbox.path)
-        job(stream).trigger(availableNow=True).start().awaitTermination()
+        job(reader.parquet(inbox.path)).trigger(availableNow=True).start().awaitTermination()
     inbox.remove()

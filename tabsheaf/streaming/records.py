@@ -24,7 +24,9 @@ FEEDS = Table(
     ("dataset_id",),
 )
 QUARANTINE = Table(
-    "quarantine", "dataset_id bigint, record_no bigint, record_text string, fault string, bad_pos int", ("dataset_id", "record_no")
+    "quarantine",
+    "dataset_id bigint, record_no bigint, record_text string, fault string, bad_pos int",
+    ("dataset_id", "record_no"),
 )
 
 
@@ -41,7 +43,9 @@ def open_feeds(store: Store, packages: DataFrame, deliveries: DataFrame) -> None
     name = F.concat_ws("_", names.name_from_path(F.col("file_path")), "dataset_id")
     with store.change() as change:
         feeds = change.with_new_ids(delivered.join(store.tables.read(FEEDS), feed, "left_anti"), feed)
-        change.add_datasets(feeds.withColumns({"ns_name": namespace, "dataset_name": name, "urn": names.urn(namespace, name)}))
+        change.add_datasets(
+            feeds.withColumns({"ns_name": namespace, "dataset_name": name, "urn": names.urn(namespace, name)})
+        )
         change.tables.append(FEEDS, feeds)
 
 
@@ -55,7 +59,9 @@ def load_records(records: DataFrame, store: Store) -> DataStreamWriter:
         feeds = change.tables.read(FEEDS).select("dataset_id", "file_id", "field_types")
         rejected_text = F.when(F.isnotnull("fault"), F.col("record_text")).alias("record_text")
         judged = materialize(
-            encode_records(data_records(batch, feeds)).select("dataset_id", "record_no", "row_json", "fault", "bad_pos", rejected_text)
+            encode_records(data_records(batch, feeds)).select(
+                "dataset_id", "record_no", "row_json", "fault", "bad_pos", rejected_text
+            )
         )
         change.add_chunks(pack_records(judged.where("fault is null"), "dataset_id"), ["block"])
         change.tables.append(QUARANTINE, judged.where("fault is not null").hint("rebalance"))

@@ -14,7 +14,9 @@ from tabsheaf.streaming.sink import into_store
 
 WINNING_REQUESTS = Table("winning_requests", "urn string, sent_at timestamp_ntz, request_id bigint", ("urn",))
 REJECTED_REQUESTS = Table(
-    "rejected_requests", "request_id bigint, ns_name string, dataset_name string, layout string, fault string", ("request_id",)
+    "rejected_requests",
+    "request_id bigint, ns_name string, dataset_name string, layout string, fault string",
+    ("request_id",),
 )
 
 
@@ -45,7 +47,9 @@ def _apply_batch(change: Change, entries: DataFrame) -> None:
         .join(catalog.select("urn", F.struct("*").alias("old")), "urn", "left")
     )
     # New datasets sort first, so they take the next free ids without gaps.
-    numbered = with_catalog_defaults(with_position(winners, "dataset_id", ["old.dataset_id", "urn"], change.last_dataset_id()))
+    numbered = with_catalog_defaults(
+        with_position(winners, "dataset_id", ["old.dataset_id", "urn"], change.last_dataset_id())
+    )
     updated = F.col("old").withField("layout", F.col("layout")).withField("info", F.col("info"))
     entry = F.coalesce(updated, F.struct(*catalog.columns))
     change.update_datasets(numbered.select(entry.alias("entry")).select("entry.*"))

@@ -11,7 +11,9 @@ from tabsheaf.plans.scratch import materialize, scratch_scope
 from tabsheaf.store import Change, Store
 
 
-def into_store(stream: DataFrame, store: Store, name: str, apply: Callable[[Change, DataFrame], None]) -> DataStreamWriter:
+def into_store(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[Change, DataFrame], None]
+) -> DataStreamWriter:
     """A writer that applies each batch to the store in one transaction; choose a trigger and start it.
 
     The transaction also records the batch's number, so a batch that Spark delivers again after a
@@ -28,4 +30,6 @@ def into_store(stream: DataFrame, store: Store, name: str, apply: Callable[[Chan
                     apply(change, rows)
                     change.tables.notes[note] = batch_id
 
-    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.tables.folder}/checkpoints/{name}")
+    return stream.writeStream.foreachBatch(apply_once).option(
+        "checkpointLocation", f"{store.tables.folder}/checkpoints/{name}"
+    )

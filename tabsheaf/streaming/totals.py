@@ -41,4 +41,6 @@ def sum_daily_bags(bags: DataFrame, store: Store) -> DataStreamWriter:
         change.tables.accumulate(DAILY_BAGS, materialize(sum_groups(batch, ["seen_on"], parse_bag(F.col("bag")))))
 
     fresh = bags.where("seen_at is not null").dropDuplicates(["bag_id"])
-    return into_store(fresh.select(F.col("seen_at").cast("date").alias("seen_on"), "bag"), store, DAILY_BAGS.name, add_batch)
+    return into_store(
+        fresh.select(F.col("seen_at").cast("date").alias("seen_on"), "bag"), store, DAILY_BAGS.name, add_batch
+    )

@@ -13,14 +13,50 @@ from tests.brute_force.values import Number, compact
 
 # Texts on both sides of each type's border.
 CELL_TEXTS = {
-    "integer": ["7", "+007", " -3 ", "-0", "2.5", "1e3", "", "7\n", "\t7", "٣", "9223372036854775807", "9223372036854775808"],
+    "integer": [
+        "7",
+        "+007",
+        " -3 ",
+        "-0",
+        "2.5",
+        "1e3",
+        "",
+        "7\n",
+        "\t7",
+        "٣",
+        "9223372036854775807",
+        "9223372036854775808",
+    ],
     "year": ["2024", "-1", "2147483647", "2147483648"],
     "number": [
-        *("1.50", "5.0e-1", "-1E2", " 7.25 ", "0e50", "1e-400", "0.0000000000000000005", "-0.0", ".5", "5.", "1e20", "NaN"),
+        *(
+            "1.50",
+            "5.0e-1",
+            "-1E2",
+            " 7.25 ",
+            "0e50",
+            "1e-400",
+            "0.0000000000000000005",
+            "-0.0",
+            ".5",
+            "5.",
+            "1e20",
+            "NaN",
+        ),
         *("774106.71072306627407", "0.0000001", "12,50", "1d", "-0.0000000000000000015"),
     ],
     "float": [
-        *("1.005", "-2.5", "-0.004", "1e-7", "1e-300", "2.82879384806159E17", "99999999999999999999", "1e20", "Infinity"),
+        *(
+            "1.005",
+            "-2.5",
+            "-0.004",
+            "1e-7",
+            "1e-300",
+            "2.82879384806159E17",
+            "99999999999999999999",
+            "1e20",
+            "Infinity",
+        ),
         *("0.1000000000000000055", "12345678.5", "1f", "0x1p3", "100", "-0", "2.675"),
     ],
     "boolean": ["true", "ON", " n ", "0", "maybe", "", "2"],
@@ -31,16 +67,65 @@ CELL_TEXTS = {
     ],
     "array": ["[]", '[7, null, "a\\"b", [1.50], {"b": 1, "a": true}]', " [1] ", "[1] [2]", "[1", "{}", "a;b", "['a']"],
     "object": ["{}", '{"b": [1.0], "a": null}', '{"a": 1}}', "[]", "null"],
-    "string": ["", " ", "plain", 'say "hi", twice', "two\nlines", "a\r\nb\r", "back\\slash\\", "#tab\t", "🌾é", "null", "\\N", '"'],
+    "string": [
+        "",
+        " ",
+        "plain",
+        'say "hi", twice',
+        "two\nlines",
+        "a\r\nb\r",
+        "back\\slash\\",
+        "#tab\t",
+        "🌾é",
+        "null",
+        "\\N",
+        '"',
+    ],
 }
 PHRASES = [
-    *("Rio - Grande (Sul)", " a . b ' c | d ", "x – y–z - - w", "ΟΔΟΣ İ", "no break", "(),;", "a - (b", "é", "abc"),
-    *("lexml", "🌾" * 61, "word " * 100, "", None),
+    *(
+        "Rio - Grande (Sul)",
+        " a . b ' c | d ",
+        "x – y–z - - w",
+        "ΟΔΟΣ İ",
+        "no\u00a0break",
+        "(),;",
+        "a - (b",
+        "e\u0301",
+        "abc",
+    ),
+    *("🌾" * 61, "word " * 100, "", None),
+]
+FIELD_NAMES = [
+    "Área (km2)",
+    "area km2_",
+    "a",
+    "A",
+    "a_2",
+    "a",
+    None,
+    "",
+    "%",
+    "select",
+    "2020 Größe",
+    "(x)",
+    "e\u0301",
+    "й`.が",
+    "pos",
 ]
-FIELD_NAMES = ["Área (km2)", "area km2_", "a", "A", "a_2", "a", None, "", "%", "select", "2020 Größe", "(x)", "é", "й`.が", "pos"]
 BAG_TEXTS = [
-    *('{"a":2,"b":1}', '{"a":1,"c":4}', '{"a":null,"other":0}', '{"a":-1,"other":null,"Other":3,"other ":1,"":2}', "{}", None),
-    *('{"a":2147483647,"b":2147483647}', '{"a":2147483648,"b":2.5,"c":"3","d":true,"e":[1],"f":1.0,"other":-2147483648}'),
+    *(
+        '{"a":2,"b":1}',
+        '{"a":1,"c":4}',
+        '{"a":null,"other":0}',
+        '{"a":-1,"other":null,"Other":3,"other ":1,"":2}',
+        "{}",
+        None,
+    ),
+    *(
+        '{"a":2147483647,"b":2147483647}',
+        '{"a":2147483648,"b":2.5,"c":"3","d":true,"e":[1],"f":1.0,"other":-2147483648}',
+    ),
     *("[1]", "null", '{"a":1', '{ "a" : 1 , "x\\":y" : 2 }', '{"a":1} {}', '{"a":0}'),
 ]
 EARLY, LATE = datetime(2024, 1, 1, 23, 59, 59), datetime(2024, 3, 10, 2, 30, 0, 123456)
@@ -64,10 +149,14 @@ def write_tables(folder):
     tables = {
         "dataset_ns": (
             "ns_id:bigint ns_name dft_lang created:date",
-            [(number, name, None, None) for number, name in enumerate(["", "fiscal", "census", "geo", "ref", "unused"])],
+            [
+                (number, name, None, None)
+                for number, name in enumerate(["", "fiscal", "census", "geo", "ref", "unused"])
+            ],
         ),
         "dataset_meta": (
-            "dataset_id:bigint urn ns_name dataset_name layout is_canonic:boolean sametypes_as projection_of info asserts created:date",
+            "dataset_id:bigint urn ns_name dataset_name layout is_canonic:boolean "
+            "sametypes_as projection_of info asserts created:date",
             store.entries,
         ),
         "dataset_chunks": ("chunk_id:bigint dataset_id:bigint is_distrib:boolean j", store.chunks),
@@ -79,13 +168,20 @@ def write_tables(folder):
         "merge_requests": ("merge_id:bigint verb source_urns:texts target_name", _merge_requests()),
         "bags": ("bag_id:bigint bag_group:bigint seen_at:time bag_a bag_b", _bags()),
         "assert_runs": ("run_id:bigint dataset_id:bigint ran_at:time assert_list", _assert_runs()),
-        "customer": ("c_custkey:bigint c_name c_mktsegment", [(key, text, None) for key, text in enumerate(CELL_TEXTS["string"])]),
+        "customer": (
+            "c_custkey:bigint c_name c_mktsegment",
+            [(key, text, None) for key, text in enumerate(CELL_TEXTS["string"])],
+        ),
         "orders": ("o_orderkey:bigint o_custkey:bigint o_orderstatus o_totalprice:double o_orderdate:time", _orders()),
     }
     for name, (columns, rows) in tables.items():
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, _, kind in (each.partition(":") for each in columns.split())])
+        schema = pa.schema(
+            [(column, _ARROW_TYPES[kind]) for column, _, kind in (each.partition(":") for each in columns.split())]
+        )
         shuffled = random.Random(name).sample(rows, len(rows))
-        parquet.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in shuffled], schema), folder / f"{name}.parquet")
+        parquet.write_table(
+            pa.Table.from_pylist([dict(zip(schema.names, row)) for row in shuffled], schema), folder / f"{name}.parquet"
+        )
 
 
 def descriptor(fields, **members):
@@ -104,10 +200,14 @@ class _Store:
     def __init__(self):
         self.entries, self.chunks = [], []
 
-    def add(self, urn, info, chunks, layout="tab-aoa", canonic=False, sametypes_as=None, projection_of=None, asserts=None):
+    def add(
+        self, urn, info, chunks, layout="tab-aoa", canonic=False, sametypes_as=None, projection_of=None, asserts=None
+    ):
         dataset_id, (namespace, _, name) = len(self.entries) * 3 - 5, urn.rpartition(":")
         text = json.dumps(info) if isinstance(info, dict) else info
-        self.entries.append((dataset_id, urn, namespace, name, layout, canonic, sametypes_as, projection_of, text, asserts, date.min))
+        self.entries.append(
+            (dataset_id, urn, namespace, name, layout, canonic, sametypes_as, projection_of, text, asserts, date.min)
+        )
         for value in chunks:
             # Ids are negative at first, and then ever further apart.
             self.chunks.append(((len(self.chunks) - 3) ** 7, dataset_id, False, compact(value)))
@@ -116,7 +216,21 @@ class _Store:
 def _named_datasets(store):
     misshapen = [[], None, "total", 17, {}]
     states = ["AA", "AA", "aa", None, "BB", "AA", "NA"]
-    cities = ["Rio - Grande", "rio , grande", "Porto", "Prto", "Oprto", "old port", "x", "🌾orto", "", None, "Santos", "unlabelled", "ghost"]
+    cities = [
+        "Rio - Grande",
+        "rio , grande",
+        "Porto",
+        "Prto",
+        "Oprto",
+        "old port",
+        "x",
+        "🌾orto",
+        "",
+        None,
+        "Santos",
+        "unlabelled",
+        "ghost",
+    ]
     payments = _rows(
         150,
         [3, 20, 3, None, *CELL_TEXTS["integer"]],
@@ -128,60 +242,156 @@ def _named_datasets(store):
         [8, 0, 3, None, 200, 16000, *CELL_TEXTS["number"][:9]],
         [Number("1.005"), None, *CELL_TEXTS["float"]],
         [True, False, None, *CELL_TEXTS["boolean"]],
-        [["b", None, "a", "b", "", "B", "🌾", "￿"], [], [None], None, [1, [2]], *CELL_TEXTS["array"]],
+        [["b", None, "a", "b", "", "B", "🌾", "\uffff"], [], [None], None, [1, [2]], *CELL_TEXTS["array"]],
         [*PHRASES, *CELL_TEXTS["string"], 5, {"k": [1]}],
     )
     for row, payee in zip(payments, cycle([*PHRASES, *CELL_TEXTS["string"]])):
         row.insert(5, payee)
-    fields = "Payment ID:integer,Paid at:datetime,State,City,Postal-Code,Payée,Amount:number,Planned:number,Rate %:float,Settled?:boolean,Tags:array,Memo"
-    odd_rows = [*misshapen, [1], payments[0] + ["extra"], {"Payée": "by name", "Tags": ["x"], "Amount": 2, "payée": "no"}]
+    fields = (
+        "Payment ID:integer,Paid at:datetime,State,City,Postal-Code,Payée,Amount:number,Planned:number,"
+        "Rate %:float,Settled?:boolean,Tags:array,Memo"
+    )
+    odd_rows = [
+        *misshapen,
+        [1],
+        payments[0] + ["extra"],
+        {"Payée": "by name", "Tags": ["x"], "Amount": 2, "payée": "no"},
+    ]
     rules = (
         '[{"code":2.10,"field":"Amount","test":"min","value":0.005,"message_fail":"low"},'
         '{"code":3,"field":"Memo","test":"max_length","value":60,"is_warning":true,"pgroup":""},'
-        '{"field":"memo","test":"filled"},{"code":4,"field":"State","test":"min"},{"code":5,"field":"State","test":"odd"},null]'
+        '{"field":"memo","test":"filled"},{"code":4,"field":"State","test":"min"},'
+        '{"code":5,"field":"State","test":"odd"},null]'
     )
     chunks = [payments[:70], [], {"note": "pending"}, None, odd_rows, payments[70:]]
     store.add("fiscal:payments", descriptor(fields, primaryKey="Payment ID"), chunks, asserts=rules)
 
-    budget = [["u", "s", 1, 1, None, "2.5", 4, *[0] * 8, "n/a"], ["x", "x", "x"], [0, 0, 0, 1, 2, 3, "?"], [0, 0, 0, ""], [0, 0, 0, [1]]]
+    budget = [
+        ["u", "s", 1, 1, None, "2.5", 4, *[0] * 8, "n/a"],
+        ["x", "x", "x"],
+        [0, 0, 0, 1, 2, 3, "?"],
+        [0, 0, 0, ""],
+        [0, 0, 0, [1]],
+    ]
     store.add("fiscal:budget", descriptor("unit,state,fiscal_year:integer,m01:number"), [budget, misshapen])
-    ages = [["t", "s", 2**63 - 1, 1, -1], ["t", "s", 2**63 - 1, 1], ["t", "s", 1, Number("2.5")], ["t", "s", " 4", None, 5], ["t"]]
+    ages = [
+        ["t", "s", 2**63 - 1, 1, -1],
+        ["t", "s", 2**63 - 1, 1],
+        ["t", "s", 1, Number("2.5")],
+        ["t", "s", " 4", None, 5],
+        ["t"],
+    ]
     store.add("census:age_counts", descriptor("tract,state,a01:integer", primaryKey="TRACT"), [ages, misshapen])
 
     ranges = [
-        *("[0-10 0-20] [15 30] [15 30]", "[20 4095]", "[0 2147483646]", "[0 2147483647]", "[5 4]", "[1 2]  [3 4]", "[1 2]\n", ""),
+        *(
+            "[0-10 0-20] [15 30] [15 30]",
+            "[20 4095]",
+            "[0 2147483646]",
+            "[0 2147483647]",
+            "[5 4]",
+            "[1 2]  [3 4]",
+            "[1 2]\n",
+            "",
+        ),
         *("[31 31] [4096 4096]", None, "[00000000000000000025 25]", "[1 2] [99999999999 99999999999]", "[20 4095]"),
     ]
     names = ["Rio (Grande)", "Porto", "PORTO", "Porta", "Santos", None, "y", "Porte", "unlabelled"]
     labels = ["rio", "porto", "port.b", "porta", "santos", "Z", "y", "porte", None, "porto"]
-    city_rows = _rows(40, names, states, ["e"], [1, "2"], labels, [1900, "x", None], [None], ranges, CELL_TEXTS["string"])
+    city_rows = _rows(
+        40, names, states, ["e"], [1, "2"], labels, [1900, "x", None], [None], ranges, CELL_TEXTS["string"]
+    )
     fields = "name,state,extId,statId,lexLabel,creation:integer,extinction:integer,postalCode_ranges,notes"
     keyed = descriptor(fields, schema={"primaryKey": ["state", "lexLabel"]})
     store.add("geo:city_codes", keyed, [city_rows[:9], misshapen, city_rows[9:], [city_rows[0]]], canonic=True)
-    updates = [["new", "AA", None, None, "rio"], ["newer", "AA", 1, 2, "rio", "x"], ["z", "ZZ", 1, 2, ""], ["no key", None, 1, 2, "rio"]]
-    store.add("geo:city_updates", keyed, [*updates, *misshapen, {"state": "BB", "lexLabel": "santos"}], "tab-1apr", sametypes_as="geo:city_codes")
+    updates = [
+        ["new", "AA", None, None, "rio"],
+        ["newer", "AA", 1, 2, "rio", "x"],
+        ["z", "ZZ", 1, 2, ""],
+        ["no key", None, 1, 2, "rio"],
+    ]
+    store.add(
+        "geo:city_updates",
+        keyed,
+        [*updates, *misshapen, {"state": "BB", "lexLabel": "santos"}],
+        "tab-1apr",
+        sametypes_as="geo:city_codes",
+    )
     archive = descriptor("a,name,c,d,e,f:integer,g:integer,h,i")
-    store.add("geo:city_archive", archive, [[{"a": "old", "name": "AA", "f": 1}, ["older"]], {"note": "x"}], sametypes_as="geo:city_codes")
+    store.add(
+        "geo:city_archive",
+        archive,
+        [[{"a": "old", "name": "AA", "f": 1}, ["older"]], {"note": "x"}],
+        sametypes_as="geo:city_codes",
+    )
 
-    chain = [["AA", label, f"link {number + step}"] for number, label in enumerate(["y", "rio", "Z", "porte"]) for step in (0, 1)]
-    synonyms = [["AA", "porto", "Old  Port"], ["AA", "gone", "ghost"], ["AA", "gone", "porto"], ["AA", "gone", "y"], ["BB", None, "x"], *chain]
+    chain = [
+        ["AA", label, f"link {number + step}"]
+        for number, label in enumerate(["y", "rio", "Z", "porte"])
+        for step in (0, 1)
+    ]
+    synonyms = [
+        ["AA", "porto", "Old  Port"],
+        ["AA", "gone", "ghost"],
+        ["AA", "gone", "porto"],
+        ["AA", "gone", "y"],
+        ["BB", None, "x"],
+        *chain,
+    ]
     store.add("geo:city_synonyms", descriptor("state,lexLabel,synonym,kind,ref"), [synonyms, synonyms[:2]])
-    state_rows = [["AA", None, "State (A)", 1, "NA"], ["AA", None, "state , a", 2, "ZZ"], ["BB", None, None, 3, None], [None, None, "none"]]
+    state_rows = [
+        ["AA", None, "State (A)", 1, "NA"],
+        ["AA", None, "state , a", 2, "ZZ"],
+        ["BB", None, None, 3, None],
+        [None, None, "none"],
+    ]
     store.add("geo:state_codes", descriptor("subdivision,name_prefix,name,id:integer,country"), [state_rows])
-    tags = _rows(40, ["b", "a", None, "B", "🌾", "￿", "a"], ["en", "pt", None, "EN"], ["NA", "BR", "NA ", None, "BR"], ["x"], [1, "?"], ["y"], [""])
-    store.add("ref:language_tags", descriptor("lang,langType,territory,revGenDate,defs:integer,dftLang:boolean,file"), [tags])
-    store.add("ref:language_codes", descriptor("alpha2,English"), [[["en", "🌾" * 31], ["pt", None], ["pt", ""], [None, "none"]]])
-    store.add("ref:country_codes", descriptor("official_name_en,ISO3166-1-Alpha-2"), [[["N", "NA"], [None, "BR"], ["B", "BR"], ["x", None]]])
+    tags = _rows(
+        40,
+        ["b", "a", None, "B", "🌾", "\uffff", "a"],
+        ["en", "pt", None, "EN"],
+        ["NA", "BR", "NA ", None, "BR"],
+        ["x"],
+        [1, "?"],
+        ["y"],
+        [""],
+    )
+    store.add(
+        "ref:language_tags", descriptor("lang,langType,territory,revGenDate,defs:integer,dftLang:boolean,file"), [tags]
+    )
+    store.add(
+        "ref:language_codes",
+        descriptor("alpha2,English"),
+        [[["en", "🌾" * 31], ["pt", None], ["pt", ""], [None, "none"]]],
+    )
+    store.add(
+        "ref:country_codes",
+        descriptor("official_name_en,ISO3166-1-Alpha-2"),
+        [[["N", "NA"], [None, "BR"], ["B", "BR"], ["x", None]]],
+    )
 
 
 def _other_datasets(store):
     types = [*CELL_TEXTS, "time", None]
     cells = _rows(17, *[CELL_TEXTS.get(kind, ["x"]) for kind in types])
     store.add("every type", descriptor([(str(kind), kind) for kind in types], lang="en"), [cells])
-    store.add("names", descriptor([(name, "string") for name in FIELD_NAMES], primaryKey=["AREA (KM2)", "a", "É"]), [[FIELD_NAMES] * 2])
-    store.add("lost key", descriptor("a", primaryKey=["a", "b"]), [[[1], [1]]], asserts='[{"code":1,"field":"a","test":"filled","message":"ok"}]')
+    store.add(
+        "names",
+        descriptor([(name, "string") for name in FIELD_NAMES], primaryKey=["AREA (KM2)", "a", "É"]),
+        [[FIELD_NAMES] * 2],
+    )
+    store.add(
+        "lost key",
+        descriptor("a", primaryKey=["a", "b"]),
+        [[[1], [1]]],
+        asserts='[{"code":1,"field":"a","test":"filled","message":"ok"}]',
+    )
     store.add("empty key", descriptor("a", primaryKey=[], schema={"primaryKey": "a"}), [], asserts='[{"code":1}]')
-    store.add("null key", descriptor("a,b", primaryKey=None, schema={"primaryKey": ["b", "a"]}), [[[7, "x;"], ["7", "x;"], [";7", "x"]]])
+    store.add(
+        "null key",
+        descriptor("a,b", primaryKey=None, schema={"primaryKey": ["b", "a"]}),
+        [[[7, "x;"], ["7", "x;"], [";7", "x"]]],
+    )
     store.add("cut off", '{"schema": {"fields": [{"name": "a"}]}', [[[1]]], canonic=True, asserts="[")
     store.add("no fields", descriptor([]), [[1], None], "tab-1opr", sametypes_as="cut off")
     store.add("no descriptor", None, [{"a": 1}], "bag", canonic=None, projection_of="nowhere")
@@ -211,7 +421,9 @@ def _packages():
     def resource(path, fields="id:integer,name", **members):
         return descriptor(fields, **{"name": path, "path": path, **members})
 
-    one_value_each = [resource(f"{kind}{at}.csv", f"v:{kind}") for kind, texts in CELL_TEXTS.items() for at in range(len(texts))]
+    one_value_each = [
+        resource(f"{kind}{at}.csv", f"v:{kind}") for kind, texts in CELL_TEXTS.items() for at in range(len(texts))
+    ]
     mixed = [
         resource("data/Área 2 (rev).v1.csv", name="first", ns="", lang="en", schema={"primaryKey": "id"}),
         resource("redelivered.csv", ns="own"),
@@ -235,7 +447,12 @@ def _packages():
 
 
 def _manifest():
-    fixes = [{"schema": {"fields": [{"name": "x"}, {"type": "string"}]}, "lang": None}, {"ns": ""}, {}, {"path": "blank.csv", "ns": "b"}]
+    fixes = [
+        {"schema": {"fields": [{"name": "x"}, {"type": "string"}]}, "lang": None},
+        {"ns": ""},
+        {},
+        {"path": "blank.csv", "ns": "b"},
+    ]
     entries = [
         ("remote", "types", None),
         ("local", "org/mixed", "first"),
@@ -254,13 +471,23 @@ def _manifest():
         ("local-csv", "null", None),
         ("other", "types", None),
     ]
-    return [(2 * at, group, key, None if spec is None else json.dumps(spec)) for at, (group, key, spec) in enumerate(entries)]
+    return [
+        (2 * at, group, key, None if spec is None else json.dumps(spec))
+        for at, (group, key, spec) in enumerate(entries)
+    ]
 
 
 def _deliveries():
-    transfers = [f'{n % 2},2024-02-29,2024-03-10 02:30:00,,{_quoted(text)},1e-7,Y,"[1,null]",\\' for n, text in enumerate(CELL_TEXTS["string"])]
+    transfers = [
+        f'{n % 2},2024-02-29,2024-03-10 02:30:00,,{_quoted(text)},1e-7,Y,"[1,null]",\\'
+        for n, text in enumerate(CELL_TEXTS["string"])
+    ]
     files = [
-        *[(f"types/{kind}{at}.csv", LATE, ["v", _quoted(text), ""]) for kind, texts in CELL_TEXTS.items() for at, text in enumerate(texts)],
+        *[
+            (f"types/{kind}{at}.csv", LATE, ["v", _quoted(text), ""])
+            for kind, texts in CELL_TEXTS.items()
+            for at, text in enumerate(texts)
+        ],
         ("civic/ledger/data/transfers.csv", LATE, ["header", *transfers, ',,,,,,,,"a\n\n""\nb"', ",,,,,,,,x\r"]),
         ("civic/ledger/data/transfers.csv", EARLY, ["header", "stale"]),
         ("org/mixed/data/Área 2 (rev).v1.csv", LATE, ["id,name", "1,", '2,""', '2,""', '3,"a,b"']),
@@ -272,7 +499,11 @@ def _deliveries():
         ("org/mixed/blank.csv", EARLY, ["only", "x"]),
         ("org/mixed/blank.csv", LATE, []),
         ("org/mixed/bare.csv", LATE, ["a,b", "1,2"]),
-        ("/in/a.csv", LATE, ["flag,n,day,,n,text", '0,007,2024-01-01,2024-01-01 00:00:00,,""', "1,1e3,,2024-01-01T00:00:00,,1"]),
+        (
+            "/in/a.csv",
+            LATE,
+            ["flag,n,day,,n,text", '0,007,2024-01-01,2024-01-01 00:00:00,,""', "1,1e3,,2024-01-01T00:00:00,,1"],
+        ),
         ("/in/semi.csv", LATE, ["a;b", '1,5;"x;y"', "2;|"]),
         ("/in/header.csv", LATE, ["a|b"]),
         ("/in/nothing.csv", LATE, []),
@@ -281,7 +512,12 @@ def _deliveries():
         ("/in/sub/a.csv", LATE, ["a", "1"]),
     ]
     deliveries = [(file_id, path, modified_at) for file_id, (path, modified_at, _) in enumerate(files)]
-    records = [(file_id, at**5, text) for file_id, file in enumerate(files) for at, text in enumerate(file[2]) if text is not None]
+    records = [
+        (file_id, at**5, text)
+        for file_id, file in enumerate(files)
+        for at, text in enumerate(file[2])
+        if text is not None
+    ]
     return deliveries, records
 
 
@@ -338,19 +574,46 @@ def _bags():
     rows = [(at, at // 21, [EARLY, LATE, None][at % 3], *pair) for at, pair in enumerate(pairs)]
     rng = random.Random(1)
     for at in range(1000, 1060):
-        bag = {element: rng.choice([1, 1, 1, 1, 2, 0]) for element in "stuvwxyz"} | {"w": rng.choice([1, 40, 2**31 - 1])}
+        bag = {element: rng.choice([1, 1, 1, 1, 2, 0]) for element in "stuvwxyz"} | {
+            "w": rng.choice([1, 40, 2**31 - 1])
+        }
         rows.append((at, -1, LATE, json.dumps(bag), '{"w":1}'))
     return rows + rows[::7]
 
 
 def _assert_runs():
     items = (
-        '[{"code":1.10,"status":"error","message":"100%s.","data":{"code":2.50,"a":[null]}},{"code":2,"status":"Success"},'
-        '{"status":null,"pgroup":""},{"code":null,"status":"","message":null,"data":null},null,{"code":1e2,"status":"x","data":"null"}]'
+        '[{"code":1.10,"status":"error","message":"100%s.","data":{"code":2.50,"a":[null]}},'
+        '{"code":2,"status":"Success"},{"status":null,"pgroup":""},'
+        '{"code":null,"status":"","message":null,"data":null},null,{"code":1e2,"status":"x","data":"null"}]'
     )
-    return [(1, 1, LATE, items), (2, 1, EARLY, "[]"), (3, 1, None, "[]"), (4, 2, None, items), (5, 2, None, None), (6, 3, LATE, "[{")]
+    return [
+        (1, 1, LATE, items),
+        (2, 1, EARLY, "[]"),
+        (3, 1, None, "[]"),
+        (4, 2, None, items),
+        (5, 2, None, None),
+        (6, 3, LATE, "[{"),
+    ]
 
 
 def _orders():
-    prices = [0.1 + 0.2, math.nan, math.inf, -math.inf, -0.0, 5e-324, 1.7976931348623157e308, 1e7, 2e23, 123456.789e-9, None]
-    return [(key, *row) for key, row in enumerate(_rows(14, [*range(12), None, 99], ["", " F", None], prices, [EARLY, LATE, None, datetime.min]))]
+    prices = [
+        0.1 + 0.2,
+        math.nan,
+        math.inf,
+        -math.inf,
+        -0.0,
+        5e-324,
+        1.7976931348623157e308,
+        1e7,
+        2e23,
+        123456.789e-9,
+        None,
+    ]
+    return [
+        (key, *row)
+        for key, row in enumerate(
+            _rows(14, [*range(12), None, 99], ["", " F", None], prices, [EARLY, LATE, None, datetime.min])
+        )
+    ]

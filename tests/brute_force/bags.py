@@ -17,7 +17,10 @@ def _bag(text):
 
 
 def distinct_bags(tables):
-    return [SimpleNamespace(**vars(row), a=_bag(row.bag_a), b=_bag(row.bag_b)) for row in {r.bag_id: r for r in tables.bags}.values()]
+    return [
+        SimpleNamespace(**vars(row), a=_bag(row.bag_a), b=_bag(row.bag_b))
+        for row in {r.bag_id: r for r in tables.bags}.values()
+    ]
 
 
 def _groups(tables):
@@ -32,7 +35,10 @@ def counts_by_element(bags):
 def is_sub(inner, outer):
     if inner is None or outer is None:
         return None
-    return all(outer.get(element) is not None and (count is None or count <= outer[element]) for element, count in inner.items())
+    return all(
+        outer.get(element) is not None and (count is None or count <= outer[element])
+        for element, count in inner.items()
+    )
 
 
 def bag_explode(tables):
@@ -74,7 +80,11 @@ def _group_elements(tables):
 
 
 def bag_intersect_all(tables):
-    return [(g, e, min(known(counts), default=None)) for g, e, counts, n_bags in _group_elements(tables) if len(counts) == n_bags]
+    return [
+        (g, e, min(known(counts), default=None))
+        for g, e, counts, n_bags in _group_elements(tables)
+        if len(counts) == n_bags
+    ]
 
 
 def bag_union_all(tables):

@@ -61,7 +61,9 @@ def merge_compatible(tables):
     typed = [each for each in tables.datasets if each.fields]
     for signature, group in grouped(typed, lambda each: ",".join("?" if t is None else t for t in each.types)).items():
         if len(group) > 1:
-            yield from ((each.dataset_id, each.urn, signature, len(group), min(other.urn for other in group)) for each in group)
+            yield from (
+                (each.dataset_id, each.urn, signature, len(group), min(other.urn for other in group)) for each in group
+            )
 
 
 def size_label(n_bytes):

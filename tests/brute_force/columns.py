@@ -43,7 +43,9 @@ def safe_percent(tables):
 
 
 def round_measures(tables):
-    return _per_payment(tables, lambda row: [row.rate and float(half_away(Fraction(repr(row.rate)), digits)) for digits in (0, 2)])
+    return _per_payment(
+        tables, lambda row: [row.rate and float(half_away(Fraction(repr(row.rate)), digits)) for digits in (0, 2)]
+    )
 
 
 def hash_id(tables):

@@ -22,4 +22,6 @@ def export_query(tables):
 
 
 def export_catalog(tables):
-    return [(summary["id"], sort_no, compact(summary)) for sort_no, summary in enumerate(catalog.summary_objects(tables), 1)]
+    return [
+        (summary["id"], sort_no, compact(summary)) for sort_no, summary in enumerate(catalog.summary_objects(tables), 1)
+    ]

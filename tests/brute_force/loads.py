@@ -46,7 +46,9 @@ def csv_folder_ingest(tables):
     for entry_id, path, file_id, separator, urn in sorted(sources.csv_folder_scan(tables)):
         types = [field[2] for field in sources.inferred_fields(tables, file_id, separator)]
         rows = [csv_cells(record.record_text, separator) for record in tables.data(file_id)]
-        status = _status(namespaces[entry_id], urn, taken, file_id, types and all(len(row) == len(types) for row in rows))
+        status = _status(
+            namespaces[entry_id], urn, taken, file_id, types and all(len(row) == len(types) for row in rows)
+        )
         yield entry_id, path, urn, status, *((",".join(types), *_counts(rows)) if status == "loaded" else (None, 0, 0))
 
 
@@ -64,20 +66,32 @@ def dataset_reload(tables):
             accepted = [file_id for file_id in file_ids if each.accepts(tables.data(file_id))]
             sizes = [len(tables.data(file_id)) for file_id in accepted]
             for mode, n_rows in (("replace", sum(sizes[-1:])), ("append", sum(sizes))):
-                yield *each.identity, mode, len(accepted), len(file_ids) - len(accepted), ([None] + accepted)[-1], n_rows
+                yield (
+                    *each.identity, mode, len(accepted), len(file_ids) - len(accepted), ([None] + accepted)[-1], n_rows
+                )
 
 
 def dataset_from_query(tables):
     customers = {row.c_custkey: (row.c_name, row.c_mktsegment) for row in tables.customer}
     for row in tables.orders:
-        yield row.o_orderkey, row.o_orderdate, row.o_orderstatus, row.o_totalprice, *customers.get(row.o_custkey, (None, None))
+        yield (
+            row.o_orderkey,
+            row.o_orderdate,
+            row.o_orderstatus,
+            row.o_totalprice,
+            *customers.get(row.o_custkey, (None, None)),
+        )
 
 
 def derived_requests(tables):
     for _, request in sorted({request.request_id: request for request in tables.catalog_requests}.items()):
         namespace, uname = request.ns_name or "", term(request.dataset_name)
         layout = "tab-aoa" if request.layout is None else request.layout
-        faults = {"no_name": not uname, "bad_namespace": term(namespace) != namespace, "bad_layout": layout not in LAYOUTS}
+        faults = {
+            "no_name": not uname,
+            "bad_namespace": term(namespace) != namespace,
+            "bad_layout": layout not in LAYOUTS,
+        }
         yield SimpleNamespace(
             request_id=request.request_id,
             sent_at=request.sent_at,

@@ -14,7 +14,9 @@ def _are_compatible(datasets):
 
 
 def merge_into(tables):
-    return [row.values for urn in ("geo:city_codes", "geo:city_updates", "geo:city_archive") for row in tables[urn].view]
+    return [
+        row.values for urn in ("geo:city_codes", "geo:city_updates", "geo:city_archive") for row in tables[urn].view
+    ]
 
 
 def merge_to_new(tables):
@@ -23,7 +25,11 @@ def merge_to_new(tables):
         urn = term(name)
         if sources and _are_compatible([tables.by_urn.get(source) for source in sources]) and urn and urn not in taken:
             taken.add(urn)
-            yield from ((urn, source, row.row_no, merge_id, [*row.texts, source]) for source in sources for row in tables[source].rows)
+            yield from (
+                (urn, source, row.row_no, merge_id, [*row.texts, source])
+                for source in sources
+                for row in tables[source].rows
+            )
 
 
 def merge_replay(tables):
@@ -40,7 +46,9 @@ def merge_replay(tables):
             urn, n_moves = moves[urn][1], n_moves + 1
         ends[each.urn] = urn, n_moves
         n_rows[urn] += len(each.rows)
-    return [(each.dataset_id, moves.get(each.urn, [None])[0], *ends[each.urn], n_rows[each.urn]) for each in tables.datasets]
+    return [
+        (each.dataset_id, moves.get(each.urn, [None])[0], *ends[each.urn], n_rows[each.urn]) for each in tables.datasets
+    ]
 
 
 def dataset_drop(tables):
@@ -58,3 +66,18 @@ def dataset_upsert(tables):
     existing = set(map(key, cities))
     yield from ((*row.values, "kept") for row in cities if key(row) not in updates)
     yield from ((*row.values, "updated" if key(row) in existing else "inserted") for row in updates.values())
+
+
+def namespace_rename(tables):
+    new_urns = {each.urn: f"places:{term(each.dataset_name)}" for each in tables.datasets if each.ns_name == "geo"}
+    for each in tables.datasets:
+        urn, *links = (new_urns.get(old, old) for old in (each.urn, each.sametypes_as, each.projection_of))
+        yield each.dataset_id, urn, "places" if each.ns_name == "geo" else each.ns_name, *links
+
+
+def store_compact(tables):
+    for each in tables.datasets:
+        n_needed = -(-len(each.rows) // 1000)
+        is_packed = each.layout in ("tab-aoa", "tab-aoo") and all(chunk.j.startswith("[") for chunk in each.chunks)
+        if is_packed and len(each.chunks) > 2 * n_needed:
+            yield each.dataset_id, each.urn, len(each.chunks), n_needed, len(each.rows)

@@ -10,11 +10,17 @@ def _ranges(text):
     if not re.fullmatch(r"\[[0-9]+ [0-9]+\]( \[[0-9]+ [0-9]+\])*", bare):
         return []
     pairs = [tuple(map(int, pair.split())) for pair in bare[1:-1].split("] [")]
-    return [(first, last + 1) for first, last in pairs] if all(first <= last < 2**31 - 1 for first, last in pairs) else []
+    return (
+        [(first, last + 1) for first, last in pairs] if all(first <= last < 2**31 - 1 for first, last in pairs) else []
+    )
 
 
 def _city_ranges(tables):
-    return [(row, at, *each) for row in tables["geo:city_codes"].view for at, each in enumerate(_ranges(row.postalcode_ranges), 1)]
+    return [
+        (row, at, *each)
+        for row in tables["geo:city_codes"].view
+        for at, each in enumerate(_ranges(row.postalcode_ranges), 1)
+    ]
 
 
 def ranges_parse(tables):
@@ -31,7 +37,9 @@ def postal_range_lookup(tables):
 
     @cache
     def look_up(code):
-        holding = [(hi - lo, row.row_no, row.lexlabel) for row, _, lo, hi in ranges if code is not None and lo <= code < hi]
+        holding = [
+            (hi - lo, row.row_no, row.lexlabel) for row, _, lo, hi in ranges if code is not None and lo <= code < hi
+        ]
         return len({each[1] for each in holding}), *min(holding, default=[None] * 3)[1:]
 
     for row in tables["fiscal:payments"].view:
@@ -47,7 +55,11 @@ def postal_range_overlaps(tables):
             shared.setdefault((a.row_no, b.row_no), []).append((max(lo_a, lo_b), min(hi_a, hi_b)))
     for pair, parts in shared.items():
         borders = sorted({border for part in parts for border in part})
-        yield *pair, borders[0], sum(end - start for start, end in pairwise(borders) if any(lo <= start < hi for lo, hi in parts))
+        yield (
+            *pair,
+            borders[0],
+            sum(end - start for start, end in pairwise(borders) if any(lo <= start < hi for lo, hi in parts)),
+        )
 
 
 def _labels_by_term(view, column):
@@ -59,7 +71,10 @@ def _labels_by_term(view, column):
 
 
 def _names_and_synonyms(tables):
-    return _labels_by_term(tables["geo:city_codes"].view, "name"), _labels_by_term(tables["geo:city_synonyms"].view, "synonym")
+    return (
+        _labels_by_term(tables["geo:city_codes"].view, "name"),
+        _labels_by_term(tables["geo:city_synonyms"].view, "synonym"),
+    )
 
 
 def city_name_resolve(tables):
@@ -67,7 +82,12 @@ def city_name_resolve(tables):
     for row in tables["fiscal:payments"].view:
         key = row.state, term(row.city)
         labels = names.get(key) or synonyms.get(key) or []
-        yield *row.place, "name" if key in names else "synonym" if labels else "none", len(labels), min(labels, default=None)
+        yield (
+            *row.place,
+            "name" if key in names else "synonym" if labels else "none",
+            len(labels),
+            min(labels, default=None),
+        )
 
 
 def edit_distance(a, b):
@@ -83,7 +103,9 @@ def edit_distance(a, b):
 def city_fuzzy_match(tables):
     names, synonyms = _names_and_synonyms(tables)
     spellings = grouped({(row.state, term(row.name)) for row in tables["geo:city_codes"].view}, lambda pair: pair[0])
-    for state, asked in {(row.state, term(row.city)) for row in tables["fiscal:payments"].view} - names.keys() - synonyms.keys():
+    for state, asked in {
+        (row.state, term(row.city)) for row in tables["fiscal:payments"].view
+    } - names.keys() - synonyms.keys():
         if state is not None and asked:
             terms = [name for _, name in spellings.get(state, []) if name and len(set(name) ^ set(asked)) <= 4]
             near = sorted(pair for pair in ((edit_distance(asked, name), name) for name in terms) if pair[0] <= 2)
@@ -93,10 +115,14 @@ def city_fuzzy_match(tables):
 
 def synonym_clusters(tables):
     names, synonyms = _names_and_synonyms(tables)
-    cities = {(row.state, row.lexlabel) for row in tables["geo:city_codes"].view if None not in (row.state, row.lexlabel)}
+    cities = {
+        (row.state, row.lexlabel) for row in tables["geo:city_codes"].view if None not in (row.state, row.lexlabel)
+    }
     cluster = {city: {city[1]} for city in cities}
     for key in names.keys() | synonyms.keys():
         state = key[0]
-        joined = set().union(*(cluster.get((state, label), ()) for label in names.get(key, set()) | synonyms.get(key, set())))
+        joined = set().union(
+            *(cluster.get((state, label), ()) for label in names.get(key, set()) | synonyms.get(key, set()))
+        )
         cluster.update({(state, label): joined for label in joined})
     return [(*city, min(labels), len(labels)) for city, labels in cluster.items()]

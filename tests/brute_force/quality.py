@@ -88,7 +88,15 @@ def assert_rules(tables):
             n_failed = sum(not _passes(rule, text) for text in texts)
             status = "SUCCESS" if not n_failed else "WARNING" if member(rule, "is_warning") is True else "ERROR"
             message = member(rule, "message_fail" if n_failed else "message")
-            yield each.dataset_id, at, member(rule, "code"), _or(member(rule, "pgroup"), "main"), status, message, n_failed
+            yield (
+                each.dataset_id,
+                at,
+                member(rule, "code"),
+                _or(member(rule, "pgroup"), "main"),
+                status,
+                message,
+                n_failed,
+            )
 
 
 def assert_view_rules(tables):
@@ -96,8 +104,22 @@ def assert_view_rules(tables):
         ("1.1", "keys", "ERROR", "payments without an id", None, lambda row: row.payment_id is None),
         ("1.2", "keys", "ERROR", "payments without a time", None, lambda row: row.paid_at is None),
         ("2.1", "amounts", "WARNING", "negative or missing amounts", None, lambda row: _or(row.amount, -1) < 0),
-        ("2.2", "amounts", "ERROR", "settled payments without an amount", None, lambda row: row.settled and row.amount is None),
-        ("3.1", "main", "ERROR", "payments with over 100 tags", "tag lists are short", lambda row: len(row.tags or []) > 100),
+        (
+            "2.2",
+            "amounts",
+            "ERROR",
+            "settled payments without an amount",
+            None,
+            lambda row: row.settled and row.amount is None,
+        ),
+        (
+            "3.1",
+            "main",
+            "ERROR",
+            "payments with over 100 tags",
+            "tag lists are short",
+            lambda row: len(row.tags or []) > 100,
+        ),
     )
     for at, (code, group, severity, on_failure, on_success, fails) in enumerate(rules, 1):
         n_failed = len(list(filter(fails, tables["fiscal:payments"].view)))
@@ -112,14 +134,18 @@ def assert_failures(tables):
     for run in tables.assert_runs:
         for at, item in enumerate(as_list(parse(run.assert_list)), 1):
             if _is_failure(item):
-                group, status, code, message, data = (item.get(name) for name in ("pgroup", "status", "code", "message", "data"))
+                group, status, code, message, data = (
+                    item.get(name) for name in ("pgroup", "status", "code", "message", "data")
+                )
                 data_json = None if data is None else compact(data)
                 yield run.run_id, at, run.dataset_id, _or(group, "main"), status, code, _or(message, ""), data_json
 
 
 def _report(items):
     defaults = {"code": "", "pgroup": "main", "status": "", "message": ""}
-    return "\n".join("* {} of {}: {} - {}.".format(*(_or(member(item, name), defaults[name]) for name in defaults)) for item in items)
+    return "\n".join(
+        "* {} of {}: {} - {}.".format(*(_or(member(item, name), defaults[name]) for name in defaults)) for item in items
+    )
 
 
 def assert_report(tables):
@@ -146,13 +172,22 @@ def column_profile(tables):
 
 def duplicate_datasets(tables):
     filled = [each for each in tables.datasets if each.fields and each.rows]
-    for group in grouped(filled, lambda each: frozenset(Counter(tuple(row.texts) for row in each.rows).items())).values():
+    for group in grouped(
+        filled, lambda each: frozenset(Counter(tuple(row.texts) for row in each.rows).items())
+    ).values():
         if len(group) > 1:
-            yield from ((each.dataset_id, each.urn, min(other.urn for other in group), len(group), len(each.rows)) for each in group)
+            yield from (
+                (each.dataset_id, each.urn, min(other.urn for other in group), len(group), len(each.rows))
+                for each in group
+            )
 
 
 def join_key_discovery(tables):
-    strings = [(each, at, set(known(each.column(at)))) for each, at, field_type in tables.all_fields() if field_type == "string"]
+    strings = [
+        (each, at, set(known(each.column(at))))
+        for each, at, field_type in tables.all_fields()
+        if field_type == "string"
+    ]
     parents = [(each, values) for each, at, values in strings if each.key_positions == [at]]
     for child, at, values in strings:
         for parent, keys in parents if len(values) >= 5 else []:

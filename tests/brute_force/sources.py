@@ -32,7 +32,11 @@ def _listed(package):
 
 
 def resources(tables):
-    return [Resource(package.package_path, at, value) for package in tables.packages for at, value in enumerate(_listed(package), 1)]
+    return [
+        Resource(package.package_path, at, value)
+        for package in tables.packages
+        for at, value in enumerate(_listed(package), 1)
+    ]
 
 
 def entries(tables):
@@ -48,11 +52,18 @@ def entries(tables):
                 for at, (value, fix) in enumerate(zip(listed, fixes), 1)
             ]
             is_selector = type(spec) is str and spec != ""
-            yield entry.entry_id, corrected, [each for each in corrected if not is_selector or spec in (each.name, each.path)]
+            yield (
+                entry.entry_id,
+                corrected,
+                [each for each in corrected if not is_selector or spec in (each.name, each.path)],
+            )
 
 
 def package_scan(tables):
-    return [(*each.identity, each.name, each.path, each.namespace, each.lang, len(each.fields)) for each in resources(tables)]
+    return [
+        (*each.identity, each.name, each.path, each.namespace, each.lang, len(each.fields))
+        for each in resources(tables)
+    ]
 
 
 def descriptor_corrections(tables):
@@ -84,7 +95,9 @@ def csv_header_drift(tables):
             if found is None or declared is None:
                 yield *each.identity, at, declared, found, "missing" if found is None else "extra"
             elif declared != found:
-                drift = "spelling" if base_name(declared) == base_name(found) else "moved" if found in names else "renamed"
+                drift = (
+                    "spelling" if base_name(declared) == base_name(found) else "moved" if found in names else "renamed"
+                )
                 yield *each.identity, at, declared, found, drift
 
 
@@ -95,16 +108,26 @@ def csv_folder_scan(tables):
             folder = spec if type(spec) is str else member(spec, "folder")
             inside = [path for path in tables.deliveries if path.rpartition("/")[0] == folder and path.endswith(".csv")]
             for path in set(known(spec)) if isinstance(spec, list) else inside:
-                yield entry.entry_id, path, tables.current(path), member(spec, "separator") or ",", urn_of_file(entry.entry_key, path)
+                yield (
+                    entry.entry_id,
+                    path,
+                    tables.current(path),
+                    member(spec, "separator") or ",",
+                    urn_of_file(entry.entry_key, path),
+                )
 
 
 def inferred_fields(tables, file_id, separator):
     header = tables.header(file_id)
     names = [] if header is None else csv_cells(header, separator)
-    rows = [cells for record in tables.data(file_id) if len(cells := csv_cells(record.record_text, separator)) == len(names)]
+    rows = [
+        cells for record in tables.data(file_id) if len(cells := csv_cells(record.record_text, separator)) == len(names)
+    ]
     for index, name in enumerate(names):
         values = known(row[index] for row in rows)
-        fitting = [each for each in ("boolean", "number", "date", "datetime") if values and all(fits(v, each) for v in values)]
+        fitting = [
+            each for each in ("boolean", "number", "date", "datetime") if values and all(fits(v, each) for v in values)
+        ]
         yield index + 1, name, (fitting + ["string"])[0], len(values)
 
 
@@ -116,5 +139,9 @@ def csv_infer_types(tables):
 def csv_delivery_diff(tables):
     for path, file_ids in tables.deliveries.items():
         if len(file_ids) > 1:
-            before, after = (Counter(record.record_text for record in tables.data(file_id)) for file_id in file_ids[-2:])
-            yield from ((path, text, before[text], after[text]) for text in before | after if before[text] != after[text])
+            before, after = (
+                Counter(record.record_text for record in tables.data(file_id)) for file_id in file_ids[-2:]
+            )
+            yield from (
+                (path, text, before[text], after[text]) for text in before | after if before[text] != after[text]
+            )

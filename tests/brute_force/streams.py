@@ -15,7 +15,14 @@ def stream_csv_ingest(tables):
 def stream_catalog_summary(tables):
     for each in tables.datasets:
         if each.chunks:
-            yield each.dataset_id, each.urn, len(each.chunks), catalog.stored_bytes(each), len(each.rows), quality.n_bad_rows(each)
+            yield (
+                each.dataset_id,
+                each.urn,
+                len(each.chunks),
+                catalog.stored_bytes(each),
+                len(each.rows),
+                quality.n_bad_rows(each),
+            )
 
 
 def stream_catalog_upsert(tables):
@@ -29,4 +36,6 @@ def stream_catalog_upsert(tables):
 def stream_bag_sum(tables):
     dated = [row for row in bags.distinct_bags(tables) if row.seen_at]
     for day, rows in grouped(dated, lambda row: row.seen_at.date()).items():
-        yield from ((day, e, total(counts), len(counts)) for e, counts in bags.counts_by_element(row.a for row in rows).items())
+        yield from (
+            (day, e, total(counts), len(counts)) for e, counts in bags.counts_by_element(row.a for row in rows).items()
+        )

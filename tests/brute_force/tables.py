@@ -87,7 +87,10 @@ class Tables:
     def deliveries(self):
         """Each path's file ids, oldest first."""
         ordered = sorted(self.csv_files, key=lambda file: (file.modified_at, file.file_id))
-        return {path: [file.file_id for file in files] for path, files in grouped(ordered, lambda file: file.file_path).items()}
+        return {
+            path: [file.file_id for file in files]
+            for path, files in grouped(ordered, lambda file: file.file_path).items()
+        }
 
     @cached_property
     def records(self):
@@ -103,4 +106,6 @@ class Tables:
         return [record for record in self.records.get(file_id, []) if record.record_no != 0]
 
     def all_fields(self):
-        return [(dataset, at, field_type) for dataset in self.datasets for at, field_type in enumerate(dataset.types, 1)]
+        return [
+            (dataset, at, field_type) for dataset in self.datasets for at, field_type in enumerate(dataset.types, 1)
+        ]

@@ -104,7 +104,9 @@ def term(text):
 
 
 def unaccented(text):
-    return "".join(letter for letter in unicodedata.normalize("NFD", text) if not unicodedata.combining(letter)).replace("ß", "ss")
+    return "".join(
+        letter for letter in unicodedata.normalize("NFD", text) if not unicodedata.combining(letter)
+    ).replace("ß", "ss")
 
 
 def base_name(name):

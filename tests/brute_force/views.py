@@ -22,7 +22,11 @@ def _matches(view, column):
 
 def dataset_join(tables):
     countries = _matches(tables["ref:country_codes"].view, "iso3166_1_alpha_2")
-    return [(*tag.values, country.official_name_en) for tag in tables["ref:language_tags"].view for country in countries(tag.territory)]
+    return [
+        (*tag.values, country.official_name_en)
+        for tag in tables["ref:language_tags"].view
+        for country in countries(tag.territory)
+    ]
 
 
 def dataset_join_multi(tables):
@@ -40,7 +44,11 @@ def dataset_join_multi(tables):
 
 def sql_over_datasets(tables):
     payments, states = tables["fiscal:payments"].view, _matches(tables["geo:state_codes"].view, "subdivision")
-    joined = [(term(state.name), row.paid_at and row.paid_at.year, row.amount) for row in payments for state in states(row.state)]
+    joined = [
+        (term(state.name), row.paid_at and row.paid_at.year, row.amount)
+        for row in payments
+        for state in states(row.state)
+    ]
     for key, rows in grouped(joined, lambda row: row[:2]).items():
         yield *key, len(rows), total(row[2] for row in rows), 100 * len(rows) / len(payments)
 
@@ -72,7 +80,12 @@ def as_object(dataset, row):
 
 
 def rows_as_objects(tables):
-    return [(*row.place, each.dataset_id, as_object(each, row)) for each in tables.datasets if each.fields for row in each.rows]
+    return [
+        (*row.place, each.dataset_id, as_object(each, row))
+        for each in tables.datasets
+        if each.fields
+        for row in each.rows
+    ]
 
 
 def rows_pack(tables):

@@ -15,6 +15,11 @@ def _comparable(value):
 
 def assert_same_rows(actual, expected):
     """Row order is ignored, and floats are compared to twelve digits."""
-    ours, theirs = (Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected))
+    ours, theirs = (
+        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
+        for rows in (actual, expected)
+    )
     unexpected, missing = (sorted(rows.elements(), key=repr) for rows in (ours - theirs, theirs - ours))
-    assert not (unexpected or missing), f"{len(unexpected)} unexpected: {unexpected[:3]}\n{len(missing)} missing: {missing[:3]}"
+    assert not (unexpected or missing), (
+        f"{len(unexpected)} unexpected: {unexpected[:3]}\n{len(missing)} missing: {missing[:3]}"
+    )
