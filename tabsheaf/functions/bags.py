@@ -30,6 +30,11 @@ def parse_bag(text: Column) -> Column:
     return F.when(text.rlike(_MAY_HOLD_NON_INTEGER), checked).otherwise(read_json(text, "map<string,int>")).cast(BAG)
 
 
+def may_list(text: Column, element: str) -> Column:
+    """A cheap filter on JSON text that keeps every bag that lists the element, spelled plainly or with escapes."""
+    return text.contains(f'"{element}"') | text.contains("\\")
+
+
 def cardinality(bag: Column) -> Column:
     """The sum of the bag's counts."""
     return F.aggregate(F.array_compact(F.map_values(bag)), F.lit(0).cast("bigint"), lambda total, count: total + count)

@@ -17,6 +17,10 @@ def _literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _read_json(document: str, schema: str) -> str:
+    return f"""try_variant_get(try_parse_json('[{{"v":' || {document} || '}}]'), '$[0].v', '{schema}')"""
+
+
 # Name: (parameters, body).
 SQL_FUNCTIONS = {
     "normalize_term": (
@@ -48,9 +52,12 @@ SQL_FUNCTIONS = {
                 else left(get(regexp_extract_all(conv(left(sha1(phrase), 7), 16, 10), '^.0{0,4}+(?!0)(.*)'), 0), digits)
            end""",
     ),
-    "json_texts": (
+    "json_texts": ("document string", _read_json("document", "array<string>")),
+    "parse_bag": (
         "document string",
-        """try_variant_get(try_parse_json('[{"v":' || document || '}]'), '$[0].v', 'array<string>')""",
+        f"""transform_values(
+                {_read_json("document", "map<string,variant>")},
+                (e, m) -> if(schema_of_variant(m) = 'BIGINT', bigint(try_cast(m as int)), null))""",
     ),
     "bag_cardinality": (f"bag {BAG}", "aggregate(map_values(bag), 0L, (total, m) -> total + coalesce(m, 0))"),
     "bag_contains": (f"bag {BAG}, element string", "try_element_at(bag, element) is not null"),

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsheaf.functions import names
+from tabsheaf.functions.text import normalize_term
 from tabsheaf.model import CATALOG
 from tabsheaf.operators.registration import derive_entries, judge_requests
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
-from tabsheaf.store import Store
+from tabsheaf.store import Change, Store
 
 
 def register_datasets(store: Store, requests: DataFrame) -> DataFrame:
@@ -20,6 +24,19 @@ def register_datasets(store: Store, requests: DataFrame) -> DataFrame:
     return judged
 
 
+def add_resource_datasets(change: Change, resources: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Register an empty dataset per row of `(file_path, ns_name, info)` and return the rows with its `dataset_id`.
+
+    A dataset is named after its file and its id, so one file may feed several.
+    """
+    numbered = change.with_new_ids(resources, order)
+    namespace = normalize_term(F.col("ns_name"))
+    name = F.concat_ws("_", names.name_from_path(F.col("file_path")), "dataset_id")
+    naming = {"ns_name": namespace, "dataset_name": name, "urn": names.urn(namespace, name)}
+    change.add_datasets(numbered.withColumns(naming))
+    return numbered.drop("ns_name", "info")
+
+
 def drop_datasets(store: Store, urns: DataFrame) -> None:
     """Remove the datasets named in the column `urn`, with their rows and views. Unknown names do no harm."""
     doomed = store.catalog.join(urns.select("urn").distinct(), "urn", "left_semi")

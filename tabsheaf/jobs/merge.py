@@ -1,4 +1,4 @@
-"""Combining datasets: moving rows into a target, copying them into a new dataset, and upserting by key."""
+"""Combining datasets: moving their rows into a target, or copying them into a new dataset."""
 
 from __future__ import annotations
 
@@ -8,20 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsheaf.dataset import Dataset
-from tabsheaf.functions.arrays import collect_in_order, has_null
 from tabsheaf.functions.binding import with_evaluated
-from tabsheaf.functions.cells import cells_at, chunk_rows, field_cells, row_json
-from tabsheaf.functions.json_text import json_array, read_json, with_member
-from tabsheaf.model import CHUNKS, DEFAULT_LAYOUT, PACKED_LAYOUTS
+from tabsheaf.functions.cells import field_cells
+from tabsheaf.functions.json_text import read_json, with_member
 from tabsheaf.operators import merges
 from tabsheaf.operators.catalog import describe
-from tabsheaf.operators.rows import chunks_of, chunks_of_one, explode_rows, field_names_of, rows_in_chunk
+from tabsheaf.operators.rows import chunks_of, rows_in_chunk
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
 from tabsheaf.sources.tables import local_table
 from tabsheaf.store import Store
 
+REQUESTS = "merge_id bigint, source_urns array<string>, target_name string"
 ORIGIN_FIELD = '{"description":"The dataset that the row was copied from.","name":"source_urn","type":"string"}'
 
 
@@ -37,21 +35,23 @@ class Replay:
     moves: DataFrame
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """`changes` has each applied `key` with its `change_kind`; `rejected` has the updates without a whole key."""
-
-    changes: DataFrame
-    rejected: DataFrame
+def plan_merge(store: Store, sources: Sequence[str], target: str) -> DataFrame:
+    """The moves that would merge the sources into the target; raises `MergeRefused` if any of them cannot."""
+    request = local_table(store.spark, [(1, list(sources), target)], REQUESTS)
+    [verdict] = merges.check_moves(request, store.catalog.where(F.col("urn").isin(target, *sources))).collect()
+    if verdict.reason:
+        raise MergeRefused(f"cannot merge {', '.join(sources) or 'nothing'} into {target}: {verdict.reason}")
+    moves = [(source_id, verdict.target_id, turn) for turn, source_id in enumerate(verdict.source_ids)]
+    return local_table(store.spark, moves, "dataset_id bigint, target_id bigint, merge_id bigint")
 
 
 def merge_into(store: Store, sources: Sequence[str], target: str) -> None:
     """Move all rows of the sources behind the target's and delete the sources, or raise `MergeRefused`."""
-    _move(store, _checked_moves(store, sources, target))
+    _move(store, plan_merge(store, sources, target))
 
 
 def replay_merges(store: Store, requests: DataFrame) -> Replay:
-    """Apply a whole log of `merge_into` requests. Rows are written once, under the dataset where they end up."""
+    """Apply a whole log of `merge_into` `REQUESTS`. Rows are written once, under the dataset where they end up."""
     verdicts = merges.replay_moves(requests, store.catalog)
     moves = materialize(merges.final_places(verdicts.where("reason is null")))
     _move(store, moves)
@@ -59,115 +59,29 @@ def replay_merges(store: Store, requests: DataFrame) -> Replay:
 
 
 def merge_to_new(store: Store, requests: DataFrame) -> DataFrame:
-    """Copy each request's sources into a new dataset of the default namespace; the sources stay.
+    """Copy the sources of each of the `REQUESTS` into a new dataset of the default namespace; the sources stay.
 
     The new dataset has the first source's descriptor plus a last field for each row's origin.
     Returns `(merge_id, new_urn, reason)`, the reason being null for an accepted request.
     """
     verdicts = materialize(merges.check_copies(requests, store.catalog))
-    catalog = describe(store.catalog)
     with store.change() as change:
         accepted = change.with_new_ids(verdicts.where("reason is null"), ["merge_id"])
-        entries = lookup_join(
-            accepted.withColumn("first_id", F.get("source_ids", 0)),
-            store.catalog.select(F.col("dataset_id").alias("first_id"), "info"),
-            ["first_id"],
-            spread_by=["merge_id"],
-        )
-        change.add_datasets(
-            entries.withColumns(
-                {
-                    "urn": F.col("new_urn"),
-                    "ns_name": F.lit(""),
-                    "dataset_name": F.col("target_name"),
-                    "info": _with_origin_field(F.col("info")),
-                }
-            )
-        )
-        copies = lookup_join(
-            accepted.select(
-                F.col("dataset_id").alias("new_id"), F.posexplode("source_ids").alias("source_pos", "dataset_id")
-            ),
-            catalog.select("dataset_id", "urn", "layout", "field_names"),
-            ["dataset_id"],
-            spread_by=["new_id"],
-        )
-        origin = F.array(F.col("urn").cast("variant"))
-        rows = F.transform(
-            rows_in_chunk(), lambda row: F.concat(field_cells(row, F.col("field_names"), "variant"), origin)
-        )
-        copied = with_evaluated(chunks_of(store.chunks, materialize(copies)), rows=rows).where(F.size("rows") > 0)
-        change.add_chunks(
-            materialize(
-                copied.select(
-                    F.col("new_id").alias("dataset_id"), "source_pos", "chunk_id", F.to_json("rows").alias("j")
-                )
-            ),
-            ["source_pos", "chunk_id"],
+        change.together(
+            lambda: change.add_datasets(_new_entries(accepted, store.catalog)),
+            lambda: change.add_chunks(materialize(_copied_chunks(accepted, store)), ["source_pos", "chunk_id"]),
         )
     return verdicts.select("merge_id", "new_urn", "reason")
 
 
-def upsert(store: Store, source: str, target: str) -> Upsert:
-    """Apply the rows of `source` to `target` by the target's primary key.
-
-    Of several updates with one key the last wins, and replaces all target rows with that key. Only
-    the chunks that lose a row are rewritten, and the winning updates are added at the end.
-    """
-    _checked_moves(store, [source], target)
-    updating, updated = store.datasets(source, target)
-    if not updated.key:
-        raise MergeRefused(f"{target} has no primary key")
-    key_positions = F.lit([field.position for field in updated.key])
-
-    def keyed_rows(dataset: Dataset) -> DataFrame:
-        key = cells_at(field_cells(F.col("row"), field_names_of(dataset)), key_positions)
-        return with_evaluated(explode_rows(chunks_of_one(store.chunks, dataset)), key=key)
-
-    updates = keyed_rows(updating).select("key", "chunk_id", "pos", row_json(F.col("row")).alias("row_json"))
-    last = F.max(F.struct("chunk_id", "pos", "row_json"))
-    winners = materialize(
-        updates.where(~has_null(F.col("key"))).groupBy("key").agg(last.alias("last")).select("key", "last.*")
-    )
-    replaced = materialize(
-        lookup_join(
-            keyed_rows(updated).select("key", "chunk_id", "pos"),
-            winners.select("key"),
-            ["key"],
-            spread_by=["chunk_id", "pos"],
-        )
-    )
-    with store.change() as change:
-        change.add_chunks(_as_chunks_of(winners, updating, updated), ["chunk_id", "piece"])
-        holes = replaced.groupBy("chunk_id").agg(F.collect_list("pos").alias("holes"))
-        touched = change.tables.take_files(CHUNKS, holes.select("chunk_id"))
-        change.tables.append(CHUNKS, _without_holes(touched.join(holes, "chunk_id", "left"), updated.layout))
-
-    hit = replaced.select("key", F.lit("updated").alias("change_kind")).distinct()
-    changes = winners.select("key").join(hit, "key", "left").fillna("inserted", ["change_kind"])
-    return Upsert(changes, updates.where(has_null(F.col("key"))).drop("key"))
-
-
-def _checked_moves(store: Store, sources: Sequence[str], target: str) -> DataFrame:
-    """The moves that merge the sources into the target, or `MergeRefused`."""
-    request = local_table(
-        store.spark, [(1, list(sources), target)], "merge_id bigint, source_urns array<string>, target_name string"
-    )
-    [verdict] = merges.check_moves(request, store.catalog.where(F.col("urn").isin(target, *sources))).collect()
-    if verdict.reason:
-        raise MergeRefused(f"cannot merge {', '.join(sources) or 'nothing'} into {target}: {verdict.reason}")
-    moves = [(source_id, verdict.target_id, turn) for turn, source_id in enumerate(verdict.source_ids)]
-    return local_table(store.spark, moves, "dataset_id bigint, target_id bigint, merge_id bigint")
-
-
 def _move(store: Store, moves: DataFrame) -> None:
     """Move each `dataset_id` to its `target_id`; what arrives at one target is ordered by `merge_id`."""
     shapes = describe(store.catalog).select("dataset_id", "layout", "field_names")
     target_columns = merges.target_shape(*map(F.col, shapes.columns))
+    sources = moves.join(shapes, "dataset_id")
     targets = shapes.withColumns(target_columns).select(*target_columns)
-    routes = materialize(
-        lookup_join(moves.join(shapes, "dataset_id"), targets, ["target_id"], spread_by=["dataset_id"])
-    )
+    routes = materialize(lookup_join(sources, targets, ["target_id"], spread_by=["dataset_id"]))
+
     order = ["merge_id", "source_id", "chunk_id", "piece"]
     moved = materialize(merges.reshape_for_target(chunks_of(store.chunks, routes)).select("dataset_id", *order, "j"))
     with store.change() as change:
@@ -175,32 +89,35 @@ def _move(store: Store, moves: DataFrame) -> None:
         change.add_chunks(moved, order)
 
 
-def _with_origin_field(info: Column) -> Column:
-    fields = read_json(info, "struct<schema:struct<fields:array<variant>>>")["schema"]["fields"]
-    schema = F.to_json(read_json(info, "struct<schema:variant>")["schema"])
-    more_fields = F.to_json(F.concat(fields, F.array(F.parse_json(F.lit(ORIGIN_FIELD)))))
-    return with_member(info, "schema", with_member(schema, "fields", more_fields))
-
-
-def _as_chunks_of(rows: DataFrame, source: Dataset, target: Dataset) -> DataFrame:
-    """Regroup some `(chunk_id, pos, row_json)` rows of the source into chunks of the target."""
-    packed = rows.groupBy("chunk_id").agg(json_array(collect_in_order("row_json", by="pos")).alias("j"))
-    routed = packed.withColumns(
-        {
-            "dataset_id": F.lit(source.dataset_id),
-            "layout": F.lit(DEFAULT_LAYOUT),
-            "field_names": field_names_of(source),
-            **merges.target_shape(F.lit(target.dataset_id), F.lit(target.layout), field_names_of(target)),
-        }
+def _new_entries(accepted: DataFrame, catalog: DataFrame) -> DataFrame:
+    descriptors = catalog.select(F.col("dataset_id").alias("first_id"), "info")
+    requests = accepted.withColumn("first_id", F.get("source_ids", 0))
+    return lookup_join(requests, descriptors, ["first_id"], spread_by=["merge_id"]).select(
+        "dataset_id",
+        F.col("new_urn").alias("urn"),
+        F.lit("").alias("ns_name"),
+        F.col("target_name").alias("dataset_name"),
+        _with_origin_field(F.col("info")).alias("info"),
     )
-    return merges.reshape_for_target(routed)
 
 
-def _without_holes(chunks: DataFrame, layout: str) -> DataFrame:
-    """Remove from each chunk the rows at its `holes`, which are null for a chunk that stays as it is."""
-    if layout not in PACKED_LAYOUTS:
-        return chunks.where("holes is null")
-    kept = F.filter(chunk_rows(F.col("j"), F.lit(layout)), lambda _, index: ~F.array_contains("holes", index + 1))
-    return chunks.withColumn(
-        "j", F.when(F.isnull("holes"), F.col("j")).otherwise(json_array(F.transform(kept, row_json)))
+def _with_origin_field(info: Column) -> Column:
+    schema = read_json(info, "struct<schema:variant>")["schema"]
+    fields = F.array_append(F.variant_get(schema, "$.fields", "array<variant>"), F.parse_json(F.lit(ORIGIN_FIELD)))
+    return with_member(info, "schema", with_member(F.to_json(schema), "fields", F.to_json(fields)))
+
+
+def _copied_chunks(accepted: DataFrame, store: Store) -> DataFrame:
+    """One array-of-arrays chunk for the new dataset per source chunk that has rows."""
+    wanted = accepted.selectExpr("dataset_id as new_id", "posexplode(source_ids) as (source_pos, dataset_id)")
+    shapes = describe(store.catalog).select("dataset_id", "urn", "layout", "field_names")
+    sources = materialize(lookup_join(wanted, shapes, ["dataset_id"], spread_by=["new_id"]))
+
+    def with_origin(row: Column) -> Column:
+        return F.concat(field_cells(row, F.col("field_names"), "variant"), F.array(F.col("urn").cast("variant")))
+
+    return (
+        with_evaluated(chunks_of(store.chunks, sources), rows=F.transform(rows_in_chunk(), with_origin))
+        .where(F.size("rows") > 0)
+        .select(F.col("new_id").alias("dataset_id"), "source_pos", "chunk_id", F.to_json("rows").alias("j"))
     )

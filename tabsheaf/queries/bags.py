@@ -48,9 +48,8 @@ def bag_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bags that contain the element 'other', with its count."""
-    rows = with_evaluated(_rows(spark, data_dir), bag=_bag("bag_a")).where(
-        algebra.contains(F.col("bag"), SOUGHT_ELEMENT)
-    )
+    likely = _rows(spark, data_dir).where(algebra.may_list(F.col("bag_a"), SOUGHT_ELEMENT))
+    rows = with_evaluated(likely, bag=_bag("bag_a")).where(algebra.contains(F.col("bag"), SOUGHT_ELEMENT))
     return rows.select("bag_id", "bag_group", algebra.count_of(F.col("bag"), SOUGHT_ELEMENT).alias("m")).distinct()
 
 

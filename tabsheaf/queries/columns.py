@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tabsheaf.functions import arrays, cells, hashing, numbers, text
 from tabsheaf.functions.field_types import as_array
-from tabsheaf.operators.rows import chunks_of, chunks_of_one, explode_rows
+from tabsheaf.operators.rows import PLACE, chunks_of, chunks_of_one, explode_rows
 from tabsheaf.plans.sizing import spread
-from tabsheaf.queries.common import AGE_COUNTS, BUDGET, PLACE, payments
+from tabsheaf.queries.common import AGE_COUNTS, BUDGET, payments
 from tabsheaf.store import Store
 
 

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsheaf.operators.rows import PLACE
 from tabsheaf.plans.scratch import scratch_folder
 from tabsheaf.store import Store
 
@@ -23,9 +24,6 @@ LANGUAGE_TAGS = "ref:language_tags"
 LANGUAGES = "ref:language_codes"
 COUNTRIES = "ref:country_codes"
 
-# Where a row is stored.
-PLACE = ("chunk_id", "pos")
-
 
 def output_folder(spark: SparkSession, label: str) -> str:
     folder = scratch_folder(spark, label).path

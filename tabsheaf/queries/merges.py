@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 from tabsheaf.jobs import merge
 from tabsheaf.jobs.catalog import drop_datasets, rename_namespace
 from tabsheaf.jobs.compact import compact_datasets
-from tabsheaf.operators.rows import chunks_of, explode_rows, with_rows_before
+from tabsheaf.jobs.upsert import upsert
+from tabsheaf.operators.rows import PLACE, chunks_of, explode_rows, with_rows_before
 from tabsheaf.operators.summary import with_row_counts
 from tabsheaf.operators.validation import chunk_statistics
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
-from tabsheaf.queries.common import (
-    CITIES,
-    CITY_ARCHIVE,
-    CITY_SYNONYMS,
-    CITY_UPDATES,
-    PLACE,
-    log,
-    store_copy,
-    write_report,
-)
+from tabsheaf.queries.common import CITIES, CITY_ARCHIVE, CITY_SYNONYMS, CITY_UPDATES, log, store_copy, write_report
 from tabsheaf.sources.tables import MERGE_REQUESTS, read_table
 
 
@@ -100,7 +92,7 @@ def dataset_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities after an upsert, each marked kept, updated or inserted. Rejected updates are reported."""
     store = store_copy(spark, data_dir)
-    outcome = merge.upsert(store, CITY_UPDATES, CITIES)
+    outcome = upsert(store, CITY_UPDATES, CITIES)
     write_report(outcome.rejected, "rejected-updates")
     cities = store.dataset(CITIES)
     keyed = store.view(cities, extras=PLACE).withColumn("key", F.array(*[field.column for field in cities.key]))

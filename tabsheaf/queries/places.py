@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tabsheaf.functions.ranges import postal_code
 from tabsheaf.operators import names, ranges
-from tabsheaf.queries.common import CITIES, CITY_SYNONYMS, PLACE, payments, write_report
+from tabsheaf.operators.rows import PLACE
+from tabsheaf.queries.common import CITIES, CITY_SYNONYMS, payments, write_report
 from tabsheaf.store import Store
 
 RANGE_LIST = "postalcode_ranges"

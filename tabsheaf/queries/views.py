@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tabsheaf.dataset import Dataset
 from tabsheaf.operators import links, rows, validation
+from tabsheaf.operators.rows import PLACE
 from tabsheaf.operators.views import in_key_order
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.numbering import sorted_with_rank
-from tabsheaf.queries.common import BUDGET, CITIES, COUNTRIES, LANGUAGE_TAGS, LANGUAGES, PAYMENTS, PLACE
+from tabsheaf.queries.common import BUDGET, CITIES, COUNTRIES, LANGUAGE_TAGS, LANGUAGES, PAYMENTS
 from tabsheaf.store import Store
 
 # Payments are summed per state first, which leaves nothing for a dominant state to skew in the join.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -18,6 +18,7 @@ from tabsheaf.operators import summary
 from tabsheaf.operators.catalog import field_documents, list_fields
 from tabsheaf.operators.views import typed_view
 from tabsheaf.plans.numbering import with_increasing_id, with_position
+from tabsheaf.plans.together import run_together
 from tabsheaf.storage.versions import Transaction, Version, VersionedTables
 
 # A variant holds 128 MiB at most, and may be larger than its JSON text.
@@ -127,7 +128,7 @@ class Store:
         if self._is_read_only:
             raise PermissionError("this store is read-only; change a copy of it")
         with self.tables.transaction() as transaction:
-            yield Change(transaction)
+            yield Change(self.spark, transaction)
         self._refresh_views()
 
     def _fetch(self, names_them: Column) -> list[Dataset]:
@@ -151,9 +152,14 @@ class Store:
 class Change:
     """The edits of one transaction. `tables` reaches further tables that must change in the same step."""
 
-    def __init__(self, transaction: Transaction):
+    def __init__(self, spark: SparkSession, transaction: Transaction):
+        self._spark = spark
         self.tables = transaction
 
+    def together(self, *edits: Callable[[], object]) -> None:
+        """Make edits at the same time. No two of them may change the same table."""
+        run_together(self._spark, *edits)
+
     def last_dataset_id(self) -> int:
         """The greatest id that a dataset has or had; the ids of dropped datasets are not used again."""
         return max(self.tables.notes.get("last_dataset_id", 0), _greatest(self.tables.read(CATALOG), "dataset_id"))
@@ -166,10 +172,6 @@ class Change:
         """Add catalog entries, which need `dataset_id`, `urn`, `ns_name`, `dataset_name` and `info`."""
         self.add_namespaces(self.tables.append(CATALOG, with_catalog_defaults(entries)))
 
-    def update_datasets(self, entries: DataFrame) -> None:
-        """Replace or add whole catalog rows, by `dataset_id`."""
-        self.tables.upsert(CATALOG, entries)
-
     def add_namespaces(self, entries: DataFrame) -> None:
         """Add each `ns_name` that is used here for the first time."""
         known = self.tables.read(NAMESPACES)
@@ -200,8 +202,8 @@ class Change:
 
     def drop_datasets(self, datasets: DataFrame) -> None:
         self.tables.notes["last_dataset_id"] = self.last_dataset_id()
-        self.empty_datasets(datasets)
-        self.tables.delete(CATALOG, datasets.select("dataset_id"))
+        ids = datasets.select("dataset_id")
+        self.together(lambda: self.tables.delete(CHUNKS, ids), lambda: self.tables.delete(CATALOG, ids))
 
 
 def with_catalog_defaults(entries: DataFrame) -> DataFrame:

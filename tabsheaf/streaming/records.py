@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabsheaf.functions import names
-from tabsheaf.functions.text import normalize_term
+from tabsheaf.jobs.catalog import add_resource_datasets
 from tabsheaf.jobs.load import pack_records
 from tabsheaf.model import Table
 from tabsheaf.operators.catalog import has_fields
@@ -39,14 +38,9 @@ def open_feeds(store: Store, packages: DataFrame, deliveries: DataFrame) -> None
         .select("package_path", "resource_pos", "file_path", "ns_name", "info", "field_types")
     )
     delivered = lookup_join(deliveries, resources, ["file_path"], spread_by=["file_id"])
-    namespace = normalize_term(F.col("ns_name"))
-    name = F.concat_ws("_", names.name_from_path(F.col("file_path")), "dataset_id")
+    new = delivered.join(store.tables.read(FEEDS), feed, "left_anti")
     with store.change() as change:
-        feeds = change.with_new_ids(delivered.join(store.tables.read(FEEDS), feed, "left_anti"), feed)
-        change.add_datasets(
-            feeds.withColumns({"ns_name": namespace, "dataset_name": name, "urn": names.urn(namespace, name)})
-        )
-        change.tables.append(FEEDS, feeds)
+        change.tables.append(FEEDS, add_resource_datasets(change, new, feed))
 
 
 def load_records(records: DataFrame, store: Store) -> DataStreamWriter:
@@ -58,12 +52,11 @@ def load_records(records: DataFrame, store: Store) -> DataStreamWriter:
     def load_batch(change: Change, batch: DataFrame) -> None:
         feeds = change.tables.read(FEEDS).select("dataset_id", "file_id", "field_types")
         rejected_text = F.when(F.isnotnull("fault"), F.col("record_text")).alias("record_text")
-        judged = materialize(
-            encode_records(data_records(batch, feeds)).select(
-                "dataset_id", "record_no", "row_json", "fault", "bad_pos", rejected_text
-            )
+        encoded = encode_records(data_records(batch, feeds))
+        judged = materialize(encoded.select("dataset_id", "record_no", "row_json", "fault", "bad_pos", rejected_text))
+        change.together(
+            lambda: change.add_chunks(pack_records(judged.where("fault is null"), "dataset_id"), ["block"]),
+            lambda: change.tables.append(QUARANTINE, judged.where("fault is not null").hint("rebalance")),
         )
-        change.add_chunks(pack_records(judged.where("fault is null"), "dataset_id"), ["block"])
-        change.tables.append(QUARANTINE, judged.where("fault is not null").hint("rebalance"))
 
     return into_store(records, store, "records", load_batch)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabsheaf.model import CATALOG, Table
 from tabsheaf.operators.registration import derive_entries
-from tabsheaf.plans.numbering import with_position
 from tabsheaf.store import Change, Store, with_catalog_defaults
 from tabsheaf.streaming.sink import into_store
 
@@ -31,27 +30,29 @@ def upsert_registrations(requests: DataFrame, store: Store) -> DataStreamWriter:
 
 def _apply_batch(change: Change, entries: DataFrame) -> None:
     tables = change.tables
-    rejected = entries.where("fault is not null").distinct()
-    tables.append(REJECTED_REQUESTS, rejected.join(tables.read(REJECTED_REQUESTS), "request_id", "left_anti"))
-
-    recency = F.struct("sent_at", "request_id")
-    latest = F.max_by(F.struct("sent_at", "request_id", "ns_name", "dataset_name", "layout", "info"), recency)
     catalog = tables.read(CATALOG)
-    winners = (
-        entries.where("fault is null")
-        .groupBy("urn")
-        .agg(latest.alias("latest"))
-        .select("urn", "latest.*")
-        .join(tables.read(WINNING_REQUESTS).select("urn", recency.alias("standing")), "urn", "left")
-        .where(F.isnull("standing") | (recency > F.col("standing")))
-        .join(catalog.select("urn", F.struct("*").alias("old")), "urn", "left")
+    winners = _new_winners(entries.where("fault is null"), tables.read(WINNING_REQUESTS))
+    with_old_entry = winners.join(catalog.select("urn", F.struct("*").alias("old")), "urn", "left")
+    # Datasets without an old entry sort first, so they take the next free ids without gaps.
+    numbered = with_catalog_defaults(change.with_new_ids(with_old_entry, ["old.dataset_id", "urn"]))
+    updated = F.col("old").withField("layout", F.col("layout")).withField("info", F.col("info"))
+    catalog_rows = numbered.select(F.coalesce(updated, F.struct(*catalog.columns)).alias("entry")).select("entry.*")
+    rejected = entries.where("fault is not null").join(tables.read(REJECTED_REQUESTS), "request_id", "left_anti")
+    change.together(
+        lambda: tables.upsert(CATALOG, catalog_rows),
+        lambda: change.add_namespaces(numbered.where("old is null")),
+        lambda: tables.upsert(WINNING_REQUESTS, numbered),
+        lambda: tables.append(REJECTED_REQUESTS, rejected.distinct()),
     )
-    # New datasets sort first, so they take the next free ids without gaps.
-    numbered = with_catalog_defaults(
-        with_position(winners, "dataset_id", ["old.dataset_id", "urn"], change.last_dataset_id())
+
+
+def _new_winners(entries: DataFrame, standing: DataFrame) -> DataFrame:
+    """The batch's latest entry for each URN, if it beats the standing winner."""
+    recency = F.struct("sent_at", "request_id")
+    return (
+        entries.groupBy("urn")
+        .agg(F.max_by(F.struct("*"), recency).alias("latest"))
+        .select("latest.*")
+        .join(standing.select("urn", recency.alias("to_beat")), "urn", "left")
+        .where(F.isnull("to_beat") | (recency > F.col("to_beat")))
     )
-    updated = F.col("old").withField("layout", F.col("layout")).withField("info", F.col("info"))
-    entry = F.coalesce(updated, F.struct(*catalog.columns))
-    change.update_datasets(numbered.select(entry.alias("entry")).select("entry.*"))
-    change.add_namespaces(numbered.where("old is null"))
-    tables.upsert(WINNING_REQUESTS, numbered)

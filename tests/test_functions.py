@@ -134,7 +134,7 @@ def test_slice_sum_bounds(spark):
 
 def test_sql_functions_agree_with_the_column_functions(spark):
     register_functions(spark)
-    phrases = [*awkward.PHRASES, *awkward.CELL_TEXTS["array"], *map(str, range(200))]
+    phrases = [*awkward.PHRASES, *awkward.CELL_TEXTS["array"], *awkward.BAG_TEXTS, *map(str, range(200))]
     pairs = [(a, b) for a in awkward.BAG_TEXTS for b in awkward.BAG_TEXTS]
     rows = [
         (phrase, *pair, [0, 3, None][at % 3], [0, -7, None, 2][at % 4])
@@ -152,6 +152,7 @@ def test_sql_functions_agree_with_the_column_functions(spark):
         "hash_id(t)": hashing.hash_id(t),
         "hash_bucket(t, 3)": hashing.hash_bucket(t, 3),
         "json_texts(t)": as_array(t),
+        "parse_bag(t)": bags.parse_bag(t),
         "bag_cardinality(p)": bags.cardinality(p),
         "bag_contains(p, 'other')": bags.contains(p, "other"),
         "bag_scale(p, y)": bags.scale(p, y),

@@ -60,6 +60,12 @@ def test_a_bad_record_is_named_and_changes_nothing(empty_store, tmp_path, bad_pa
     assert empty_store.tables.version == version
 
 
+def test_rows_too_long_for_one_chunk_are_stored_apart(spark, empty_store):
+    long_rows = spark.range(40, numPartitions=1).selectExpr("id", "repeat('x', 1000000) as text")
+    view = empty_store.view(load_query(empty_store, "long rows", long_rows), extras=["row_no"])
+    assert view.where("row_no = id + 1 and length(text) = 1000000").count() == 40
+
+
 def test_scan_reads_typed_rows_without_a_store(spark, tmp_path):
     assert_same_rows(scan_csv(spark, write(tmp_path / "a.csv", 'h\n1,\n2,""\n'), TOWNS), [(1, None), (2, "")])
     with pytest.raises(PySparkException, match="line 2 .* misfit"):
