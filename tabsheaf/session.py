@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, which the views of wide datasets would produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load or a pass over a graph has more stages than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams remember every id they have seen, which must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
