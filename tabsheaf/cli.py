@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tabsheaf.dataset import UnknownDataset
@@ -28,9 +29,10 @@ def _show(title: str, table: DataFrame, options: argparse.Namespace) -> None:
 def _load(store: Store, options: argparse.Namespace) -> None:
     """Load all packages and CSV files of a manifest; run it again to resume."""
     inbox = FileInbox.from_manifest_file(store.spark, options.manifest)
+    default_namespace = options.default_namespace or inbox.wants_default_namespace
     _show("Entries that select nothing", fruitless_entries(inbox.manifest, inbox.packages), options)
     for kind, job in (("Resources", manifest.load_packages), ("Undescribed files", manifest.load_undescribed)):
-        outcomes = job(store, inbox, default_namespace=options.default_namespace, waves=options.waves)
+        outcomes = job(store, inbox, default_namespace=default_namespace, waves=options.waves)
         failures = outcomes.where("status != 'loaded'").select("file_path", "urn", "status", "problem")
         _show(f"{kind} that were not loaded", failures, options)
     _summary(store, options)
@@ -141,5 +143,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.handler(Store(build_session(), options.store), options)
-    except (UnknownDataset, load.BadRecord, merge.MergeRefused) as refusal:
+    except (UnknownDataset, load.BadRecord, merge.MergeRefused, AnalysisException) as refusal:
         raise SystemExit(f"{type(refusal).__name__}: {refusal}") from refusal

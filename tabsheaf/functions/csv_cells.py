@@ -9,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A cell is a run of ordinary text, quoted parts, and characters of a longer separator that do not start one.
+_CELL_AFTER_SEPARATOR = 'SEP((?:[^"SEP]++|"[^"]*+"?|(?!SEP).)*+)'
+
 
 def split_cells(record: Column, separator: Column) -> Column:
     """The cells of a record, split at separators outside double quotes.
 
     An unquoted empty cell is null and a quoted one is ''. Nothing is trimmed, and a backslash is plain text.
     """
-    literal = F.concat(F.lit(r"\Q"), separator, F.lit(r"\E"))
-    cell_after_separator = F.concat(literal, F.lit('((?:"[^"]*+"?|(?!'), literal, F.lit(')[^"])*+)'))
-    raw_cells = F.when(
-        record.contains('"'), F.regexp_extract_all(F.concat(separator, record), cell_after_separator)
-    ).otherwise(F.split(record, literal))
-    return F.transform(raw_cells, _unquote)
+    pattern = F.replace(F.lit(_CELL_AFTER_SEPARATOR), F.lit("SEP"), F.concat(F.lit(r"\Q"), separator, F.lit(r"\E")))
+    return F.transform(F.regexp_extract_all(F.concat(separator, record), pattern), _unquote)
 
 
 def quote_cell(cell: Column) -> Column:
