@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from tabsheaf.functions import names
 from tabsheaf.functions.text import normalize_term
 from tabsheaf.model import CATALOG
-from tabsheaf.operators.registration import derive_entries, judge_requests
+from tabsheaf.operators.registration import derive_entries, check_requests
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
 from tabsheaf.store import Change, Store
 
 
 def register_datasets(store: Store, requests: DataFrame) -> DataFrame:
-    """Register the acceptable requests as empty datasets, and return the outcome of `judge_requests` for all."""
-    judged = materialize(judge_requests(requests, store.catalog))
+    """Register the acceptable requests as empty datasets, and return the outcome of `check_requests` for all."""
+    judged = materialize(check_requests(requests, store.catalog))
     with store.change() as change:
         change.add_datasets(change.with_new_ids(judged.where("status = 'registered'"), ["request_id"]))
     return judged

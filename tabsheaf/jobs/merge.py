@@ -14,7 +14,7 @@ from tabsheaf.functions.json_text import read_json, with_member
 from tabsheaf.operators import merges
 from tabsheaf.operators.catalog import describe
 from tabsheaf.operators.rows import chunks_of, rows_in_chunk
-from tabsheaf.plans.joins import lookup_join
+from tabsheaf.plans.joins import lookup_join, narrowed_to
 from tabsheaf.plans.scratch import materialize
 from tabsheaf.sources.tables import local_table
 from tabsheaf.store import Store
@@ -83,7 +83,8 @@ def _move(store: Store, moves: DataFrame) -> None:
     routes = materialize(lookup_join(sources, targets, ["target_id"], spread_by=["dataset_id"]))
 
     order = ["merge_id", "source_id", "chunk_id", "piece"]
-    moved = materialize(merges.reshape_for_target(chunks_of(store.chunks, routes)).select("dataset_id", *order, "j"))
+    leaving = chunks_of(narrowed_to(store.chunks, routes, "dataset_id"), routes)
+    moved = materialize(merges.reshape_for_target(leaving).select("dataset_id", *order, "j"))
     with store.change() as change:
         change.drop_datasets(routes)
         change.add_chunks(moved, order)
@@ -116,8 +117,9 @@ def _copied_chunks(accepted: DataFrame, store: Store) -> DataFrame:
     def with_origin(row: Column) -> Column:
         return F.concat(field_cells(row, F.col("field_names"), "variant"), F.array(F.col("urn").cast("variant")))
 
+    chunks = chunks_of(narrowed_to(store.chunks, sources, "dataset_id"), sources)
     return (
-        with_evaluated(chunks_of(store.chunks, sources), rows=F.transform(rows_in_chunk(), with_origin))
+        with_evaluated(chunks, rows=F.transform(rows_in_chunk(), with_origin))
         .where(F.size("rows") > 0)
         .select(F.col("new_id").alias("dataset_id"), "source_pos", "chunk_id", F.to_json("rows").alias("j"))
     )

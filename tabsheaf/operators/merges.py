@@ -52,7 +52,7 @@ def _check_parties(requests: DataFrame, parties: Column, catalog: DataFrame) ->
 
 
 def check_moves(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Judge each request to merge into a dataset on its own: `target_id`, `source_ids` and any `reason` to refuse."""
+    """Check each request to merge into a dataset on its own: `target_id`, `source_ids` and any `reason` to refuse."""
     checked = _check_parties(requests, F.concat(F.array("target_name"), "source_urns"), catalog)
     return checked.select(
         "merge_id",
@@ -66,7 +66,7 @@ def check_moves(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def check_copies(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Judge requests to merge into a new dataset: `new_urn`, `source_ids` and any `reason` to refuse.
+    """Check requests to merge into a new dataset: `new_urn`, `source_ids` and any `reason` to refuse.
 
     Of the otherwise valid requests for one name, the earliest gets it.
     """
@@ -106,6 +106,7 @@ def replay_moves(requests: DataFrame, catalog: DataFrame, block_bits: int = REPL
 
 
 def _replay_blocks(still_open: DataFrame, accepted: DataFrame, block_bits: int) -> DataFrame:
+    """One pass. Each request is told whether, outside its block, one of its datasets was or may be taken away."""
     claims = (
         still_open.unionByName(accepted)
         .select("merge_id", "is_open", F.explode("source_ids").alias("party"))
@@ -182,10 +183,9 @@ def reshape_for_target(chunks: DataFrame) -> DataFrame:
     def reshaped(row: Column) -> Column:
         cells = field_cells(row, names, "variant")
         fits_members = is_object(row) | F.array_size(row.try_cast("array<variant>")).between(1, F.size(names))
+        as_object = F.to_json(F.to_variant_object(F.map_from_arrays(members, cells)))
         return (
-            F.when(
-                F.col("takes_objects") & fits_members, F.to_json(F.to_variant_object(F.map_from_arrays(members, cells)))
-            )
+            F.when(F.col("takes_objects") & fits_members, as_object)
             .when(is_object(row), F.to_json(cells))
             .otherwise(row_json(row))
         )

@@ -27,7 +27,7 @@ def derive_entries(requests: DataFrame) -> DataFrame:
     )
 
 
-def judge_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per `request_id` with its entry and `status`: a fault, 'duplicate' or 'registered'.
 
     Of the valid requests for a URN that the catalog lacks, the earliest is registered.

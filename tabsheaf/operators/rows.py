@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tabsheaf.dataset import Dataset
 from tabsheaf.functions.arrays import collect_in_order, position_map
-from tabsheaf.functions.binding import let, with_evaluated
-from tabsheaf.functions.cells import chunk_row_texts, chunk_rows, field_cells
+from tabsheaf.functions.binding import with_evaluated
+from tabsheaf.functions.cells import cells_at, chunk_row_texts, chunk_rows, field_cells
 from tabsheaf.functions.json_text import json_array, json_object
 from tabsheaf.functions.numbers import quotient
 from tabsheaf.model import DEFAULT_LAYOUT, PACKED_LAYOUTS, SINGLE_ROW_LAYOUTS
@@ -124,31 +124,16 @@ def rows_after_header(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.select("dataset_id", "row_no", "row_json").unionByName(headers)
 
 
-def row_as_object(row: Column, field_names: Column, members: Column) -> Column:
-    """A row as a compact JSON object whose values keep their types; `members` comes from `object_members`."""
-
-    def as_object(cells: Column) -> Column:
-        return F.to_json(F.map_from_arrays(members["key"], F.transform(members["value"], lambda at: cells[at - 1])))
-
-    return let(field_cells(row, field_names, "variant"), as_object)
-
-
-def object_members(field_names: Column) -> Column:
-    """The distinct field names in order, each with the position of the last field so named."""
-    return F.sort_array(F.map_entries(position_map(field_names)))
-
-
 def rows_as_objects(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows of all datasets with fields as JSON objects keyed by the original field names."""
-    datasets = (
-        describe(catalog)
-        .where(has_fields())
-        .select("dataset_id", "layout", "field_names", object_members(F.col("field_names")).alias("members"))
-    )
-    as_object = row_as_object(F.col("row"), F.col("field_names"), F.col("members"))
-    return explode_rows(chunks_of(chunks, datasets)).select(
-        "chunk_id", "pos", "dataset_id", as_object.alias("row_json")
-    )
+    """The rows of all datasets with fields as JSON objects keyed by the original field names.
+
+    Values keep their JSON types. Of fields with the same name, the last wins.
+    """
+    members = F.sort_array(F.map_entries(position_map(F.col("field_names")))).alias("members")
+    datasets = describe(catalog).where(has_fields()).select("dataset_id", "layout", "field_names", members)
+    values = cells_at(field_cells(F.col("row"), F.col("field_names"), "variant"), F.col("members.value"))
+    row_json = F.to_json(F.map_from_arrays("members.key", values))
+    return explode_rows(chunks_of(chunks, datasets)).select(*PLACE, "dataset_id", row_json.alias("row_json"))
 
 
 def pack_rows(
@@ -161,11 +146,11 @@ def pack_rows(
     """
     headers = F.array(F.to_json("field_names")) if with_header else F.array().cast("array<string>")
     datasets = (describe(catalog) if with_header else catalog).select("dataset_id", "layout", headers.alias("headers"))
-    numbered = with_evaluated(
-        with_rows_before(chunks_of(chunks, datasets)), texts=row_texts_in_chunk()
-    ).where(F.size("texts") > 0)
+    numbered = with_rows_before(chunks_of(chunks, datasets))
+    filled = with_evaluated(numbered, texts=row_texts_in_chunk()).where(F.size("texts") > 0)
 
     before = F.col("rows_before")
+    # Where each pack that the chunk touches begins, counted from the chunk's first row; the first may be negative.
     offsets = F.sequence(-F.pmod(before, F.lit(rows_per_pack)), F.size("texts") - 1, F.lit(rows_per_pack))
 
     def piece(offset: Column) -> Column:
@@ -173,7 +158,7 @@ def pack_rows(
         pack_no = quotient(before + offset, rows_per_pack) + 1
         return F.struct(pack_no.alias("pack_no"), F.size(texts).alias("n_rows"), F.array_join(texts, ",").alias("text"))
 
-    pieces = numbered.select("dataset_id", "headers", "chunk_id", F.inline(F.transform(offsets, piece)))
+    pieces = filled.select("dataset_id", "headers", "chunk_id", F.inline(F.transform(offsets, piece)))
     packs = pieces.groupBy("dataset_id", "pack_no", "headers").agg(
         F.sum("n_rows").cast("int").alias("n_rows"), collect_in_order("text", by="chunk_id").alias("texts")
     )

@@ -12,6 +12,13 @@ from tabsheaf.plans.sizing import fits_broadcast, has_small_input, max_salts
 # Any key that is not among this many hottest has under 0.01 percent of the rows, and joins unsplit.
 MAX_SPLIT_KEYS = 10_000
 ROWS_PER_SALT = 1_000
+MAX_LITERAL_KEYS = 100
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Prepare a table for a join with `keys`: if those are few, filter on their values, so the scan can skip files."""
+    values = [row[0] for row in keys.select(column).take(MAX_LITERAL_KEYS + 1)]
+    return table.where(F.col(column).isin(values)) if len(values) <= MAX_LITERAL_KEYS else table
 
 
 def lookup_join(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsheaf.jobs.manifest import stored_counts
 from tabsheaf.model import CATALOG, CHUNKS
 from tabsheaf.operators.catalog import describe
+from tabsheaf.operators.summary import stored_counts
 from tabsheaf.queries.common import new_store, store_copy
 from tabsheaf.sources.tables import BAGS, CATALOG_REQUESTS, DELIVERIES, PACKAGES, RECORDS, read_table
 from tabsheaf.streaming import records, registrations, totals

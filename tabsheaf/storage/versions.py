@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabsheaf.model import Table
-from tabsheaf.plans.joins import lookup_join
+from tabsheaf.plans.joins import lookup_join, narrowed_to
 from tabsheaf.sources.tables import local_table
 from tabsheaf.storage.files import Location, OwnFolder, path_of_uri, without_wildcards
 
@@ -123,13 +123,16 @@ class Transaction:
         spark, listed = self._tables.spark, self._files_of(table)
         if not listed:
             return self.read(table)
-        places = self.read(table).select(*keys.columns, F.col("_metadata.file_path").alias("_file")).distinct()
+        candidates = narrowed_to(self.read(table), keys, keys.columns[0])
+        places = candidates.select(*keys.columns, F.col("_metadata.file_path").alias("_file")).distinct()
         hits = places.join(keys, keys.columns, "left_semi").select("_file").distinct()
         touched = {path_of_uri(hit["_file"]) for hit in hits.collect()}
 
         opened = set(listed) & set(map(_folder_of, touched))
-        inside = map(path_of_uri, _read_files(spark, table, sorted(opened)).inputFiles())
-        self._files[table] = [path for path in [*listed, *inside] if path not in touched and path not in opened]
+        paths = [*listed, *map(path_of_uri, _read_files(spark, table, sorted(opened)).inputFiles())]
+        if strays := touched.difference(paths):
+            raise ValueError(f"cannot rewrite {strays.pop()}: it is not directly in a folder of {table.name}")
+        self._files[table] = [path for path in paths if path not in touched and path not in opened]
         return _read_files(spark, table, sorted(touched))
 
     def delete(self, table: Table, keys: DataFrame) -> None:
@@ -149,9 +152,8 @@ class Transaction:
         """Add to a table whose columns are all sums, apart from its key."""
         touched = self.take_files(table, increments.select(*table.key))
         sums = [F.sum(name).alias(name) for name in touched.columns if name not in table.key]
-        self.append(
-            table, touched.unionByName(increments).groupBy(*table.key).agg(*sums).repartitionByRange(*table.key)
-        )
+        totals = touched.unionByName(increments).groupBy(*table.key).agg(*sums)
+        self.append(table, totals.repartitionByRange(*table.key))
 
     def discard(self) -> None:
         for folder in self._written:

@@ -19,6 +19,7 @@ from tabsheaf.operators.catalog import field_documents, list_fields
 from tabsheaf.operators.views import typed_view
 from tabsheaf.plans.numbering import with_increasing_id, with_position
 from tabsheaf.plans.together import run_together
+from tabsheaf.storage.files import Location
 from tabsheaf.storage.versions import Transaction, Version, VersionedTables
 
 # A variant holds 128 MiB at most, and may be larger than its JSON text.
@@ -48,11 +49,13 @@ class Store:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> Store:
-        """Read a folder with the plain tables `dataset_ns`, `dataset_meta` and `dataset_chunks`, each `<name>.parquet`.
+        """Read a folder with `dataset_meta.parquet`, `dataset_chunks.parquet` and, optionally, `dataset_ns.parquet`.
 
         Such a store cannot be changed, but its `copy_to` can.
         """
-        return cls(spark, folder, Version(files={table.name: [f"{table.name}.parquet"] for table in _TABLES}))
+        has_namespaces = Location(spark, f"{folder}/{NAMESPACES.name}.parquet").exists()
+        tables = _TABLES if has_namespaces else (CATALOG, CHUNKS)
+        return cls(spark, folder, Version(files={table.name: [f"{table.name}.parquet"] for table in tables}))
 
     def copy_to(self, folder: str) -> Store:
         """A store that starts with this one's content. It shares the data files, so no rows are copied."""
