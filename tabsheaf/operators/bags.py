@@ -51,10 +51,8 @@ def intersect_groups(df: DataFrame, group: Sequence[str], bag: Column) -> DataFr
 
 def merge_groups(df: DataFrame, group: Sequence[str], bag: Column, order: Sequence[str]) -> DataFrame:
     """Each element's count in the last bag of the group that lists it, with that bag's `order` columns."""
-    last = F.max(F.struct(*order, "m"))
-    return (
-        explode_bags(df, bag, *group, *order).groupBy(*group, "e").agg(last.alias("last")).select(*group, "e", "last.*")
-    )
+    elements = explode_bags(df, bag, *group, *order)
+    return elements.groupBy(*group, "e").agg(F.max(F.struct(*order, "m")).alias("last")).select(*group, "e", "last.*")
 
 
 def with_is_sub_of_all(
@@ -66,9 +64,8 @@ def with_is_sub_of_all(
     """
     grouped = df.withColumn("_key", F.struct(*group))
     counted = F.map_filter(outer, lambda _, count: count.isNotNull())
-    common = materialize(
-        intersect_groups(grouped, ["_key"], counted).groupBy("_key").agg(collect_bag().alias("_common"))
-    )
+    shared_elements = intersect_groups(grouped, ["_key"], counted)
+    common = materialize(shared_elements.groupBy("_key").agg(collect_bag().alias("_common")))
     joined = lookup_join(grouped, common, ["_key"], "left", spread_by=spread_by)
     return joined.withColumn("is_sub", is_sub_bag(inner, F.coalesce("_common", empty_bag()))).drop("_key", "_common")
 

@@ -27,9 +27,8 @@ def _usable_terms(df: DataFrame) -> DataFrame:
 
 
 def _both_lists(names: DataFrame, synonyms: DataFrame) -> DataFrame:
-    return names.withColumn("matched_by", F.lit("name")).unionByName(
-        synonyms.withColumn("matched_by", F.lit("synonym"))
-    )
+    by_name = names.withColumn("matched_by", F.lit("name"))
+    return by_name.unionByName(synonyms.withColumn("matched_by", F.lit("synonym")))
 
 
 def resolve_names(mentions: DataFrame, names: DataFrame, synonyms: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
@@ -46,9 +45,8 @@ def resolve_names(mentions: DataFrame, names: DataFrame, synonyms: DataFrame, *,
     preferred = F.min_by(F.struct("matched_by", "n_candidates", "label"), F.col("matched_by") == "synonym")
     answers = materialize(candidates.groupBy(*_TERM).agg(preferred.alias("answer")).select(*_TERM, "answer.*"))
     asked = mentions.withColumn("term", normalize_term(F.col("name")))
-    return lookup_join(asked, answers, _TERM, "left", spread_by=spread_by).fillna(
-        {"matched_by": "none", "n_candidates": 0}
-    )
+    answered = lookup_join(asked, answers, _TERM, "left", spread_by=spread_by)
+    return answered.fillna({"matched_by": "none", "n_candidates": 0})
 
 
 def suggest_names(mentions: DataFrame, names: DataFrame, synonyms: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -84,9 +82,8 @@ def cluster_entities(names: DataFrame, synonyms: DataFrame) -> DataFrame:
     )
     entities = listed.where("matched_by = 'name'").select("node").distinct()
     terms = lookup_join(listed.where("term != ''"), entities, ["node"], "left_semi", spread_by=["term"])
-    edges = with_group_totals(terms, _TERM, spread_by=["node"], b=(F.min, F.col("node"))).select(
-        F.col("node").alias("a"), "b"
-    )
+    bearers = with_group_totals(terms, _TERM, spread_by=["node"], smallest=(F.min, F.col("node")))
+    edges = bearers.selectExpr("node as a", "smallest as b")
     members = entities.join(connected_components(edges), "node", "left").select(
         "node.*", F.coalesce("component.label", "node.label").alias("cluster_label")
     )

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.ranges import format_range, parse_ranges
 from tabsheaf.plans.intervals import TILE, interval_tiles, point_tiles
 from tabsheaf.plans.joins import lookup_join, salted_join
-from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.scratch import materialize, materialize_all
 from tabsheaf.plans.sizing import spread
 
 
@@ -27,15 +27,16 @@ def invalid_range_lists(df: DataFrame, column: str) -> DataFrame:
 
 def fold_ranges(ranges: DataFrame, keys: Sequence[str], half_open: bool = False) -> DataFrame:
     """One range list per key, ascending and unmerged. Repeats are counted first and written out last."""
-    counted = ranges.groupBy(*keys, "lo", "hi").agg(F.count("*").alias("n"))
-    texts = F.transform(
-        F.sort_array(F.collect_list(F.struct("lo", "hi", "n"))),
-        lambda each: F.repeat(
-            F.concat(format_range(each["lo"], each["hi"], half_open), F.lit(" ")), each["n"].cast("int")
-        ),
-    )
-    return counted.groupBy(*keys).agg(
-        F.rtrim(F.array_join(texts, "")).alias("ranges_text"), F.sum("n").alias("n_ranges")
+
+    def written(each: Column) -> Column:
+        return F.repeat(F.concat(format_range(each["lo"], each["hi"], half_open), F.lit(" ")), each["n"].cast("int"))
+
+    texts = F.transform(F.sort_array(F.collect_list(F.struct("lo", "hi", "n"))), written)
+    return (
+        ranges.groupBy(*keys, "lo", "hi")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*keys)
+        .agg(F.rtrim(F.array_join(texts, "")).alias("ranges_text"), F.sum("n").alias("n_ranges"))
     )
 
 
@@ -53,15 +54,15 @@ def look_up_ranges(
     The best range is the narrowest, then that of the smallest owner. Ranges are aggregated per
     tile and codes are looked up once each, so no pair of a code and a range is ever formed.
     """
-    points, ranges = materialize(points), spread(materialize(ranges), owner)
+    points, ranges = materialize_all(points, ranges)
+    ranges = spread(ranges, owner)
     candidate = F.struct((F.col("hi") - F.col("lo")).alias("width"), owner, F.struct(*ranges.columns).alias("range"))
     candidates = ranges.select("lo", "hi", F.lit(0).alias("n_owners"), candidate.alias("best"))
     owners = _coverage(ranges, owner).select("lo", "hi", F.lit(1).alias("n_owners"))
     totals = [F.sum("n_owners").alias("n_owners"), F.min("best").alias("best")]
 
-    tiles = (
-        interval_tiles(candidates.unionByName(owners, allowMissingColumns=True), "lo", "hi").groupBy(*TILE).agg(*totals)
-    )
+    contributions = candidates.unionByName(owners, allowMissingColumns=True)
+    tiles = interval_tiles(contributions, "lo", "hi").groupBy(*TILE).agg(*totals)
     probes = point_tiles(points.select(code).dropna().distinct(), code)
     answers = materialize(salted_join(probes, tiles, TILE, spread_by=[code]).groupBy(code).agg(*totals))
     answered = lookup_join(points, answers.withColumn("best", F.col("best.range")), [code], "left", spread_by=spread_by)
@@ -73,7 +74,7 @@ def find_overlaps(ranges: DataFrame, owner: str) -> DataFrame:
 
     Two ranges overlap exactly if one holds the other's start, so only overlapping ranges meet in the join.
     """
-    covered = materialize(_coverage(ranges, owner))
+    covered = spread(materialize(_coverage(ranges, owner)), owner)
     starts = point_tiles(covered.toDF("later", "start", "later_hi"), "start")
     tiles = interval_tiles(covered.toDF("earlier", "lo", "hi"), "lo", "hi")
     return (

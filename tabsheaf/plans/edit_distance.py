@@ -12,22 +12,26 @@ So buckets of segments are joined while they are small, and words in crowded one
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.plans.joins import lookup_join, salted_join
-from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.scratch import materialize, materialize_all
 
-CROWDED_BUCKET = 200
+# A bucket is crowded if it holds this many times more words than one of them has deletions.
+CROWDING = 2.0
 
 
 def edit_distance_join(
-    probes: DataFrame, words: DataFrame, max_distance: int, crowded: int = CROWDED_BUCKET
+    probes: DataFrame, words: DataFrame, max_distance: int, crowding: float = CROWDING
 ) -> DataFrame:
     """From two sets of distinct `(scope, term)` to all `(scope, term, match, distance)` within `max_distance`."""
-    probe_keys = materialize(_expected_segments(probes, max_distance))
-    word_keys = materialize(_own_segments(words, max_distance))
-    crowded_keys = materialize(word_keys.groupBy("key").count().where(F.col("count") > crowded).select("key"))
+    probe_keys, word_keys = materialize_all(_expected_segments(probes, max_distance), _segments(words, max_distance))
+    n_deletions = F.pow(F.max(F.length("term")) + 1, max_distance) / math.factorial(max_distance)
+    buckets = word_keys.groupBy("key").agg((F.count("*") > crowding * n_deletions).alias("is_crowded"))
+    crowded_keys = materialize(buckets.where("is_crowded").select("key"))
 
     def by_crowding(keyed: DataFrame, how: str) -> DataFrame:
         return lookup_join(keyed, crowded_keys, ["key"], how, spread_by=["term"])
@@ -50,7 +54,7 @@ def _segment_key(word_length: Column, segment: Column, shift: Column, max_distan
     return F.xxhash64("scope", word_length, segment, F.substring("term", start + shift + 1, end - start))
 
 
-def _own_segments(words: DataFrame, max_distance: int) -> DataFrame:
+def _segments(words: DataFrame, max_distance: int) -> DataFrame:
     segments = words.withColumn("segment", F.explode(F.lit(list(range(max_distance + 1)))))
     return segments.select(
         "scope", "term", _segment_key(F.length("term"), F.col("segment"), F.lit(0), max_distance).alias("key")

@@ -11,27 +11,28 @@ from pyspark.sql import functions as F
 
 from tabsheaf.plans.joins import with_group_totals
 from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.sizing import input_bytes
 
-# Positions are grouped into blocks of 2^10, and those into blocks of 2^14.
+# Positions are grouped into blocks of 2^10 and, unless the input is too small to have many, those into blocks of 2^14.
 BLOCK_BITS = (10, 14)
+_BYTES_WITH_FEW_BLOCKS = 256 << 20
 # `monotonically_increasing_id` keeps the row's index in this many low bits and its partition above.
 _INDEX_BITS = 33
 
 
-def with_preceding_total(
-    df: DataFrame,
-    name: str,
-    *,
-    weight: Column,
-    group: Sequence[str],
-    position: str,
-    block_bits: Sequence[int] = BLOCK_BITS,
-) -> DataFrame:
+def with_preceding_total(df: DataFrame, name: str, *, weight: Column, group: Sequence[str], position: str) -> DataFrame:
     """Add the sum of `weight` over the rows of the same group that have a smaller `position`.
 
     `position` is an integer that is unique in its group, and `group` has no nulls. Each block of
     neighbouring positions is summed on its own, and then the blocks' totals in the same way.
     """
+    block_bits = BLOCK_BITS if input_bytes(df) > _BYTES_WITH_FEW_BLOCKS else BLOCK_BITS[:1]
+    return _in_blocks(df, name, weight, group, position, block_bits)
+
+
+def _in_blocks(
+    df: DataFrame, name: str, weight: Column, group: Sequence[str], position: str, block_bits: Sequence[int]
+) -> DataFrame:
     if not block_bits:
         earlier = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(name, F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
@@ -39,12 +40,9 @@ def with_preceding_total(
     block, start = f"_block_{len(block_bits)}", f"_start_{len(block_bits)}"
     blocked = df.withColumn(block, F.shiftright(position, block_bits[0]))
     totals = blocked.groupBy(*group, block).agg(F.sum(weight).alias("_total"))
-    starts = with_preceding_total(
-        totals, start, weight=F.col("_total"), group=group, position=block, block_bits=block_bits[1:]
-    )
-    inside = with_preceding_total(blocked, name, weight=weight, group=[*group, block], position=position, block_bits=())
-    joined = inside.join(starts.drop("_total"), [*group, block])
-    return joined.withColumn(name, F.col(name) + F.col(start)).drop(block, start)
+    starts = _in_blocks(totals, start, F.col("_total"), group, block, block_bits[1:]).drop("_total")
+    inside = _in_blocks(blocked, name, weight, [*group, block], position, ())
+    return inside.join(starts, [*group, block]).withColumn(name, F.col(name) + F.col(start)).drop(block, start)
 
 
 def index_in_partition(increasing_id: Column) -> Column:

@@ -6,9 +6,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsheaf.plans.together import run_together
 from tabsheaf.storage.files import OwnFolder, without_wildcards
 
 _folders_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders_in_scope", default=None)
@@ -46,6 +48,11 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(without_wildcards(folder.path))
 
 
+def materialize_all(*dfs: DataFrame) -> list[DataFrame]:
+    """`materialize` for independent DataFrames, all at the same time."""
+    return run_together(dfs[0].sparkSession, *[partial(materialize, df) for df in dfs])
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends; for jobs that run indefinitely."""

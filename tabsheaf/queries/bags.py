@@ -81,10 +81,8 @@ def bag_union_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_is_sub_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the two bags in a row is contained in the other."""
     a, b = F.col("a"), F.col("b")
-    rows = _with_both_bags(_rows(spark, data_dir))
-    return rows.select(
-        "bag_id", algebra.is_sub_bag(a, b).alias("a_in_b"), algebra.is_sub_bag(b, a).alias("b_in_a")
-    ).distinct()
+    both_ways = algebra.is_sub_bag(a, b).alias("a_in_b"), algebra.is_sub_bag(b, a).alias("b_in_a")
+    return _with_both_bags(_rows(spark, data_dir)).select("bag_id", *both_ways).distinct()
 
 
 def bag_intersect_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +121,7 @@ def bag_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_from_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bag of payment tags per state and month, as JSON, with its size."""
-    month = F.trunc(F.col("paid_at").cast("date"), "month")
+    group, month = ["state", "paid_month"], F.trunc(F.col("paid_at").cast("date"), "month")
     tagged = payments(spark, data_dir, "state", "paid_at", "tags").withColumn("paid_month", month)
-    bags = groups.bags_from_arrays(
-        tagged.dropna(subset=["state", "paid_month"]), ["state", "paid_month"], F.col("tags")
-    )
-    return bags.select(
-        "state", "paid_month", F.to_json("bag").alias("bag"), algebra.cardinality(F.col("bag")).alias("total")
-    )
+    bags = groups.bags_from_arrays(tagged, group, F.col("tags")).dropna(subset=group)
+    return bags.select(*group, F.to_json("bag").alias("bag"), algebra.cardinality(F.col("bag")).alias("total"))

@@ -53,9 +53,7 @@ def view_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tags_with_countries(store: Store, tags: Dataset, countries: Dataset) -> DataFrame:
-    names = store.view(countries, "iso3166_1_alpha_2", "official_name_en").withColumnRenamed(
-        "iso3166_1_alpha_2", "territory"
-    )
+    names = store.view(countries, "iso3166_1_alpha_2", "official_name_en").toDF("territory", "official_name_en")
     return lookup_join(store.view(tags, extras=PLACE), names, ["territory"], spread_by=PLACE)
 
 
@@ -63,21 +61,17 @@ def dataset_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language tags with the name of their country: a join of two typed views."""
     store = Store.from_tables(spark, data_dir)
     tags, countries = store.datasets(LANGUAGE_TAGS, COUNTRIES)
-    return _tags_with_countries(store, tags, countries).select(
-        *[field.column for field in tags.fields], "official_name_en"
-    )
+    tag_columns = [field.column for field in tags.fields]
+    return _tags_with_countries(store, tags, countries).select(*tag_columns, "official_name_en")
 
 
 def dataset_join_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language tags with the names of their language and country, sorted and ranked by tag."""
     store = Store.from_tables(spark, data_dir)
     tags, countries, languages = store.datasets(LANGUAGE_TAGS, COUNTRIES, LANGUAGES)
-    language_names = store.view(languages).select(
-        F.col("alpha2").alias("langtype"), F.substring("english", 1, 30).alias("lang_name")
-    )
-    named = lookup_join(
-        _tags_with_countries(store, tags, countries), language_names, ["langtype"], spread_by=PLACE
-    ).select(*PLACE, "lang", "defs", "lang_name", F.col("official_name_en").alias("country_name"))
+    language_names = store.view(languages).selectExpr("alpha2 as langtype", "left(english, 30) as lang_name")
+    joined = lookup_join(_tags_with_countries(store, tags, countries), language_names, ["langtype"], spread_by=PLACE)
+    named = joined.selectExpr(*PLACE, "lang", "defs", "lang_name", "official_name_en as country_name")
     return sorted_with_rank(named, "sort_rank", "lang", PLACE).drop(*PLACE)
 
 

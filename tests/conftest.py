@@ -16,7 +16,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

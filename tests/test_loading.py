@@ -5,6 +5,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tabsheaf import Store
@@ -94,6 +95,18 @@ def test_a_query_result_keeps_its_values_and_types(spark, empty_store):
     assert [field.name for field in empty_store.dataset("all types").key] == ["id"]
 
 
+def test_tasks_that_die_halfway_lose_and_double_no_row(spark, empty_store):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+            yield batch
+
+    flaky = spark.range(60_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id bigint")
+    view = empty_store.view(load_query(empty_store, "flaky", flaky), extras=["row_no"])
+    assert_same_rows(view, enumerate(range(60_000), start=1))
+
+
 def test_doubles_survive_bit_for_bit(spark, empty_store):
     doubles = [0.1 + 0.2, -0.0, math.nan, -math.inf, 5e-324, 1.7976931348623157e308, 1e-20, 2.0**63, 123456789.12345678]
     urn = load_query(empty_store, "doubles", spark.createDataFrame(doubles, "double"))

@@ -39,6 +39,12 @@ def test_salted_join_spreads_a_hot_key(spark, skewed, configure):
     assert max(tasks.values()) < tasks.total() / 2
 
 
+def test_few_keys_become_a_filter_and_many_do_not(spark, skewed):
+    assert joins.narrowed_to(skewed, spark.range(3), "id").count() == 3
+    assert joins.narrowed_to(skewed, spark.range(0), "id").isEmpty()
+    assert joins.narrowed_to(skewed, spark.range(5000), "id") is skewed
+
+
 def test_broadcast_depends_on_the_measured_size(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "10k")
     numbers = spark.range(100_000)
@@ -104,8 +110,8 @@ def test_points_meet_each_interval_that_holds_them_once(spark):
     assert_same_rows(met.select("value", "lo", "hi"), expected)
 
 
-@pytest.mark.parametrize(("max_distance", "crowded"), [(2, 1000), (2, 3), (1, 0), (3, 5)])
-def test_edit_distance_join_misses_nothing(spark, max_distance, crowded):
+@pytest.mark.parametrize(("max_distance", "crowding"), [(2, 1000), (2, 0.2), (1, 0), (3, 0.1)])
+def test_edit_distance_join_misses_nothing(spark, max_distance, crowding):
     rng = random.Random(1)
     probes, words = (
         {(rng.choice("xy"), "".join(rng.choices("ab🌾", k=rng.randint(1, 9)))) for _ in range(150)} for _ in range(2)
@@ -115,7 +121,7 @@ def test_edit_distance_join_misses_nothing(spark, max_distance, crowded):
         (scope, a, b, places.edit_distance(a, b)) for scope, a in probes for other, b in words if scope == other
     ]
     assert_same_rows(
-        edit_distance_join(*tables, max_distance, crowded), [row for row in distances if row[3] <= max_distance]
+        edit_distance_join(*tables, max_distance, crowding), [row for row in distances if row[3] <= max_distance]
     )
 
 
