@@ -12,7 +12,7 @@ from tabsheaf.functions.text import normalize_term
 from tabsheaf.model import CATALOG
 from tabsheaf.operators.registration import derive_entries, check_requests
 from tabsheaf.plans.joins import lookup_join
-from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.scratch import materialize, scratch_scope
 from tabsheaf.store import Change, Store
 
 
@@ -37,6 +37,7 @@ def add_resource_datasets(change: Change, resources: DataFrame, order: Sequence[
     return numbered.drop("ns_name", "info")
 
 
+@scratch_scope()
 def drop_datasets(store: Store, urns: DataFrame) -> None:
     """Remove the datasets named in the column `urn`, with their rows and views. Unknown names do no harm."""
     doomed = store.catalog.join(urns.select("urn").distinct(), "urn", "left_semi")
@@ -55,6 +56,7 @@ def rename_namespace(store: Store, old: str, new: str) -> None:
     _rename(store, store.catalog.where(F.col("ns_name") == old).withColumn("ns_name", F.lit(new)))
 
 
+@scratch_scope()
 def _rename(store: Store, renamed: DataFrame) -> None:
     """Store catalog rows whose name or namespace was changed, or raise `ValueError` if any new URN is not free."""
     entries = materialize(derive_entries(renamed.withColumn("old_urn", F.col("urn"))))

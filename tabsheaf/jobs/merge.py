@@ -15,7 +15,7 @@ from tabsheaf.operators import merges
 from tabsheaf.operators.catalog import describe
 from tabsheaf.operators.rows import chunks_of, rows_in_chunk
 from tabsheaf.plans.joins import lookup_join, narrowed_to
-from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.scratch import materialize, scratch_scope
 from tabsheaf.sources.tables import local_table
 from tabsheaf.store import Store
 
@@ -74,6 +74,7 @@ def merge_to_new(store: Store, requests: DataFrame) -> DataFrame:
     return verdicts.select("merge_id", "new_urn", "reason")
 
 
+@scratch_scope()
 def _move(store: Store, moves: DataFrame) -> None:
     """Move each `dataset_id` to its `target_id`; what arrives at one target is ordered by `merge_id`."""
     shapes = describe(store.catalog).select("dataset_id", "layout", "field_names")

@@ -55,7 +55,7 @@ def materialize_all(*dfs: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends; for jobs that run indefinitely."""
+    """Remove the tables materialized inside a block or decorated function when it ends, so none may be used later."""
     folders: list[OwnFolder] = []
     token = _folders_in_scope.set(folders)
     try:

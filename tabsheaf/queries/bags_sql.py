@@ -71,3 +71,12 @@ BAG_FROM_ROWS = f"""{WITH_STORE}, tagged as (
 select state, paid_month, '{{' || coalesce(string_agg(to_json(e) || ':' || m, ',' order by e), '') || '}}' as bag,
        sum(m)::bigint as total
 from (select *, count(e) as m from tagged group by all) group by all"""
+
+BAG_SIMILAR_PAIRS = f"""{WITH_BAGS}, compared as (
+    select bag_id, e, m, sum(m) over bag as weight from a where m > 0
+    window bag as (partition by bag_id) qualify count(*) over bag >= 5
+)
+select x.bag_id as bag_id_a, y.bag_id as bag_id_b,
+       sum(least(x.m, y.m)) / (x.weight + y.weight - sum(least(x.m, y.m))) as similarity
+from compared x join compared y on x.e = y.e and x.bag_id < y.bag_id
+group by x.bag_id, y.bag_id, x.weight, y.weight having similarity >= 0.8"""

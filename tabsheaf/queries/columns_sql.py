@@ -28,7 +28,8 @@ from listed where urn = 'census:age_counts'"""
 JSON_ARRAY_TO_TEXT = f"{_WITH_TEXTS} select chunk_id, dataset_id, texts as cells from listed where layout = 'tab-1apr'"
 
 ROUND_MEASURES = _per_payment(
-    "round(rate::text::decimal(38,18))::double as rate_0, round(rate::text::decimal(38,18), 2)::double as rate_2"
+    """round(rate::text::decimal(38,18))::text::double as rate_0,
+       round(rate::text::decimal(38,18), 2)::text::double as rate_2"""
 )
 
 _PAYEE_ID = "('0x' || sha1(payee)[:7])::int"

@@ -1,6 +1,7 @@
 """What loads and registrations must give, in DuckDB's SQL."""
 
-from tabsheaf.queries.common_sql import described, term, valid
+from tabsheaf.queries.common_sql import described, term, typed, valid
+from tabsheaf.queries.sources_sql import CHECKED, WITH_CORRECTED, WITH_JUDGED_RECORDS, WITH_UNDESCRIBED, urn_of_file
 
 DATASET_FROM_QUERY = """
 select o_orderkey, o_orderdate, o_orderstatus, o_totalprice, c_name, c_mktsegment
@@ -24,3 +25,64 @@ select request_id, uname, urn, field_names, field_types,
             when request_id > min(request_id) over (partition by urn, fault) then 'duplicate'
             else 'registered' end as status
 from {REQUESTS}"""
+
+_STORED_COUNTS = """if(status = 'loaded', coalesce(n_records, 0), 0) as n_rows,
+       if(status = 'loaded', coalesce(n_nulls, 0), 0)::bigint as n_null_cells"""
+
+MANIFEST_INGEST = f"""{WITH_CORRECTED}, kept as (
+    select *, {urn_of_file("ns_name", "resource_path")} as urn
+    from corrected left join (from deliveries where age = 1) using (file_path) where is_kept
+), contents as (
+    select entry_id, resource_pos, count(*) as n_records, count(fault) as n_faults,
+           sum(len(cells) - list_count(cells)) as n_nulls
+    from (select *, {CHECKED} from kept join csv_records using (file_id) where record_no != 0) group by all
+)
+select entry_id, resource_pos, urn,
+       case when urn is null or ns_name != {term("ns_name")} then 'bad_name'
+            when row_number() over (partition by urn order by entry_id, resource_pos) > 1 then 'duplicate'
+            when file_id is null then 'no_file'
+            when len(fields) = 0 or n_faults > 0 then 'bad_data' else 'loaded' end as status,
+       len(fields)::int as n_cols, {_STORED_COUNTS}
+from kept left join contents using (entry_id, resource_pos)"""
+
+CSV_FOLDER_INGEST = f"""{WITH_UNDESCRIBED}, contents as (
+    select entry_id, file_path, count(*) as n_records, bool_and(has_width) as is_sound,
+           sum(len(cells) - list_count(cells)) as n_nulls
+    from split where record_no != 0 group by all
+), signatures as (
+    select entry_id, file_path, string_agg(field_type, ',' order by field_pos) as signature from inferred group by all
+)
+select entry_id, file_path, urn,
+       case when entry_key != {term("entry_key")} then 'bad_name'
+            when row_number() over (partition by urn order by entry_id, file_path) > 1 then 'duplicate'
+            when file_id is null then 'no_file'
+            when signature is null or not is_sound then 'bad_data' else 'loaded' end as status,
+       if(status = 'loaded', signature, null) as field_types, {_STORED_COUNTS}
+from files left join contents using (entry_id, file_path) left join signatures using (entry_id, file_path)"""
+
+_TRANSFER_COLUMNS = "transfer_id booked_on posted_at state payee amount approved tags memo".split()
+_TRANSFER_TYPES = "integer date datetime string string number boolean array string".split()
+_TRANSFER_ITEMS = ", ".join(
+    f"{typed(f'cells[{position}]', field_type)} as {column}"
+    for position, (column, field_type) in enumerate(zip(_TRANSFER_COLUMNS, _TRANSFER_TYPES), start=1)
+)
+
+DATASET_INGEST = f"""
+select row_number() over (order by record_no) as row_no, {_TRANSFER_ITEMS}
+from (select record_no, {_TRANSFER_TYPES} as field_types, {CHECKED} from csv_records
+      where record_no != 0 and file_id = (select first(file_id order by modified_at desc, file_id desc)
+                                          from csv_files where file_path = 'civic/ledger/data/transfers.csv'))
+qualify count(fault) over () = 0"""
+
+DATASET_RELOAD = f"""{WITH_JUDGED_RECORDS}, loads as (
+    select package_path, resource_pos, file_id, deliveries.age, count(record_no) as n_records,
+           count(fault) = 0 as is_accepted
+    from resources join deliveries using (file_path) left join judged using (package_path, resource_pos, file_id)
+    where len(resources.fields) > 0 group by all
+)
+select package_path, resource_pos, unnest(['replace', 'append']) as load_mode,
+       count(*) filter (is_accepted) as n_accepted, count(*) filter (not is_accepted) as n_refused,
+       arg_min(file_id, age) filter (is_accepted) as last_file_id,
+       unnest([coalesce(arg_min(n_records, age) filter (is_accepted), 0),
+               coalesce(sum(n_records) filter (is_accepted), 0)::bigint]) as n_rows
+from loads group by package_path, resource_pos having count(*) > 1"""

@@ -1,7 +1,7 @@
 """What merges, upserts and drops must leave in the store, in DuckDB's SQL."""
 
 from tabsheaf.queries.catalog_sql import WITH_SUMMARY
-from tabsheaf.queries.common_sql import CITIES, CITY_COLUMNS, CITY_UPDATES, NOT_FIELDS, WITH_STORE, view
+from tabsheaf.queries.common_sql import CITIES, CITY_COLUMNS, CITY_UPDATES, NOT_FIELDS, WITH_STORE, term, view
 
 MERGE_INTO = f"""{WITH_STORE}
 select * {NOT_FIELDS}
@@ -22,3 +22,15 @@ union all
 select * {NOT_FIELDS}, 'updated' from updates semi join cities using (state, lexlabel)
 union all
 select * {NOT_FIELDS}, 'inserted' from updates anti join cities using (state, lexlabel)"""
+
+MERGE_TO_NEW = f"""{WITH_STORE}, sources as (
+    select distinct merge_id, {term("target_name")} as new_urn, unnest(source_urns) as urn
+    from merge_requests where verb = 'new'
+), accepted as (
+    select min(merge_id) as merge_id
+    from (select merge_id, new_urn from sources left join datasets using (urn) group by all
+          having count(*) filter (len(fields) > 0) = count(*) and count(distinct field_types) = 1)
+    where new_urn != '' and new_urn not in (select urn from dataset_meta) group by new_urn
+)
+select new_urn, urn as source_urn, row_no as source_row_no, merge_id, list_append(cells, urn) as cells
+from accepted join sources using (merge_id) join stored_rows using (urn)"""

@@ -37,3 +37,27 @@ CITY_NAME_RESOLVE = f"""{WITH_STORE}, candidates as (
 select chunk_id, pos, coalesce(matched_by, 'none') as matched_by, coalesce(n_candidates, 0) as n_candidates, lexlabel
 from (select *, {term("city")} as term from {PAYMENTS}) left join candidates using (state, term)
 qualify row_number() over (partition by chunk_id, pos order by candidates.matched_by) = 1"""
+
+POSTAL_RANGE_OVERLAPS = f"""{_WITH_RANGES}, shared as (
+    select a.row_no as row_no_a, b.row_no as row_no_b, greatest(a.lo, b.lo) as start, least(a.hi, b.hi) as stop
+    from ranges a join ranges b on a.lo < b.hi and b.lo < a.hi and a.row_no < b.row_no
+)
+select row_no_a, row_no_b, min(start) as first_code,
+       sum(greatest(stop - greatest(start, covered), 0))::bigint as n_codes
+from (select *, max(stop) over (partition by row_no_a, row_no_b order by start, stop
+                                rows between unbounded preceding and 1 preceding) as covered from shared)
+group by all"""
+
+SYNONYM_CLUSTERS = f"""{WITH_STORE}, named as (
+    select state, lexlabel, {term("name")} as term from {CITIES} where state || lexlabel is not null
+), terms as (
+    from named
+    union select state, lexlabel, {term("synonym")} from {CITY_SYNONYMS} semi join named using (state, lexlabel)
+), reached(state, lexlabel, other) as (
+    select state, lexlabel, lexlabel from named
+    union
+    select r.state, r.lexlabel, b.lexlabel
+    from reached r join terms a on (a.state, a.lexlabel) = (r.state, r.other)
+    join terms b on b.state = a.state and b.term = a.term and a.term != ''
+)
+select state, lexlabel, min(other) as cluster_label, count(*) as n_cities from reached group by all"""

@@ -93,3 +93,15 @@ from (select dataset_id, urn, count(*) as n_rows, string_agg(to_json(cells), ''
       from stored_rows where len(cells) > 0 group by all)
 window alike as (partition by content)
 qualify n_datasets > 1"""
+
+JOIN_KEY_DISCOVERY = f"""{WITH_STORE}, strings as (
+    select *, count(*) over (partition by dataset_id, field_pos) as n_distinct
+    from (select distinct dataset_id, field_pos, value from cell_values
+          where field_type = 'string' and value is not null)
+), keys as (
+    select dataset_id as parent_id, value from strings join keyed_datasets using (dataset_id)
+    where key_positions = [field_pos]
+)
+select dataset_id, field_pos, parent_id, n_distinct, count(*) as n_found
+from strings join keys using (value) where n_distinct >= 5 and parent_id != dataset_id
+group by all having 10 * n_found >= 9 * n_distinct"""
