@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tabsheaf.functions.binding import let
 from tabsheaf.functions.field_types import as_float, as_integer
-from tabsheaf.functions.json_text import element_texts
+from tabsheaf.functions.json_text import element_texts, is_object
 from tabsheaf.model import PACKED_LAYOUTS, SINGLE_ROW_LAYOUTS
 
+_DIRECT_CELLS = 12
+
 
 def chunk_rows(chunk: Column, layout: Column) -> Column:
     """The rows that a chunk's JSON text holds, as an array of variants; null if it holds none."""
@@ -48,9 +50,20 @@ def field_cells(row: Column, field_names: Column, cell_type: str = "string") ->
     return F.coalesce(F.slice(padded, 1, width), by_name)
 
 
-def cells_at(cells: Column, positions: Column) -> Column:
-    """The cells at the given positions, from 1; a null position gives a null cell."""
-    return let(cells, lambda bound: F.transform(positions, lambda position: F.try_element_at(bound, position)))
+def cell_text_at(row: Column, field_names: Column, position: Column) -> Column:
+    """The cell text of the field at a position, from 1, that is itself data; a null position gives null."""
+    # Only a constant path can fetch one cell without converting the others, so the first few each get one.
+    direct = [F.try_variant_get(row, f"$[{index}]", "string") for index in range(_DIRECT_CELLS)]
+    return (
+        F.when(position.isNull(), None)
+        .when((position <= _DIRECT_CELLS) & ~is_object(row), F.elt(position, *direct))
+        .otherwise(F.try_element_at(field_cells(row, field_names), position))
+    )
+
+
+def key_cells(row: Column, field_names: Column, key_positions: Column) -> Column:
+    """The cell texts of a row's key."""
+    return F.transform(key_positions, lambda position: cell_text_at(row, field_names, position))
 
 
 def _present_cells(row: Column, first: int, last: int | None) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabsheaf.dataset import Dataset
 from tabsheaf.functions.arrays import collect_in_order, has_null
 from tabsheaf.functions.binding import with_evaluated
-from tabsheaf.functions.cells import cells_at, field_cells, row_json
+from tabsheaf.functions.cells import key_cells, row_json
 from tabsheaf.functions.json_text import element_texts, json_array
 from tabsheaf.jobs.merge import MergeRefused, plan_merge
 from tabsheaf.model import CHUNKS, DEFAULT_LAYOUT, PACKED_LAYOUTS
@@ -41,8 +41,7 @@ def upsert(store: Store, source_urn: str, target_urn: str) -> Upsert:
         raise MergeRefused(f"{target_urn} has no primary key")
 
     def keyed_rows(dataset: Dataset) -> DataFrame:
-        cells = field_cells(F.col("row"), field_names_of(dataset))
-        key = cells_at(cells, F.lit([field.position for field in target.key]))
+        key = key_cells(F.col("row"), field_names_of(dataset), F.lit([field.position for field in target.key]))
         return with_evaluated(explode_rows(chunks_of_one(store.chunks, dataset)), key=key)
 
     updates = keyed_rows(source).select("key", *PLACE, row_json(F.col("row")).alias("row_json"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tabsheaf.dataset import Dataset
 from tabsheaf.functions.arrays import collect_in_order, position_map
-from tabsheaf.functions.binding import with_evaluated
-from tabsheaf.functions.cells import cells_at, chunk_row_texts, chunk_rows, field_cells
+from tabsheaf.functions.binding import let, with_evaluated
+from tabsheaf.functions.cells import chunk_row_texts, chunk_rows, field_cells
 from tabsheaf.functions.json_text import json_array, json_object
 from tabsheaf.functions.numbers import quotient
 from tabsheaf.model import DEFAULT_LAYOUT, PACKED_LAYOUTS, SINGLE_ROW_LAYOUTS
@@ -131,7 +131,8 @@ def rows_as_objects(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     members = F.sort_array(F.map_entries(position_map(F.col("field_names")))).alias("members")
     datasets = describe(catalog).where(has_fields()).select("dataset_id", "layout", "field_names", members)
-    values = cells_at(field_cells(F.col("row"), F.col("field_names"), "variant"), F.col("members.value"))
+    cells = field_cells(F.col("row"), F.col("field_names"), "variant")
+    values = let(cells, lambda bound: F.transform("members.value", lambda position: bound[position - 1]))
     row_json = F.to_json(F.map_from_arrays("members.key", values))
     return explode_rows(chunks_of(chunks, datasets)).select(*PLACE, "dataset_id", row_json.alias("row_json"))
 

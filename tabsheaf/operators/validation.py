@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.arrays import has_null
-from tabsheaf.functions.cells import cells_at, field_cells
+from tabsheaf.functions.cells import key_cells
 from tabsheaf.functions.field_types import CHECKED_TYPES, is_misfit
 from tabsheaf.functions.json_text import is_filled_array, is_object
 from tabsheaf.operators.catalog import describe, describe_keys
-from tabsheaf.operators.rows import chunks_of, rows_in_chunk, rows_with_cells, with_rows_before
+from tabsheaf.operators.rows import chunks_of, explode_rows, rows_in_chunk, rows_with_cells, with_rows_before
 
 CHECKED_LAYOUTS = ("tab-aoa", "tab-1apr", "tab-aoo")
 
@@ -101,18 +101,20 @@ def find_misfits(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     ).where(is_misfit(F.col("cell_text"), F.col("field_type")))
 
 
+def _keyed_chunks(chunks: DataFrame, catalog: DataFrame, has_key: Column) -> DataFrame:
+    keyed = describe_keys(catalog).where(has_key)
+    return chunks_of(chunks, keyed.select("dataset_id", "layout", "field_names", "key_positions"))
+
+
+def _key_of(row: Column) -> Column:
+    return key_cells(row, F.col("field_names"), F.col("key_positions"))
+
+
 def find_repeated_keys(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every value of a declared primary key that several rows share. Rows with a null key cell are ignored."""
-    keyed = (
-        describe_keys(catalog)
-        .where(~has_null(F.col("key_positions")))
-        .select("dataset_id", "layout", "field_names", "key_positions")
-    )
-    keys = F.transform(
-        rows_in_chunk(), lambda row: cells_at(field_cells(row, F.col("field_names")), F.col("key_positions"))
-    )
+    keyed = _keyed_chunks(chunks, catalog, ~has_null(F.col("key_positions")))
     # Keys are cut out of the chunks first, so that numbering the rows shuffles only them.
-    numbered = with_rows_before(chunks_of(chunks, keyed).withColumn("keys", keys)).select(
+    numbered = with_rows_before(keyed.withColumn("keys", F.transform(rows_in_chunk(), _key_of))).select(
         "dataset_id", "rows_before", F.posexplode_outer("keys").alias("index", "key_cells")
     )
     row_no = F.col("rows_before") + F.col("index") + 1
@@ -127,12 +129,8 @@ def find_repeated_keys(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def key_texts(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each keyed dataset's rows with their key cells joined by ';'. A null cell or an unknown key name gives null."""
-    keyed = (
-        describe_keys(catalog).where("key_names is not null").select(
-            "dataset_id", "layout", "field_names", "key_positions"
-        )
-    )
-    rows = rows_with_cells(chunks, keyed).withColumn("key_cells", cells_at(F.col("cells"), F.col("key_positions")))
+    keyed = _keyed_chunks(chunks, catalog, F.isnotnull("key_names"))
+    rows = explode_rows(keyed).withColumn("key_cells", _key_of(F.col("row")))
     key_text = F.when(~has_null(F.col("key_cells")), F.array_join("key_cells", ";"))
     return rows.select("chunk_id", "pos", "dataset_id", key_text.alias("key_text"))
 
