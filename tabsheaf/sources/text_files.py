@@ -13,7 +13,7 @@ from tabsheaf.plans.joins import lookup_join, with_group_totals
 from tabsheaf.plans.numbering import with_preceding_total
 from tabsheaf.plans.scratch import materialize
 from tabsheaf.sources.tables import local_table
-from tabsheaf.storage.files import without_wildcards
+from tabsheaf.storage.files import is_hidden, without_wildcards
 
 MAX_RECORD_BYTES = 16 << 20
 
@@ -24,6 +24,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     `line_no` counts from 0 in each file, and `file_start` is the number of lines in the files whose
     names sort earlier. Only the number of lines of each input split is collected.
     """
+    if hidden := next(filter(is_hidden, paths), None):
+        raise ValueError(f"Spark would skip {hidden}, whose name starts with '_' or '.'")
     scanned = materialize(
         spark.read.text([without_wildcards(path) for path in paths], lineSep="\n").select(
             F.col("_metadata.file_path").alias("uri"),

@@ -29,9 +29,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
-
     def file_names(self) -> list[str]:
         """The names of the files directly inside this folder."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path) if entry.isFile())
@@ -77,3 +74,8 @@ def path_of_uri(uri: str) -> str:
 def without_wildcards(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark skips a file because of its name, so that it would seem to be empty."""
+    return path.rpartition("/")[2].startswith(("_", "."))

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from tabsheaf import Store
 from tabsheaf.cli import main
 from tabsheaf.jobs.load import BadRecord, load_csv, load_query, register_dataset, reload_datasets, scan_csv
-from tabsheaf.jobs.manifest import LoadStopped, load_packages
+from tabsheaf.jobs.manifest import LoadStopped, load_packages, load_undescribed
 from tabsheaf.operators.rows import rows_after_header
 from tabsheaf.sources.inbox import FileInbox, TableInbox
 from tabsheaf.sources.tables import RECORDS
@@ -67,6 +67,18 @@ def test_rows_too_long_for_one_chunk_are_stored_apart(spark, empty_store):
     assert view.where("row_no = id + 1 and length(text) = 1000000").count() == 40
 
 
+def test_a_file_that_spark_would_skip_does_not_empty_the_dataset(store, tmp_path):
+    with pytest.raises(ValueError, match="would skip"):
+        load_csv(store, "p1", write(tmp_path / "_pairs.csv", "k,v\na,1\n"))
+    assert store.view("p1").count() == 11
+
+
+def test_an_empty_manifest_changes_nothing(spark, empty_store, tmp_path):
+    inbox = FileInbox(spark, {}, str(tmp_path))
+    assert load_packages(empty_store, inbox, waves=2).isEmpty() and load_undescribed(empty_store, inbox).isEmpty()
+    assert empty_store.tables.version.number == 0
+
+
 def test_scan_reads_typed_rows_without_a_store(spark, tmp_path):
     assert_same_rows(scan_csv(spark, write(tmp_path / "a.csv", 'h\n1,\n2,""\n'), TOWNS), [(1, None), (2, "")])
     with pytest.raises(PySparkException, match="line 2 .* misfit"):

@@ -12,7 +12,7 @@ from tabsheaf.jobs.load import register_dataset
 from tabsheaf.model import Table
 from tabsheaf.operators.catalog import describe_keys
 from tabsheaf.sources.tables import CATALOG_REQUESTS, read_table
-from tabsheaf.storage.versions import VersionedTables
+from tabsheaf.storage.versions import Transaction, VersionedTables
 from tests.comparing import assert_same_rows
 
 COUNTS = Table("counts", "id bigint, n bigint", ("id",))
@@ -31,6 +31,13 @@ def test_a_failed_transaction_leaves_nothing(spark, tmp_path):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_files_of_a_killed_job_are_invisible_and_listed_as_unused(spark, tmp_path):
+    abandoned = Transaction(VersionedTables(spark, str(tmp_path))).append(COUNTS, counts(spark, 1))
+    reopened = VersionedTables(spark, str(tmp_path))
+    assert reopened.read(COUNTS).isEmpty()
+    assert len(reopened.unused_files()) == len(abandoned.inputFiles()) > 0
+
+
 def test_a_change_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     tables = VersionedTables(spark, str(tmp_path / "a b%20{c}"))
     with tables.transaction() as transaction:
