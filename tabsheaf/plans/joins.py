@@ -22,14 +22,21 @@ def narrowed_to(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join a large table to one that describes its keys: broadcast if that measures small, else salted.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. `spread_by` names columns that vary among
-    the facts of one key.
+    the facts of one key. `max_broadcast_bytes` replaces the session's threshold, unless that
+    turns broadcasts off.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, max_broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how, spread_by=spread_by)
 
@@ -42,14 +49,17 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     rows_per_salt: int = ROWS_PER_SALT,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join that splits the hot keys of `left` over many tasks, with the same result as a plain one.
 
-    Only the `right` rows of hot keys are replicated. `left` is read twice, once for its keys alone.
+    Only the `right` rows of hot keys are replicated. `left` is read twice, once for its keys alone,
+    unless `keys_from` is a cheaper table with the same keys.
     """
     key_hash = F.xxhash64(*on)
     hot_keys = (
-        left.groupBy(key_hash.alias("_hot_key"))
+        (left if keys_from is None else keys_from)
+        .groupBy(key_hash.alias("_hot_key"))
         .count()
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_hot_key")

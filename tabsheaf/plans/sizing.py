@@ -28,8 +28,8 @@ def has_small_input(df: DataFrame) -> bool:
     return input_bytes(df) <= _broadcast_limit(df.sparkSession)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a DataFrame is within the session's broadcast threshold.
+def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a DataFrame is within `max_bytes`, by default the session's broadcast threshold.
 
     If its input is not small anyway, as for one dataset of a large store, its rows are measured with a job.
     """
@@ -37,7 +37,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     if limit <= 0 or has_small_input(df):
         return limit > 0
     [(n_bytes,)] = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
-    return (n_bytes or 0) <= limit
+    return (n_bytes or 0) <= (max_bytes or limit)
 
 
 def max_salts(spark: SparkSession) -> int:
