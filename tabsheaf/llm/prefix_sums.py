@@ -1,0 +1,32 @@
+"""Running totals within groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tabsheaf.plans.scratch import materialize
+
+
+def with_total_before(df: DataFrame, name: str, *, weight: str, group: str, order: Sequence[str]) -> DataFrame:
+    """Add the sum of `weight` over the rows that come earlier in the same group; null is a group like any other.
+
+    The rows are range-sorted, so a large group spans many ranges. Each range is summed on its own,
+    and only the ranges' totals meet. `df` is read twice, as the range borders come from a sample.
+    """
+    ranged = materialize(df.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = ranged.withColumn("_group", F.struct(group))
+    starts = (
+        ranged.groupBy("_group", "_range")
+        .agg(F.sum(weight).alias("_total"))
+        .select("_group", "_range", _before("_total", Window.partitionBy("_group").orderBy("_range")).alias("_start"))
+    )
+    inside = ranged.withColumn(name, _before(weight, Window.partitionBy("_group", "_range").orderBy(*order)))
+    summed = inside.join(starts, ["_group", "_range"]).withColumn(name, F.col(name) + F.col("_start"))
+    return summed.drop("_group", "_range", "_start")
+
+
+def _before(weight: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
