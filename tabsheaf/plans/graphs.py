@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.plans.joins import lookup_join, with_group_totals
-from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.scratch import materialize, release
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links, earlier = materialize(_small_star(_large_star(links))), links
+        release(earlier)
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsheaf.plans.sizing import fits_broadcast, has_small_input, max_salts
+from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.sizing import fits_broadcast, is_known_small, max_salts, may_broadcast, plan_has
 
 # Any key that is not among this many hottest has under 0.01 percent of the rows, and joins unsplit.
 MAX_SPLIT_KEYS = 10_000
@@ -36,6 +37,11 @@ def lookup_join(
     the facts of one key. `max_broadcast_bytes` replaces the session's threshold, unless that
     turns broadcasts off.
     """
+    if may_broadcast(lookup.sparkSession) and is_known_small(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    if may_broadcast(lookup.sparkSession) and plan_has(lookup, "JOIN", "AGGREGATE", "GENERATE"):
+        # It would otherwise be computed once to be measured and once to be joined.
+        lookup = materialize(lookup)
     if fits_broadcast(lookup, max_broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how, spread_by=spread_by)
@@ -53,8 +59,10 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join that splits the hot keys of `left` over many tasks, with the same result as a plain one.
 
-    Only the `right` rows of hot keys are replicated. `left` is read twice, once for its keys alone,
-    unless `keys_from` is a cheaper table with the same keys.
+    A key is hot if it has over `rows_per_salt` rows and over a salt's even share of the frequent
+    keys' rows, so ordinary keys do not turn hot as the table grows. Only the `right` rows of hot
+    keys are replicated. `left` is read twice, once for its keys alone, unless `keys_from` is a
+    cheaper table with the same keys.
     """
     key_hash = F.xxhash64(*on)
     hot_keys = (
@@ -64,9 +72,11 @@ def salted_join(
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_SPLIT_KEYS)
-        .select("_hot_key", F.ceil(F.col("count") / rows_per_salt).alias("_wanted_salts"))
+        .agg(F.collect_list(F.struct("*")).alias("keys"), (F.sum("count") / max_salts(left.sparkSession)).alias("share"))
+        .select(F.inline("keys"), F.greatest("share", F.lit(rows_per_salt)).alias("share"))
+        .select("_hot_key", F.ceil(F.col("count") / F.col("share")).alias("_wanted_salts"))
     )
-    n_salts = F.least(F.coalesce("_wanted_salts", F.lit(1)), F.lit(max_salts(left.sparkSession)))
+    n_salts = F.coalesce("_wanted_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
@@ -87,7 +97,7 @@ def with_group_totals(
     """
     grouped = df.withColumn("_group", F.struct(*keys))
     aggregates = [fold(value).alias(name) for name, (fold, value) in totals.items()]
-    if has_small_input(df):
+    if is_known_small(df):
         return grouped.join(F.broadcast(grouped.groupBy("_group").agg(*aggregates)), "_group").drop("_group")
 
     salted = grouped.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(max_salts(df.sparkSession))))

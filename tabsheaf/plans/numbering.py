@@ -6,12 +6,12 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabsheaf.plans.joins import with_group_totals
+from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
-from tabsheaf.plans.sizing import input_bytes
+from tabsheaf.plans.sizing import has_small_input, input_bytes, is_known_small
 
 # Positions are grouped into blocks of 2^10 and, unless the input is too small to have many, those into blocks of 2^14.
 BLOCK_BITS = (10, 14)
@@ -26,16 +26,15 @@ def with_preceding_total(df: DataFrame, name: str, *, weight: Column, group: Seq
     `position` is an integer that is unique in its group, and `group` has no nulls. Each block of
     neighbouring positions is summed on its own, and then the blocks' totals in the same way.
     """
-    block_bits = BLOCK_BITS if input_bytes(df) > _BYTES_WITH_FEW_BLOCKS else BLOCK_BITS[:1]
-    return _in_blocks(df, name, weight, group, position, block_bits)
+    n_levels = 0 if has_small_input(df) else 1 if input_bytes(df) <= _BYTES_WITH_FEW_BLOCKS else 2
+    return _in_blocks(df, name, weight, group, position, BLOCK_BITS[:n_levels])
 
 
 def _in_blocks(
     df: DataFrame, name: str, weight: Column, group: Sequence[str], position: str, block_bits: Sequence[int]
 ) -> DataFrame:
     if not block_bits:
-        earlier = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+        return df.withColumn(name, _before(weight, Window.partitionBy(*group).orderBy(position)))
 
     block, start = f"_block_{len(block_bits)}", f"_start_{len(block_bits)}"
     blocked = df.withColumn(block, F.shiftright(position, block_bits[0]))
@@ -67,11 +66,47 @@ def with_position(df: DataFrame, name: str, order: Sequence[str | Column], after
     return ordered.withColumn(name, first + index_in_partition(F.col(name)))
 
 
+def with_total_before(
+    df: DataFrame, name: str, *, weight: str, order: Sequence[str | Column], group: str | None = None
+) -> DataFrame:
+    """Add the sum of `weight` over the rows that come earlier in any order, within a `group` if one is given.
+
+    The rows are range-sorted, so a large group, null included, spans many ranges. Each range is
+    summed on its own, and only the ranges' totals meet. `df` is read twice, as the range borders
+    come from a sample.
+    """
+    ranged = df.repartitionByRange(*filter(None, [group]), *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged.withColumn("_group", F.struct(group or F.lit(0))))
+    starts = (
+        ranged.groupBy("_group", "_range")
+        .agg(F.sum(weight).alias("_total"))
+        .select("_group", "_range", _before("_total", Window.partitionBy("_group").orderBy("_range")).alias("_start"))
+    )
+    inside = ranged.withColumn(name, _before(weight, Window.partitionBy("_group", "_range").orderBy(*order)))
+    summed = inside.join(starts, ["_group", "_range"]).withColumn(name, F.col(name) + F.col("_start"))
+    return summed.drop("_group", "_range", "_start")
+
+
+def with_start(counts: DataFrame, name: str, order: Sequence[str | Column]) -> DataFrame:
+    """Add to the groups of a `groupBy().count()` how many rows lie in the groups before them."""
+    if is_known_small(counts):
+        # One task suffices. The constant partition key only keeps Spark from warning about that.
+        return counts.withColumn(name, _before("count", Window.partitionBy(F.col("count") < 0).orderBy(*order)))
+    return with_total_before(counts, name, weight="count", order=order)
+
+
 def sorted_with_rank(df: DataFrame, name: str, key: str, tie_breakers: Sequence[str]) -> DataFrame:
     """Sort by `key`, nulls last, and add a rank that equal keys share.
 
-    `tie_breakers` let the rows of a frequent key be sorted by many tasks.
+    The ranks come from a count per key, so the rows themselves are sorted once. `tie_breakers` let
+    the rows of a frequent key be sorted by many tasks.
     """
-    placed = with_position(df, "_place", [F.asc_nulls_last(key), *tie_breakers])
-    ranked = with_group_totals(placed, [key], spread_by=["_place"], **{name: (F.min, F.col("_place"))})
-    return ranked.orderBy("_place").drop("_place")
+    rows = materialize(df).withColumn("_key", F.struct(key))
+    starts = with_start(rows.groupBy(key).count(), name, [F.asc_nulls_last(key)])
+    ranks = starts.select(F.struct(key).alias("_key"), (F.col(name) + 1).alias(name))
+    ranked = lookup_join(rows, ranks, ["_key"], spread_by=tie_breakers).drop("_key")
+    return ranked.orderBy(F.asc_nulls_last(key), *tie_breakers)
+
+
+def _before(weight: str | Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

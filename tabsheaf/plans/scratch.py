@@ -3,33 +3,44 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsheaf.plans.together import run_together
 from tabsheaf.storage.files import OwnFolder, without_wildcards
 
 _folders_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders_in_scope", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_local_folders: dict[SparkContext, OwnFolder] = {}
+_choosing_folder = threading.Lock()
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may lack one, and gets a folder that ends with it."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tabsheaf-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        if context not in _local_folders:
+            _local_folders[context] = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "tabsheaf")
+            _local_folders[context].create()
+            _local_folders[context].remove_at_exit()
+        return _local_folders[context].path
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A folder that does not exist yet, under `spark.checkpoint.dir`."""
-    return OwnFolder(spark, _checkpoint_folder(spark), f"tabsheaf-{label}")
+    return OwnFolder(spark, shared_folder(spark), f"tabsheaf-{label}")
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -45,7 +56,14 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(df.schema).parquet(without_wildcards(folder.path))
+    table = spark.read.schema(df.schema).parquet(without_wildcards(folder.path))
+    _folder_of_table[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a result of `materialize` now, because nothing will read it again."""
+    _folder_of_table.pop(table).remove()
 
 
 def materialize_all(*dfs: DataFrame) -> list[DataFrame]:

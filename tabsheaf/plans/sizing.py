@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SMALLEST_SPLIT = 4 << 20  # Spark does not split files finer than this
 _BYTES_WORTH_A_TASK = 96 << 10
@@ -28,16 +31,43 @@ def has_small_input(df: DataFrame) -> bool:
     return input_bytes(df) <= _broadcast_limit(df.sparkSession)
 
 
+def may_broadcast(spark: SparkSession) -> bool:
+    return _broadcast_limit(spark) > 0
+
+
+def plan_has(df: DataFrame, *operators: str) -> bool:
+    """Whether the logical plan has any of these operators, such as 'JOIN' or 'AGGREGATE'."""
+    patterns = getattr(df.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    plan = df._jdf.queryExecution().analyzed()
+    return any(plan.containsPattern(patterns.withName(operator)) for operator in operators)
+
+
+def is_known_small(df: DataFrame) -> bool:
+    """Whether a DataFrame has small input and no join that could multiply it."""
+    return has_small_input(df) and not plan_has(df, "JOIN")
+
+
 def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether a DataFrame is within `max_bytes`, by default the session's broadcast threshold.
 
-    If its input is not small anyway, as for one dataset of a large store, its rows are measured with a job.
+    Unless it `is_known_small`, its rows are measured, uncompressed, with a job.
     """
-    limit = _broadcast_limit(df.sparkSession)
-    if limit <= 0 or has_small_input(df):
-        return limit > 0
-    [(n_bytes,)] = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
-    return (n_bytes or 0) <= (max_bytes or limit)
+    if not may_broadcast(df.sparkSession) or is_known_small(df):
+        return may_broadcast(df.sparkSession)
+    [(n_bytes,)] = df.select(F.struct("*").alias("row")).agg(F.sum(_width(F.col("row"), df.schema))).collect()
+    return (n_bytes or 0) <= (max_bytes or _broadcast_limit(df.sparkSession))
+
+
+def _width(value: Column, data_type: T.DataType) -> Column:
+    """About how many bytes a value takes in a row."""
+    slot = F.lit(8).cast("bigint")
+    if isinstance(data_type, T.StructType):
+        return reduce(add, (_width(value[field.name], field.dataType) for field in data_type), slot)
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.VariantType)):
+        return _width(F.to_json(value), T.StringType())
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
 
 
 def max_salts(spark: SparkSession) -> int:

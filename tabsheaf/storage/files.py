@@ -62,6 +62,9 @@ class OwnFolder(Location):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -82,6 +82,17 @@ def test_positions_and_ranks_span_partitions(skewed, configure):
     assert numbering.with_position(skewed.limit(0), "place", ["id"]).isEmpty()
 
 
+def test_ranked_rows_are_sorted_once(skewed):
+    ranked = numbering.sorted_with_rank(skewed, "rank", "key", ["id"])
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("rangepartitioning") == 1
+
+
+def test_a_join_of_small_inputs_is_measured_before_it_is_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    zeros = spark.range(1000).selectExpr("id % 1 as key")
+    assert sizing.fits_broadcast(zeros) and not sizing.fits_broadcast(zeros.join(zeros, "key"))
+
+
 def test_follow_links_along_a_long_chain_and_into_cycles(spark):
     links = [(n, n - 1 if n else None) for n in range(300)] + [(-1, -1), (-2, -3), (-3, -4), (-4, -2), (-5, -2)]
     expected = [(node, 0, node) if node >= 0 else (node, None, None) for node, _ in links]
@@ -141,3 +152,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
         shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         assert file.exists() and file.path.startswith(Location(spark, shared).path)
     assert not file.exists()
+
+
+def test_running_totals_continue_across_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, null, 'hot') as team", "id % 5 as weight")
+    totals, expected = Counter(), []
+    for number, team, weight in rows.collect():
+        expected.append((number, team, weight, totals[team]))
+        totals[team] += weight
+    assert_same_rows(numbering.with_total_before(rows, "before", weight="weight", group="team", order=["id"]), expected)
