@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabsheaf.llm.corpus import TEXT_JOIN_BROADCAST_BYTES, text_or_empty
-from tabsheaf.llm.prefix_sums import with_total_before
 from tabsheaf.llm.tokenizing import load_byte_bpe
 from tabsheaf.llm.workers import ship_library
 from tabsheaf.plans.joins import lookup_join
+from tabsheaf.plans.numbering import with_total_before
 from tabsheaf.plans.scratch import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"

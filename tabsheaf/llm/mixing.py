@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.llm.corpus import TEXT_JOIN_BROADCAST_BYTES, WHITE_SPACE, WORD, text_or_empty, wrapped
-from tabsheaf.llm.prefix_sums import with_total_before
 from tabsheaf.plans.joins import lookup_join
-from tabsheaf.plans.numbering import with_position
+from tabsheaf.plans.numbering import with_position, with_total_before
 from tabsheaf.plans.scratch import materialize
 
 

@@ -4,7 +4,6 @@ from fractions import Fraction
 import pytest
 
 from tabsheaf.llm.mixing import Recipe, mix_sources, plan_mix, repeating_weights
-from tabsheaf.llm.prefix_sums import with_total_before
 from tabsheaf.sources.tables import local_table
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents_table, prose, with_clashing_columns, words_of
@@ -80,13 +79,3 @@ def test_a_cut_among_repeated_rows_and_a_source_without_weight(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents_table(spark, [])
     assert mix_sources(docs, repeating_weights(docs, [1])).collect() == []
-
-
-def test_running_totals_continue_across_ranges(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, null, 'hot') as team", "id % 5 as weight")
-    totals, expected = Counter(), []
-    for number, team, weight in rows.collect():
-        expected.append((number, team, weight, totals[team]))
-        totals[team] += weight
-    assert_same_rows(with_total_before(rows, "before", weight="weight", group="team", order=["id"]), expected)
