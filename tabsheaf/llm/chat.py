@@ -125,7 +125,8 @@ def _perspectives(dialogue: list[dict], chat_format: ChatFormat) -> Iterator[dic
         segments = []
         for turn, body in zip(dialogue, bodies):
             is_own = turn["role"] == speaker
-            segments += [as_assistant if is_own else as_other[turn["role"]], (turn["text"] + END, body, is_own), line_end]
+            opening = as_assistant if is_own else as_other[turn["role"]]
+            segments += [opening, (turn["text"] + END, body, is_own), line_end]
         texts, ids, has_loss = zip(*segments)
         ends = np.cumsum([len(text) for text in texts]).tolist()
         yield {

@@ -186,7 +186,8 @@ def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     numerator, denominator = similarity.ratio
     prefix_length = F.expr(f"size - (size * {numerator} + {denominator - 1}) div {denominator} + 1")
     before = prefix_length - F.col("n_listed") + F.col("pos")
-    postings = listed.select(F.col("col").alias("shingle"), F.struct(before.alias("before"), "size", "node").alias("this"))
+    this = F.struct(before.alias("before"), "size", "node")
+    postings = listed.select(F.col("col").alias("shingle"), this.alias("this"))
     meetings = (
         postings.groupBy("shingle")
         .agg(F.min("this").alias("hub"), F.min("this.size").alias("smallest"), F.count("*").alias("n_nodes"))
@@ -250,7 +251,7 @@ def _jaccard(
 
 
 def _most_overlap(left: memoryview, right: memoryview, depth: int) -> int:
-    """The suffix filter: cut both sorted lists at the same shingle, and each side overlaps by its shorter part at most."""
+    """The suffix filter: cut both sorted lists at one shingle, and each side overlaps by its shorter part at most."""
     if not (depth and len(left) and len(right)):
         return min(len(left), len(right))
     i = len(left) // 2

@@ -52,7 +52,8 @@ class Encoder:
         if self._by_word:
             words = pc.ascii_split_whitespace(texts)
             distinct = words.flatten().dictionary_encode()
-            encoded = pa.array(self._encode_words(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+            vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False)
+            encoded = pa.array(self._encode_words(vocabulary), pa.large_binary())
             data, word_bounds = flat_bytes(encoded.take(distinct.indices))
             bounds = word_bounds[words.offsets.to_numpy()]
         else:

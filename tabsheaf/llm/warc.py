@@ -108,7 +108,8 @@ class WarcCollection:
             with _ArchiveWriter(folder, archive_bytes) as archives:
                 for batch in batches:
                     entries = []
-                    for page, latest, html in zip(batch["page"].to_pylist(), batch["latest"].to_pylist(), batch["html"]):
+                    captures = (batch[name].to_pylist() for name in ("page", "latest"))
+                    for page, latest, html in zip(*captures, batch["html"]):
                         payload, original = html.as_py(), Capture(**latest) if latest and latest != page else None
                         digest = sha1_base32(payload)
                         record = encode_record(Capture(**page), payload, digest, original, date, gzip_level)

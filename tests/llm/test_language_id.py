@@ -17,7 +17,8 @@ SYLLABLES = {
 
 
 def corpus(seeds, n_words=60):
-    return [(seed, prose(f"{lang}{seed}", n_words, SYLLABLES[lang]), lang, "web") for seed in seeds for lang in SYLLABLES]
+    texts = ((seed, prose(f"{lang}{seed}", n_words, SYLLABLES[lang]), lang) for seed in seeds for lang in SYLLABLES)
+    return [(*row, "web") for row in texts]
 
 
 @pytest.fixture(scope="module")

@@ -49,7 +49,7 @@ def plain_scores(training, rows, order):
         yield doc_id, len(own), sum(map(bool, own)), base, sum(log10(probability(ngrams)) for ngrams in tokens)
 
 
-@given(st.lists(st.none() | st.text("aAbé É\t\n\x0b\x00\x1c\xa0😀", max_size=90) | st.text("ab", min_size=60), min_size=1))
+@given(st.lists(st.none() | st.text("aAbé É\t\n\x0b\x00\x1c\xa0😀") | st.text("ab", min_size=60), min_size=1))
 def test_word_hashes_are_equal_exactly_for_equal_words(texts):
     hashes = hash_words(pa.array(["cut off", *texts], pa.string())[1:])
     words = [lower_words(text) for text in texts]
@@ -106,7 +106,8 @@ def test_word_order_is_learned(spark):
 def test_empty_tables(spark, max_broadcast_bytes):
     model = fit_ngram_model(texts_table(spark, []))
     for texts, expected in (([], []), (["a b"], [(0, 3, 0, 0.0, 0.0)])):
-        assert score_texts(texts_table(spark, texts), model, max_broadcast_bytes=max_broadcast_bytes).collect() == expected
+        scores = score_texts(texts_table(spark, texts), model, max_broadcast_bytes=max_broadcast_bytes)
+        assert scores.collect() == expected
 
 
 def test_the_query_learns_from_the_training_folds_alone(spark, sample_dir):

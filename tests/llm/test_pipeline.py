@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -13,7 +15,10 @@ CLEAN = [
     (number, prose(number, 120, SYLLABLES[lang]), lang, ("web", "books", None)[number % 3])
     for number, lang in enumerate(["en", "fr"] * 40)
 ]
-UNLABELLED = [(100, prose(100, 3000, SYLLABLES["fr"]), None, "web"), (None, prose(101, 50, SYLLABLES["en"]), None, None)]
+UNLABELLED = [
+    (100, prose(100, 3000, SYLLABLES["fr"]), None, "web"),
+    (None, prose(101, 50, SYLLABLES["en"]), None, None),
+]
 LETTERLESS = [(200, None, "en", "web"), (201, "", None, None), (202, "12 345 !", "fr", "web")]
 COPIES = [(300, edited(CLEAN[0][1], 1, 1), "en", "web"), (301, *CLEAN[1][1:]), CLEAN[2]]
 # The password is made up for the test.
@@ -48,7 +53,8 @@ def test_every_row_of_the_mix_is_packed(outputs):
     tokenizer, packed = Tokenizer.from_file(word_bpe_packing().tokenizer_path), {}
     for piece in sorted(outputs["packing"], key=lambda piece: piece.start):
         packed.setdefault((piece.doc_id, piece.row_id), []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    mixed = [(row.doc_id, [*tokenizer.encode(row.text, add_special_tokens=False).ids, 2]) for row in outputs["source_mix"]]
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    mixed = [(row.doc_id, [*encode(row.text).ids, 2]) for row in outputs["source_mix"]]
     assert_same_rows([(doc_id, ids) for (doc_id, _), ids in packed.items()], mixed)
 
 

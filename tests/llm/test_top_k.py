@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ def vectors_table(spark, rows, number="bigint"):
 
 def all_products(queries, vectors, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1):
             yield query_id, rank, vec_id, -score
 
@@ -35,7 +36,8 @@ def skewed_vectors(n_vectors):
 def test_pruning_loses_nothing(spark, number):
     values = skewed_vectors(2000)
     rows = list(enumerate((values.astype(int) if number == "bigint" else np.round(values * 8) / 8).tolist()))
-    found = top_inner_products(vectors_table(spark, rows[::50], number), vectors_table(spark, rows, number), SMALL_TILES)
+    queries, vectors = (vectors_table(spark, each, number) for each in (rows[::50], rows))
+    found = top_inner_products(queries, vectors, SMALL_TILES)
     assert_same_rows(found, all_products(rows[::50], rows, 5))
 
 
