@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from tabsheaf.dataset import UnknownDataset
 from tabsheaf.jobs import catalog, export, load, manifest, merge
 from tabsheaf.jobs.compact import compact_datasets
+from tabsheaf.jobs.convert import convert_to_arrays
+from tabsheaf.jobs.publish import export_packages
 from tabsheaf.operators import assertions, validation
+from tabsheaf.operators.keys import discover_keys
 from tabsheaf.session import build_session
 from tabsheaf.sources.inbox import FileInbox
 from tabsheaf.sources.packages import fruitless_entries
 from tabsheaf.sources.tables import local_table
+from tabsheaf.storage.files import Location
 from tabsheaf.store import Store
 
 Handler = Callable[[Store, argparse.Namespace], None]
@@ -35,6 +39,11 @@ def _load(store: Store, options: argparse.Namespace) -> None:
         outcomes = job(store, inbox, default_namespace=default_namespace, waves=options.waves)
         failures = outcomes.where("status != 'loaded'").select("file_path", "urn", "status", "problem")
         _show(f"{kind} that were not loaded", failures, options)
+    if options.diagram or inbox.wants_diagram:
+        folder = options.diagram or f"{store.tables.folder}/diagrams/{store.tables.version.number}"
+        if options.diagram or not Location(store.spark, folder).exists():
+            export.export_diagram(store, folder)
+        print(f"The diagram is in {folder}")
     _summary(store, options)
 
 
@@ -45,6 +54,11 @@ def _load_csv(store: Store, options: argparse.Namespace) -> None:
     )
 
 
+def _fill(store: Store, options: argparse.Namespace) -> None:
+    """Replace or extend the rows of a registered dataset from a query."""
+    load.fill_dataset(store, options.urn, options.statement, "append" if options.append else "replace")
+
+
 def _summary(store: Store, options: argparse.Namespace) -> None:
     """Show the datasets and the size of each namespace."""
     _show("Datasets", store.summary().orderBy("urn"), options)
@@ -72,8 +86,22 @@ def _validate(store: Store, options: argparse.Namespace) -> None:
 
 
 def _merge(store: Store, options: argparse.Namespace) -> None:
-    """Move the rows of the sources into the target and delete the sources."""
-    merge.merge_into(store, options.sources, options.into)
+    """Move the sources' rows into a target and delete the sources, or copy them into a new dataset."""
+    if options.new:
+        print(merge.copy_to_new(store, options.sources, options.new))
+    else:
+        merge.merge_into(store, options.sources, options.into)
+
+
+def _convert(store: Store, options: argparse.Namespace) -> None:
+    """Convert the datasets whose rows are objects to the array layouts."""
+    _show("Converted, unless a reason is given", convert_to_arrays(store), options)
+
+
+def _keys(store: Store, options: argparse.Namespace) -> None:
+    """Find the fields and pairs of fields that identify each dataset's rows."""
+    keys = discover_keys(store.chunks, store.catalog).join(store.catalog.select("dataset_id", "urn"), "dataset_id")
+    _show("Possible keys", keys.orderBy("urn", "first_pos", "last_pos"), options)
 
 
 def _drop(store: Store, options: argparse.Namespace) -> None:
@@ -94,6 +122,16 @@ def _export(store: Store, options: argparse.Namespace) -> None:
         export.export_catalog(store, options.folder)
 
 
+def _publish(store: Store, options: argparse.Namespace) -> None:
+    """Write all tabular datasets into a folder as data packages."""
+    _show("Left out", export_packages(store, options.folder), options)
+
+
+def _diagram(store: Store, options: argparse.Namespace) -> None:
+    """Write some datasets, or all, into a folder as class-diagram text."""
+    export.export_diagram(store, options.folder, options.urns or None)
+
+
 def _unused_files(store: Store, options: argparse.Namespace) -> None:
     """List the data files that the newest version does not use."""
     print(*store.tables.unused_files(), sep="\n")
@@ -114,12 +152,17 @@ def _parser() -> argparse.ArgumentParser:
     argument("manifest")
     argument("--default-namespace", action="store_true", help="put all datasets in the namespace ''")
     argument("--waves", type=int, default=1, help="commit in this many steps")
+    argument("--diagram", help="write the loaded catalog into this folder as a class diagram")
     argument = command("load-csv", _load_csv)
     argument("urn")
     argument("path")
     argument("--header", action=argparse.BooleanOptionalAction, default=True)
     argument("--separator", default=",")
     argument("--append", action="store_true")
+    argument = command("fill", _fill)
+    argument("urn")
+    argument("statement")
+    argument("--append", action="store_true")
     command("summary", _summary)
     argument = command("sql", _sql)
     argument("statement")
@@ -128,13 +171,21 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate)("urn", nargs="?")
     argument = command("merge", _merge)
     argument("sources", nargs="+")
-    argument("--into", required=True)
+    destination = commands.choices["merge"].add_mutually_exclusive_group(required=True)
+    destination.add_argument("--into", help="the URN of the target")
+    destination.add_argument("--new", help="the name of the new dataset")
+    command("convert", _convert)
+    command("keys", _keys)
     command("drop", _drop)("urns", nargs="+")
     command("compact", _compact)
     argument = command("export", _export)
     argument("folder")
     argument("urn", nargs="?")
     argument("--format", choices=["csv", "json-arrays", "json-objects"], default="csv")
+    command("publish", _publish)("folder")
+    argument = command("diagram", _diagram)
+    argument("folder")
+    argument("urns", nargs="*")
     command("unused-files", _unused_files)
     return parser
 

@@ -1,8 +1,8 @@
 """From a stored chunk to its rows, and from a row to its cells.
 
-A row is a variant. A field's cell is the element at its position in an array row, or the member
-with its name in an object row. *Cell text* is a string's content or any other value's compact
-JSON; it is null for JSON null and for a cell that the row does not have.
+A row is an exactly parsed variant (see `json_text`). A field's cell is the element at its position
+in an array row, or the member with its name in an object row. *Cell text* is a string's content or
+any other value's compact JSON; it is null for JSON null and for a cell that the row does not have.
 """
 
 from __future__ import annotations
@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tabsheaf.functions.binding import let
 from tabsheaf.functions.field_types import as_float, as_integer
-from tabsheaf.functions.json_text import element_texts, is_object
+from tabsheaf.functions.json_text import (
+    MEMBERS,
+    element_texts,
+    exact_json,
+    exact_texts,
+    is_object,
+    parse_stored,
+    unwrapped,
+)
 from tabsheaf.model import PACKED_LAYOUTS, SINGLE_ROW_LAYOUTS
 
 _DIRECT_CELLS = 12
@@ -20,7 +28,11 @@ _DIRECT_CELLS = 12
 
 def chunk_rows(chunk: Column, layout: Column) -> Column:
     """The rows that a chunk's JSON text holds, as an array of variants; null if it holds none."""
-    value = F.try_parse_json(chunk)
+    return rows_in_value(parse_stored(chunk), layout)
+
+
+def rows_in_value(value: Column, layout: Column) -> Column:
+    """`chunk_rows` of a chunk that is parsed already."""
     return F.when(layout.isin(*PACKED_LAYOUTS), value.try_cast("array<variant>")).when(
         layout.isin(*SINGLE_ROW_LAYOUTS), F.array(value)
     )
@@ -28,7 +40,7 @@ def chunk_rows(chunk: Column, layout: Column) -> Column:
 
 def chunk_row_texts(chunk: Column, layout: Column) -> Column:
     """`chunk_rows` as JSON texts, for jobs that pass rows on without looking into them."""
-    whole = F.when(F.try_parse_json(chunk).isNull(), "null").otherwise(chunk)
+    whole = F.when(F.coalesce(F.try_parse_json(chunk), parse_stored(chunk)).isNull(), "null").otherwise(chunk)
     return F.when(layout.isin(*PACKED_LAYOUTS), element_texts(chunk)).when(
         layout.isin(*SINGLE_ROW_LAYOUTS), F.array(whole)
     )
@@ -36,11 +48,10 @@ def chunk_row_texts(chunk: Column, layout: Column) -> Column:
 
 def row_json(row: Column) -> Column:
     """A row as compact JSON."""
-    return F.coalesce(F.to_json(row), F.lit("null"))
+    return F.coalesce(exact_json(row), F.lit("null"))
 
 
-def field_cells(row: Column, field_names: Column, cell_type: str = "string") -> Column:
-    """One cell per field: as cell texts, or with `cell_type` 'variant' as values that keep their JSON types."""
+def _per_field(row: Column, field_names: Column, cell_type: str) -> Column:
     width = F.size(field_names)
     padded = F.concat(row.try_cast(f"array<{cell_type}>"), F.array_repeat(F.lit(None).cast(cell_type), width))
     by_name = let(
@@ -50,13 +61,28 @@ def field_cells(row: Column, field_names: Column, cell_type: str = "string") ->
     return F.coalesce(F.slice(padded, 1, width), by_name)
 
 
+def field_cells(row: Column, field_names: Column) -> Column:
+    """One cell text per field."""
+    return F.transform(_per_field(row, field_names, "string"), unwrapped)
+
+
+def field_variants(row: Column, field_names: Column) -> Column:
+    """One cell per field, keeping its JSON type, to be written with `exact_json`."""
+    return _per_field(row, field_names, "variant")
+
+
+def undeclared_members(row: Column, field_names: Column) -> Column:
+    """The members of an object row that name no field; null for any other row."""
+    return F.map_filter(row.try_cast(MEMBERS), lambda name, _: F.array_position(field_names, name) == 0)
+
+
 def cell_text_at(row: Column, field_names: Column, position: Column) -> Column:
     """The cell text of the field at a position, from 1, that is itself data; a null position gives null."""
     # Only a constant path can fetch one cell without converting the others, so the first few each get one.
     direct = [F.try_variant_get(row, f"$[{index}]", "string") for index in range(_DIRECT_CELLS)]
     return (
         F.when(position.isNull(), None)
-        .when((position <= _DIRECT_CELLS) & ~is_object(row), F.elt(position, *direct))
+        .when((position <= _DIRECT_CELLS) & ~is_object(row), unwrapped(F.elt(position, *direct)))
         .otherwise(F.try_element_at(field_cells(row, field_names), position))
     )
 
@@ -69,7 +95,7 @@ def key_cells(row: Column, field_names: Column, key_positions: Column) -> Column
 def _present_cells(row: Column, first: int, last: int | None) -> Column:
     if first < 0:
         raise ValueError("cells are numbered from 0, so the first one cannot be negative")
-    cells = F.coalesce(row.try_cast("array<string>"), F.array())
+    cells = F.coalesce(exact_texts(row), F.array())
     if last is None or last < 0:
         return F.filter(cells, lambda cell, number: cell.isNotNull() & (number >= first))
     return F.filter(cells, lambda cell, number: cell.isNotNull() & number.between(first, last))

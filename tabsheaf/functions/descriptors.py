@@ -51,3 +51,8 @@ def key_positions(names: Column, field_names: Column) -> Column:
 def type_signature(field_types: Column) -> Column:
     """The declared types in order, as text; datasets with equal signatures may be merged. Null without fields."""
     return F.when(F.size(field_types) > 0, F.array_join(field_types, ",", "?"))
+
+
+def exact_signature(field_types: Column) -> Column:
+    """`type_signature` in a form that also tells apart types that contain ',' or are spelled '?'."""
+    return F.when(F.size(field_types) > 0, F.to_json(field_types))

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.binding import let
-from tabsheaf.functions.json_text import json_number, json_scalar, read_json
+from tabsheaf.functions.json_text import NUMBER_MARK, exact_json, exact_texts, json_number, json_scalar, read_exact
 from tabsheaf.functions.numbers import decimal_text, float_text
 
 NUMBER = "decimal(38,18)"
@@ -22,9 +22,9 @@ NUMBER = "decimal(38,18)"
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-_INTEGER = r"[+-]?[0-9]+"
-_DECIMAL = _INTEGER + r"(?:\.[0-9]+)?"
-_EXPONENT = r"[eE][+-]?[0-9]+"
+INTEGER = r"[+-]?[0-9]+"
+DECIMAL = INTEGER + r"(?:\.[0-9]+)?"
+EXPONENT = r"[eE][+-]?[0-9]+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -34,19 +34,19 @@ def _is(text: Column, pattern: str) -> Column:
 
 
 def as_integer(text: Column) -> Column:
-    return F.when(_is(text, _INTEGER), text.try_cast("bigint"))
+    return F.when(_is(text, INTEGER), text.try_cast("bigint"))
 
 
 def as_year(text: Column) -> Column:
-    return F.when(_is(text, _INTEGER), text.try_cast("int"))
+    return F.when(_is(text, INTEGER), text.try_cast("int"))
 
 
 def as_number(text: Column) -> Column:
     """A decimal below 1e20, rounded to 18 fraction digits."""
     # Rescaling a text like '1e-999999999' would take hours, so what is certain to become zero is not cast.
     vanishes = F.abs(text.try_cast("double")) < 1e-30
-    return F.when(_is(text, _DECIMAL), text.try_cast(NUMBER)).when(
-        _is(text, _DECIMAL + _EXPONENT), F.when(vanishes, "0").otherwise(text).try_cast(NUMBER)
+    return F.when(_is(text, DECIMAL), text.try_cast(NUMBER)).when(
+        _is(text, DECIMAL + EXPONENT), F.when(vanishes, "0").otherwise(text).try_cast(NUMBER)
     )
 
 
@@ -54,7 +54,7 @@ def as_float(text: Column) -> Column:
     """A double below 1e20; a text just below that bound fits although its double reaches it."""
     value = text.try_cast("double")
     in_range = F.when(F.abs(value) < 1e20, True).otherwise(text.try_cast(NUMBER).isNotNull())
-    return F.when(_is(text, f"{_DECIMAL}(?:{_EXPONENT})?") & in_range, value)
+    return F.when(_is(text, f"{DECIMAL}(?:{EXPONENT})?") & in_range, value)
 
 
 def as_boolean(text: Column) -> Column:
@@ -72,12 +72,12 @@ def as_datetime(text: Column) -> Column:
 
 def as_array(text: Column) -> Column:
     """The texts of a JSON array's elements: a string's content, any other value's compact JSON, null for null."""
-    return read_json(text, "array<string>")
+    return exact_texts(read_exact(text))
 
 
-def as_object(text: Column) -> Column:
-    """A JSON object as a variant."""
-    return F.when(text.rlike(r"\A\s*\{"), read_json(text, "variant"))
+def as_object(text: Column, mark: str = "") -> Column:
+    """A JSON object as a variant. As that holds 38 digits at most, a longer number is in it as a string."""
+    return F.when(text.rlike(r"\A\s*\{"), read_exact(text, mark))
 
 
 def _plain(value: Column) -> Column:
@@ -104,9 +104,9 @@ _FIELD_TYPES = (
     _FieldType(("date",), as_date, _iso),
     _FieldType(("datetime", "timestamp"), as_datetime, _iso),
     _FieldType(("array",), as_array, F.to_json),
-    _FieldType(("object",), as_object, F.to_json),
+    _FieldType(("object",), lambda text: as_object(text, NUMBER_MARK), exact_json),
 )
-_READERS = {name: field_type.read for field_type in _FIELD_TYPES for name in field_type.names}
+_READERS = {name: field_type.read for field_type in _FIELD_TYPES for name in field_type.names} | {"object": as_object}
 
 CHECKED_TYPES = tuple(_READERS)
 NUMERIC_TYPES = ("integer", "bigint", "year", "number", "float")
@@ -131,10 +131,15 @@ def is_misfit(text: Column, field_type: Column) -> Column:
     return text.isNotNull() & unreadable.otherwise(False)
 
 
-def typed_json(text: Column, field_type: Column) -> Column:
+def typed_json(text: Column, field_type: Column | str | None) -> Column:
     """The JSON text in which a cell is stored: 'null' for a null text, and null for a misfit."""
-    written = _by_type(field_type, ((each.names, each.write_json(each.read(text))) for each in _FIELD_TYPES))
-    return F.when(text.isNull(), "null").otherwise(written.otherwise(json_scalar(text)))
+    if isinstance(field_type, Column):
+        cases = ((each.names, each.write_json(each.read(text))) for each in _FIELD_TYPES)
+        written = _by_type(field_type, cases).otherwise(json_scalar(text))
+    else:
+        known = (each.write_json(each.read(text)) for each in _FIELD_TYPES if field_type in each.names)
+        written = next(known, json_scalar(text))
+    return F.when(text.isNull(), "null").otherwise(written)
 
 
 def numeric_value(text: Column, field_type: Column) -> Column:

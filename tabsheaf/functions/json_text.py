@@ -1,8 +1,10 @@
 """Reading and writing JSON text.
 
-Reading goes through Spark's variant type, which keeps numbers of up to 38 digits exact where
-`from_json` would round them to doubles. Written text is compact: no white space, members ordered
-by name, numbers without exponent or trailing fraction zeros.
+Reading goes through Spark's variant type. Its parser refuses very long strings and turns numbers of
+over 38 digits into doubles, so the `exact` readers send such texts through a parser without limits,
+with each long number *wrapped* in a marked string. `unwrapped` restores the digits in any text taken
+from such a value. Written text is compact: no white space, members ordered by name, numbers without
+exponent or trailing fraction zeros.
 """
 
 from __future__ import annotations
@@ -19,7 +21,21 @@ LOSSLESS_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
+# The limits of the variant parser, and the options that lift them in `from_json`.
 _MAX_EXACT_DIGITS = 38
+_MAX_NUMBER_LENGTH = 1000
+_MAX_STRING_LENGTH = 20_000_000
+NO_LIMITS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ONLY_TEXTS = {**NO_LIMITS, "maxNumLen": str(2**31 - 1), "maxNestingDepth": str(2**31 - 1)}
+
+# A random text that no data holds. Being long, it is ruled out in most cells without a search.
+NUMBER_MARK = "<exact-number-7c1f0b9e52d84a6fb3e0d47a91c6285f>"
+_IS_LONG = rf"-?0?+(?:\.?[0-9]){{{_MAX_EXACT_DIGITS + 1}}}[0-9.]*+(?![eE])"
+# Everything up to the next long number outside strings, and that number without its trailing fraction zeros.
+LONG_NUMBER = (
+    rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_IS_LONG})[0-9.eE+-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]*[1-9])?)(?:\.?0++)?(?![0-9.]|\s*:)"
+)
 
 
 def _compact_value(depth: int) -> str:
@@ -30,21 +46,79 @@ def _compact_value(depth: int) -> str:
     return rf'[^,\[\]{{}}"\s]++|{string}{nested}'
 
 
+def _wrapped(text: Column, mark: str = NUMBER_MARK) -> Column:
+    return F.regexp_replace(text, LONG_NUMBER, f'$1"{mark}$2{mark}"')
+
+
+def unwrapped(text: Column) -> Column:
+    """A cell text or JSON text of an exactly parsed value, with its long numbers as numbers again."""
+    for wrapping in (f'"{NUMBER_MARK}', f'{NUMBER_MARK}"', NUMBER_MARK):
+        text = F.replace(text, F.lit(wrapping))
+    return text
+
+
+def parse_exact(text: Column, mark: str = NUMBER_MARK) -> Column:
+    """JSON text as a variant that loses nothing; null if it is invalid. Without a mark, long numbers are strings."""
+    is_demanding = (F.octet_length(text) > _MAX_STRING_LENGTH) | text.rlike(f"[.-9]{{{_MAX_EXACT_DIGITS + 1}}}")
+    unlimited = F.from_json(_between("[", _wrapped(text, mark), "]"), "array<variant>", NO_LIMITS)
+    return F.when(is_demanding, F.get(unlimited, 0)).otherwise(F.try_parse_json(text))
+
+
+def parse_stored(text: Column) -> Column:
+    """`parse_exact`, except that valid JSON which no variant can hold is an error rather than null."""
+    is_valid = F.from_json(_between('{"v":', text, ',"ends":true}'), "ends boolean", ONLY_TEXTS)["ends"]
+    problem = F.concat(F.lit("JSON is too large, too deep or repeats a member name: "), F.left(text, F.lit(60)))
+    return F.coalesce(parse_exact(text), F.when(is_valid, F.raise_error(problem)))
+
+
+def exact_json(value: Column) -> Column:
+    """The compact JSON of an exactly parsed value, or of an array, map or struct of such values."""
+    return unwrapped(F.to_json(value, LOSSLESS_JSON))
+
+
+def exact_texts(value: Column) -> Column:
+    """The cell texts of an exactly parsed array; null for any other value."""
+    return F.transform(value.try_cast("array<string>"), unwrapped)
+
+
+def array_length(text: Column) -> Column:
+    """The number of elements of a JSON array, counted without parsing them; null for any other text."""
+    may_be_refused = (F.octet_length(text) > _MAX_NUMBER_LENGTH) & text.startswith("[")
+    skipped = F.from_json(_wrapped(text), "array<string>", ONLY_TEXTS)
+    return F.coalesce(F.json_array_length(text), F.when(may_be_refused, F.array_size(skipped)))
+
+
 def element_texts(array_text: Column) -> Column:
     """The JSON text of each element of a JSON array; null for any other text.
 
     Compact text is cut apart, which is faster than parsing and rewriting it and changes nothing.
     """
     cut = F.regexp_extract_all(array_text, F.lit(rf"\G[\[,]({_compact_value(6)})"))
-    rewritten = F.transform(F.try_parse_json(array_text).try_cast("array<variant>"), lambda each: F.to_json(each))
-    return let(cut, lambda texts: F.when(F.size(texts) == F.json_array_length(array_text), texts).otherwise(rewritten))
+    rewritten = F.transform(parse_stored(array_text).try_cast("array<variant>"), exact_json)
+    return let(cut, lambda texts: F.when(F.size(texts) == array_length(array_text), texts).otherwise(rewritten))
+
+
+def _between(opening: str, text: Column, closing: str) -> Column:
+    return F.concat(F.lit(opening), text, F.lit(closing))
+
+
+def _envelope(text: Column) -> Column:
+    """A text that parses only if `text` is exactly one value.
+
+    Parsers stop after the first value. But whatever follows it cannot end both an array and an
+    object, and a comma shows in the array's length.
+    """
+    return F.when(array_length(_between("[", text, "]")) == 1, _between('{"v":', text, "}"))
 
 
 def read_json(text: Column, schema: str) -> Column:
-    """Read JSON text as `schema`. Invalid text gives null, and so does each part of another shape."""
-    # The parser stops after the first value; inside an envelope, trailing text becomes an error.
-    envelope = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(envelope), "$[0].v", schema)
+    """Read a descriptor or the like as `schema`. Invalid text gives null, and so does each part of another shape."""
+    return F.try_variant_get(F.try_parse_json(_envelope(text)), "$.v", schema)
+
+
+def read_exact(text: Column, mark: str = NUMBER_MARK) -> Column:
+    """`parse_exact` for a text from outside, which must be one value and nothing else."""
+    return F.try_variant_get(parse_exact(_envelope(text), mark), "$.v", "variant")
 
 
 def string_value(value: Column) -> Column:
@@ -91,7 +165,7 @@ def override_members(members: Column, overrides: Column) -> Column:
     )
 
 
-def with_member(text: Column, name: str, value_text: Column) -> Column:
-    """The text of a JSON object with one member set to the given JSON text."""
-    member = F.create_map(F.lit(name), F.parse_json(value_text))
-    return F.to_json(override_members(read_json(text, MEMBERS), member))
+def with_members(text: Column, **value_texts: Column) -> Column:
+    """The text of a JSON object with some members set to the given JSON texts."""
+    members = F.create_map(*[part for name, value in value_texts.items() for part in (F.lit(name), parse_exact(value))])
+    return exact_json(override_members(parse_exact(text).try_cast(MEMBERS), members))

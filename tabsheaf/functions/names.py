@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabsheaf.functions.text import normalize_term, strip_accents
 
 VIEW_PREFIX = "vw_"
+RAW_PREFIX = "raw_"
 UNNAMED_COLUMN = "col"
 
 

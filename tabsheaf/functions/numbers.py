@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from tabsheaf.functions.binding import let
 SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
 SIZE_LIMIT = 10240
 
+PERCENT_DIGITS = 18
+# Just below 2^63, by more than comparing doubles can err.
+MAX_WHOLE_PERCENT = 9.22337203685477e18
+
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, towards zero."""
@@ -31,8 +36,8 @@ def percent(part: Column, whole: Column, digits: int | None = None, null_as_zero
     `digits`, the exact quotient is rounded, halves away from zero.
     """
     share = part.cast("double") * 100 / whole.cast("double")
-    if digits is not None and digits >= 0:
-        share = F.coalesce(_percent_units(part, whole, digits) / 10.0**digits, F.round(share, digits))
+    if digits is not None and 0 <= digits < PERCENT_DIGITS:
+        share = F.coalesce(F.round(_cut_percent(part, whole), digits).cast("double"), F.round(share, digits))
     return (
         F.when(part.isNull() | whole.isNull(), F.lit(0.0 if null_as_zero else None))
         .when(part == 0, 0.0)
@@ -43,22 +48,22 @@ def percent(part: Column, whole: Column, digits: int | None = None, null_as_zero
 
 def percent_int(part: Column, whole: Column) -> Column:
     """`percent` rounded to a whole number; null where that is infinite or beyond 64 bits."""
-    return F.coalesce(_percent_units(part, whole, 0), F.round(percent(part, whole)).try_cast("bigint"))
+    exact = F.round(_cut_percent(part, whole))
+    return F.coalesce(exact, F.round(percent(part, whole)).try_cast("decimal(21,0)")).try_cast("bigint")
 
 
-def _percent_units(part: Column, whole: Column, digits: int) -> Column:
-    """The exactly rounded percentage in units of its last digit; null where decimal arithmetic cannot hold it.
+def _cut_percent(part: Column, whole: Column) -> Column:
+    """The exact percentage, cut after `PERCENT_DIGITS` decimals, for operands anywhere in the range of decimal(38,18).
 
-    Decimal division rounds its result, and rounding that again can go the wrong way. Cutting the
-    quotient one digit after the last wanted one decides every half correctly.
+    Decimal division rounds its result, and rounding that again can go the wrong way, whereas a cut
+    quotient decides every half correctly. It is found by quotient and remainder. Moving the divisor's
+    point, unlike multiplying the dividend, cannot overflow. Null if the whole part exceeds 64 bits.
     """
-    shift = digits + 3
-    if shift > 18:
-        return F.lit(None).cast("bigint")
-    scaled = part.try_cast(f"decimal({36 - shift},18)") * F.lit(10**shift).cast(f"decimal({shift + 1},0)")
-    divisor = whole.try_cast("decimal(38,18)")
-    in_range = F.abs(scaled.cast("double")) < F.abs(divisor.cast("double")) * 9e18
-    return F.when(in_range, quotient(F.round(quotient(scaled, divisor), -1), 10))
+    dividend, digits = part.try_cast("decimal(38,18)"), decimal_text(whole.try_cast("decimal(38,18)"))
+    hundredth, last_unit = (F.concat(digits, F.lit(f"e-{n}")).cast(f"decimal(38,{18 + n})") for n in (2, 20))
+    units = quotient(dividend % hundredth, last_unit).cast("decimal(18,0)")
+    cut = quotient(dividend, hundredth).cast("decimal(19,0)") + (units * F.lit(Decimal("1e-18"))).cast("decimal(18,18)")
+    return F.when(F.abs(dividend.cast("double")) < F.abs(hundredth.cast("double")) * MAX_WHOLE_PERCENT, cut)
 
 
 def size_label(n_bytes: Column) -> Column:

@@ -9,9 +9,9 @@ from tabsheaf.functions.binding import let
 
 RANGES = "array<struct<lo:int,hi:int>>"
 
-_PAIR = r"\[([0-9]++) ([0-9]++)\]"
-_LIST = rf"\A{_PAIR}(?: {_PAIR})*+\z"
-_INT_MAX = 2**31 - 1
+PAIR = r"\[([0-9]++) ([0-9]++)\]"
+LIST = rf"\A{PAIR}(?: {PAIR})*+\z"
+INT_MAX = 2**31 - 1
 
 
 def parse_ranges(text: Column) -> Column:
@@ -20,14 +20,14 @@ def parse_ranges(text: Column) -> Column:
     Hyphens are only punctuation, so there are no negative bounds.
     """
     bare = F.replace(text, F.lit("-"))
-    firsts, lasts = (F.regexp_extract_all(bare, F.lit(_PAIR), group).try_cast("array<int>") for group in (1, 2))
+    firsts, lasts = (F.regexp_extract_all(bare, F.lit(PAIR), group).try_cast("array<int>") for group in (1, 2))
     pairs = F.zip_with(firsts, lasts, lambda lo, last: F.struct(lo.alias("lo"), (last.cast("bigint") + 1).alias("hi")))
 
     def if_all_valid(ranges: Column) -> Column:
-        all_valid = F.forall(ranges, lambda each: (each["lo"] < each["hi"]) & (each["hi"] <= _INT_MAX))
+        all_valid = F.forall(ranges, lambda each: (each["lo"] < each["hi"]) & (each["hi"] <= INT_MAX))
         return F.when(all_valid, ranges.cast(RANGES))
 
-    return F.when(bare.rlike(_LIST), let(pairs, if_all_valid))
+    return F.when(bare.rlike(LIST), let(pairs, if_all_valid))
 
 
 def format_range(lo: Column, hi: Column, half_open: bool = False) -> Column:

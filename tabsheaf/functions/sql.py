@@ -1,25 +1,108 @@
 """The column functions as SQL functions.
 
 Spark inlines their bodies into the calling query, so they cost the same as built-in expressions.
+A SQL function cannot be called inside a lambda, so the parts that bodies share are put in as text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from tabsheaf.functions import text
+from tabsheaf.functions import assertion_lists, field_types, json_text, ranges, text
 from tabsheaf.functions.bags import BAG
+from tabsheaf.functions.hashing import BUCKET_STARTS
+from tabsheaf.functions.numbers import MAX_WHOLE_PERCENT, PERCENT_DIGITS
 
 
 def _literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _read_json(document: str, schema: str) -> str:
-    return f"""try_variant_get(try_parse_json('[{{"v":' || {document} || '}}]'), '$[0].v', '{schema}')"""
+    """Like `read_exact`, so long numbers come wrapped."""
+    mark = json_text.NUMBER_MARK
+    wrapped = f"""regexp_replace({document}, {_literal(json_text.LONG_NUMBER)}, '$1"{mark}$2{mark}"')"""
+    options = ", ".join(_literal(part) for option in json_text.NO_LIMITS.items() for part in option)
+    value = f"""from_json('{{"v":' || json || '}}', 'v variant', map({options})).v"""
+    return _let("json", wrapped, f"if(json_array_length('[' || json || ']') = 1, try_cast({value} as {schema}), null)")
+
+
+def _unwrapped(value: str) -> str:
+    mark = json_text.NUMBER_MARK
+    return f"""replace(replace(replace({value}, '"{mark}'), '{mark}"'), '{mark}')"""
+
+
+def _cell_texts(document: str) -> str:
+    return f"transform({_read_json(document, 'array<string>')}, cell -> {_unwrapped('cell')})"
+
+
+def _slice_sum(zero: str, pattern: str, value: str) -> str:
+    fits = _literal(rf"\A *{pattern} *\z")
+    return f"""if(first_cell < 0, raise_error('cells are numbered from 0'), aggregate(
+        filter(
+            coalesce({_cell_texts("row_json")}, array()),
+            (cell, n) -> cell is not null and n >= first_cell and (coalesce(last_cell, -1) < 0 or n <= last_cell)),
+        {zero},
+        (total, cell) -> total + if(cell rlike {fits}, {value}, null)))"""
+
+
+def _rounded_percent(digits: str) -> str:
+    """The exactly rounded percentage as a decimal; see `numbers._cut_percent`."""
+    number, scale = f"try_cast(part as {field_types.NUMBER})", PERCENT_DIGITS
+    hundredth, last_unit = (
+        f"cast(to_json(cast(try_cast(whole as {field_types.NUMBER}) as variant)) || 'e-{n}' as decimal(38,{18 + n}))"
+        for n in (2, 20)
+    )
+    step = f"bigint(pow(10, {scale} - {digits}))"
+    rounded = _let(
+        "units", f"({number} % {hundredth}) div {last_unit}", f"(units + units % {step}) div {step} * {step}"
+    )
+    return f"""if(abs(double({number})) < abs(double({hundredth})) * {MAX_WHOLE_PERCENT}d,
+        cast({number} div {hundredth} as decimal(19,0))
+            + cast(cast({rounded} as decimal(19,0)) * 1e-{scale}bd as decimal(19,{scale})),
+        null)"""
+
+
+def _bag_fold(start: str, step: str) -> str:
+    return f"aggregate(bags, {start}, (a, b) -> {step})"
+
 
+def _items(show_all: str) -> str:
+    quoted = f"""regexp_replace(assert_list, {_literal(assertion_lists.NUMBER_CODE)}, '$1"$2"')"""
+    data = _unwrapped("to_json(pair.raw.data)")
+    return f"""filter(
+        transform(
+            zip_with(
+                {_read_json(quoted, assertion_lists.ITEMS)},
+                {_read_json("assert_list", "array<struct<data:variant>>")},
+                (item, raw) -> named_struct('item', item, 'raw', raw)),
+            (pair, n) -> named_struct(
+                'item_pos', n + 1,
+                'pgroup', coalesce(pair.item.pgroup, '{assertion_lists.DEFAULT_GROUP}'),
+                'status', pair.item.status,
+                'code', pair.item.code,
+                'message', coalesce(pair.item.message, ''),
+                'data_json', if({data} = 'null', null, {data}))),
+        item -> {show_all} or upper(item.status) != 'SUCCESS')"""
+
+
+_EMPTY_BAG = f"cast(map() as {BAG})"
+_INTERSECTION = """transform_values(
+    map_filter(a, (e, m) -> array_contains(map_keys(b), e)),
+    (e, m) -> case when m <= b[e] then m when m > b[e] then b[e] end)"""
+_UNION = "map_zip_with(coalesce(a, map()), coalesce(b, map()), (e, x, y) -> greatest(x, y))"
+_SUM = "map_zip_with(coalesce(a, map()), coalesce(b, map()), (e, x, y) -> coalesce(x + y, x, y))"
+_IS_SUB = "forall(map_entries(a), x -> coalesce(x.value <= b[x.key], b[x.key] is not null))"
+_SLICE = "row_json string, first_cell int default 0, last_cell int default null"
+_ACCENTED_AND_PLAIN = ", ".join(map(_literal, text.accented_and_plain_letters()))
+_BARE_RANGES = "replace(range_list, '-')"
 
 # Name: (parameters, body).
 SQL_FUNCTIONS = {
@@ -37,22 +120,78 @@ SQL_FUNCTIONS = {
         f"phrase string, max_length int default {text.PREVIEW_LENGTH}",
         "if(length(phrase) > max_length, left(phrase, max_length) || '...', phrase)",
     ),
+    "column_name": (
+        "field_name string",
+        rf"""lower(regexp_replace(
+                btrim(regexp_replace(
+                    replace(regexp_replace(
+                        translate(coalesce(field_name, ''), {_ACCENTED_AND_PLAIN}),
+                        r'\p{{M}}+', ''), 'ß', 'ss'),
+                    r'[^\p{{L}}\p{{Nd}}_()]+', '_'), '_'),
+                '[()_]+', '_'))""",
+    ),
+    # The operands are taken as text, which any number casts to without loss.
     "safe_percent": (
-        "part double, whole double, null_as_zero boolean default true",
-        """case when part is null or whole is null then if(null_as_zero, 0d, null)
-                when part = 0 then 0d
-                when whole = 0 then double('Infinity')
-                else part * 100 / whole end""",
+        "part string, whole string, digits int default null, null_as_zero boolean default true",
+        f"""case when part is null or whole is null then if(null_as_zero, 0d, null)
+                 when double(part) = 0 then 0d
+                 when double(whole) = 0 then double('Infinity')
+                 when digits between 0 and {PERCENT_DIGITS - 1} then coalesce(
+                     double({_rounded_percent("digits")}),
+                     round(double(part) * 100 / double(whole) * pow(10, digits)) / pow(10, digits))
+                 else double(part) * 100 / double(whole) end""",
+    ),
+    "safe_percent_int": (
+        "part string, whole string",
+        f"""case when part is null or whole is null or double(part) = 0 then 0
+                 when double(whole) != 0 then coalesce(
+                     try_cast({_rounded_percent("0")} as bigint),
+                     try_cast(round(double(part) * 100 / double(whole)) as bigint)) end""",
+    ),
+    "slice_sum_float": (
+        _SLICE,
+        _slice_sum(
+            "0d",
+            f"{field_types.DECIMAL}(?:{field_types.EXPONENT})?",
+            f"if(abs(double(cell)) < 1e20 or try_cast(cell as {field_types.NUMBER}) is not null, double(cell), null)",
+        ),
+    ),
+    "slice_sum_int": (
+        _SLICE,
+        f"""try_cast(
+                {_slice_sum("cast(0 as decimal(38,0))", field_types.INTEGER, "try_cast(cell as bigint)")} as bigint)""",
+    ),
+    "parse_ranges": (
+        "range_list string",
+        _let(
+            "pairs",
+            f"""zip_with(
+                    regexp_extract_all({_BARE_RANGES}, {_literal(ranges.PAIR)}, 1),
+                    regexp_extract_all({_BARE_RANGES}, {_literal(ranges.PAIR)}, 2),
+                    (a, b) -> named_struct('lo', try_cast(a as int), 'hi', try_cast(b as int) + 1L))""",
+            f"""if({_BARE_RANGES} rlike {_literal(ranges.LIST)}
+                       and forall(pairs, r -> r.lo < r.hi and r.hi <= {ranges.INT_MAX}),
+                   cast(pairs as {ranges.RANGES}), null)""",
+        ),
+    ),
+    "format_ranges": (
+        f"spans {ranges.RANGES}, half_open boolean default false",
+        """array_join(
+               transform(spans, r -> '[' || r.lo || ' ' || if(half_open, r.hi || ')', (r.hi - 1) || ']')), ' ')""",
     ),
     "hash_id": ("phrase string", "if(phrase = '', 0, int(conv(left(sha1(phrase), 7), 16, 10)))"),
     "hash_bucket": (
-        "phrase string, digits int default 2",
-        """case when digits < 1 then null
-                when phrase = '' then '0'
-                else left(get(regexp_extract_all(conv(left(sha1(phrase), 7), 16, 10), '^.0{0,4}+(?!0)(.*)'), 0), digits)
-           end""",
+        f"phrase string, digits int default 2, step int default {BUCKET_STARTS[0]}",
+        f"""case when digits < 1 or step not between {BUCKET_STARTS[0]} and {BUCKET_STARTS[-1]} then null
+                 when phrase = '' then '0'
+                 else get(filter(
+                     transform(
+                         sequence(step, {BUCKET_STARTS[-1]}),
+                         n -> substr(conv(left(sha1(phrase), 7), 16, 10), n, digits)),
+                     label -> not startswith(label, '0')), 0)
+            end""",
     ),
-    "json_texts": ("document string", _read_json("document", "array<string>")),
+    "json_texts": ("document string", _cell_texts("document")),
     "parse_bag": (
         "document string",
         f"""transform_values(
@@ -62,28 +201,38 @@ SQL_FUNCTIONS = {
     "bag_cardinality": (f"bag {BAG}", "aggregate(map_values(bag), 0L, (total, m) -> total + coalesce(m, 0))"),
     "bag_contains": (f"bag {BAG}, element string", "try_element_at(bag, element) is not null"),
     "bag_scale": (f"bag {BAG}, factor bigint", "transform_values(bag, (e, m) -> m * factor)"),
-    "bag_intersect": (
-        f"a {BAG}, b {BAG}",
-        """transform_values(
-               map_filter(if(b is null, null, a), (e, m) -> map_contains_key(b, e)),
-               (e, m) -> case when m <= b[e] then m when m > b[e] then b[e] end)""",
-    ),
-    "bag_union": (
-        f"a {BAG}, b {BAG}",
-        "map_zip_with(coalesce(a, map()), coalesce(b, map()), (e, x, y) -> greatest(x, y))",
+    "bag_intersect": (f"a {BAG}, b {BAG}", f"if(b is null, null, {_INTERSECTION})"),
+    "bag_union": (f"a {BAG}, b {BAG}", _UNION),
+    "bag_add": (f"a {BAG}, b {BAG}", _SUM),
+    "bag_is_sub": (f"a {BAG}, b {BAG}", f"if(b is null, null, {_IS_SUB})"),
+    # In a list of bags, a null one lists nothing.
+    "bag_intersect_all": (f"bags array<{BAG}>", _bag_fold(f"coalesce(get(bags, 0), {_EMPTY_BAG})", _INTERSECTION)),
+    "bag_union_all": (f"bags array<{BAG}>", _bag_fold(_EMPTY_BAG, _UNION)),
+    "bag_sum_all": (f"bags array<{BAG}>", _bag_fold(_EMPTY_BAG, _SUM)),
+    "bag_is_sub_all": (f"a {BAG}, bags array<{BAG}>", f"forall(bags, b -> {_IS_SUB})"),
+    "bag_of": (
+        "elements array<string>",
+        """map_from_entries(transform(
+               array_distinct(filter(elements, e -> e is not null)),
+               e -> struct(e, bigint(size(elements) - size(array_remove(elements, e))))))""",
     ),
-    "bag_add": (
-        f"a {BAG}, b {BAG}",
-        "map_zip_with(coalesce(a, map()), coalesce(b, map()), (e, x, y) -> coalesce(x + y, x, y))",
-    ),
-    "bag_is_sub": (
-        f"a {BAG}, b {BAG}",
-        """if(b is null, null, forall(
-               map_entries(a), x -> coalesce(x.value <= b[x.key], b[x.key] is not null)))""",
+    "bag_json": (f"bag {BAG}", "to_json(map_from_entries(sort_array(map_entries(bag))))"),
+    "assert_items": ("assert_list string, show_all boolean default false", _items("show_all")),
+    "assert_report": (
+        "assert_list string, show_all boolean default false, "
+        f"template string default {_literal(assertion_lists.LINE_TEMPLATE)}, line_separator string default '\\n'",
+        f"""coalesce(array_join(
+                transform({_items("show_all")}, item -> format_string(
+                    template, coalesce(item.code, ''), item.pgroup, coalesce(item.status, ''), item.message)),
+                line_separator), '')""",
     ),
 }
 
 
+def mentioned_functions(statement: str) -> set[str]:
+    return set(re.findall(r"\w+", statement.lower())) & SQL_FUNCTIONS.keys()
+
+
 def register_functions(spark: SparkSession, names: Iterable[str] = SQL_FUNCTIONS) -> None:
     """Make the named functions, by default all, callable from SQL in this session."""
     for name in names:

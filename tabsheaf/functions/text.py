@@ -45,12 +45,12 @@ def preview(text: Column, length: int = PREVIEW_LENGTH) -> Column:
 
 def strip_accents(text: Column) -> Column:
     """Drop the combining marks of the text's canonical decomposition and spell 'ß' as 'ss'."""
-    unmarked = F.regexp_replace(F.translate(text, *_accented_and_plain_letters()), r"\p{M}+", "")
+    unmarked = F.regexp_replace(F.translate(text, *accented_and_plain_letters()), r"\p{M}+", "")
     return F.replace(unmarked, F.lit("ß"), F.lit("ss"))
 
 
 @cache
-def _accented_and_plain_letters() -> tuple[str, str]:
+def accented_and_plain_letters() -> tuple[str, str]:
     """All characters that decompose into one character and marks, and that character for each."""
     plain_of = {}
     for letter in filter(unicodedata.decomposition, map(chr, range(0x20000))):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tabsheaf.functions import names
 from tabsheaf.functions.text import normalize_term
-from tabsheaf.model import CATALOG
-from tabsheaf.operators.registration import derive_entries, check_requests
+from tabsheaf.model import CATALOG, NAMESPACES
+from tabsheaf.operators.registration import check_requests, derive_entries
+from tabsheaf.operators.renames import check_renames
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize, scratch_scope
 from tabsheaf.store import Change, Store
@@ -52,12 +53,44 @@ def rename_dataset(store: Store, urn: str, new_name: str) -> None:
 
 
 def rename_namespace(store: Store, old: str, new: str) -> None:
-    """Move all datasets of a namespace to another one. Links to them follow, and no stored row is touched."""
-    _rename(store, store.catalog.where(F.col("ns_name") == old).withColumn("ns_name", F.lit(new)))
+    """Rename a namespace, or fold it into an existing one. Links follow, and no stored row is touched.
+
+    A renamed namespace keeps its id and default language. The default namespace stays listed.
+    """
+    known = store.namespaces
+    if old and known.where(F.col("ns_name") == new).isEmpty():
+        known = known.replace(old, new, "ns_name")
+    elif old and old != new:
+        known = known.where(F.col("ns_name") != old)
+    _rename(store, store.catalog.where(F.col("ns_name") == old).withColumn("ns_name", F.lit(new)), known)
+
+
+def apply_renames(store: Store, requests: DataFrame) -> DataFrame:
+    """Make all renames that `check_renames` accepts in one step, and return its verdicts.
+
+    A dataset may get a new name and, with its whole namespace, a new namespace. Links follow.
+    """
+    verdicts = materialize(check_renames(requests, store.catalog, store.namespaces))
+    accepted = verdicts.where("status = 'renamed'")
+    new_names = accepted.where("kind = 'dataset'").selectExpr("old_name as urn", "new_name")
+    new_spaces = accepted.where("kind = 'namespace'").selectExpr("old_name as ns_name", "new_name as new_space")
+
+    def in_new_space(table: DataFrame, row_id: str) -> DataFrame:
+        joined = lookup_join(table, new_spaces, ["ns_name"], "left", spread_by=[row_id])
+        return joined.withColumn("ns_name", F.coalesce("new_space", "ns_name"))
+
+    with scratch_scope():
+        renamed = (
+            in_new_space(store.catalog.join(new_names, "urn", "left"), "dataset_id")
+            .where("new_name is not null or new_space is not null")
+            .withColumn("dataset_name", F.coalesce("new_name", "dataset_name"))
+        )
+        _rename(store, renamed.select(*store.catalog.columns), in_new_space(store.namespaces, "ns_id"))
+    return verdicts
 
 
 @scratch_scope()
-def _rename(store: Store, renamed: DataFrame) -> None:
+def _rename(store: Store, renamed: DataFrame, namespaces: DataFrame | None = None) -> None:
     """Store catalog rows whose name or namespace was changed, or raise `ValueError` if any new URN is not free."""
     entries = materialize(derive_entries(renamed.withColumn("old_urn", F.col("urn"))))
     others = store.catalog.join(entries, "dataset_id", "left_anti")
@@ -72,4 +105,6 @@ def _rename(store: Store, renamed: DataFrame) -> None:
         catalog = relinked.withColumn(link, F.coalesce("new_urn", link)).drop("new_urn")
     with store.change() as change:
         change.tables.replace(CATALOG, catalog)
+        if namespaces is not None:
+            change.tables.replace(NAMESPACES, namespaces)
         change.add_namespaces(entries)

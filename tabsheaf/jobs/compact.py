@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsheaf.model import PACKED_LAYOUTS
-from tabsheaf.operators.rows import ROWS_PER_PACK, pack_rows
+from tabsheaf.functions.numbers import quotient
+from tabsheaf.model import CHUNK_BYTES, PACKED_LAYOUTS
+from tabsheaf.operators.rows import ROWS_PER_PACK, elements_in_chunk, pack_rows
 from tabsheaf.plans.scratch import materialize
 from tabsheaf.store import Store
 
@@ -14,20 +15,21 @@ from tabsheaf.store import Store
 def compact_datasets(store: Store, rows_per_chunk: int = ROWS_PER_PACK) -> DataFrame:
     """Rewrite each dataset that has over twice the chunks it needs, keeping its rows and their order.
 
-    A dataset with a chunk that is not an array is left alone, since repacking would lose that chunk.
-    Returns the `dataset_id`, `urn` and `n_chunks_before` of the rewritten datasets.
+    Chunks are cut by rows and by bytes. A dataset with a chunk that is not an array of its rows is
+    left alone, since repacking would lose that chunk. Returns the `dataset_id`, `urn` and
+    `n_chunks_before` of the rewritten datasets.
     """
-    n_rows = F.json_array_length("j")
+    n_rows = F.when(F.coalesce(F.col("own_layout").isin(*PACKED_LAYOUTS), F.lit(True)), elements_in_chunk())
+    n_needed = F.ceil(F.sum(n_rows) / rows_per_chunk) + 2 * quotient(F.sum(F.octet_length("j")), CHUNK_BYTES)
     scattered = (
         store.chunks.groupBy("dataset_id")
-        .agg(F.count("*").alias("n_chunks_before"), F.count(n_rows).alias("n_arrays"), F.sum(n_rows).alias("n_rows"))
-        .where("n_arrays = n_chunks_before")
-        .where(F.col("n_chunks_before") > 2 * F.ceil(F.col("n_rows") / rows_per_chunk))
+        .agg(F.count("*").alias("n_chunks_before"), F.count(n_rows).alias("n_arrays"), n_needed.alias("n_needed"))
+        .where("n_arrays = n_chunks_before and n_chunks_before > 2 * n_needed")
     )
     packed = store.catalog.where(F.col("layout").isin(*PACKED_LAYOUTS)).select("dataset_id", "urn", "layout")
     chosen = materialize(packed.join(scattered, "dataset_id"))
-    packs = pack_rows(store.chunks, chosen, rows_per_chunk).withColumnRenamed("doc", "j")
+    packs = pack_rows(store.chunks, chosen, rows_per_chunk, split_large=True).withColumnRenamed("doc", "j")
     with store.change() as change:
         change.empty_datasets(chosen)
-        change.add_chunks(packs, ["pack_no"])
+        change.add_chunks(packs, ["pack_no", "part"])
     return chosen.select("dataset_id", "urn", "n_chunks_before")

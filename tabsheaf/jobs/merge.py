@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsheaf.functions.binding import with_evaluated
-from tabsheaf.functions.cells import field_cells
-from tabsheaf.functions.json_text import read_json, with_member
+from tabsheaf.functions.binding import let, with_evaluated
+from tabsheaf.functions.cells import field_variants
+from tabsheaf.functions.json_text import array_length, exact_json, parse_exact, with_members
 from tabsheaf.operators import merges
 from tabsheaf.operators.catalog import describe
-from tabsheaf.operators.rows import chunks_of, rows_in_chunk
+from tabsheaf.operators.rows import chunks_of, elements_in_chunk, row_count, rows_in_chunk
 from tabsheaf.plans.joins import lookup_join, narrowed_to
 from tabsheaf.plans.scratch import materialize, scratch_scope
 from tabsheaf.sources.tables import local_table
@@ -65,15 +65,25 @@ def merge_to_new(store: Store, requests: DataFrame) -> DataFrame:
     Returns `(merge_id, new_urn, reason)`, the reason being null for an accepted request.
     """
     verdicts = materialize(merges.check_copies(requests, store.catalog))
-    with store.change() as change:
-        accepted = change.with_new_ids(verdicts.where("reason is null"), ["merge_id"])
-        change.together(
-            lambda: change.add_datasets(_new_entries(accepted, store.catalog)),
-            lambda: change.add_chunks(materialize(_copied_chunks(accepted, store)), ["source_pos", "chunk_id"]),
-        )
+    if not verdicts.where("reason is null").isEmpty():
+        with scratch_scope(), store.change() as change:
+            accepted = change.with_new_ids(verdicts.where("reason is null"), ["merge_id"])
+            change.together(
+                lambda: change.add_datasets(_new_entries(accepted, store.catalog)),
+                lambda: change.add_chunks(materialize(_copied_chunks(accepted, store)), ["source_pos", "chunk_id"]),
+            )
     return verdicts.select("merge_id", "new_urn", "reason")
 
 
+@scratch_scope()
+def copy_to_new(store: Store, sources: Sequence[str], name: str) -> str:
+    """`merge_to_new` for one list of sources: return the new dataset's URN, or raise `MergeRefused`."""
+    [verdict] = merge_to_new(store, local_table(store.spark, [(1, list(sources), name)], REQUESTS)).collect()
+    if verdict.reason:
+        raise MergeRefused(f"cannot merge {', '.join(sources) or 'nothing'} into a new {name!r}: {verdict.reason}")
+    return verdict.new_urn
+
+
 @scratch_scope()
 def _move(store: Store, moves: DataFrame) -> None:
     """Move each `dataset_id` to its `target_id`; what arrives at one target is ordered by `merge_id`."""
@@ -85,12 +95,22 @@ def _move(store: Store, moves: DataFrame) -> None:
 
     order = ["merge_id", "source_id", "chunk_id", "piece"]
     leaving = chunks_of(narrowed_to(store.chunks, routes, "dataset_id"), routes)
-    moved = materialize(merges.reshape_for_target(leaving).select("dataset_id", *order, "j"))
+    reshaped = merges.reshape_for_target(leaving)
+    moved = materialize(reshaped.select("dataset_id", *order, "j", "own_layout", "target_layout"))
     with store.change() as change:
-        change.drop_datasets(routes)
+        change.together(lambda: change.drop_datasets(routes), lambda: _check_totals(leaving, moved))
         change.add_chunks(moved, order)
 
 
+def _check_totals(leaving: DataFrame, moved: DataFrame) -> None:
+    """The sources are about to be deleted, so make sure that as many rows arrive as leave."""
+    departures = leaving.select(row_count(elements_in_chunk(), F.lit(1)).alias("n_rows"))
+    arrivals = moved.withColumn("layout", F.coalesce("own_layout", "target_layout"))
+    balance = departures.union(arrivals.select(-row_count(array_length(F.col("j")), F.lit(1))))
+    if n_lost := balance.agg(F.sum("n_rows")).first()[0]:
+        raise MergeRefused(f"the merge would change the number of rows by {-n_lost}")
+
+
 def _new_entries(accepted: DataFrame, catalog: DataFrame) -> DataFrame:
     descriptors = catalog.select(F.col("dataset_id").alias("first_id"), "info")
     requests = accepted.withColumn("first_id", F.get("source_ids", 0))
@@ -104,9 +124,12 @@ def _new_entries(accepted: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _with_origin_field(info: Column) -> Column:
-    schema = read_json(info, "struct<schema:variant>")["schema"]
-    fields = F.array_append(F.variant_get(schema, "$.fields", "array<variant>"), F.parse_json(F.lit(ORIGIN_FIELD)))
-    return with_member(info, "schema", with_member(F.to_json(schema), "fields", F.to_json(fields)))
+    def extended(schema: Column) -> Column:
+        fields = F.variant_get(schema, "$.fields", "array<variant>")
+        listed = exact_json(F.array_append(fields, F.parse_json(F.lit(ORIGIN_FIELD))))
+        return let(with_members(exact_json(schema), fields=listed), lambda text: with_members(info, schema=text))
+
+    return let(F.variant_get(parse_exact(info), "$.schema", "variant"), extended)
 
 
 def _copied_chunks(accepted: DataFrame, store: Store) -> DataFrame:
@@ -116,11 +139,11 @@ def _copied_chunks(accepted: DataFrame, store: Store) -> DataFrame:
     sources = materialize(lookup_join(wanted, shapes, ["dataset_id"], spread_by=["new_id"]))
 
     def with_origin(row: Column) -> Column:
-        return F.concat(field_cells(row, F.col("field_names"), "variant"), F.array(F.col("urn").cast("variant")))
+        return F.concat(field_variants(row, F.col("field_names")), F.array(F.col("urn").cast("variant")))
 
     chunks = chunks_of(narrowed_to(store.chunks, sources, "dataset_id"), sources)
     return (
         with_evaluated(chunks, rows=F.transform(rows_in_chunk(), with_origin))
         .where(F.size("rows") > 0)
-        .select(F.col("new_id").alias("dataset_id"), "source_pos", "chunk_id", F.to_json("rows").alias("j"))
+        .select(F.col("new_id").alias("dataset_id"), "source_pos", "chunk_id", exact_json(F.col("rows")).alias("j"))
     )

@@ -13,8 +13,8 @@ from tabsheaf.functions.binding import with_evaluated
 from tabsheaf.functions.cells import key_cells, row_json
 from tabsheaf.functions.json_text import element_texts, json_array
 from tabsheaf.jobs.merge import MergeRefused, plan_merge
-from tabsheaf.model import CHUNKS, DEFAULT_LAYOUT, PACKED_LAYOUTS
-from tabsheaf.operators.merges import reshape_for_target, target_shape
+from tabsheaf.model import PACKED_LAYOUTS, STORED_CHUNKS
+from tabsheaf.operators.merges import reshape_arrays
 from tabsheaf.operators.rows import PLACE, chunks_of_one, explode_rows, field_names_of
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
@@ -60,23 +60,18 @@ def upsert(store: Store, source_urn: str, target_urn: str) -> Upsert:
 
 
 def _remove_rows(change: Change, places: DataFrame, dataset: Dataset) -> None:
-    if dataset.layout not in PACKED_LAYOUTS:
-        change.tables.delete(CHUNKS, places.select("chunk_id"))
-        return
     holes = places.groupBy("chunk_id").agg(F.collect_list("pos").alias("holes"))
-    touched = change.tables.take_files(CHUNKS, holes.select("chunk_id")).join(holes, "chunk_id", "left")
+    touched = change.tables.take_files(STORED_CHUNKS, holes.select("chunk_id")).join(holes, "chunk_id", "left")
+    is_whole, is_packed = F.isnull("holes"), F.coalesce("own_layout", F.lit(dataset.layout)).isin(*PACKED_LAYOUTS)
     kept_rows = F.filter(element_texts(F.col("j")), lambda _, index: ~F.array_contains("holes", index + 1))
-    rewritten = F.when(F.isnull("holes"), F.col("j")).otherwise(json_array(kept_rows))
-    change.tables.append(CHUNKS, touched.withColumn("j", rewritten))
+    rewritten = {
+        "j": F.when(is_whole, F.col("j")).otherwise(json_array(kept_rows)),
+        "n_elements": F.col("n_elements") - F.coalesce(F.array_size("holes"), F.lit(0)),
+    }
+    change.tables.put_back(STORED_CHUNKS, touched.where(is_whole | is_packed).withColumns(rewritten))
 
 
 def _as_chunks_of(rows: DataFrame, source: Dataset, target: Dataset) -> DataFrame:
     """Regroup some `(chunk_id, pos, row_json)` rows of the source into chunks of the target."""
     packed = rows.groupBy("chunk_id").agg(json_array(collect_in_order("row_json", by="pos")).alias("j"))
-    route = {
-        "dataset_id": F.lit(source.dataset_id),
-        "layout": F.lit(DEFAULT_LAYOUT),
-        "field_names": field_names_of(source),
-        **target_shape(F.lit(target.dataset_id), F.lit(target.layout), field_names_of(target)),
-    }
-    return reshape_for_target(packed.withColumns(route))
+    return reshape_arrays(packed, source, target)

@@ -16,11 +16,12 @@ LAYOUTS = TABULAR_LAYOUTS + DOCUMENT_LAYOUTS
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table: its name, its schema as DDL and the columns that identify a row."""
+    """A Parquet table: its name, its schema as DDL, the columns that identify a row and those that order files."""
 
     name: str
     schema: str
     key: tuple[str, ...]
+    clustered_by: tuple[str, ...] = ()
 
 
 NAMESPACES = Table("dataset_ns", "ns_id bigint, ns_name string, dft_lang string, created date", ("ns_id",))
@@ -31,3 +32,14 @@ CATALOG = Table(
     ("dataset_id",),
 )
 CHUNKS = Table("dataset_chunks", "chunk_id bigint, dataset_id bigint, is_distrib boolean, j string", ("chunk_id",))
+# A store adds two columns, which are null in chunks written by others. `own_layout` overrides the dataset's layout for
+# a chunk that a merge could not convert, and `n_elements` is the length of a `j` that is an array.
+CHUNK_EXTRAS = {"own_layout": "string", "n_elements": "int"}
+STORED_CHUNKS = Table(
+    CHUNKS.name,
+    ", ".join([CHUNKS.schema, *map(" ".join, CHUNK_EXTRAS.items())]),
+    CHUNKS.key,
+    clustered_by=("dataset_id", "chunk_id"),
+)
+# Chunks are cut at this size. Only a chunk of a single row can be larger.
+CHUNK_BYTES = 16 << 20

@@ -109,10 +109,26 @@ def compatible_datasets(catalog: DataFrame) -> DataFrame:
 
 def diagram_boxes(catalog: DataFrame) -> DataFrame:
     """Each dataset with fields as a yUML diagram box, key columns marked: '[cities|-id:integer;name:string]'."""
+    return describe_keys(catalog).where(has_fields()).select("dataset_id", "urn", _box(_box_entries()).alias("box"))
+
+
+def one_line_boxes(catalog: DataFrame) -> DataFrame:
+    """`diagram_boxes` as a diagram file needs them: for all datasets, on one line, and of named, typed fields only."""
+    complete = F.zip_with(
+        _box_entries(),
+        "fields",
+        lambda entry, field: F.when(field["name"].isNotNull() & field["type"].isNotNull(), entry),
+    )
+    return describe_keys(catalog).select("dataset_id", F.translate(_box(complete), "\r\n", "  ").alias("box"))
+
+
+def _box_entries() -> Column:
     typed = F.zip_with(names.column_names(F.col("field_names")), "field_types", lambda a, b: F.concat_ws(":", a, b))
-    lines = F.transform(
+    return F.transform(
         typed,
         lambda line, index: F.concat(F.when(F.array_contains("key_positions", index + 1), "-").otherwise(""), line),
     )
-    box = F.format_string("[%s|%s]", "dataset_name", F.array_join(lines, ";"))
-    return describe_keys(catalog).where(has_fields()).select("dataset_id", "urn", box.alias("box"))
+
+
+def _box(entries: Column) -> Column:
+    return F.format_string("[%s|%s]", "dataset_name", F.array_join(entries, ";"))

@@ -6,30 +6,37 @@ are equal, in order; field names and layouts may differ.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsheaf.dataset import Dataset
 from tabsheaf.functions.arrays import collect_in_order, has_null
-from tabsheaf.functions.cells import field_cells, row_json
-from tabsheaf.functions.descriptors import type_signature
-from tabsheaf.functions.json_text import is_object, json_array
+from tabsheaf.functions.binding import let, with_evaluated
+from tabsheaf.functions.cells import field_variants, undeclared_members
+from tabsheaf.functions.descriptors import exact_signature, type_signature
+from tabsheaf.functions.json_text import MEMBERS, exact_json, is_object, json_array, parse_stored
 from tabsheaf.functions.text import normalize_term
-from tabsheaf.model import OBJECT_ROW_LAYOUTS, PACKED_LAYOUTS, TABULAR_LAYOUTS
+from tabsheaf.model import DEFAULT_LAYOUT, OBJECT_ROW_LAYOUTS, SINGLE_ROW_LAYOUTS, TABULAR_LAYOUTS
 from tabsheaf.operators.catalog import describe
-from tabsheaf.operators.rows import rows_in_chunk
+from tabsheaf.operators.rows import field_names_of, row_texts_in_chunk
 from tabsheaf.plans.graphs import follow_links
 from tabsheaf.plans.joins import lookup_join, with_group_totals
-from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.scratch import materialize, release
 
 # A log is replayed in blocks of 2^14 consecutive ids, split further into lanes by type signature.
 REPLAY_BLOCK_BITS = 14
 _REPLAY_LANES = 16
 
+Signature = Callable[[Column], Column]
+
 
-def _check_parties(requests: DataFrame, parties: Column, catalog: DataFrame) -> DataFrame:
+def _check_parties(requests: DataFrame, parties: Column, catalog: DataFrame, signature_of: Signature) -> DataFrame:
     """Add the `party_ids` of the URNs in `parties`, their `signature`, and the `reason` why they cannot be merged."""
-    signed = describe(catalog).select("urn", "dataset_id", type_signature(F.col("field_types")).alias("signature"))
+    signed = describe(catalog).select("urn", "dataset_id", signature_of(F.col("field_types")).alias("signature"))
     named = requests.select("merge_id", F.posexplode(F.array_distinct(parties)).alias("index", "urn"))
     reason = (
         F.when(F.count("dataset_id") < F.count("*"), "unknown_dataset")
@@ -51,9 +58,9 @@ def _check_parties(requests: DataFrame, parties: Column, catalog: DataFrame) ->
     )
 
 
-def check_moves(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def check_moves(requests: DataFrame, catalog: DataFrame, signature_of: Signature = exact_signature) -> DataFrame:
     """Check each request to merge into a dataset on its own: `target_id`, `source_ids` and any `reason` to refuse."""
-    checked = _check_parties(requests, F.concat(F.array("target_name"), "source_urns"), catalog)
+    checked = _check_parties(requests, F.concat(F.array("target_name"), "source_urns"), catalog, signature_of)
     return checked.select(
         "merge_id",
         "signature",
@@ -70,7 +77,7 @@ def check_copies(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Of the otherwise valid requests for one name, the earliest gets it.
     """
-    checked = _check_parties(requests, F.col("source_urns"), catalog).withColumn(
+    checked = _check_parties(requests, F.col("source_urns"), catalog, exact_signature).withColumn(
         "new_urn", normalize_term(F.col("target_name"))
     )
     valid_id = F.when(F.col("reason").isNull(), F.col("merge_id"))
@@ -95,14 +102,49 @@ def replay_moves(requests: DataFrame, catalog: DataFrame, block_bits: int = REPL
 
     A request also fails if an earlier successful one took away any of its datasets. Blocks of the
     log are replayed in parallel, each leaving open what hinges on an open request of an earlier
-    block. The first open block always settles, and most logs need only a few passes.
+    block. Such passes are repeated only while each settles half of what is open. What remains is a
+    chain, and is replayed block after block, so the work stays linear in the log.
     """
-    verdicts = materialize(check_moves(requests, catalog).withColumn("is_open", F.col("reason").isNull()))
-    settled, still_open = verdicts.where("not is_open"), verdicts.where("is_open")
-    while not still_open.isEmpty():
-        verdicts = materialize(_replay_blocks(still_open, settled.where("reason is null"), block_bits))
-        settled, still_open = settled.unionByName(verdicts.where("not is_open")), verdicts.where("is_open")
-    return settled.drop("is_open")
+    checked = check_moves(requests, catalog, type_signature)
+    passes = [materialize(checked.withColumn("is_open", F.col("reason").isNull()))]
+
+    def settled() -> DataFrame:
+        return reduce(DataFrame.unionByName, passes).where("not is_open")
+
+    n_before = None
+    while n_open := (still_open := passes[-1].where("is_open")).count():
+        accepted = settled().where("reason is null")
+        if n_before and 2 * n_open > n_before:
+            passes += _replay_in_turn(still_open, accepted, block_bits)
+        else:
+            passes.append(materialize(_replay_blocks(still_open, accepted, block_bits)))
+        n_before = n_open
+    return settled().drop("is_open")
+
+
+def _parties(requests: DataFrame) -> DataFrame:
+    return requests.select("merge_id", F.explode(F.array_append("source_ids", F.col("target_id"))).alias("party"))
+
+
+def _replay_in_turn(still_open: DataFrame, accepted: DataFrame, block_bits: int) -> Iterator[DataFrame]:
+    """Settle one block at a time, reading only it and the accepted requests whose sources are named again later."""
+    both, columns = still_open.unionByName(accepted), still_open.columns
+    last_uses = _parties(still_open).groupBy("party").agg(F.max("merge_id").alias("last_use"))
+    sources = both.select("merge_id", F.explode("source_ids").alias("party"))
+    used = lookup_join(sources, last_uses, ["party"], spread_by=["merge_id"])
+    log = both.join(used.groupBy("merge_id").agg(F.max("last_use").alias("matters_until")), "merge_id")
+    log = materialize(log.orderBy("is_open", "merge_id"))
+
+    carried = materialize(log.where("not is_open"))
+    blocks = still_open.select(F.shiftright("merge_id", block_bits).alias("block")).distinct().orderBy("block")
+    for (block,) in blocks.toLocalIterator():
+        last_id = ((block + 1) << block_bits) - 1
+        current = log.where(F.col("is_open") & F.col("merge_id").between(block << block_bits, last_id))
+        verdicts = materialize(_replay_blocks(current, carried, block_bits))
+        yield verdicts.select(*columns)
+        lasting = carried.unionByName(verdicts.where("reason is null")).where(F.col("matters_until") > last_id)
+        carried, earlier = materialize(lasting), carried
+        release(earlier)
 
 
 def _replay_blocks(still_open: DataFrame, accepted: DataFrame, block_bits: int) -> DataFrame:
@@ -117,9 +159,8 @@ def _replay_blocks(still_open: DataFrame, accepted: DataFrame, block_bits: int)
         )
     )
     block = F.shiftright("merge_id", block_bits)
-    parties = still_open.select("merge_id", F.explode(F.array_append("source_ids", F.col("target_id"))).alias("party"))
     outside = (
-        lookup_join(parties, claims, ["party"], spread_by=["merge_id"])
+        lookup_join(_parties(still_open), claims, ["party"], spread_by=["merge_id"])
         .groupBy("merge_id")
         .agg(
             (F.count_if(F.col("removed_by") < F.col("merge_id")) > 0).alias("lost_before"),
@@ -175,30 +216,63 @@ def target_shape(dataset_id: Column, layout: Column, field_names: Column) -> dic
 def reshape_for_target(chunks: DataFrame) -> DataFrame:
     """Rewrite chunks, given with their `layout`, `field_names` and `target_shape`, as chunks of the target.
 
-    Cells keep their positions and JSON types. A chunk may become many, numbered by `piece`.
-    Documents, which have no rows, move as they are.
+    Rows stay rows, in order, and cells keep their positions, JSON types and digits. A chunk may become
+    many, numbered by `piece`. What the target's layout cannot express keeps an `own_layout`: rows that
+    join documents, and documents and other chunks without rows that join a table.
     """
-    names, members, target_layout = F.col("field_names"), F.col("target_names"), F.col("target_layout")
-
-    def reshaped(row: Column) -> Column:
-        cells = field_cells(row, names, "variant")
-        fits_members = is_object(row) | F.array_size(row.try_cast("array<variant>")).between(1, F.size(names))
-        as_object = F.to_json(F.to_variant_object(F.map_from_arrays(members, cells)))
-        return (
-            F.when(F.col("takes_objects") & fits_members, as_object)
-            .when(is_object(row), F.to_json(cells))
-            .otherwise(row_json(row))
-        )
+    layout, target_layout, takes_objects = F.col("layout"), F.col("target_layout"), F.col("takes_objects")
+
+    def reshaped(text: Column) -> Column:
+        may_change = text.startswith("{") | (takes_objects & text.startswith("["))
+        return F.coalesce(F.when(may_change, let(parse_stored(text), _row_for_target)), text)
 
-    are_tabular = F.col("layout").isin(*TABULAR_LAYOUTS) & target_layout.isin(*TABULAR_LAYOUTS)
-    are_alike = (F.col("layout") == target_layout) & (names == members)
-    rows = F.transform(rows_in_chunk(), reshaped)
+    has_only_arrays = ~takes_objects & ~F.col("j").contains("{")
+    is_fit = (layout == target_layout) & (has_only_arrays | (F.col("field_names") == F.col("target_names")))
+    rows = F.col("rows")
     pieces = (
-        F.when(are_alike | ~are_tabular, F.array("j"))
-        .when(target_layout.isin(*PACKED_LAYOUTS), F.array(json_array(rows)))
-        .otherwise(rows)
+        F.when(rows.isNull(), F.array("j"))
+        .when(target_layout.isin(*SINGLE_ROW_LAYOUTS), rows)
+        .otherwise(F.array(json_array(rows)))
     )
-    exploded = chunks.select("*", F.posexplode(pieces).alias("piece", "text")).where("text is not null")
-    return exploded.withColumns(
-        {"source_id": F.col("dataset_id"), "dataset_id": F.col("target_id"), "j": F.col("text")}
+    own_layout = F.when(rows.isNull(), F.nullif(layout, target_layout)).when(
+        ~target_layout.isin(*TABULAR_LAYOUTS), DEFAULT_LAYOUT
     )
+    return (
+        with_evaluated(chunks, rows=F.when(~is_fit, F.transform(row_texts_in_chunk(), reshaped)))
+        .withColumn("own_layout", own_layout)
+        .select("*", F.posexplode(pieces).alias("piece", "text"))
+        .withColumns({"source_id": F.col("dataset_id"), "dataset_id": F.col("target_id"), "j": F.col("text")})
+    )
+
+
+def reshape_arrays(chunks: DataFrame, source: Dataset, target: Dataset) -> DataFrame:
+    """`reshape_for_target` for JSON arrays `j` of rows that have the source's fields."""
+    route = {
+        "dataset_id": F.lit(source.dataset_id),
+        "layout": F.lit(DEFAULT_LAYOUT),
+        "field_names": field_names_of(source),
+        **target_shape(F.lit(target.dataset_id), F.lit(target.layout), field_names_of(target)),
+    }
+    return reshape_for_target(chunks.withColumns(route))
+
+
+def _row_for_target(row: Column) -> Column:
+    """A row's JSON under the target's names and shape; null if it is to stay as it is.
+
+    Members that name no field are kept: as members if the target takes objects and has no field of
+    their name, and otherwise in one object after the last cell.
+    """
+    names, members = F.col("field_names"), F.col("target_names")
+    cells = field_variants(row, names)
+
+    def with_extras(extras: Column) -> Column:
+        fits_members = F.coalesce(
+            ~F.arrays_overlap(F.map_keys(extras), members),
+            F.array_size(row.try_cast("array<variant>")).between(1, F.size(names)),
+        )
+        named = F.map_concat(F.map_from_arrays(members, cells), F.coalesce(extras, F.create_map().cast(MEMBERS)))
+        listed = F.when(F.size(extras) > 0, F.array_append(cells, F.to_variant_object(extras))).otherwise(cells)
+        value = F.when(F.col("takes_objects") & fits_members, F.to_variant_object(named))
+        return exact_json(value.when(is_object(row), listed.cast("variant")))
+
+    return let(undeclared_members(row, names), with_extras)

@@ -12,32 +12,52 @@ from pyspark.sql import functions as F
 from tabsheaf.dataset import Dataset
 from tabsheaf.functions.arrays import collect_in_order, position_map
 from tabsheaf.functions.binding import let, with_evaluated
-from tabsheaf.functions.cells import chunk_row_texts, chunk_rows, field_cells
-from tabsheaf.functions.json_text import json_array, json_object
+from tabsheaf.functions.cells import chunk_row_texts, chunk_rows, field_cells, field_variants, rows_in_value
+from tabsheaf.functions.json_text import array_length, exact_json, json_array, json_object, parse_stored
 from tabsheaf.functions.numbers import quotient
-from tabsheaf.model import DEFAULT_LAYOUT, PACKED_LAYOUTS, SINGLE_ROW_LAYOUTS
+from tabsheaf.model import (
+    CHUNK_BYTES,
+    CHUNK_EXTRAS,
+    DEFAULT_LAYOUT,
+    PACKED_LAYOUTS,
+    SINGLE_ROW_LAYOUTS,
+    TABULAR_LAYOUTS,
+)
 from tabsheaf.operators.catalog import describe, has_fields
 from tabsheaf.plans.joins import lookup_join
-from tabsheaf.plans.numbering import with_preceding_total
-from tabsheaf.plans.sizing import spread
+from tabsheaf.plans.numbering import with_preceding_total, with_total_before
+from tabsheaf.plans.scratch import materialize
+from tabsheaf.plans.sizing import fits_broadcast, has_small_input, may_broadcast, spread
 
 # Where a row is stored.
 PLACE = ("chunk_id", "pos")
 ROWS_PER_PACK = 1000
+# Enough for the offsets of nearly three million chunks, or over a billion rows.
+OFFSETS_BROADCAST_BYTES = 64 << 20
 # The text of the error object that stands in for the rows of a layout that cannot be unpacked.
 UNKNOWN_LAYOUT_MESSAGE = "JTD %s IS UNKNOWN OR UNDER CONSTRUCTION."
 
 
+def with_chunk_extras(chunks: DataFrame) -> DataFrame:
+    """Add, as nulls, the optional columns that the chunks lack."""
+    missing = {name: F.lit(None).cast(kind) for name, kind in CHUNK_EXTRAS.items() if name not in chunks.columns}
+    return chunks.withColumns(missing) if missing else chunks
+
+
 def chunks_of(chunks: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The chunks of the given datasets, with the columns of `datasets` attached."""
-    scan = spread(chunks.select("chunk_id", "dataset_id", "j"), "chunk_id")
-    return lookup_join(scan, datasets, ["dataset_id"], spread_by=["chunk_id"])
+    """The chunks of the given datasets, with the columns of `datasets` attached. A `layout` becomes the chunk's."""
+    scan = spread(with_chunk_extras(chunks).select("chunk_id", "dataset_id", "j", *CHUNK_EXTRAS), "chunk_id")
+    joined = lookup_join(scan, datasets, ["dataset_id"], spread_by=["chunk_id"])
+    if "layout" in datasets.columns:
+        joined = joined.withColumn("layout", F.coalesce("own_layout", "layout"))
+    return joined.drop("own_layout")
 
 
 def chunks_of_one(chunks: DataFrame, dataset: Dataset) -> DataFrame:
-    """One dataset's chunks with its `layout`. The filter is a literal, so the scan skips other datasets' files."""
-    own = chunks.where(F.col("dataset_id") == dataset.dataset_id)
-    return own.select("chunk_id", "dataset_id", "j", F.lit(dataset.layout).alias("layout"))
+    """One dataset's chunks with their `layout`. The filter is a literal, so the scan skips other datasets' files."""
+    own = with_chunk_extras(chunks).where(F.col("dataset_id") == dataset.dataset_id)
+    layout = F.coalesce("own_layout", F.lit(dataset.layout))
+    return own.select("chunk_id", "dataset_id", "j", "n_elements", layout.alias("layout"))
 
 
 def field_names_of(dataset: Dataset) -> Column:
@@ -52,18 +72,42 @@ def row_texts_in_chunk() -> Column:
     return chunk_row_texts(F.col("j"), F.col("layout"))
 
 
-def row_count(n_elements: Column, n_chunks: Column) -> Column:
-    """How many rows there are, by `layout`, in chunks whose arrays have `n_elements` in all."""
-    layout = F.col("layout")
-    counted = F.when(layout.isin(*PACKED_LAYOUTS), n_elements).when(layout.isin(*SINGLE_ROW_LAYOUTS), n_chunks)
+def elements_in_chunk() -> Column:
+    return F.coalesce("n_elements", array_length(F.col("j")))
+
+
+def row_count(n_elements: Column, n_chunks: Column, layout: str = "layout") -> Column:
+    """How many rows there are, by the column `layout`, in chunks whose arrays have `n_elements` in all."""
+    kind = F.col(layout)
+    counted = F.when(kind.isin(*PACKED_LAYOUTS), n_elements).when(kind.isin(*SINGLE_ROW_LAYOUTS), n_chunks)
     return F.coalesce(counted, F.lit(0))
 
 
-def with_rows_before(chunks: DataFrame, within: tuple[str, ...] = ("dataset_id",)) -> DataFrame:
-    """Add `rows_before`, the number of rows in earlier chunks. Rows are counted without being parsed."""
-    counted = chunks.withColumn("_n_rows", row_count(F.json_array_length("j"), F.lit(1)))
-    summed = with_preceding_total(counted, "rows_before", weight=F.col("_n_rows"), group=within, position="chunk_id")
-    return summed.drop("_n_rows")
+def with_rows_before(
+    chunks: DataFrame, within: tuple[str, ...] = ("dataset_id",), counted_from: DataFrame | None = None
+) -> DataFrame:
+    """Add `rows_before`, the number of rows in earlier chunks. `counted_from` may be a cheaper form of `chunks`."""
+    return _with_offset(chunks, "rows_before", row_count(elements_in_chunk(), F.lit(1)), within, counted_from)
+
+
+def _with_offset(
+    chunks: DataFrame, name: str, weight: Column, within: tuple[str, ...], counted_from: DataFrame | None = None
+) -> DataFrame:
+    """Sum the weights in a narrow table, and broadcast the sums to the chunks unless they measure too large."""
+    weights = (chunks if counted_from is None else counted_from).select(*within, "chunk_id", weight.alias("weight"))
+    if has_small_input(weights) and may_broadcast(chunks.sparkSession):
+        summed = with_preceding_total(weights, name, weight=F.col("weight"), group=within, position="chunk_id")
+        return chunks.join(F.broadcast(summed.select("chunk_id", name)), "chunk_id")
+    weights = materialize(weights.select(F.struct(*within).alias("owner"), "chunk_id", "weight"))
+    summed = with_total_before(weights, name, weight="weight", group="owner", order=["chunk_id"])
+    offsets = summed.select("chunk_id", name)
+    is_small = fits_broadcast(weights.drop("owner"), OFFSETS_BROADCAST_BYTES)
+    return chunks.join(F.broadcast(offsets) if is_small else offsets, "chunk_id")
+
+
+def size_group(bytes_before: Column, n_bytes: Column) -> Column:
+    """A rising number shared by neighbours that lie within the same `CHUNK_BYTES`. What crosses a border is alone."""
+    return quotient(bytes_before, CHUNK_BYTES) + quotient(bytes_before + n_bytes, CHUNK_BYTES)
 
 
 def explode_rows(chunks: DataFrame, as_json: bool = False) -> DataFrame:
@@ -71,11 +115,15 @@ def explode_rows(chunks: DataFrame, as_json: bool = False) -> DataFrame:
 
     After `with_rows_before`, rows also get their `row_no`.
     """
-    values, name = (row_texts_in_chunk(), "row_json") if as_json else (rows_in_chunk(), "row")
+    if as_json:
+        values, name = row_texts_in_chunk(), "row_json"
+    else:
+        chunks = chunks.withColumn("parsed", F.when(F.col("layout").isin(*TABULAR_LAYOUTS), parse_stored(F.col("j"))))
+        values, name = rows_in_value(F.col("parsed"), F.col("layout")), "row"
     rows = chunks.select("*", F.posexplode(values).alias("pos", name)).withColumn("pos", F.col("pos") + 1)
     if "rows_before" in chunks.columns:
         rows = rows.withColumn("row_no", F.col("rows_before") + F.col("pos"))
-    return rows.drop("j", "rows_before")
+    return rows.drop("j", "parsed", "n_elements", "rows_before")
 
 
 def rows_with_cells(chunks: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -104,6 +152,13 @@ def raw_rows(chunks: DataFrame, dataset: Dataset | None) -> DataFrame:
     return explode_rows(own, as_json=True).select("chunk_id", "pos", "dataset_id", "row_json")
 
 
+def untyped_view(chunks: DataFrame, dataset: Dataset) -> DataFrame:
+    """A dataset's rows with their place, their `row_json`, and one text per field in `cells`."""
+    rows = explode_rows(spread(chunks_of_one(chunks, dataset), "chunk_id"), as_json=True)
+    cells = let(parse_stored(F.col("row_json")), lambda row: field_cells(row, field_names_of(dataset)))
+    return rows.select(*PLACE, "row_json", cells.alias("cells"))
+
+
 def unpack_arrays(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows of all array-of-arrays chunks as JSON; a chunk of any other layout gives one error object."""
     is_error = F.col("layout") != DEFAULT_LAYOUT
@@ -131,23 +186,32 @@ def rows_as_objects(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     members = F.sort_array(F.map_entries(position_map(F.col("field_names")))).alias("members")
     datasets = describe(catalog).where(has_fields()).select("dataset_id", "layout", "field_names", members)
-    cells = field_cells(F.col("row"), F.col("field_names"), "variant")
+    cells = field_variants(F.col("row"), F.col("field_names"))
     values = let(cells, lambda bound: F.transform("members.value", lambda position: bound[position - 1]))
-    row_json = F.to_json(F.map_from_arrays("members.key", values))
+    row_json = exact_json(F.map_from_arrays("members.key", values))
     return explode_rows(chunks_of(chunks, datasets)).select(*PLACE, "dataset_id", row_json.alias("row_json"))
 
 
 def pack_rows(
-    chunks: DataFrame, catalog: DataFrame, rows_per_pack: int = ROWS_PER_PACK, with_header: bool = False
+    chunks: DataFrame,
+    catalog: DataFrame,
+    rows_per_pack: int = ROWS_PER_PACK,
+    with_header: bool = False,
+    split_large: bool = False,
 ) -> DataFrame:
     """Cut every dataset's rows, in stored order, into JSON arrays of `rows_per_pack`.
 
-    With `with_header`, each array starts with the field names, which `n_rows` does not count.
+    With `with_header`, each array starts with the field names, which `n_rows` does not count. With
+    `split_large`, a pack whose chunks span over `CHUNK_BYTES` comes as several rows, ordered by `part`.
     Chunks are cut into pieces at the pack borders, so pieces rather than single rows are regrouped.
     """
     headers = F.array(F.to_json("field_names")) if with_header else F.array().cast("array<string>")
     datasets = (describe(catalog) if with_header else catalog).select("dataset_id", "layout", headers.alias("headers"))
-    numbered = with_rows_before(chunks_of(chunks, datasets))
+    own, n_bytes = chunks_of(chunks, datasets), F.octet_length("j")
+    numbered, part = with_rows_before(own), ["part"] if split_large else []
+    if split_large:
+        numbered = _with_offset(numbered, "bytes_before", n_bytes, ("dataset_id",), counted_from=own)
+        numbered = numbered.withColumn("part", size_group(F.col("bytes_before"), n_bytes))
     filled = with_evaluated(numbered, texts=row_texts_in_chunk()).where(F.size("texts") > 0)
 
     before = F.col("rows_before")
@@ -159,11 +223,11 @@ def pack_rows(
         pack_no = quotient(before + offset, rows_per_pack) + 1
         return F.struct(pack_no.alias("pack_no"), F.size(texts).alias("n_rows"), F.array_join(texts, ",").alias("text"))
 
-    pieces = filled.select("dataset_id", "headers", "chunk_id", F.inline(F.transform(offsets, piece)))
-    packs = pieces.groupBy("dataset_id", "pack_no", "headers").agg(
+    pieces = filled.select("dataset_id", *part, "headers", "chunk_id", F.inline(F.transform(offsets, piece)))
+    packs = pieces.groupBy("dataset_id", "pack_no", *part, "headers").agg(
         F.sum("n_rows").cast("int").alias("n_rows"), collect_in_order("text", by="chunk_id").alias("texts")
     )
-    return packs.select("dataset_id", "pack_no", "n_rows", json_array(F.concat("headers", "texts")).alias("doc"))
+    return packs.select("dataset_id", "pack_no", *part, "n_rows", json_array(F.concat("headers", "texts")).alias("doc"))
 
 
 def chunks_with_metadata(chunks: DataFrame, catalog: DataFrame, namespaces: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.arrays import collect_in_order
-from tabsheaf.functions.json_text import json_array, json_object
+from tabsheaf.functions.json_text import ONLY_TEXTS, json_array, json_object
 from tabsheaf.functions.numbers import size_label
 from tabsheaf.operators.catalog import describe
-from tabsheaf.operators.rows import row_count
+from tabsheaf.operators.rows import elements_in_chunk, row_count, with_chunk_extras
 from tabsheaf.plans.numbering import with_position
 
 DATASETS_PER_PAGE = 1000
@@ -25,16 +25,24 @@ def _or_zero(name: str) -> Column:
 
 def with_row_counts(datasets: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add `n_rows` to rows that have a `dataset_id` and a `layout`."""
-    counts = chunks.groupBy("dataset_id").agg(
-        F.count("*").alias("_n_chunks"), F.sum(F.json_array_length("j")).alias("_n_elements")
+    follows_dataset, n_elements = F.isnull("own_layout"), F.col("n_elements")
+    counts = (
+        with_chunk_extras(chunks)
+        .withColumn("n_elements", elements_in_chunk())
+        .groupBy("dataset_id")
+        .agg(
+            F.count_if(follows_dataset).alias("_n_chunks"),
+            F.sum(F.when(follows_dataset, n_elements)).alias("_n_elements"),
+            F.sum(row_count(n_elements, F.lit(1), "own_layout")).alias("_n_others"),
+        )
     )
-    n_rows = row_count(F.col("_n_elements"), F.col("_n_chunks"))
-    return datasets.join(counts, "dataset_id", "left").withColumn("n_rows", n_rows).drop("_n_chunks", "_n_elements")
+    n_rows = row_count(F.col("_n_elements"), F.col("_n_chunks")) + F.coalesce("_n_others", F.lit(0))
+    return datasets.join(counts, "dataset_id", "left").withColumn("n_rows", n_rows).drop(*counts.columns[1:])
 
 
 def stored_counts(chunks: DataFrame) -> DataFrame:
     """Per loaded dataset, the `n_rows` and `n_null_cells` that its array-of-arrays chunks hold."""
-    rows = chunks.select("dataset_id", F.explode(F.from_json("j", "array<array<string>>")).alias("cells"))
+    rows = chunks.select("dataset_id", F.explode(F.from_json("j", "array<array<string>>", ONLY_TEXTS)).alias("cells"))
     n_nulls = F.size("cells") - F.size(F.array_compact("cells"))
     return rows.groupBy("dataset_id").agg(F.count("*").alias("n_rows"), F.sum(n_nulls).alias("n_null_cells"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.arrays import has_null
+from tabsheaf.functions.binding import with_evaluated
 from tabsheaf.functions.cells import key_cells
 from tabsheaf.functions.field_types import CHECKED_TYPES, is_misfit
 from tabsheaf.functions.json_text import is_filled_array, is_object
@@ -110,18 +111,18 @@ def _key_of(row: Column) -> Column:
     return key_cells(row, F.col("field_names"), F.col("key_positions"))
 
 
+def keyed_rows(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows that have a whole primary key, with their `row_no`, `key_cells` and `field_names`."""
+    rows = explode_rows(with_rows_before(_keyed_chunks(chunks, catalog, ~has_null(F.col("key_positions")))))
+    return with_evaluated(rows, key_cells=_key_of(F.col("row"))).where(~has_null(F.col("key_cells")))
+
+
 def find_repeated_keys(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every value of a declared primary key that several rows share. Rows with a null key cell are ignored."""
-    keyed = _keyed_chunks(chunks, catalog, ~has_null(F.col("key_positions")))
-    # Keys are cut out of the chunks first, so that numbering the rows shuffles only them.
-    numbered = with_rows_before(keyed.withColumn("keys", F.transform(rows_in_chunk(), _key_of))).select(
-        "dataset_id", "rows_before", F.posexplode_outer("keys").alias("index", "key_cells")
-    )
-    row_no = F.col("rows_before") + F.col("index") + 1
     return (
-        numbered.where(~has_null(F.col("key_cells")))
+        keyed_rows(chunks, catalog)
         .groupBy("dataset_id", "key_cells")
-        .agg(F.min(row_no).alias("first_row_no"), F.max(row_no).alias("last_row_no"), F.count("*").alias("n_rows"))
+        .agg(F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"), F.count("*").alias("n_rows"))
         .where("n_rows > 1")
         .select("dataset_id", "first_row_no", "last_row_no", "key_cells", "n_rows")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsheaf.dataset import Dataset, Field
 from tabsheaf.functions.field_types import typed_value
+from tabsheaf.functions.json_text import unwrapped
 from tabsheaf.operators.rows import chunks_of_one, explode_rows, with_rows_before
 from tabsheaf.plans.numbering import with_position
 from tabsheaf.plans.sizing import spread
@@ -26,13 +27,14 @@ def typed_view(
     """One row per stored row and one typed column per field, or per name in `columns`.
 
     A misfit reads as null, or is an error if `strict`. `extras` may ask for the row's place as
-    `chunk_id`, `pos` and `row_no`, and for `n_misfits`. Only `row_no` costs a shuffle. With
-    `keep_names`, columns have the fields' original names rather than SQL-safe ones.
+    `chunk_id`, `pos` and `row_no`, and for `n_misfits`. `row_no` costs a pass over the chunks'
+    row counts. With `keep_names`, columns have the fields' original names rather than SQL-safe ones.
     """
     by_column = {field.column: field for field in dataset.fields}
     fields = [by_column[column] for column in columns] or dataset.fields
     own = chunks_of_one(chunks, dataset)
-    rows = explode_rows(with_rows_before(own) if "row_no" in extras else spread(own, "chunk_id"))
+    parallel = spread(own, "chunk_id")
+    rows = explode_rows(with_rows_before(parallel, counted_from=own) if "row_no" in extras else parallel)
 
     # Each step is its own projection, so that Spark computes a value once however often the next uses it.
     steps = [
@@ -90,7 +92,7 @@ def _cell(field: Field, as_type: str) -> Column:
 
 
 def _unread_text(field: Field) -> Column:
-    text = _cell(field, "string")
+    text = unwrapped(_cell(field, "string"))
     return F.when(F.col(_direct(field)).isNull(), text) if _direct_type(field) else text
 
 
@@ -98,7 +100,7 @@ def _read(field: Field) -> Column:
     if field.spark_type:
         return F.col(_direct(field))
     from_text = typed_value(F.col(_text(field)), field.type)
-    return F.coalesce(_direct(field), from_text) if _direct_type(field) else from_text
+    return F.coalesce(F.transform(_direct(field), unwrapped), from_text) if _direct_type(field) else from_text
 
 
 def _is_misfit(field: Field) -> Column:

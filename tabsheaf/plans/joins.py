@@ -65,6 +65,7 @@ def salted_join(
     cheaper table with the same keys.
     """
     key_hash = F.xxhash64(*on)
+    share = F.greatest(F.col("n_rows") / max_salts(left.sparkSession), F.lit(rows_per_salt))
     hot_keys = (
         (left if keys_from is None else keys_from)
         .groupBy(key_hash.alias("_hot_key"))
@@ -72,8 +73,8 @@ def salted_join(
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_SPLIT_KEYS)
-        .agg(F.collect_list(F.struct("*")).alias("keys"), (F.sum("count") / max_salts(left.sparkSession)).alias("share"))
-        .select(F.inline("keys"), F.greatest("share", F.lit(rows_per_salt)).alias("share"))
+        .agg(F.collect_list(F.struct("*")).alias("keys"), F.sum("count").alias("n_rows"))
+        .select(F.inline("keys"), share.alias("share"))
         .select("_hot_key", F.ceil(F.col("count") / F.col("share")).alias("_wanted_salts"))
     )
     n_salts = F.coalesce("_wanted_salts", F.lit(1))

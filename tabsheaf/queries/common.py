@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsheaf.operators.rows import PLACE
-from tabsheaf.plans.scratch import scratch_folder
+from tabsheaf.plans.scratch import scratch_folder, shared_folder
+from tabsheaf.storage.files import OwnFolder
 from tabsheaf.store import Store
 
 log = logging.getLogger("tabsheaf.queries")
 
+REPORTS_SETTING = "spark.tabsheaf.reports.dir"
+
 PAYMENTS = "fiscal:payments"
 BUDGET = "fiscal:budget"
 AGE_COUNTS = "census:age_counts"
@@ -40,7 +44,12 @@ def store_copy(spark: SparkSession, data_dir: str) -> Store:
 
 
 def write_report(report: DataFrame, label: str) -> None:
-    report.write.parquet(output_folder(report.sparkSession, label))
+    """Write a report to `<label>/<time of the run>` in the folder of `REPORTS_SETTING`, or else in the shared one."""
+    spark = report.sparkSession
+    reports = spark.conf.get(REPORTS_SETTING, None) or f"{shared_folder(spark)}/tabsheaf-reports"
+    folder = OwnFolder(spark, f"{reports}/{label}", datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")).path
+    log.info("writing the report %s", folder)
+    report.write.parquet(folder)
 
 
 def payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsheaf.jobs import export
-from tabsheaf.queries.common import CITIES, PAYMENTS, output_folder
+from tabsheaf.jobs import export, publish
+from tabsheaf.queries.common import CITIES, PAYMENTS, output_folder, write_report
 from tabsheaf.store import Store
 
 PAYMENTS_BY_PAYEE = """
@@ -53,3 +53,17 @@ def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = output_folder(spark, "export")
     export.export_catalog(Store.from_tables(spark, data_dir), folder)
     return export.read_exported_summary(spark, folder)
+
+
+def export_diagram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog as class-diagram text, and return the boxes in the order of the files."""
+    folder = output_folder(spark, "export")
+    export.export_diagram(Store.from_tables(spark, data_dir), folder)
+    return export.read_diagram(spark, folder)
+
+
+def export_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all tabular datasets as data packages and return their headers and records. The others are reported."""
+    folder = output_folder(spark, "export")
+    write_report(publish.export_packages(Store.from_tables(spark, data_dir), folder), "unpublished-datasets")
+    return publish.read_packages(spark, folder)

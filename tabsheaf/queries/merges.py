@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsheaf.functions.json_text import ONLY_TEXTS, exact_texts
 from tabsheaf.jobs import merge
-from tabsheaf.jobs.catalog import drop_datasets, rename_namespace
+from tabsheaf.jobs.catalog import apply_renames, drop_datasets, rename_namespace
 from tabsheaf.jobs.compact import compact_datasets
+from tabsheaf.jobs.convert import convert_to_arrays
 from tabsheaf.jobs.upsert import upsert
+from tabsheaf.operators.objects import merge_rows_by_key
 from tabsheaf.operators.rows import PLACE, chunks_of, explode_rows, with_rows_before
 from tabsheaf.operators.summary import with_row_counts
 from tabsheaf.operators.validation import chunk_statistics
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
 from tabsheaf.queries.common import CITIES, CITY_ARCHIVE, CITY_SYNONYMS, CITY_UPDATES, log, store_copy, write_report
-from tabsheaf.sources.tables import MERGE_REQUESTS, read_table
+from tabsheaf.sources.tables import MERGE_REQUESTS, RENAME_REQUESTS, read_table
+from tabsheaf.store import Store
 
 
 def _requests(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
@@ -41,7 +45,7 @@ def merge_to_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
     created = verdicts.where("reason is null").join(store.catalog, F.col("new_urn") == F.col("urn"))
     # All rows of a copied chunk come from one source.
-    first_row = F.from_json(F.get_json_object("j", "$[0]"), "array<string>")
+    first_row = F.get(F.from_json("j", "array<array<string>>", ONLY_TEXTS), 0)
     origin = F.coalesce(F.try_element_at(first_row, F.lit(-1)), F.lit(""))
     chunks = chunks_of(store.chunks, created.select("dataset_id", "layout", "new_urn", "merge_id"))
     rows = explode_rows(with_rows_before(chunks.withColumn("source_urn", origin), within=("dataset_id", "source_urn")))
@@ -50,7 +54,7 @@ def merge_to_new(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_urn",
         F.col("row_no").alias("source_row_no"),
         "merge_id",
-        F.col("row").cast("array<string>").alias("cells"),
+        exact_texts(F.col("row")).alias("cells"),
     )
 
 
@@ -107,6 +111,14 @@ def namespace_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.catalog.select("dataset_id", "urn", "ns_name", "sametypes_as", "projection_of")
 
 
+def catalog_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's names and links after all acceptable rename requests. The refused ones are reported."""
+    store = store_copy(spark, data_dir)
+    verdicts = apply_renames(store, read_table(spark, data_dir, RENAME_REQUESTS))
+    write_report(verdicts.where("status != 'renamed'"), "refused-renames")
+    return store.catalog.select("dataset_id", "urn", "ns_name", "dataset_name", "sametypes_as", "projection_of")
+
+
 def store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets that compaction repacks, with their chunks before and after and the rows they then hold."""
     store = store_copy(spark, data_dir)
@@ -116,3 +128,19 @@ def store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
         after.select("dataset_id", F.col("n_chunks").alias("n_chunks_after"), "n_rows"), "dataset_id", "left"
     )
     return counted.fillna(0)
+
+
+def layout_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the datasets stored as objects, after converting to arrays those that lose nothing by it."""
+    store = store_copy(spark, data_dir)
+    verdicts = convert_to_arrays(store)
+    write_report(verdicts.where("reason is not null"), "refused-conversions")
+    datasets = materialize(store.catalog.join(verdicts, "dataset_id", "left_semi").select("dataset_id", "layout"))
+    rows = explode_rows(with_rows_before(chunks_of(store.chunks, datasets)), as_json=True)
+    return rows.select("dataset_id", "row_no", "layout", "row_json")
+
+
+def object_merge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that share a primary key folded into one JSON object, in every keyed dataset."""
+    store = Store.from_tables(spark, data_dir)
+    return merge_rows_by_key(store.chunks, store.catalog)

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsheaf.operators import assertions, discovery, profiles, validation
+from tabsheaf.functions.sql import mentioned_functions, register_functions
+from tabsheaf.operators import assertions, discovery, keys, profiles, validation
 from tabsheaf.operators.assertions import Rule
 from tabsheaf.queries.common import CITIES, CITY_SYNONYMS, COUNTRIES, LANGUAGE_TAGS, PAYMENTS, STATES
 from tabsheaf.sources.tables import ASSERT_RUNS, read_table
@@ -29,6 +30,42 @@ PAYMENT_RULES = (
     Rule("3.1", "tags is null or size(tags) <= 100", "payments with over 100 tags", "tag lists are short"),
 )
 
+# A dataset may have a large share of all runs, so its bags never meet in one list. Equal bags are
+# counted first, the distinct ones are folded in 256 lanes, and only the lanes' results come together.
+FAILURE_HISTORY = """
+with runs as (
+    select dataset_id, ran_at, run_id, assert_list, bag_json(bag_of(assert_items(assert_list).pgroup)) as failures
+    from {assert_runs}
+    where assert_items(assert_list) is not null
+), distinct_bags as (
+    select dataset_id, failures, count(*) as n_runs, max(struct(ran_at, run_id, assert_list, failures)) as latest
+    from runs
+    group by dataset_id, failures
+), weighed as (
+    select *, parse_bag(failures) as bag, bag_scale(parse_bag(failures), n_runs) as total from distinct_bags
+), lanes as (
+    select dataset_id, sum(n_runs) as n_runs, max(latest) as latest,
+           collect_list(bag) as bags, collect_list(total) as totals
+    from weighed
+    group by dataset_id, pmod(xxhash64(failures), 256)
+), folded as (
+    select *, bag_intersect_all(bags) as always, bag_union_all(bags) as worst, bag_sum_all(totals) as total from lanes
+), datasets as (
+    select dataset_id, sum(n_runs) as n_runs, max(latest) as latest,
+           collect_list(always) as always, collect_list(worst) as worst, collect_list(total) as total
+    from folded
+    group by dataset_id
+)
+select dataset_id, n_runs,
+       bag_json(bag_intersect_all(always)) as always_bag,
+       bag_json(bag_union_all(worst)) as worst_bag,
+       bag_json(bag_sum_all(total)) as total_bag,
+       latest.run_id,
+       bag_is_sub_all(parse_bag(latest.failures), always) as at_best,
+       assert_report(latest.assert_list) as report
+from datasets
+"""
+
 
 def _chunks_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     store = Store.from_tables(spark, data_dir)
@@ -121,3 +158,14 @@ def duplicate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The string columns whose values lie, to 90 percent, in another dataset's key."""
     return discovery.find_join_keys(*_chunks_and_catalog(spark, data_dir))
+
+
+def primary_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and pairs of fields that identify each dataset's rows, and whether they are the declared key."""
+    return keys.discover_keys(*_chunks_and_catalog(spark, data_dir))
+
+
+def sql_assert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which groups of checks fail always, at worst and in total over each dataset's runs, from one SQL statement."""
+    register_functions(spark, mentioned_functions(FAILURE_HISTORY))
+    return spark.sql(FAILURE_HISTORY, assert_runs=read_table(spark, data_dir, ASSERT_RUNS))

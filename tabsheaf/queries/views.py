@@ -35,6 +35,32 @@ select state_term, paid_year, n_payments, total_amount, safe_percent(n_payments,
 from totals
 """
 
+# Each dataset is reduced to one row per state before the three meet.
+STATE_REPORT = """
+with budgets as (
+    select state, sum(total) as budget
+    from (select cells[1] as state, slice_sum_float(row_json, 3, 14) as total from raw_fiscal_budget)
+    group by state
+), populations as (
+    select state, sum(cast(total as decimal(28, 0))) as people
+    from (select cells[1] as state, slice_sum_int(row_json, 2) as total from raw_census_age_counts)
+    group by state
+), cities as (
+    select state, count(*) as n_cities, count(spans) as n_covered,
+           min(array_min(spans.lo)) as lo, max(array_max(spans.hi)) as hi
+    from (select state, parse_ranges(postalcode_ranges) as spans from vw_geo_city_codes)
+    group by state
+)
+select state, budget, people,
+       safe_percent(n_covered, n_cities, 2) as covered_pct,
+       safe_percent_int(n_covered, n_cities) as covered_int,
+       format_ranges(if(n_covered > 0, array(struct(lo, hi)), null)) as code_span,
+       column_name(state) as state_column,
+       hash_bucket(state, 3, 3) as bucket
+from budgets full join populations using (state) full join cities using (state)
+where state is not null
+"""
+
 
 def typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments as a typed table, numbered in stored order, with each row's number of misfits."""
@@ -81,6 +107,11 @@ def sql_over_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.sql(PAYMENTS_BY_STATE_AND_YEAR, payments_id=store.dataset(PAYMENTS).dataset_id)
 
 
+def sql_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget, population and postal-code coverage per state, from one SQL statement over raw rows and a typed view."""
+    return Store.from_tables(spark, data_dir).sql(STATE_REPORT)
+
+
 def dataset_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of a dataset found by URN, of one found by name and namespace, and of one that does not exist."""
     store = Store.from_tables(spark, data_dir)

@@ -26,6 +26,9 @@ CATALOG_REQUESTS = Table(
 MERGE_REQUESTS = Table(
     "merge_requests", "merge_id bigint, verb string, source_urns array<string>, target_name string", ("merge_id",)
 )
+RENAME_REQUESTS = Table(
+    "rename_requests", "rename_id bigint, kind string, old_name string, new_name string", ("rename_id",)
+)
 BAGS = Table("bags", "bag_id bigint, bag_group bigint, seen_at timestamp_ntz, bag_a string, bag_b string", ("bag_id",))
 ASSERT_RUNS = Table(
     "assert_runs", "run_id bigint, dataset_id bigint, ran_at timestamp_ntz, assert_list string", ("run_id",)

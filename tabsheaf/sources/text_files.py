@@ -2,89 +2,107 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.arrays import collect_in_order
-from tabsheaf.plans.joins import lookup_join, with_group_totals
-from tabsheaf.plans.numbering import with_preceding_total
+from tabsheaf.plans.joins import lookup_join
+from tabsheaf.plans.numbering import with_preceding_total, with_start
 from tabsheaf.plans.scratch import materialize
-from tabsheaf.sources.tables import local_table
 from tabsheaf.storage.files import is_hidden, without_wildcards
 
-MAX_RECORD_BYTES = 16 << 20
+# Lookups of up to this size are broadcast to the lines, which are costly to shuffle.
+_BROADCAST_BYTES = 64 << 20
+_LINES_PER_STEP = 4096
+_LINE = ["file_start", "line_no"]
+# A line whose unpaired quote follows a letter or digit, as in `5" nail`, and so opens no cell.
+_STRAY_QUOTE = r'\A(?:[^"]*+"[^"]*+")*+[^"]*+(?<=[\p{L}\p{N}])"'
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Sequence[str], recursive: bool = False) -> DataFrame:
     """`(uri, line_no, file_start, line)` for the given files and folders. Lines end at line feeds.
 
     `line_no` counts from 0 in each file, and `file_start` is the number of lines in the files whose
-    names sort earlier. Only the number of lines of each input split is collected.
+    names sort earlier. The lines are written once, which fixes their splits, and never shuffled.
     """
+    return _numbered_lines(spark, paths, recursive).select("uri", "line_no", "file_start", "line")
+
+
+def read_csv_records(spark: SparkSession, paths: Sequence[str], recursive: bool = False) -> DataFrame:
+    """`(uri, line_no, file_start, record_text)` for CSV files whose quoted cells may hold line feeds.
+
+    Spark's own multi-line reader gives each file to one task. But records of several lines start
+    and end at exactly the lines with an odd number of quotes, so those are paired off in a narrow
+    table, and only the lines between them are brought together. A record has the `line_no` of its
+    first line, and may be of any length. A quote that is never closed, or a stray one that would
+    fuse lines, gives one record with a null text.
+    """
+    lines = _numbered_lines(spark, paths, recursive)
+    spans = _multi_line_spans(lines)
+    records = lines.select("uri", "line_no", "file_start", "line")
+    if not spans.isEmpty():
+        marked = lookup_join(
+            records, spans, _LINE, "left", spread_by=["line_no"], max_broadcast_bytes=_BROADCAST_BYTES
+        )
+        joined = (
+            marked.where("is_sound or line_no = first_no")
+            .groupBy("uri", "file_start", "first_no", "is_sound")
+            .agg(F.when(F.col("is_sound"), F.array_join(collect_in_order("line", by="line_no"), "\n")).alias("line"))
+            .withColumnRenamed("first_no", "line_no")
+        )
+        records = marked.where("first_no is null").select(*records.columns).union(joined.select(*records.columns))
+    return records.withColumn("record_text", _without_carriage_return(F.col("line"))).drop("line")
+
+
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _numbered_lines(spark: SparkSession, paths: Sequence[str], recursive: bool) -> DataFrame:
     if hidden := next(filter(is_hidden, paths), None):
         raise ValueError(f"Spark would skip {hidden}, whose name starts with '_' or '.'")
+    line = F.col("value")
+    toggles = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    text = spark.read.text([without_wildcards(path) for path in paths], lineSep="\n", recursiveFileLookup=recursive)
     scanned = materialize(
-        spark.read.text([without_wildcards(path) for path in paths], lineSep="\n").select(
+        text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line"),
+            line.alias("line"),
+            F.when(toggles, line.rlike(_STRAY_QUOTE)).alias("odd_quote_is_stray"),
         )
     )
-    splits = scanned.groupBy("uri", "split").agg(F.count("*").alias("n_lines"), F.min("id").alias("first_id"))
-    starts, file_starts, n_before = [], {}, 0
-    for each in sorted(splits.collect(), key=_reading_order):
-        file_start = file_starts.setdefault(each.uri, n_before)
-        starts.append((each.uri, each.split, file_start, n_before - file_start - each.first_id))
-        n_before += each.n_lines
-    shifts = local_table(spark, starts, "uri string, split bigint, file_start bigint, shift bigint")
-    placed = lookup_join(scanned, shifts, ["uri", "split"], spread_by=["id"])
-    return placed.select("uri", (F.col("id") + F.col("shift")).alias("line_no"), "file_start", "line")
-
-
-def _reading_order(split: Row) -> tuple[str, str, int]:
-    """Numbers in file names compare by value, so 'part-9' precedes 'part-10'."""
-    return re.sub("[0-9]+", lambda digits: digits[0].zfill(20), split.uri), split.uri, split.split
-
-
-def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`(uri, line_no, file_start, record_text)` for CSV files whose quoted cells may hold line feeds.
-
-    Spark's own multi-line reader gives each file to one task. But a line continues a record
-    exactly if an odd number of quotes precedes it, and that is a running total. A record has the
-    `line_no` of its first line. A quote that is not closed within `MAX_RECORD_BYTES` gives one
-    record with a null text.
-    """
-    n_quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    lines = with_preceding_total(
-        read_lines(spark, paths).withColumn("toggles", n_quotes.bitwiseAND(1)),
-        "toggled",
-        weight=F.col("toggles"),
-        group=["file_start"],
-        position="line_no",
+    # Numbers in file names compare by value, so 'part-9' precedes 'part-10'.
+    sortable_uri = F.regexp_replace(F.regexp_replace("uri", "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
+    splits = scanned.groupBy("uri", "split").agg(F.count("*").alias("count"), F.min("id").alias("first_id"))
+    file = Window.partitionBy("uri")
+    shifts = with_start(splits, "start", [sortable_uri, "uri", "split"]).select(
+        "uri",
+        "split",
+        F.min("start").over(file).alias("file_start"),
+        F.sum("count").over(file).alias("n_lines"),
+        (F.col("start") - F.min("start").over(file) - F.col("first_id")).alias("shift"),
     )
-    lines = materialize(lines.withColumn("is_record", (F.col("toggles") == 0) & (F.col("toggled").bitwiseAND(1) == 0)))
-    records = _joined_lines(lines.where("not is_record"))
-    records = records.unionByName(lines.where("is_record").select(*records.columns))
-    return records.withColumn("record_text", F.regexp_replace("line", r"\r\z", "")).drop("line")
-
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    measured = with_group_totals(
-        lines.withColumn("span", F.shiftright("toggled", 1)),
-        ["file_start", "span"],
-        spread_by=["line_no"],
-        first_no=(F.min, F.col("line_no")),
-        n_bytes=(F.sum, F.octet_length("line") + 1),
-        n_toggles=(F.sum, F.col("toggles")),
+    placed = lookup_join(
+        scanned, materialize(shifts), ["uri", "split"], spread_by=["id"], max_broadcast_bytes=_BROADCAST_BYTES
     )
-    return (
-        measured.withColumn("is_closed", (F.col("n_toggles") == 2) & (F.col("n_bytes") <= MAX_RECORD_BYTES))
-        .where("is_closed or line_no = first_no")
-        .groupBy("uri", "file_start", "first_no", "is_closed")
-        .agg(F.when(F.col("is_closed"), F.array_join(collect_in_order("line", by="line_no"), "\n")).alias("line"))
-        .select("uri", F.col("first_no").alias("line_no"), "file_start", "line")
+    return placed.withColumn("line_no", F.col("id") + F.col("shift"))
+
+
+def _multi_line_spans(lines: DataFrame) -> DataFrame:
+    """`(file_start, line_no, first_no, is_sound)` for each line of a record that does not end on its first one."""
+    toggling = lines.where("odd_quote_is_stray is not null").drop("line")
+    counted = with_preceding_total(toggling, "n_before", weight=F.lit(1), group=["file_start"], position="line_no")
+    is_closed = F.count("*") == 2
+    spans = counted.groupBy("file_start", "n_lines", F.shiftright("n_before", 1)).agg(
+        F.min("line_no").alias("first_no"),
+        F.when(is_closed, F.max("line_no")).otherwise(F.col("n_lines") - 1).alias("last_no"),
+        (is_closed & ~F.min_by("odd_quote_is_stray", "line_no")).alias("is_sound"),
     )
+    # An unclosed quote may span billions of lines, so they are listed in two steps.
+    steps = spans.withColumn("step", F.explode(F.sequence("first_no", "last_no", F.lit(_LINES_PER_STEP))))
+    line_no = F.explode(F.sequence("step", F.least(F.col("step") + _LINES_PER_STEP - 1, "last_no")))
+    return materialize(steps.select("file_start", line_no.alias("line_no"), "first_no", "is_sound"))

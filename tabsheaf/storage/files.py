@@ -21,18 +21,9 @@ class Location:
         self._path = self._fs.makeQualified(raw)
         self.path: str = self._path.toString()
 
-    @property
-    def uri(self) -> str:
-        """The location as Spark reports it in `_metadata.file_path`."""
-        return getattr(self._spark._jvm, _HADOOP_PATH)(self.path).toUri().toString()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def file_names(self) -> list[str]:
-        """The names of the files directly inside this folder."""
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path) if entry.isFile())
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

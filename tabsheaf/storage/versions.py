@@ -140,7 +140,11 @@ class Transaction:
         before = self._files_of(table)
         touched = self.take_files(table, keys)
         if self._files_of(table) != before:
-            self.append(table, lookup_join(touched, keys, keys.columns, "left_anti", spread_by=table.key))
+            self.put_back(table, lookup_join(touched, keys, keys.columns, "left_anti", spread_by=table.key))
+
+    def put_back(self, table: Table, rows: DataFrame) -> None:
+        """Append what stays of `take_files`, clustered, so that the next change finds its rows in few files."""
+        self.append(table, rows.orderBy(*table.clustered_by) if table.clustered_by else rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add rows, replacing those with the same key."""

@@ -12,24 +12,23 @@ from pyspark.sql import functions as F
 
 from tabsheaf.dataset import Dataset, UnknownDataset
 from tabsheaf.functions import names
-from tabsheaf.functions.sql import SQL_FUNCTIONS, register_functions
-from tabsheaf.model import CATALOG, CHUNKS, DEFAULT_LAYOUT, NAMESPACES
+from tabsheaf.functions.json_text import array_length, parse_stored
+from tabsheaf.functions.sql import mentioned_functions, register_functions
+from tabsheaf.model import CATALOG, CHUNK_BYTES, DEFAULT_LAYOUT, NAMESPACES, STORED_CHUNKS
 from tabsheaf.operators import summary
 from tabsheaf.operators.catalog import field_documents, list_fields
+from tabsheaf.operators.rows import untyped_view, with_chunk_extras
 from tabsheaf.operators.views import typed_view
 from tabsheaf.plans.numbering import with_increasing_id, with_position
 from tabsheaf.plans.together import run_together
 from tabsheaf.storage.files import Location
 from tabsheaf.storage.versions import Transaction, Version, VersionedTables
 
-# A variant holds 128 MiB at most, and may be larger than its JSON text.
-MAX_CHUNK_BYTES = 32 << 20
-
-_TABLES = (NAMESPACES, CATALOG, CHUNKS)
+_TABLES = (NAMESPACES, CATALOG, STORED_CHUNKS)
 _CATALOG_VIEWS = {
     NAMESPACES.name: lambda store: store.namespaces,
     CATALOG.name: lambda store: store.catalog,
-    CHUNKS.name: lambda store: store.chunks,
+    STORED_CHUNKS.name: lambda store: store.chunks,
     "catalog_summary": lambda store: store.summary(),
     "catalog_fields": lambda store: list_fields(store.catalog),
     "catalog_fields_json": lambda store: field_documents(store.catalog),
@@ -46,6 +45,7 @@ class Store:
         self.tables = VersionedTables(spark, folder, fixed_version)
         self._is_read_only = fixed_version is not None
         self._urn_of_view: dict[str, str] = {}
+        self._raw_views: set[str] = set()
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> Store:
@@ -54,7 +54,7 @@ class Store:
         Such a store cannot be changed, but its `copy_to` can.
         """
         has_namespaces = Location(spark, f"{folder}/{NAMESPACES.name}.parquet").exists()
-        tables = _TABLES if has_namespaces else (CATALOG, CHUNKS)
+        tables = _TABLES if has_namespaces else (CATALOG, STORED_CHUNKS)
         return cls(spark, folder, Version(files={table.name: [f"{table.name}.parquet"] for table in tables}))
 
     def copy_to(self, folder: str) -> Store:
@@ -77,7 +77,7 @@ class Store:
 
     @property
     def chunks(self) -> DataFrame:
-        return self.tables.read(CHUNKS)
+        return self.tables.read(STORED_CHUNKS)
 
     def summary(self) -> DataFrame:
         return summary.summarize(self.catalog, self.chunks)
@@ -113,16 +113,26 @@ class Store:
         self._create_views(self.datasets(*urns))
 
     def sql(self, statement: str, **parameters: Any) -> DataFrame:
-        """Run SQL that may use typed views, the catalog views and the library's SQL functions.
+        """Run SQL that may use typed views, raw rows, the catalog views and the library's SQL functions.
 
+        A dataset's typed view is `vw_<namespace>_<name>` and its `untyped_view` is `raw_<namespace>_<name>`.
         Only what the statement mentions is set up, so the size of the catalog does not matter.
         """
         words = set(re.findall(r"\w+", statement.lower()))
-        register_functions(self.spark, words & SQL_FUNCTIONS.keys())
+        register_functions(self.spark, mentioned_functions(statement))
         for name in words & _CATALOG_VIEWS.keys():
             _CATALOG_VIEWS[name](self).createOrReplaceTempView(name)
-        if view_names := [word for word in words if word.startswith(names.VIEW_PREFIX)]:
-            self._create_views(self._fetch(names.view_name(F.col("urn")).isin(view_names)))
+        typed = {word for word in words if word.startswith(names.VIEW_PREFIX)}
+        raw_names = (word for word in words if word.startswith(names.RAW_PREFIX))
+        raw = {names.VIEW_PREFIX + name.removeprefix(names.RAW_PREFIX): name for name in raw_names}
+        mentioned = self._fetch(names.view_name(F.col("urn")).isin(*typed, *raw)) if typed or raw else []
+        if len({dataset.view_name for dataset in mentioned}) < len(mentioned):
+            raise ValueError(f"two of {[each.urn for each in mentioned]} would both be the same view; use Store.view")
+        self._create_views([dataset for dataset in mentioned if dataset.view_name in typed])
+        for view_name, name in raw.items():
+            if dataset := next((each for each in mentioned if each.view_name == view_name), None):
+                untyped_view(self.chunks, dataset).createOrReplaceTempView(f"`{name}`")
+                self._raw_views.add(name)
         return self.spark.sql(statement, args=parameters or None)
 
     @contextmanager
@@ -146,8 +156,9 @@ class Store:
 
     def _refresh_views(self) -> None:
         stale, self._urn_of_view = self._urn_of_view, {}
-        for name in stale:
+        for name in [*stale, *self._raw_views]:
             self.spark.catalog.dropTempView(name)
+        self._raw_views.clear()
         if stale:
             self._create_views(self._fetch(F.col("urn").isin(*stale.values())))
 
@@ -189,24 +200,32 @@ class Change:
         The sort also clusters the files by dataset, which lets a view skip the files of other
         datasets, and spreads a large dataset over as many files as it needs.
         """
-        last_id = self.tables.notes.get("last_chunk_id") or _greatest(self.tables.read(CHUNKS), "chunk_id")
-        too_large = F.raise_error(F.format_string("a chunk of dataset %d is too large to be read back", "dataset_id"))
-        numbered = with_increasing_id(chunks, "chunk_id", ["dataset_id", *order], after=last_id).withColumns(
-            {
-                "is_distrib": F.lit(True),
-                "j": F.when(F.octet_length("j") > MAX_CHUNK_BYTES, too_large).otherwise(F.col("j")),
-            }
+        self.add_numbered_chunks(self.with_chunk_ids(chunks.orderBy("dataset_id", *order)))
+
+    def with_chunk_ids(self, sorted_chunks: DataFrame) -> DataFrame:
+        """Give chunks that are in order already the next free `chunk_id`s, without a shuffle."""
+        notes = self.tables.notes
+        notes["last_chunk_id"] = notes.get("last_chunk_id") or _greatest(self.tables.read(STORED_CHUNKS), "chunk_id")
+        return with_increasing_id(sorted_chunks, "chunk_id", order=(), after=notes["last_chunk_id"])
+
+    def add_numbered_chunks(self, chunks: DataFrame) -> None:
+        """Store some or all of the chunks of the last `with_chunk_ids`."""
+        j = F.col("j")
+        # Parsing an outsize chunk fails now, rather than in every reader, if no variant can hold it.
+        readable = F.when((F.octet_length(j) <= CHUNK_BYTES) | parse_stored(j).isNotNull(), j).otherwise("null")
+        stored = with_chunk_extras(chunks).withColumns(
+            {"is_distrib": F.lit(True), "j": readable, "n_elements": array_length(j)}
         )
-        written = self.tables.append(CHUNKS, numbered)
-        self.tables.notes["last_chunk_id"] = max(last_id, _greatest(written, "chunk_id"))
+        written = self.tables.append(STORED_CHUNKS, stored)
+        self.tables.notes["last_chunk_id"] = max(self.tables.notes["last_chunk_id"], _greatest(written, "chunk_id"))
 
     def empty_datasets(self, datasets: DataFrame) -> None:
-        self.tables.delete(CHUNKS, datasets.select("dataset_id"))
+        self.tables.delete(STORED_CHUNKS, datasets.select("dataset_id"))
 
     def drop_datasets(self, datasets: DataFrame) -> None:
         self.tables.notes["last_dataset_id"] = self.last_dataset_id()
         ids = datasets.select("dataset_id")
-        self.together(lambda: self.tables.delete(CHUNKS, ids), lambda: self.tables.delete(CATALOG, ids))
+        self.together(lambda: self.tables.delete(STORED_CHUNKS, ids), lambda: self.tables.delete(CATALOG, ids))
 
 
 def with_catalog_defaults(entries: DataFrame) -> DataFrame:

@@ -54,8 +54,9 @@ def load_records(records: DataFrame, store: Store) -> DataStreamWriter:
         rejected_text = F.when(F.isnotnull("fault"), F.col("record_text")).alias("record_text")
         encoded = encode_records(data_records(batch, feeds))
         judged = materialize(encoded.select("dataset_id", "record_no", "row_json", "fault", "bad_pos", rejected_text))
+        chunks = pack_records(judged.where("fault is null"), "dataset_id", encode=lambda sound: sound)
         change.together(
-            lambda: change.add_chunks(pack_records(judged.where("fault is null"), "dataset_id"), ["block"]),
+            lambda: change.add_numbered_chunks(change.with_chunk_ids(chunks)),
             lambda: change.tables.append(QUARANTINE, judged.where("fault is not null").hint("rebalance")),
         )
 

@@ -166,6 +166,7 @@ def write_tables(folder):
         "csv_records": ("file_id:bigint record_no:bigint record_text", records),
         "catalog_requests": ("request_id:bigint sent_at:time ns_name dataset_name layout info", _catalog_requests()),
         "merge_requests": ("merge_id:bigint verb source_urns:texts target_name", _merge_requests()),
+        "rename_requests": ("rename_id:bigint kind old_name new_name", _rename_requests()),
         "bags": ("bag_id:bigint bag_group:bigint seen_at:time bag_a bag_b", _bags()),
         "assert_runs": ("run_id:bigint dataset_id:bigint ran_at:time assert_list", _assert_runs()),
         "customer": (
@@ -569,6 +570,14 @@ def _merge_requests():
     return [(at**4, *request) for at, request in enumerate(requests)]
 
 
+def _rename_requests():
+    datasets = [("p1", "P2"), ("p2", "p1"), ("p1", "()"), ("p1", " First  Pairs"), ("p1", "again"), (None, "x")]
+    datasets += [("p2", "first pairs"), ("p2", "second try"), ("p3", None), ("lost", "x"), ("geo:city_codes", "Towns")]
+    namespaces = [("geo", "Places"), ("geo", "ref"), ("geo", "places"), ("ref", "places"), ("", "x"), ("unused", "y")]
+    requests = [("dataset", *each) for each in datasets] + [("namespace", *each) for each in namespaces]
+    return [(number, *request) for number, request in enumerate([*requests, ("other", "p4", "x")])]
+
+
 def _bags():
     pairs = [(a, b) for a in BAG_TEXTS for b in BAG_TEXTS]
     rows = [(at, at // 21, [EARLY, LATE, None][at % 3], *pair) for at, pair in enumerate(pairs)]
@@ -581,17 +590,19 @@ def _bags():
     return rows + rows[::7]
 
 
+ASSERTION_LIST = (
+    '[{"code":1.10,"status":"error","message":"100%s.","data":{"code":2.50,"a":[null]}},'
+    '{"code":2,"status":"Success"},{"status":null,"pgroup":""},'
+    '{"code":null,"status":"","message":null,"data":null},null,{"code":1e2,"status":"x","data":"null"}]'
+)
+
+
 def _assert_runs():
-    items = (
-        '[{"code":1.10,"status":"error","message":"100%s.","data":{"code":2.50,"a":[null]}},'
-        '{"code":2,"status":"Success"},{"status":null,"pgroup":""},'
-        '{"code":null,"status":"","message":null,"data":null},null,{"code":1e2,"status":"x","data":"null"}]'
-    )
     return [
-        (1, 1, LATE, items),
+        (1, 1, LATE, ASSERTION_LIST),
         (2, 1, EARLY, "[]"),
         (3, 1, None, "[]"),
-        (4, 2, None, items),
+        (4, 2, None, ASSERTION_LIST),
         (5, 2, None, None),
         (6, 3, LATE, "[{"),
     ]

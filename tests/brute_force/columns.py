@@ -43,9 +43,10 @@ def safe_percent(tables):
 
 
 def round_measures(tables):
-    return _per_payment(
-        tables, lambda row: [row.rate and float(half_away(Fraction(repr(row.rate)), digits)) for digits in (0, 2)]
-    )
+    def rounded(rate, digits):
+        return None if rate is None else float(half_away(Fraction(repr(rate)), digits))
+
+    return _per_payment(tables, lambda row: [rounded(row.rate, digits) for digits in (0, 2)])
 
 
 def hash_id(tables):

@@ -1,5 +1,5 @@
 from tests.brute_force import catalog, views
-from tests.brute_force.values import compact, grouped, known, total
+from tests.brute_force.values import column_names, compact, grouped, known, term, total
 
 
 def export_csv(tables):
@@ -25,3 +25,21 @@ def export_catalog(tables):
     return [
         (summary["id"], sort_no, compact(summary)) for sort_no, summary in enumerate(catalog.summary_objects(tables), 1)
     ]
+
+
+def export_diagram(tables):
+    for box_no, each in enumerate(sorted(tables.datasets, key=lambda each: each.dataset_id), 1):
+        entries = [
+            "-" * (at in (each.key_positions or [])) + f"{column}:{field_type}"
+            for at, (name, column, field_type) in enumerate(zip(each.names, column_names(each.names), each.types), 1)
+            if None not in (name, field_type)
+        ]
+        yield box_no, f"[{each.dataset_name}|{';'.join(entries)}]".replace("\n", " ").replace("\r", " ")
+
+
+def export_packages(tables):
+    for each in tables.datasets:
+        if each.fields and each.layout in ("tab-aoa", "tab-aoo", "tab-1apr", "tab-1opr"):
+            urn = ":".join(filter(None, [each.ns_name.lower(), term(each.dataset_name)]))
+            yield urn, 0, each.names, each.types, each.key_names
+            yield from ((urn, row.row_no, row.texts, None, None) for row in each.rows)

@@ -110,3 +110,11 @@ def catalog_derive(tables):
         if status == "registered":
             taken.add(each.urn)
         yield each.request_id, each.uname, each.urn, each.descriptor.names, each.descriptor.types, status
+
+
+def dataset_refill(tables):
+    for urn in ("geo:city_codes", "geo:city_updates"):
+        yield from (("city backup", *row.values, urn) for row in tables[urn].view)
+    yield from (("geo:city_archive", *row.values, None) for row in tables["geo:city_archive"].view)
+    for row in tables["geo:city_codes"].view:
+        yield "geo:city_codes" if row.extinction is None else "geo:city_archive", *row.values, None

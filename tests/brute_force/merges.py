@@ -1,6 +1,7 @@
 from collections import Counter
 
-from tests.brute_force.values import term
+from tests.brute_force.values import compact, grouped, term
+from tests.brute_force.views import key_cells
 
 
 def _requests(tables, verb):
@@ -75,9 +76,55 @@ def namespace_rename(tables):
         yield each.dataset_id, urn, "places" if each.ns_name == "geo" else each.ns_name, *links
 
 
+def catalog_rename(tables):
+    def urn_of(namespace, name):
+        return f"{namespace}:{term(name)}" if namespace else term(name)
+
+    spaces, new_names, new_spaces, claimed = {row.ns_name for row in tables.dataset_ns}, {}, {}, set(tables.by_urn)
+    for request in sorted(tables.rename_requests, key=lambda request: request.rename_id):
+        old, new = request.old_name, request.new_name
+        if request.kind == "dataset" and old in tables.by_urn.keys() - new_names.keys() and term(new):
+            if (urn := urn_of(tables[old].ns_name, new)) not in tables.by_urn:
+                new_names[old] = None if urn in claimed else new
+                claimed.add(urn)
+        if request.kind == "namespace" and old in spaces - {"", *new_spaces} and new and new == term(new) not in spaces:
+            new_spaces[old] = None if new in new_spaces.values() else new
+
+    named = {
+        each.urn: (new_spaces.get(each.ns_name) or each.ns_name, new_names.get(each.urn) or each.dataset_name)
+        for each in tables.datasets
+    }
+    changed = [each.urn for each in tables.datasets if new_spaces.get(each.ns_name) or new_names.get(each.urn)]
+    new_urns = {urn: urn_of(*named[urn]) for urn in changed}
+    for each in tables.datasets:
+        urn, *links = (new_urns.get(old, old) for old in (each.urn, each.sametypes_as, each.projection_of))
+        yield each.dataset_id, urn, *named[each.urn], *links
+
+
 def store_compact(tables):
     for each in tables.datasets:
         n_needed = -(-len(each.rows) // 1000)
         is_packed = each.layout in ("tab-aoa", "tab-aoo") and all(chunk.j.startswith("[") for chunk in each.chunks)
         if is_packed and len(each.chunks) > 2 * n_needed:
             yield each.dataset_id, each.urn, len(each.chunks), n_needed, len(each.rows)
+
+
+def layout_convert(tables):
+    for each in tables.datasets:
+        if new_layout := {"tab-aoo": "tab-aoa", "tab-1opr": "tab-1apr"}.get(each.layout):
+            objects = [row for row in each.rows if isinstance(row.value, dict)]
+            converts = each.fields and all(row.value.keys() <= set(each.names) for row in objects)
+            for row in each.rows:
+                value = each.cells(row.value) if converts and isinstance(row.value, dict) else row.value
+                yield each.dataset_id, row.row_no, new_layout if converts else each.layout, compact(value)
+
+
+def object_merge_by_key(tables):
+    for each in filter(lambda each: each.key_positions, tables.datasets):
+        for key, rows in grouped(each.rows, lambda row: tuple(key_cells(each, row))).items():
+            if None not in key:
+                merged = {}
+                for row in rows:
+                    merged.update(row.value if isinstance(row.value, dict) else zip(each.names, row.value))
+                merged.pop(None, None)
+                yield each.dataset_id, rows[0].row_no, len(rows), compact(merged)

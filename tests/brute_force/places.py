@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 from tests.brute_force.values import grouped, term
 
 
-def _ranges(text):
+def ranges_in(text):
     bare = (text or "").replace("-", "")
     if not re.fullmatch(r"\[[0-9]+ [0-9]+\]( \[[0-9]+ [0-9]+\])*", bare):
         return []
@@ -19,7 +19,7 @@ def _city_ranges(tables):
     return [
         (row, at, *each)
         for row in tables["geo:city_codes"].view
-        for at, each in enumerate(_ranges(row.postalcode_ranges), 1)
+        for at, each in enumerate(ranges_in(row.postalcode_ranges), 1)
     ]
 
 

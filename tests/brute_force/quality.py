@@ -1,5 +1,8 @@
+import operator
 from collections import Counter
 from decimal import Decimal
+from functools import reduce
+from itertools import combinations
 
 from tests.brute_force.values import as_list, compact, fits, grouped, known, member, nulls_first, parse, typed
 from tests.brute_force.views import key_cells
@@ -193,3 +196,33 @@ def join_key_discovery(tables):
         for parent, keys in parents if len(values) >= 5 else []:
             if parent is not child and 10 * len(values & keys) >= 9 * len(values):
                 yield child.dataset_id, at, parent.dataset_id, len(values), len(values & keys)
+
+
+def primary_key_discovery(tables):
+    for each in tables.datasets:
+        contents = {tuple(row.texts) for row in each.rows if known(row.texts)}
+
+        def identifies(*positions):
+            values = {tuple(content[at - 1] for at in positions) for content in contents}
+            return len(values) == len(contents) > 1 and not any(None in value for value in values)
+
+        positions = range(1, len(each.fields) + 1)
+        singles = [at for at in positions if identifies(at)]
+        pairs = combinations([at for at in positions if at not in singles], 2)
+        for key in [*zip(singles), *(pair for pair in pairs if identifies(*pair))]:
+            yield each.dataset_id, key[0], key[-1], len(contents), set(key) == set(each.key_positions or [])
+
+
+def sql_assert_history(tables):
+    def failures(run):
+        return list(filter(_is_failure, as_list(parse(run.assert_list))))
+
+    def bag(run):
+        return Counter(_or(item.get("pgroup"), "main") for item in failures(run))
+
+    listed = [run for run in tables.assert_runs if isinstance(parse(run.assert_list), list)]
+    for dataset_id, runs in grouped(listed, lambda run: run.dataset_id).items():
+        bags, latest = list(map(bag, runs)), max(runs, key=lambda run: (nulls_first(run.ran_at), run.run_id))
+        folds = [compact(dict(reduce(fold, bags))) for fold in (operator.and_, operator.or_, operator.add)]
+        at_best = all(bag(latest) <= each for each in bags)
+        yield dataset_id, len(runs), *folds, latest.run_id, at_best, _report(failures(latest))

@@ -1,6 +1,8 @@
 from bisect import bisect_left
+from fractions import Fraction
 
-from tests.brute_force.values import compact, grouped, nulls_last, term, total
+from tests.brute_force import columns, places
+from tests.brute_force.values import base_name, compact, grouped, nulls_last, term, total
 
 
 def typed_view(tables):
@@ -118,3 +120,18 @@ def canonic_union(tables):
         for each in tables.datasets if head.is_canonic and head.fields else []:
             if each is head or (each.sametypes_as == head.urn and each.types == head.types):
                 yield from ((head.urn, *row.place, each.urn, row.texts) for row in each.rows)
+
+
+def sql_state_report(tables):
+    budgets, counts, cities = (
+        grouped(tables[urn].view, lambda row: row.state)
+        for urn in ("fiscal:budget", "census:age_counts", "geo:city_codes")
+    )
+    totals = {row[:2]: row[2] for row in [*columns.slice_sum_float(tables), *columns.slice_sum_int(tables)]}
+    for state in {*budgets, *counts, *cities} - {None}:
+        budget, people = (total(totals[row.place] for row in rows.get(state, [])) for rows in (budgets, counts))
+        lists = [places.ranges_in(row.postalcode_ranges) for row in cities.get(state, [])]
+        share, bounds = Fraction(100 * sum(map(bool, lists)), len(lists) or 1), sum(sum(lists, []), ())
+        covered = float(columns.half_away(share, 2)), int(columns.half_away(share, 0))
+        span = f"[{min(bounds)} {max(bounds) - 1}]" if bounds else None
+        yield state, budget, people, *covered, span, base_name(state), columns.bucket(state, 3, 3)

@@ -1,8 +1,12 @@
 """Comparing results as bags of rows."""
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+_RESULT_TYPES = dict(line.split(": ") for line in Path(__file__).with_name("result_types.txt").read_text().splitlines())
 
 
 def _comparable(value):
@@ -10,11 +14,11 @@ def _comparable(value):
         return tuple(map(_comparable, value))
     if isinstance(value, dict):
         return tuple(sorted(map(_comparable, value.items())))
-    return f"{value + 0.0:.12g}" if isinstance(value, float) else value
+    return f"{value:.12g}" if isinstance(value, float) else value
 
 
 def assert_same_rows(actual, expected):
-    """Row order is ignored, and floats are compared to twelve digits."""
+    """Row order is ignored, and floats are compared to twelve digits and by their sign, that of zero too."""
     ours, theirs = (
         Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
         for rows in (actual, expected)
@@ -23,3 +27,8 @@ def assert_same_rows(actual, expected):
     assert not (unexpected or missing), (
         f"{len(unexpected)} unexpected: {unexpected[:3]}\n{len(missing)} missing: {missing[:3]}"
     )
+
+
+def assert_result_types(query, result):
+    """A query's columns, with their order and types, are part of its interface."""
+    assert result.schema.simpleString() == StructType.fromDDL(_RESULT_TYPES[query]).simpleString()

@@ -1,9 +1,10 @@
+import csv
 import json
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tabsheaf.jobs import export
+from tabsheaf.jobs import export, publish
 from tabsheaf.operators.assertions import expand_lists, report_text
 from tabsheaf.operators.rows import pack_rows
 from tests.awkward import CELL_TEXTS, FIELD_NAMES
@@ -76,3 +77,23 @@ def test_reports_take_a_template_and_can_show_successes(spark):
     texts = runs.select(report_text(runs.assert_list), report_text(runs.assert_list, True, "%3$s %1$s", "; "))
     assert_same_rows(texts, [("* 1.1 of main: ERROR - empty.", "SUCCESS 1; ERROR 1.1")])
     assert [expand_lists(runs, show_all).count() for show_all in (False, True)] == [1, 2]
+
+
+def test_a_diagram_keeps_its_order_and_gaps_across_files(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "LINES_PER_FILE", 2)
+    export.export_diagram(store, str(tmp_path / "diagram"), ["loop0", "p1", "long"])
+    lines = [line for file in files_in(tmp_path / "diagram") for line in file]
+    assert [line.partition("|")[0] for line in lines] == ["[long", "", "[p1", "", "[loop0"] and lines[-1] == "[loop0|]"
+
+
+def test_published_packages_can_be_read_without_the_library(spark, store, tmp_path):
+    folder = tmp_path / "published"
+    left_out = publish.export_packages(store, str(folder), rows_per_file=1500)
+    assert ("loop0", "no_fields") in left_out.collect()
+    packages = [json.loads(file.read_text()) for file in (folder / "packages").glob("part-*")]
+    [resource] = [each for package in packages for each in package["resources"] if each["name"] == "long"]
+    files = [list(csv.reader((folder / path).read_text().splitlines())) for path in resource["path"]]
+    rows = [[str(n)] for size in (999, 1, 2500, 501) for n in range(size)]
+    assert [file[0] for file in files] == [["n"]] * 3 and [row for file in files for row in file[1:]] == rows
+    read_back = publish.read_packages(spark, str(folder)).where("urn = 'long'").select("row_no", "cells")
+    assert_same_rows(read_back, enumerate([["n"], *rows]))

@@ -1,16 +1,21 @@
 import math
 import random
+import re
 import struct
 from decimal import Decimal
+from fractions import Fraction
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabsheaf.functions import bags, cells, hashing, numbers, ranges, text
+from tabsheaf.functions import bags, cells, hashing, names, numbers, ranges, text
+from tabsheaf.functions.assertion_lists import items_of
 from tabsheaf.functions.csv_cells import split_cells
 from tabsheaf.functions.field_types import as_array, as_number
-from tabsheaf.functions.json_text import element_texts
+from tabsheaf.functions.json_text import element_texts, read_exact
 from tabsheaf.functions.sql import SQL_FUNCTIONS, register_functions
+from tabsheaf.operators.assertions import expand_lists, report_text
 from tests import awkward
 from tests.brute_force import catalog, columns, values
 
@@ -84,6 +89,8 @@ def test_extreme_exponents_are_judged_at_once(spark):
         (None, "5", 0),
         ("-1", "800", -0.13),
         ("0.000049999999999999", "1", 0),
+        ("10049999999999.9999", "1e15", 1.0),
+        ("1004999999999999999.999999999999999999", "-99999999999999999999.999999999999999999", -1.0),
     ],
 )
 def test_percent_rounds_the_exact_quotient(spark, part, whole, expected):
@@ -91,6 +98,22 @@ def test_percent_rounds_the_exact_quotient(spark, part, whole, expected):
     assert value_of(spark, numbers.percent(*operands, digits=2)) == expected
 
 
+def test_percentages_are_exact_over_the_whole_decimal_range(spark):
+    rng, rows = random.Random(4), []
+    for _ in range(300):
+        whole = rng.choice([1, -1]) * rng.randrange(1, 10 ** rng.randint(1, 33)) * 20_000
+        near_half = whole // 20_000 * rng.choice([1, 100]) * (2 * rng.randrange(-200, 200) + 1) + rng.randint(-1, 1)
+        rows.append((near_half, whole))
+    decimals = [[Decimal(f"{n}e-18") for n in row] for row in rows]
+    table, a, b = spark.createDataFrame(decimals, "a decimal(38,18), b decimal(38,18)"), F.col("a"), F.col("b")
+    register_functions(spark, ["safe_percent", "safe_percent_int"])
+    rounded = [[columns.half_away(Fraction(100 * a, b), digits) for digits in (2, 0)] for a, b in rows]
+    expected = [(float(two), int(none)) for two, none in rounded]
+    assert table.select(numbers.percent(a, b, 2), numbers.percent_int(a, b)).collect() == expected
+    assert table.selectExpr("safe_percent(a, b, 2)", "safe_percent_int(a, b)").collect() == expected
+    assert spark.sql("select safe_percent(1, 3, 2)").first()[0] == 33.33
+
+
 def test_unknown_rounding_mode_gives_nan(spark):
     assert math.isnan(value_of(spark, numbers.round_decimal(F.lit(1.5), mode="hex")))
 
@@ -134,8 +157,11 @@ def test_slice_sum_bounds(spark):
 
 def test_sql_functions_agree_with_the_column_functions(spark):
     register_functions(spark)
-    phrases = [*awkward.PHRASES, *awkward.CELL_TEXTS["array"], *awkward.BAG_TEXTS, *map(str, range(200))]
-    pairs = [(a, b) for a in awkward.BAG_TEXTS for b in awkward.BAG_TEXTS]
+    phrases = [*awkward.PHRASES, *awkward.CELL_TEXTS["array"], *awkward.BAG_TEXTS, *awkward.FIELD_NAMES]
+    phrases += ['[1,null,"2.5",4]', "[9223372036854775807,1]", '[1,"x",3]', "[1,1e20]", f"[{'7' * 40}]", "[1]} junk"]
+    phrases += ["[01-0 02-0] [5 5]", "[3 2]", "[1 2147483647]", "[1 99999999999]", awkward.ASSERTION_LIST]
+    phrases += map(str, range(200))
+    pairs = cycle((a, b) for a in awkward.BAG_TEXTS for b in awkward.BAG_TEXTS)
     rows = [
         (phrase, *pair, [0, 3, None][at % 3], [0, -7, None, 2][at % 4])
         for at, (phrase, pair) in enumerate(zip(phrases, pairs))
@@ -143,12 +169,34 @@ def test_sql_functions_agree_with_the_column_functions(spark):
     table = spark.createDataFrame(rows, "t string, p string, q string, x int, y int")
     table = table.withColumns({name: bags.parse_bag(F.col(name)) for name in "pq"})
     t, p, q, x, y = map(F.col, table.columns)
+
+    def formatted(half_open):
+        texts = F.transform(ranges.parse_ranges(t), lambda each: ranges.format_range(each.lo, each.hi, half_open))
+        return F.array_join(texts, " ")
+
     calls = {
         "normalize_term(t)": text.normalize_term(t),
         "normalize_term(t, '$', 9, '$$')": text.normalize_term(t, "$", 9, "$$"),
         "preview(t, 5)": text.preview(t, 5),
         "safe_percent(x, y)": numbers.percent(x, y),
-        "safe_percent(x, y, false)": numbers.percent(x, y, null_as_zero=False),
+        "safe_percent(x, y, 1, false)": numbers.percent(x, y, 1, null_as_zero=False),
+        "safe_percent_int(x, y)": numbers.percent_int(x, y),
+        "slice_sum_float(t, 1, 2)": cells.slice_sum_float(read_exact(t), 1, 2),
+        "slice_sum_int(t)": cells.slice_sum_int(read_exact(t)),
+        "parse_ranges(t)": ranges.parse_ranges(t),
+        "format_ranges(parse_ranges(t))": formatted(half_open=False),
+        "format_ranges(parse_ranges(t), true)": formatted(half_open=True),
+        "column_name(t)": names.base_name(t),
+        "hash_bucket(t, 3, 4)": hashing.hash_bucket(t, 3, 4),
+        "hash_bucket(t, 2, 7)": hashing.hash_bucket(t, 2, 7),
+        "assert_report(t)": report_text(t),
+        "assert_report(t, true, '%3$s %1$s', ';')": report_text(t, True, "%3$s %1$s", ";"),
+        "assert_items(t, true).code": items_of(t)["code"],
+        "bag_intersect_all(array(p, q))": F.coalesce(bags.intersect(p, q), bags.empty_bag()),
+        "bag_union_all(array(p, q))": bags.union(p, q),
+        "bag_sum_all(array(p, q, q))": bags.add(bags.add(p, q), q),
+        "bag_is_sub_all(p, array(q, q))": bags.is_sub_bag(p, F.coalesce(q, bags.empty_bag())),
+        "bag_json(bag_of(array('b', null, 'a', 'b')))": F.lit('{"a":1,"b":2}'),
         "hash_id(t)": hashing.hash_id(t),
         "hash_bucket(t, 3)": hashing.hash_bucket(t, 3),
         "json_texts(t)": as_array(t),
@@ -161,6 +209,14 @@ def test_sql_functions_agree_with_the_column_functions(spark):
         "bag_add(p, q)": bags.add(p, q),
         "bag_is_sub(p, q)": bags.is_sub_bag(p, q),
     }
-    assert {call.partition("(")[0] for call in calls} == SQL_FUNCTIONS.keys()
+    assert set(re.findall(r"(\w+)\(", " ".join(calls))) - {"array"} == SQL_FUNCTIONS.keys()
     for call, column in calls.items():
         assert [row for row in table.select(F.expr(call), column, "*").collect() if row[0] != row[1]] == [], call
+
+
+def test_sql_expands_assertion_lists_like_the_operator(spark, awkward_dir):
+    register_functions(spark, ["assert_items"])
+    runs = spark.read.parquet(f"{awkward_dir}/assert_runs.parquet")
+    expected = expand_lists(runs, show_all=True)
+    items = runs.selectExpr("*", "assert_items(assert_list, true) as items").selectExpr("*", "inline(items)")
+    assert items.select(*expected.columns).collect() == expected.collect() != []

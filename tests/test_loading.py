@@ -2,15 +2,25 @@
 
 import json
 import math
+import re
 from datetime import date
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from tabsheaf import Store
 from tabsheaf.cli import main
-from tabsheaf.jobs.load import BadRecord, load_csv, load_query, register_dataset, reload_datasets, scan_csv
+from tabsheaf.jobs.load import (
+    BadRecord,
+    fill_dataset,
+    load_csv,
+    load_query,
+    register_dataset,
+    reload_datasets,
+    scan_csv,
+)
 from tabsheaf.jobs.manifest import LoadStopped, load_packages, load_undescribed
 from tabsheaf.operators.rows import rows_after_header
 from tabsheaf.sources.inbox import FileInbox, TableInbox
@@ -51,7 +61,12 @@ def test_load_replaces_or_appends_and_creates_the_view(spark, empty_store, tmp_p
 
 @pytest.mark.parametrize(
     ("bad_part", "message"),
-    [("x,b\n1", "line 4 .* misfit in cell 1"), ("2,b,", "line 4 .* number of cells"), ('2,"open\n3,c', "line 4 ")],
+    [
+        ("x,b\n1", "line 4 .* misfit in cell 1"),
+        ("2,b,", "line 4 .* number of cells"),
+        ('2,"open\n3,c', "line 4 .* unclosed quote"),
+        ('2,5" nail\n3,c\n4,6" nail', "line 4 .* stray"),
+    ],
 )
 def test_a_bad_record_is_named_and_changes_nothing(empty_store, tmp_path, bad_part, message):
     urn = register_dataset(empty_store, "towns", TOWNS)
@@ -61,6 +76,42 @@ def test_a_bad_record_is_named_and_changes_nothing(empty_store, tmp_path, bad_pa
     assert empty_store.tables.version == version
 
 
+def test_a_load_writes_its_payload_twice_and_shuffles_it_once(empty_store, tmp_path, monkeypatch):
+    def recording(writer, path):
+        if {"line", "record_text", "row_json", "j"} & set(writer._df.columns):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write_parquet(writer, path)
+
+    plans, write_parquet, urn = [], DataFrameWriter.parquet, register_dataset(empty_store, "towns", TOWNS)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    load_csv(empty_store, urn, write(tmp_path / "towns.csv", "".join(f"{n},town\n" for n in range(3000))))
+    assert [len(re.findall(r"\bExchange ", plan)) for plan in plans] == [0, 1]
+    assert empty_store.view(urn, extras=["row_no"]).where("row_no = town_id").count() == 2999
+
+
+def test_a_file_with_only_a_header_empties_the_dataset(store, tmp_path):
+    load_csv(store, "p1", write(tmp_path / "pairs.csv", "k,v\n"))
+    assert store.view("p1").isEmpty()
+
+
+@pytest.mark.parametrize("urn", ["p1", "p4"])
+def test_a_query_extends_or_replaces_a_dataset_of_any_layout(store, urn):
+    def rows():
+        return [row[1:] for row in sorted(store.view(urn, extras=["row_no"]).collect())]
+
+    before, dataset = rows(), store.dataset(urn)
+    fill_dataset(store, urn, "values (' a ', ' +7'), ('', null)", "append")
+    assert rows() == [*before, (" a ", 7), ("", None)]
+    fill_dataset(store, urn, store.view(urn).toDF("k", "v").where("k = ' a '").selectExpr("k", "v + 1"))
+    assert rows() == [(" a ", 8)] and store.dataset(urn) == dataset
+
+    version = store.tables.version
+    for statement, message in [("values ('a', '1'), ('b', 'x')", "column 2 "), ("values ('a')", "1 columns")]:
+        with pytest.raises(BadRecord, match=message):
+            fill_dataset(store, urn, statement)
+    assert store.tables.version == version
+
+
 def test_rows_too_long_for_one_chunk_are_stored_apart(spark, empty_store):
     long_rows = spark.range(40, numPartitions=1).selectExpr("id", "repeat('x', 1000000) as text")
     view = empty_store.view(load_query(empty_store, "long rows", long_rows), extras=["row_no"])
@@ -105,6 +156,8 @@ def test_a_query_result_keeps_its_values_and_types(spark, empty_store):
     assert view.dtypes == result.dtypes
     assert view.orderBy("id").collect() == result.orderBy("id").collect()
     assert [field.name for field in empty_store.dataset("all types").key] == ["id"]
+    fill_dataset(empty_store, "all types", result, "append")
+    assert_same_rows(empty_store.view("all types"), result.union(result))
 
 
 def test_tasks_that_die_halfway_lose_and_double_no_row(spark, empty_store):
@@ -185,8 +238,10 @@ def manifest_file(tmp_path):
     return write(tmp_path / "manifest.json", json.dumps(sections))
 
 
-def test_a_manifest_of_files_loads_into_the_default_namespace(spark, empty_store, manifest_file):
-    outcomes = load_packages(empty_store, FileInbox.from_manifest_file(spark, manifest_file), default_namespace=True)
+def test_a_manifest_of_files_loads_into_the_default_namespace(spark, empty_store, manifest_file, tmp_path):
+    inbox, diagram = FileInbox.from_manifest_file(spark, manifest_file), str(tmp_path / "diagram")
+    outcomes = load_packages(empty_store, inbox, default_namespace=True, diagram_folder=diagram)
+    assert spark.read.text(diagram).first().value == "[area_1_100_|-town_id:integer;name:string]"
     expected = {"area_1_100_": "loaded", "bad": "bad_data", "lost": "no_file", "empty": "loaded"}
     assert_same_rows(outcomes.select("urn", "status"), expected.items())
     assert_same_rows(empty_store.view("area_1_100_"), [(1, "two\nlines")])
@@ -201,6 +256,7 @@ def test_the_command_line_from_load_to_export(spark, manifest_file, tmp_path, ca
     assert {"no_package", "bad_data", "misc:days"} <= set(run("load", manifest_file).replace("|", " ").split())
     assert "|2024 |" in run("sql", "select year(day) as since from vw_misc_days where n = 1.5")
     assert "the dataset has no rows" in run("validate", "org:empty")
+    assert run("merge", "org:area_1_100_", "org:empty", "--new", "Both") == "both\n"
     run("merge", "org:area_1_100_", "--into", "org:empty")
     run("drop", "org:bad", "org:lost")
     assert "org:bad" not in run("summary")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tabsheaf import Store, UnknownDataset
 from tabsheaf.functions import names
-from tabsheaf.jobs.catalog import drop_datasets, register_datasets, rename_dataset
+from tabsheaf.jobs.catalog import drop_datasets, register_datasets, rename_dataset, rename_namespace
 from tabsheaf.jobs.compact import compact_datasets
 from tabsheaf.jobs.load import register_dataset
 from tabsheaf.model import Table
@@ -108,6 +108,18 @@ def test_a_view_is_one_pruned_scan_without_python_or_shuffle(store, capsys):
     assert "$[6]" not in plan and "Exchange" not in plan and "Python" not in plan
 
 
+def test_rows_are_numbered_without_shuffling_them(store, configure):
+    # Too large to count as small, so that the offsets are measured before they are broadcast.
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    configure("spark.sql.adaptive.enabled", "false")
+    view = store.view("long", extras=["row_no"])
+    steps = [view._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+        assert "Exchange" not in step.nodeName() or "j" not in list(step.schema().names())
+    assert sorted(row.row_no for row in view.collect()) == list(range(1, 4002))
+
+
 def test_sql_sets_up_what_it_mentions(store):
     statement = """
         select urn, preview(field_name, 1), (select count(*) from VW_every_type)
@@ -153,6 +165,12 @@ def test_renaming_keeps_rows_and_links(store):
         rename_dataset(store, "p2", "P3")
 
 
+def test_a_renamed_namespace_keeps_its_id_and_language(store):
+    before = store.namespaces.collect()
+    rename_namespace(store, "geo", "places")
+    assert_same_rows(store.namespaces, [(row[0], "places" if row[1] == "geo" else row[1], *row[2:]) for row in before])
+
+
 def test_compaction_keeps_rows_and_order(store):
     before = store.view("long", extras=["row_no"])
     assert_same_rows(compact_datasets(store, 3000).drop("dataset_id"), [("long", 5), ("geo:city_codes", 4)])
