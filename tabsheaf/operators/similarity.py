@@ -9,6 +9,7 @@ split by the next element that its bags could share.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -20,8 +21,8 @@ from tabsheaf.plans.joins import lookup_join, salted_join
 from tabsheaf.plans.scratch import materialize
 
 CROWDED_BUCKET = 1000
-# A bucket that is still crowded after this many splits holds bags that are alike; it is joined salted.
-MAX_SPLITS = 2
+# Buckets are split while that leaves at most this share of their pairs. Otherwise their bags really are alike.
+_WORTHWHILE_SHRINKING = 0.75
 # The filters allow for rounding; only the final comparison uses the threshold itself.
 _MARGIN = 1e-9
 
@@ -96,11 +97,13 @@ def _bucket_keys(elements: DataFrame, threshold: float, crowded: int) -> DataFra
         )
 
     keys = extended(elements.withColumns({name: F.lit(0) for name in ("key", "matched", "passed")}))
-    settled = []
-    for _ in range(MAX_SPLITS):
-        full = keys.groupBy("key").count().where(F.col("count") > crowded).select("key")
-        if full.isEmpty():
+    settled, n_pairs_before = [], math.inf
+    while True:
+        sizes = keys.groupBy("key").count().where(F.col("count") > crowded)
+        n_pairs = sizes.agg(F.sum(F.pow("count", 2))).first()[0]
+        if not n_pairs or n_pairs > _WORTHWHILE_SHRINKING * n_pairs_before:
             break
+        full, n_pairs_before = materialize(sizes.select("key")), n_pairs
         settled.append(lookup_join(keys, full, ["key"], "left_anti", spread_by=["shape"]))
         to_split = lookup_join(keys, full, ["key"], "left_semi", spread_by=["shape"])
         keys = materialize(extended(to_split.select("shape", "key", "matched", "passed").join(elements, "shape")))
