@@ -12,12 +12,14 @@ from tabsheaf.model import CATALOG, CHUNKS
 from tabsheaf.models.features import is_held_out
 from tabsheaf.models.field_matches import propose_matches
 from tabsheaf.models.field_types import LABELS, propose_types
+from tabsheaf.operators.keys import discover_keys
 from tabsheaf.queries import models, quality
+from tabsheaf.queries.common import REPORTS_SETTING
 from tests.awkward import descriptor
 from tests.brute_force.quality import numbers
 from tests.brute_force.tables import Tables
 from tests.brute_force.values import known, sha1_id
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_result_types, assert_same_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -25,12 +27,14 @@ def tables(request):
     return Tables(request.getfixturevalue(request.param))
 
 
-def by_field(result):
+def by_field(spark, query, tables):
+    result = query(spark, tables.folder)
+    assert_result_types(query.__name__, result)
     return {row[:2]: row for row in result.collect()}
 
 
 def test_distinct_counts_are_close(spark, tables):
-    estimates = by_field(quality.approx_field_distinct(spark, tables.folder))
+    estimates = by_field(spark, quality.approx_field_distinct, tables)
     assert len(estimates) == len(tables.all_fields())
     for dataset, field_pos, _ in tables.all_fields():
         values, row = known(dataset.column(field_pos)), estimates[dataset.dataset_id, field_pos]
@@ -39,7 +43,7 @@ def test_distinct_counts_are_close(spark, tables):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, tables):
-    estimates = by_field(quality.approx_field_quantiles(spark, tables.folder))
+    estimates = by_field(spark, quality.approx_field_quantiles, tables)
     exact = {(each.dataset_id, at): values for each, at, _ in tables.all_fields() if (values := numbers(each, at))}
     assert estimates.keys() == exact.keys()
     for field, values in exact.items():
@@ -50,11 +54,14 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, tables):
             assert bisect_left(values, estimate) + 1 - slack <= share * n <= bisect_right(values, estimate) + slack
 
 
-def test_every_field_with_values_gets_a_type_and_held_out_ones_mostly_their_own(spark, tables):
+def test_every_field_with_values_gets_a_type_and_held_out_ones_mostly_their_own(spark, tables, configure, tmp_path):
     def split(dataset, field_type):
         return "unlabeled" if field_type not in LABELS else "train" if sha1_id(dataset.urn) % 5 else "test"
 
-    proposals = models.field_type_model(spark, tables.folder).collect()
+    configure(REPORTS_SETTING, str(tmp_path))
+    result = models.field_type_model(spark, tables.folder)
+    assert_result_types("field_type_model", result)
+    proposals = result.collect()
     expected = [
         (each.dataset_id, at, kind, split(each, kind))
         for each, at, kind in tables.all_fields()
@@ -64,6 +71,9 @@ def test_every_field_with_values_gets_a_type_and_held_out_ones_mostly_their_own(
     assert {row.predicted_type for row in proposals} <= set(LABELS)
     hits = [row.predicted_type == row.declared_type for row in proposals if row.split == "test"]
     assert len(hits) < 200 or sum(hits) >= 0.95 * len(hits)
+    report = spark.read.parquet(f"{tmp_path}/type-accuracy/*").collect()
+    overall = [(row.n_fields, row.accuracy) for row in report if row.declared_type is None and row.n_fields]
+    assert overall == ([(len(hits), pytest.approx(sum(hits) / len(hits)))] if hits else [])
 
 
 def test_predictions_depend_neither_on_held_out_types_nor_on_partitioning(spark, sample_dir):
@@ -120,6 +130,25 @@ def test_renamed_and_reordered_fields_are_matched_by_their_values(spark):
     assert_same_rows(proposals.select("field_name", "canonic_urn", "canonic_field_name", "proposal"), expected)
 
 
+@pytest.mark.parametrize("n_families", [30, 300])
+def test_recall_holds_among_many_canonic_datasets_of_one_schema(spark, n_families):
+    datasets = []
+    for family in range(n_families):
+        rows = [[f"{family}-{n}", f"{n} of family {family}"] for n in range(20)]
+        datasets += [
+            (f"head {family}", "code,label", rows, {"is_canonic": True}),
+            (f"copy {family}", "code,label", rows[2:], {"sametypes_as": f"head {family}"}),
+        ]
+    [quality_row] = propose_matches(*small_store(spark, datasets)).quality.collect()
+    assert quality_row.n_true_matches > 0 and quality_row.recall > 0.95
+
+
+def test_key_pairs_that_pass_the_trial_are_still_checked_on_all_rows(spark):
+    rows = [[n // 20, n % 20, n % 20 if n else 1] for n in range(400)]
+    keys = discover_keys(*small_store(spark, [("grid", "a,b,c", rows, {})]), trial_rows=10)
+    assert_same_rows(keys, [(0, 1, 2, 400, False)])
+
+
 def test_the_models_answer_without_anything_to_learn_from(spark):
     untyped = [("a", None), ("b", None)]
     tables = small_store(spark, [("head", untyped, [[1, 2]], {"is_canonic": True}), ("part", untyped[1:], [[2]], {})])
