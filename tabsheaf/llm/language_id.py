@@ -43,6 +43,7 @@ _NGRAM_MULTIPLIERS = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
 # Digits, punctuation and white space in ASCII all read as a space.
 _FOLDED = bytes(byte if byte >= 128 or chr(byte).isalpha() else 0x20 for byte in range(256))
 _ROWS_PER_SLICE = 256
+_BYTES_PER_STEP = 1 << 18
 # A text on a machine's margin counts as about 98 percent certain.
 _SHARPNESS = 4.0
 
@@ -151,7 +152,7 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        pieces = text_slices([pa.record_batch({"text": texts})], max_bytes=1 << 18, max_rows=_ROWS_PER_SLICE)
+        pieces = text_slices([pa.record_batch({"text": texts})], max_rows=_ROWS_PER_SLICE)
         return pa.concat_arrays([shared.value.predict(piece["text"]) for piece in pieces])
 
     return F.arrow_udf(predict, "lang string, score double")("text")
@@ -160,11 +161,12 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
 def _features(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of its hashed n-gram counts, scaled to length 1."""
     data, bounds = flat_bytes(padded(pc.utf8_lower(texts), " ", "   "))
-    four_bytes_at = np.ndarray(len(data) - 3, "<u4", data.tobytes().translate(_FOLDED), strides=(1,)).copy()
-    codes = _ngram_codes(four_bytes_at)
-    counts = np.empty((len(texts), _N_FEATURES), np.float32)
+    four_bytes_at = np.ndarray(len(data) - 3, "<u4", data.tobytes().translate(_FOLDED), strides=(1,))
+    counts = np.zeros((len(texts), _N_FEATURES), np.float32)
     for row, (start, end) in enumerate(zip(bounds.tolist(), (bounds[1:] - 3).tolist())):
-        counts[row] = np.bincount(codes[:, start:end].ravel(), minlength=_N_FEATURES)
+        for first in range(start, end, _BYTES_PER_STEP):
+            codes = _ngram_codes(four_bytes_at[first : min(first + _BYTES_PER_STEP, end)].copy())
+            counts[row] += np.bincount(codes.ravel(), minlength=_N_FEATURES).astype(np.float32)
     counts[:, _ngram_codes(np.frombuffer(b"    ", "<u4")).ravel()] = 0
     counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
     return np.sqrt(counts, out=counts)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.binding import let
+from tabsheaf.functions.numbers import quotient
 from tabsheaf.llm.corpus import TEXT_JOIN_BROADCAST_BYTES, text_or_empty, wrapped
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.scratch import materialize
@@ -25,6 +26,7 @@ from tabsheaf.storage.files import Location, without_wildcards
 # A match is stored by its `step`, the code points from the end of the rule's previous match to its own end.
 _MATCHES = "array<struct<rule_version: string, match_no: int, step: int, length: int, is_secret: boolean>>"
 _LEDGER = f"blob binary, rule_versions array<string>, matches {_MATCHES}"
+_BLOCK_LENGTH = 256
 
 
 @dataclass(frozen=True)
@@ -187,13 +189,14 @@ def _without(text: Column, spans: Column, mark: str) -> Column:
     )
     kept = F.filter(gaps, lambda gap, index: (gap.first < gap.stop) | (index == 0) | (index == F.size(spans)))
 
-    def pieces(characters: Column) -> Column:
+    def pieces(blocks: Column) -> Column:
         def piece(gap: Column) -> Column:
-            places = F.sequence(gap.first, gap.stop - 1)
-            joined = F.array_join(F.transform(places, lambda place: characters[place]), "")
-            return F.when(gap.first < gap.stop, joined).otherwise("")
+            touched = F.sequence(*[quotient(place, _BLOCK_LENGTH).cast("int") for place in (gap.first, gap.stop)])
+            joined = F.array_join(F.transform(touched, lambda block: F.get(blocks, block)), "")
+            return joined.substr(gap.first % _BLOCK_LENGTH + 1, gap.stop - gap.first)
 
         return F.transform(kept, piece)
 
-    # Indexing an array of characters keeps this linear; `substring` would walk the text once per span.
-    return F.array_join(let(F.split(text, ""), pieces), mark)
+    # Cutting from short blocks keeps this linear; `substring` on the text would walk it from its start for each span.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}+"), 0)
+    return F.array_join(let(blocks, pieces), mark)
