@@ -34,7 +34,12 @@ from tabsheaf.plans.graphs import connected_components
 from tabsheaf.plans.joins import lookup_join, salted_join
 from tabsheaf.plans.scratch import materialize
 
-_PROFILE = "doc_id bigint, text_hash bigint, size bigint, digest binary, prefix array<bigint>, shared binary"
+_OUTLINE = pa.struct({"prefix": pa.list_(pa.int64()), "n_shared": pa.int64(), "parity": pa.list_(pa.int64())})
+_PROFILE = (
+    "doc_id bigint, text_hash bigint, size bigint, digest binary, "
+    "outline struct<prefix: array<bigint>, n_shared: bigint, parity: array<bigint>>, shared binary"
+)
+_PARITY_WORDS = 2
 _SUFFIX_FILTER_DEPTH = 2
 
 
@@ -141,28 +146,30 @@ def _profiles(docs: DataFrame, similarity: Similarity, max_broadcast_bytes: int)
 def _describe(batch: pa.RecordBatch, shingles: Keys, counts: Counts, similarity: Similarity) -> pa.RecordBatch:
     """Unique shingles come first in the order and match nothing, so they are counted but not listed.
 
-    `shared` lists the others, and `prefix` those within the prefix. A document whose prefix is all
-    unique can have no partner and lists nothing, which is the usual case. A listed shingle carries
-    its level in its top bits, so that plain numeric order is rarest first.
+    `shared` lists the others. The `outline` has their number, those within the prefix, and a `parity`
+    bit for each of some hash classes of them. A document whose prefix is all unique can have no
+    partner and lists nothing, which is the usual case. A listed shingle carries its level in its top
+    bits, so that plain numeric order is rarest first.
     """
-    numerator, denominator = similarity.ratio
-    digests, prefixes, shared_sets = [], [], []
-    for start, size in zip(shingles.bounds.tolist(), shingles.sizes.tolist()):
+    (numerator, denominator), n_classes = similarity.ratio, 64 * _PARITY_WORDS
+    digests, outlines, shared_sets = ([None] * len(batch) for _ in range(3))
+    for row, (start, size) in enumerate(zip(shingles.bounds.tolist(), shingles.sizes.tolist())):
+        if not size:
+            continue
         hashes, levels = shingles.values[start : start + size], counts.levels[start : start + size]
+        digests[row] = xxhash.xxh3_128_digest(hashes)
         least_overlap = -(-size * numerator // denominator)
-        n_in_prefix = np.count_nonzero(levels) - least_overlap + 1 if size else 0
-        digests.append(xxhash.xxh3_128_digest(hashes) if size else None)
-        if n_in_prefix > 0:
-            shared = np.sort((levels.astype(np.uint64) << 58 | hashes >> 6)[levels > 0])
-        prefixes.append(shared[:n_in_prefix].view(np.int64) if n_in_prefix > 0 else None)
-        shared_sets.append(shared.tobytes() if n_in_prefix > 0 else None)
+        if (n_in_prefix := np.count_nonzero(levels) - least_overlap + 1) > 0:
+            shared = np.sort((levels.astype(np.uint64) << 58 | hashes >> 6)[levels > 0]).view(np.int64)
+            parity = np.packbits(np.bincount(shared % n_classes, minlength=n_classes) & 1).view(np.int64)
+            outlines[row], shared_sets[row] = (shared[:n_in_prefix], len(shared), parity), shared.tobytes()
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "text_hash": batch["text_hash"],
             "size": shingles.sizes,
             "digest": pa.array(digests, pa.binary()),
-            "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+            "outline": pa.array(outlines, _OUTLINE),
             "shared": pa.array(shared_sets, pa.binary()),
         }
     )
@@ -172,21 +179,20 @@ def _nodes(profiles: DataFrame) -> DataFrame:
     """One row per distinct non-empty set."""
     sets = profiles.where("size > 0").groupBy("digest", "size")
     return materialize(
-        sets.agg(F.min("node").alias("node"), F.min("identity").alias("leader"), F.first("prefix").alias("prefix"))
+        sets.agg(F.min("node").alias("node"), F.min("identity").alias("leader"), F.first("outline").alias("outline"))
     )
 
 
 def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """`(shingle, this, hub)` for every node that may meet another one on a prefix shingle.
 
-    `this` has the node, its size, and the number of shingles `before` this one. `hub` is the same
-    for the node with the fewest shingles before it, which tends to be the original among copies.
+    `this` has the node, its size, its outline's figures and the number of shingles `before` this one.
+    `hub` is the same for the node with the fewest shingles before it, which tends to be the original
+    among copies.
     """
-    listed = nodes.select("node", "size", F.size("prefix").alias("n_listed"), F.posexplode("prefix"))
-    numerator, denominator = similarity.ratio
-    prefix_length = F.expr(f"size - (size * {numerator} + {denominator - 1}) div {denominator} + 1")
-    before = prefix_length - F.col("n_listed") + F.col("pos")
-    this = F.struct(before.alias("before"), "size", "node")
+    listed = nodes.selectExpr("node", "size", "outline.n_shared", "outline.parity", "posexplode(outline.prefix)")
+    parity = [F.col("parity")[word].alias(f"parity_{word}") for word in range(_PARITY_WORDS)]
+    this = F.struct(F.expr("size - n_shared + pos").alias("before"), "size", "node", "n_shared", *parity)
     postings = listed.select(F.col("col").alias("shingle"), this.alias("this"))
     meetings = (
         postings.groupBy("shingle")
@@ -206,14 +212,18 @@ def _shared_sets(profiles: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _candidates(met: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per pair of nodes, `this` and `other`, that passes the length and positional filters on some shingle.
+    """One row per pair of nodes, `this` and `other`, that passes the filters that need no sets on some shingle.
 
-    A true pair passes on the first shingle that it shares, as all its overlap lies from there on.
+    A true pair passes the positional filter on the first shingle that it shares, as all its overlap
+    lies from there on. Each differing parity bit proves a shingle that only one of the two has, so
+    a crowd of texts that just miss the threshold yields no pairs.
     """
     this, other = F.col("this"), F.col("other")
     numerator, denominator = similarity.ratio
     lengths_fit = F.least(this.size, other.size) * denominator >= F.greatest(this.size, other.size) * numerator
-    most_overlap = F.least(this.size - this.before, other.size - other.before)
+    n_unpaired = sum(F.bit_count(this[f"parity_{n}"].bitwiseXOR(other[f"parity_{n}"])) for n in range(_PARITY_WORDS))
+    most_paired = F.shiftright(this.n_shared + other.n_shared - n_unpaired, 1)
+    most_overlap = F.least(this.size - this.before, other.size - other.before, most_paired)
     passed = met.where(lengths_fit & similarity.is_reached(most_overlap, this.size, other.size))
     pair = F.least(this.node, other.node).alias("a"), F.greatest(this.node, other.node).alias("b")
     return passed.groupBy(*pair).agg(F.min("shingle").alias("shingle"))
@@ -291,7 +301,7 @@ def _with_component(df: DataFrame, node: Column, components: DataFrame, name: st
 
 def _grouped(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row, its `doc_id`, `size`, `identity` and the identity of its group's `leader`."""
-    nodes = _nodes(profiles.where("prefix is not null"))
+    nodes = _nodes(profiles.where("outline is not null"))
     components = _components(profiles, nodes, similarity)
     sets = _with_component(nodes.select("digest", "node", "leader"), F.col("node"), components, "group", "digest")
     sets = materialize(sets)

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from tabsheaf.llm import jaccard_join
 from tabsheaf.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, edited, lower_words, prose, texts_table, with_clashing_columns
@@ -68,6 +69,19 @@ def test_pairs_are_all_links_between_different_sets(spark, rows):
     assert_same_rows(members, [(doc_id, set_ids[shingles_of(text, 3)]) for doc_id, text in rows])
 
 
+def test_crowds_above_and_just_below_the_threshold_are_not_paired_off(spark, monkeypatch):
+    def counting(candidates, *others):
+        n_verified.append(candidates.count())
+        return verified(candidates, *others)
+
+    n_verified, verified = [], jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    rows = list(enumerate(edited(prose(n_edits, 150), copy, n_edits) for n_edits in (1, 2) for copy in range(400)))
+    groups = near_duplicate_groups(texts_table(spark, rows), Similarity(3, 0.9))
+    assert_same_rows(groups, plain_groups(rows, Similarity(3, 0.9)))
+    assert sum(n_verified) < 5 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_exact(spark):
     texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in zip("aabb", (90, 100, 89, 99))]
     groups = near_duplicate_groups(texts_table(spark, texts), Similarity(1, 0.9))
