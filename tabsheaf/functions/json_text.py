@@ -9,6 +9,8 @@ exponent or trailing fraction zeros.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,9 +61,13 @@ def unwrapped(text: Column) -> Column:
 
 def parse_exact(text: Column, mark: str = NUMBER_MARK) -> Column:
     """JSON text as a variant that loses nothing; null if it is invalid. Without a mark, long numbers are strings."""
+    return _parse(text, mark, lambda whole: whole)
+
+
+def _parse(text: Column, mark: str, enclosed: Callable[[Column], Column]) -> Column:
     is_demanding = (F.octet_length(text) > _MAX_STRING_LENGTH) | text.rlike(f"[.-9]{{{_MAX_EXACT_DIGITS + 1}}}")
-    unlimited = F.from_json(_between("[", _wrapped(text, mark), "]"), "array<variant>", NO_LIMITS)
-    return F.when(is_demanding, F.get(unlimited, 0)).otherwise(F.try_parse_json(text))
+    unlimited = F.from_json(_between("[", enclosed(_wrapped(text, mark)), "]"), "array<variant>", NO_LIMITS)
+    return F.when(is_demanding, F.get(unlimited, 0)).otherwise(F.try_parse_json(enclosed(text)))
 
 
 def parse_stored(text: Column) -> Column:
@@ -108,7 +114,7 @@ def _envelope(text: Column) -> Column:
     Parsers stop after the first value. But whatever follows it cannot end both an array and an
     object, and a comma shows in the array's length.
     """
-    return F.when(array_length(_between("[", text, "]")) == 1, _between('{"v":', text, "}"))
+    return F.when(F.json_array_length(_between("[", text, "]")) == 1, _between('{"v":', text, "}"))
 
 
 def read_json(text: Column, schema: str) -> Column:
@@ -118,7 +124,7 @@ def read_json(text: Column, schema: str) -> Column:
 
 def read_exact(text: Column, mark: str = NUMBER_MARK) -> Column:
     """`parse_exact` for a text from outside, which must be one value and nothing else."""
-    return F.try_variant_get(parse_exact(_envelope(text), mark), "$.v", "variant")
+    return F.try_variant_get(_parse(text, mark, _envelope), "$.v", "variant")
 
 
 def string_value(value: Column) -> Column:
