@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabsheaf.llm.corpus import TEXT_JOIN_BROADCAST_BYTES, text_or_empty
 from tabsheaf.llm.tokenizing import load_byte_bpe
-from tabsheaf.llm.workers import ship_library
+from tabsheaf.llm.workers import prepare_workers
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.numbering import with_total_before
 from tabsheaf.plans.scratch import materialize
@@ -87,7 +87,7 @@ def rotate_perspectives(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
         if examples:
             yield pa.RecordBatch.from_pylist(examples, _EXAMPLE)
 
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     in_order = F.sort_array(F.collect_set(F.struct("place", "text")))
     dialogue = F.transform(in_order, lambda turn: F.struct(turn.place.role.alias("role"), turn.text.alias("text")))
     parts = _with_parts(turns, chat_format.part_bytes).groupBy("conv_id", "part").agg(dialogue.alias("turns"))

@@ -22,16 +22,16 @@ from pyspark.sql import functions as F
 
 from tabsheaf.llm.corpus import text_bytes
 from tabsheaf.llm.word_hashes import GOLDEN, Keys, scramble
-from tabsheaf.llm.workers import ship_library, text_slices
+from tabsheaf.llm.workers import prepare_workers, text_slices
 from tabsheaf.plans.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
 # An event sets five bits of one 64-bit cell. With twelve bits per event, about one probe in a hundred errs.
 BITS_PER_EVENT = 12
 _BITS_SET = 5
-_TEXT_BYTES_PER_SHARD = 8 << 20
+_TEXT_BYTES_PER_SHARD = 4 << 20
 _TEXT_BYTES_PER_BLOCK = 4 << 20
-_KEYS_PER_RUN = 2 << 20
+_KEYS_PER_RUN = 1 << 20
 
 _SEEDS = scramble(np.arange(1, 2**16 + 1, dtype=np.uint64))
 _BIT_PATTERNS = np.bitwise_or.reduce([np.uint64(1) << ((_SEEDS >> 6 * bit) & 63) for bit in range(_BITS_SET)])
@@ -113,7 +113,7 @@ def count_keys(
             }
         )
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shards = materialize(
         docs.select("text")
         .mapInArrow(count_locally, "shard bigint, keys binary, counts binary")
@@ -142,7 +142,7 @@ def map_with_counts(
     A table of up to `max_broadcast_bytes` is broadcast, and no text is shuffled. A larger one stays
     where it is, and the keys travel to its shards. The results are the same.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     if table.n_bytes > max_broadcast_bytes:
         return _map_by_routing(docs, table, keys_of, finish, schema, key_mask)
     whole = _Filter(table.shards.toLocalIterator(), table.n_shards, table.n_cells, table.n_exact_keys)

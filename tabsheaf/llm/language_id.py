@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsheaf.llm.corpus import wrapped
-from tabsheaf.llm.workers import flat_bytes, padded, ship_library, text_slices
+from tabsheaf.llm.workers import flat_bytes, padded, prepare_workers, text_slices
 from tabsheaf.sources.tables import local_table
 
 UNDETERMINED = "und"
@@ -118,7 +118,7 @@ def fit_language_model(
 
     weights = np.zeros((sum(n_machines), _N_FEATURES), np.float32)
     if len(weights):
-        ship_library(spark)
+        prepare_workers(spark)
         matches = [match for line_up in line_ups for match in combinations(line_up, 2)]
         for machine, trained in _train_machines(_sample(usable, n_texts, samples_per_language), matches).collect():
             weights[machine] = np.frombuffer(trained, np.float32)
@@ -148,7 +148,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _guess(docs: DataFrame, model: LanguageModel) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.llm.tokenizing import TOKEN_ID, load_encoder
-from tabsheaf.llm.workers import ship_library, text_slices
+from tabsheaf.llm.workers import prepare_workers, text_slices
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
@@ -69,7 +69,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
                 yield from placed.append_column("offset", pa.array(offsets)).to_batches()
                 next_sequence += int(sequences.max()) + 1
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_pools = ((n_bytes or 0) + n_rows * _BYTES_PER_ROW) // packing.pool_bytes + 1

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tabsheaf.llm.workers import ship_library
+from tabsheaf.llm.workers import prepare_workers
 from tabsheaf.plans.numbering import with_position
 from tabsheaf.plans.scratch import materialize
 
@@ -63,7 +63,7 @@ def top_inner_products(
     """
     element_types = [df.schema["embedding"].dataType.elementType for df in (queries, vectors)]
     number = "bigint" if all(isinstance(each, IntegralType) for each in element_types) else "double"
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors = with_position(_usable(vectors, number), "place", [F.desc("norm"), "vec_id"], after=-1)
     vectors = vectors.withColumn("band", F.expr(f"place div {search.vectors_per_band}")).drop("place")
     queries = with_position(_usable(queries, number).distinct(), "query_no", ["vec_id"], after=-1)

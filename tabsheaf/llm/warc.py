@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabsheaf.llm.corpus import TEXT_JOIN_BROADCAST_BYTES
 from tabsheaf.llm.warc_records import Capture, decode_record, encode_record, sha1_base32
-from tabsheaf.llm.workers import ship_library
+from tabsheaf.llm.workers import prepare_workers
 from tabsheaf.plans.joins import lookup_join, salted_join
 from tabsheaf.plans.scratch import materialize
 from tabsheaf.storage.files import Location, without_wildcards
@@ -133,7 +133,7 @@ class WarcCollection:
         marked = lookup_join(
             rows, repeated, ["content"], "left", spread_by=["page"], max_broadcast_bytes=TEXT_JOIN_BROADCAST_BYTES
         )
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         index = marked.select("page", "latest", "html").mapInArrow(write_records, from_arrow_schema(_INDEX))
         index.write.parquet(f"{self.folder}/index")
 
@@ -160,7 +160,7 @@ class WarcCollection:
             if records:
                 yield pa.RecordBatch.from_pylist(records, _RECORD)
 
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         entries = selected.select("archive", "offset", "length", "payload_digest")
         in_order = entries.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
         return in_order.mapInArrow(read_records, from_arrow_schema(_RECORD))

@@ -18,12 +18,24 @@ from pyspark.sql import SparkSession
 from tabsheaf.plans.scratch import scratch_folder
 from tabsheaf.storage.files import Location
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the workers with the library and, unless the session has chosen a size, with small Arrow batches.
+
+    By default a batch of texts reaches 64 MiB, of which the JVM and the worker hold several copies
+    outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed, once per application."""
     with _supplying:
         # A library that was imported from an archive came by --py-files, and so is there already.
