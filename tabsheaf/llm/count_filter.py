@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabsheaf.llm.corpus import text_bytes
 from tabsheaf.llm.word_hashes import GOLDEN, Keys, scramble
-from tabsheaf.llm.workers import prepare_workers, text_slices
+from tabsheaf.llm.workers import prepare_workers, text_slices, tidy
 from tabsheaf.plans.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
@@ -85,6 +85,7 @@ def count_keys(
     one. The keys that `is_exact` marks keep their exact count beside the filter.
     """
 
+    @tidy
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _in_runs(keys_of(piece["text"]).values.ravel() for piece in text_slices(batches)):
             keys, counts = np.unique(run, return_counts=True)
@@ -148,6 +149,7 @@ def map_with_counts(
     whole = _Filter(table.shards.toLocalIterator(), table.n_shards, table.n_cells, table.n_exact_keys)
     shared = docs.sparkSession.sparkContext.broadcast(whole)
 
+    @tidy
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
             keys = keys_of(piece["text"])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.llm.tokenizing import TOKEN_ID, load_encoder
-from tabsheaf.llm.workers import prepare_workers, text_slices
+from tabsheaf.llm.workers import prepare_workers, text_slices, tidy
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
@@ -59,6 +59,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     Other columns are ignored, and an empty table gives no rows.
     """
 
+    @tidy
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, parts in groupby(_split_by_pool(batches), lambda part: part["pool"][0].as_py()):
             next_sequence = first_id = pool * _IDS_PER_POOL

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,7 @@ TOKEN_ID = np.dtype("<u4")
 # How byte-level BPE vocabularies split a text before merging.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_WORD_LENGTH = 32
+_CACHE_BYTES = 24 << 20
 _TEXTS_PER_CALL = 2048
 _WHITE_SPACE_PROBE = " It's one of the\twords,  and\r\n1 2 . ,\x0b\x0cÉ ́ \n"
 
@@ -43,38 +42,43 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode([_WHITE_SPACE_PROBE]) == [b"".join(self._encode(_WHITE_SPACE_PROBE.split()))]
-        self._cache: dict[str, bytes] = {}
+        whole, *apart = self._encode(pa.array([_WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])).to_pylist()
+        self._by_word = whole == b"".join(apart)
+        # Two Arrow columns take a fifth of the memory that a dict would.
+        self._cache = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them. A null text has none."""
-        texts = texts.fill_null("")
+        texts = texts.fill_null("").cast(pa.string())
         if self._by_word:
             words = pc.ascii_split_whitespace(texts)
             distinct = words.flatten().dictionary_encode()
-            vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False)
-            encoded = pa.array(self._encode_words(vocabulary), pa.large_binary())
-            data, word_bounds = flat_bytes(encoded.take(distinct.indices))
+            data, word_bounds = flat_bytes(self._encode_words(distinct.dictionary).take(distinct.indices))
             bounds = word_bounds[words.offsets.to_numpy()]
         else:
-            data, bounds = flat_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
+            data, bounds = flat_bytes(self._encode(texts))
         return data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._cache.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(missing, self._encode(words[missing].tolist())):
-            encoded[index] = ids
-            if len(self._cache) < _MAX_CACHED_WORDS and len(words[index]) <= _MAX_CACHED_WORD_LENGTH:
-                self._cache[words[index]] = ids
-        return encoded
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-        )
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._cache["word"], value_set=words)
+        known, known_ids = places.drop_null().to_numpy(), self._cache["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(words)), known)
+        fresh = pa.table([words.take(missing), self._encode(words.take(missing))], schema=self._cache.schema)
+        if self._cache.nbytes + fresh.nbytes <= _CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, fresh])
+        encoded = pa.concat_arrays([*known_ids.chunks, *fresh["ids"].chunks])
+        return encoded.take(np.argsort(np.concatenate([known, missing])))
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as bytes."""
+        ids, ends = array("I"), array("i", [0])
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(len(ids) * ids.itemsize)
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.asarray(ids, TOKEN_ID))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
 
 @lru_cache(maxsize=1)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from pathlib import Path
 from weakref import WeakSet
 
@@ -18,6 +19,8 @@ from pyspark.sql import SparkSession
 from tabsheaf.plans.scratch import scratch_folder
 from tabsheaf.storage.files import Location
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -53,6 +56,18 @@ def _ship_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def tidy(task: Task) -> Task:
+    """Make a task hand freed memory back to the system when it ends, since idle workers stay alive beside the JVM."""
+
+    @wraps(task)
+    def tidy_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return tidy_task
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, max_rows: int = 10_000
 ) -> Iterator[pa.RecordBatch]:
