@@ -208,7 +208,10 @@ def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _shared_sets(profiles: DataFrame, postings: DataFrame) -> DataFrame:
     """The listed shingles of the nodes that have postings."""
     sets = profiles.where("shared is not null").select("node", "size", "shared")
-    return materialize(sets.join(postings.select("this.node").distinct(), "node", "left_semi"))
+    wanted = postings.select("this.node").distinct()
+    return materialize(
+        lookup_join(sets, wanted, ["node"], spread_by=["node"], max_broadcast_bytes=TEXT_JOIN_BROADCAST_BYTES)
+    )
 
 
 def _candidates(met: DataFrame, similarity: Similarity) -> DataFrame:
