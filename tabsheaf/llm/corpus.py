@@ -18,15 +18,18 @@ WORD = f"[^{WHITE_SPACE}]+"
 
 # Shuffling whole texts costs so much that a lookup measured at up to this size is broadcast to them instead.
 TEXT_JOIN_BROADCAST_BYTES = 32 << 20
+# What a row weighs in a block besides its text, so that blocks of empty texts are bounded too.
+_BYTES_PER_ROW = 64
 
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts in UTF-8, from which operators choose how many bounded blocks to work in."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def blocks_for(docs: DataFrame, block_bytes: int, bytes_per_row: int = _BYTES_PER_ROW) -> int:
+    """How many blocks the rows need for each to hold about `block_bytes`, counting texts in UTF-8."""
+    n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return ((n_bytes or 0) + n_rows * bytes_per_row) // block_bytes + 1
 
 
 def wrapped(df: DataFrame, **working: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsheaf.llm.corpus import text_bytes
+from tabsheaf.llm.corpus import blocks_for
+from tabsheaf.llm.number_lists import pack, pack_ascending, unpack, unpack_ascending
 from tabsheaf.llm.word_hashes import GOLDEN, Keys, scramble
-from tabsheaf.llm.workers import prepare_workers, text_slices, tidy
+from tabsheaf.llm.workers import in_groups, prepare_workers, run_bounds, text_slices, tidy
 from tabsheaf.plans.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
@@ -68,7 +69,7 @@ class CountTable:
 
 
 def shards_for(docs: DataFrame) -> int:
-    return text_bytes(docs) // _TEXT_BYTES_PER_SHARD + 1
+    return blocks_for(docs, _TEXT_BYTES_PER_SHARD, bytes_per_row=0)
 
 
 def count_keys(
@@ -81,46 +82,43 @@ def count_keys(
 ) -> CountTable:
     """Count the keys of all texts, and store each count less `discount`.
 
-    Tasks add up their own keys before the shuffle, so a frequent key weighs no more than a rare
-    one. The keys that `is_exact` marks keep their exact count beside the filter.
+    Tasks add up their own keys before the shuffle, and shards add up those sums as they arrive, so
+    a frequent key takes no more memory than a rare one. The keys that `is_exact` marks keep their
+    exact count beside the filter.
     """
 
     @tidy
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _in_runs(keys_of(piece["text"]).values.ravel() for piece in text_slices(batches)):
             keys, counts = np.unique(run, return_counts=True)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"shard": shard, "keys": _pack_ascending(keys[part]), "counts": _pack(counts[part])}
-                    for shard, part in _by_shard(keys, n_shards)
-                ]
+            shards, bounds = _by_shard(keys, n_shards)
+            yield pa.record_batch(
+                {"shard": shards, "keys": pack_ascending(keys, bounds), "counts": pack(counts, bounds)}
             )
 
-    def build_shard(runs: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpack_ascending(run.as_buffer()) for run in runs["keys"]])
-        counts = np.concatenate([_unpack(run.as_buffer()) for run in runs["counts"]]).view(np.int64)
-        order = np.argsort(keys)
-        keys = keys[order]
-        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
-        exact = is_exact(keys) if is_exact else slice(0)
-        return pa.table(
-            {
-                "shard": runs["shard"][:1],
-                "cells": [_filled_cells(keys, counts - discount).tobytes()],
-                "exact_keys": [keys[exact].tobytes()],
-                "exact_counts": [counts[exact].tobytes()],
-                "exact_total": [int(counts[exact].sum())],
-            }
-        )
+    @tidy
+    def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, runs in in_groups(batches, "shard"):
+            keys, counts = _totals(runs)
+            exact = is_exact(keys) if is_exact else slice(0)
+            yield pa.record_batch(
+                {
+                    "shard": [shard],
+                    "cells": [_filled_cells(keys, counts - discount).tobytes()],
+                    "exact_keys": [keys[exact].tobytes()],
+                    "exact_counts": [counts[exact].tobytes()],
+                    "exact_total": [int(counts[exact].sum())],
+                }
+            )
 
     prepare_workers(docs.sparkSession)
     shards = materialize(
         docs.select("text")
         .mapInArrow(count_locally, "shard bigint, keys binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(
-            build_shard, "shard bigint, cells binary, exact_keys binary, exact_counts binary, exact_total bigint"
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(
+            build_shards, "shard bigint, cells binary, exact_keys binary, exact_counts binary, exact_total bigint"
         )
         .selectExpr("*", "length(cells) div 8 as n_cells", "length(exact_keys) div 8 as n_exact_keys")
     )
@@ -162,47 +160,53 @@ def map_with_counts(
 def _map_by_routing(
     docs: DataFrame, table: CountTable, keys_of: KeysOf, finish: Finish, schema: str, key_mask: int
 ) -> DataFrame:
-    """Each block of documents sends its distinct keys to their shards, which answer in the same order."""
+    """Each block of documents sends its distinct keys to their shards, which answer in the same order.
+
+    Every block asks the shard of a frequent key, so questions stream past their shard. Asking and
+    concluding read the same shuffle of the texts.
+    """
     n_shards = table.n_shards
-    question = pa.schema({"block": pa.int64(), "shard": pa.int64(), "keys": pa.binary()})
-    reply = pa.schema({"block": pa.int64(), "shard": pa.int64(), "levels": pa.binary(), "exact": pa.binary()})
 
     def ask(rows: pa.Table) -> pa.Table:
-        keys, block = np.unique(keys_of(rows["text"].combine_chunks()).values & key_mask), rows["block"][0].as_py()
-        parts = _by_shard(keys, n_shards)
-        return pa.Table.from_pylist(
-            [{"block": block, "shard": shard, "keys": _pack_ascending(keys[part])} for shard, part in parts], question
-        )
-
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        own = [{**shard, "shard": 0} for shard in stored.to_pylist()]
-        alone = _Filter(own, 1, *(sum(shard[size] for shard in own) for size in ("n_cells", "n_exact_keys")))
-        replies = []
-        for asked in questions.to_pylist():
-            levels, exact = alone.look_up(_unpack_ascending(asked["keys"]))
-            replies.append({**asked, "levels": levels.tobytes(), "exact": _pack(exact)})
-        return pa.Table.from_pylist(replies, reply)
+        # Asking for the counts makes numpy sort, which is much faster than its hashing for so many distinct keys.
+        keys, _ = np.unique(keys_of(rows["text"].combine_chunks()).values & key_mask, return_counts=True)
+        shards, bounds = _by_shard(keys, n_shards)
+        block = np.full(len(shards), rows["block"][0].as_py())
+        return pa.table({"block": block, "shard": shards, "keys": pack_ascending(keys, bounds)})
 
     def conclude(rows: pa.Table, replies: pa.Table) -> pa.Table:
         [batch] = rows.drop_columns("block").combine_chunks().to_batches()
         keys, replies = keys_of(batch["text"]), replies.sort_by("shard")
         _, indexes = np.unique(keys.values & key_mask, return_inverse=True)
         counts = Counts(
-            np.frombuffer(b"".join(replies["levels"].to_pylist()), np.uint8),
-            np.concatenate([_unpack(part) for part in [b"", *replies["exact"].to_pylist()]]).view(np.int64),
+            unpack(replies["levels"].combine_chunks(), np.uint8).values,
+            unpack(replies["exact"].combine_chunks(), np.int64).values,
         )
         return pa.Table.from_batches([finish(batch, keys, counts.take(indexes.reshape(keys.values.shape)))])
 
-    block = F.pmod(F.xxhash64(*docs.columns), F.lit(text_bytes(docs) // _TEXT_BYTES_PER_BLOCK + 1)).alias("block")
+    block = F.pmod(F.xxhash64(*docs.columns), F.lit(blocks_for(docs, _TEXT_BYTES_PER_BLOCK)))
+    blocks = docs.select("*", block.alias("block")).groupBy("block")
     replies = (
-        docs.select(block, "text")
-        .groupBy("block")
-        .applyInArrow(ask, "block bigint, shard bigint, keys binary")
-        .groupBy("shard")
-        .cogroup(table.shards.groupBy("shard"))
-        .applyInArrow(answer, "block bigint, shard bigint, levels binary, exact binary")
+        blocks.applyInArrow(ask, "block bigint, shard bigint, keys binary")
+        .unionByName(table.shards.select("shard", F.struct("*").alias("stored")), allowMissingColumns=True)
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.isnull("stored"))
+        .mapInArrow(tidy(_answer), "block bigint, shard bigint, levels binary, exact binary")
     )
-    return docs.select("*", block).groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+    return blocks.cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer the questions to each shard. They follow the row in which it is `stored`, unless it holds nothing."""
+    for _, pieces in in_groups(batches, "shard"):
+        alone = _Filter([], 1, 0, 0)
+        for piece in pieces:
+            if stored := piece["stored"][0].as_py():
+                alone = _Filter([{**stored, "shard": 0}], 1, stored["n_cells"], stored["n_exact_keys"])
+            asked = piece.slice(1) if stored else piece
+            keys, bounds = unpack_ascending(asked["keys"])
+            levels, exact = (pack(numbers, bounds) for numbers in alone.look_up(keys))
+            yield pa.record_batch({"block": asked["block"], "shard": asked["shard"], "levels": levels, "exact": exact})
 
 
 class _Filter:
@@ -267,10 +271,11 @@ def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * n_shards >> 32).view(np.int64)
 
 
-def _by_shard(ascending: np.ndarray, n_shards: int) -> list[tuple[int, slice]]:
+def _by_shard(ascending: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that the keys fall into, and the bounds of each one's keys."""
     shards = _shard_of(ascending, n_shards)
-    borders = np.flatnonzero(np.diff(shards, prepend=-1, append=-1)).tolist()
-    return [(int(shards[start]), slice(start, end)) for start, end in pairwise(borders)]
+    bounds = run_bounds(shards)
+    return shards[bounds[:-1]], bounds
 
 
 def _in_runs(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -285,18 +290,23 @@ def _in_runs(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that the shuffle's compression removes unused ones."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-
-
-def _pack_ascending(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack_ascending(packed: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(packed))
+def _totals(runs: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a shard's runs, ascending, and the sum of each one's counts."""
+    waiting, n_new = [], 0
+    for batch in runs:
+        if n_new >= 2 * _KEYS_PER_RUN:
+            waiting, n_new = [_added_up(waiting)], 0
+        keys = unpack_ascending(batch["keys"]).values
+        waiting.append((keys, unpack(batch["counts"], np.int64).values))
+        n_new += len(keys)
+    return _added_up(waiting)
+
+
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge pairs of keys and counts, emptying the list early so that their memory is free for the sort."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    parts.clear()
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], np.add.reduceat(counts[order], firsts)

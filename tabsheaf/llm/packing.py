@@ -13,15 +13,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsheaf.llm.corpus import blocks_for
 from tabsheaf.llm.tokenizing import TOKEN_ID, load_encoder
-from tabsheaf.llm.workers import prepare_workers, text_slices, tidy
+from tabsheaf.llm.workers import in_groups, prepare_workers, text_slices, tidy
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
@@ -29,8 +29,6 @@ _PIECES = (
 )
 # Ids of rows and sequences count up from the pool's number times this.
 _IDS_PER_POOL = 1 << 36
-# What a row weighs in a pool besides its text, so that pools of empty texts are bounded too.
-_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -61,7 +59,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
 
     @tidy
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool, parts in groupby(_split_by_pool(batches), lambda part: part["pool"][0].as_py()):
+        for pool, parts in in_groups(batches, "pool"):
             next_sequence = first_id = pool * _IDS_PER_POOL
             # A pool can outgrow its size, by very long texts or repeated rows, and is then packed in instalments.
             for pieces in _instalments(_cut(parts, packing, first_id), 4 * packing.pool_bytes):
@@ -72,8 +70,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
 
     prepare_workers(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_pools = ((n_bytes or 0) + n_rows * _BYTES_PER_ROW) // packing.pool_bytes + 1
+    n_pools = blocks_for(rows, packing.pool_bytes)
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools))).repartition("pool")
     return pooled.sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack_partition, _PIECES)
 
@@ -140,12 +137,6 @@ class _OpenSequences:
             node, value = node // 2, max(value, self._largest[node ^ 1])
 
 
-def _split_by_pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        borders = np.flatnonzero(np.diff(batch["pool"].to_numpy(), prepend=-1, append=-1))
-        yield from (batch.slice(start, end - start) for start, end in pairwise(borders.tolist()))
-
-
 def _cut(batches: Iterable[pa.RecordBatch], packing: Packing, next_row: int) -> Iterator[pa.RecordBatch]:
     """Tokenize documents and cut them into full windows and a rest."""
     for batch in text_slices(batches, max_bytes=4 << 20):

@@ -7,6 +7,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
+from itertools import groupby, pairwise
 from pathlib import Path
 from weakref import WeakSet
 
@@ -82,6 +83,21 @@ def text_slices(
             start += n_rows
 
 
+def run_bounds(ascending: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative numbers starts, and where the last one ends."""
+    return np.append(np.flatnonzero(np.diff(ascending, prepend=-1)), len(ascending))
+
+
+def in_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Per number in a `column` that the batches are sorted by, a stream of its rows. No group is held whole."""
+    pieces = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise(run_bounds(batch[column].to_numpy()).tolist())
+    )
+    return groupby(pieces, lambda piece: piece[column][0].as_py())
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and the bounds of each value in them."""
     values = values.cast(pa.large_binary())
