@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabsheaf import Store
 from tabsheaf.model import CATALOG, CHUNKS
 from tabsheaf.models.features import is_held_out
-from tabsheaf.models.field_matches import propose_matches
+from tabsheaf.models.field_matches import CROWDED_CLUE, propose_matches
 from tabsheaf.models.field_types import LABELS, propose_types
 from tabsheaf.operators.keys import discover_keys
 from tabsheaf.queries import models, quality
@@ -143,6 +143,14 @@ def test_recall_holds_among_many_canonic_datasets_of_one_schema(spark, n_familie
     assert quality_row.n_true_matches > 0 and quality_row.recall > 0.95
 
 
+def test_a_crowd_of_equal_canonic_datasets_still_gives_proposals(spark):
+    rows, n_twins = [[f"c{n}", f"label {n}"] for n in range(20)], 3 * CROWDED_CLUE
+    datasets = [(f"twin {n}", "code,label", rows, {"is_canonic": True}) for n in range(n_twins)]
+    proposals = propose_matches(*small_store(spark, [*datasets, ("copy", "code,label", rows[2:], {})])).proposals
+    expected = [(0, "twin 1", "merge"), *((at, "twin 0", "merge") for at in range(1, n_twins + 1))]
+    assert_same_rows(proposals.select("dataset_id", "canonic_urn", "proposal").distinct(), expected)
+
+
 def test_key_pairs_that_pass_the_trial_are_still_checked_on_all_rows(spark):
     rows = [[n // 20, n % 20, n % 20 if n else 1] for n in range(400)]
     keys = discover_keys(*small_store(spark, [("grid", "a,b,c", rows, {})]), trial_rows=10)
