@@ -72,6 +72,14 @@ def shards_for(docs: DataFrame) -> int:
     return blocks_for(docs, _TEXT_BYTES_PER_SHARD, bytes_per_row=0)
 
 
+def short_key_mask(n_shards: int) -> int:
+    """The leading bits that do for a key without an exact count: those that choose its shard, and 32 more.
+
+    The others need not be shuffled. Keys then collide far more rarely than the filter errs anyway.
+    """
+    return 2**64 - 2 ** (32 - n_shards.bit_length())
+
+
 def count_keys(
     docs: DataFrame,
     keys_of: KeysOf,

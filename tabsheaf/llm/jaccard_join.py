@@ -28,7 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsheaf.llm.corpus import TEXT_JOIN_BROADCAST_BYTES, wrapped
-from tabsheaf.llm.count_filter import MAX_BROADCAST_BYTES, Counts, count_keys, map_with_counts, shards_for
+from tabsheaf.llm.count_filter import (
+    MAX_BROADCAST_BYTES,
+    Counts,
+    count_keys,
+    map_with_counts,
+    shards_for,
+    short_key_mask,
+)
 from tabsheaf.llm.word_hashes import Keys, hash_shingles
 from tabsheaf.plans.graphs import connected_components
 from tabsheaf.plans.joins import lookup_join, salted_join
@@ -127,8 +134,8 @@ def _profiles(docs: DataFrame, similarity: Similarity, max_broadcast_bytes: int)
     """Per row, a `node` number, the `size` and `digest` of its set and the shingles that it may share."""
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
     shingles_of, n_shards = partial(hash_shingles, width=similarity.width), shards_for(rows)
-    # For counting, 32 bits within a shard do: a collision only makes a shingle look more frequent.
-    key_mask = 2**64 - 2 ** (32 - n_shards.bit_length())
+    # Short keys do for counting: a collision only makes a shingle look more frequent.
+    key_mask = short_key_mask(n_shards)
 
     def short_keys(texts: pa.Array) -> Keys:
         shingles = shingles_of(texts)

@@ -1,7 +1,8 @@
 """Scoring texts with an n-gram language model whose counts lie in a log-frequency Bloom filter.
 
 A text's tokens are its words, with A-Z in lower case, and one end token. A null or empty text is
-that token alone. Tokens and n-grams are told apart by 63-bit hashes.
+that token alone. Tokens are told apart by 63-bit hashes. Longer n-grams exist only in the filter,
+so they get short keys, whose length grows with the corpus.
 """
 
 from __future__ import annotations
@@ -13,10 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabsheaf.llm.count_filter import MAX_BROADCAST_BYTES, Counts, CountTable, count_keys, map_with_counts, shards_for
+from tabsheaf.llm.count_filter import (
+    MAX_BROADCAST_BYTES,
+    Counts,
+    CountTable,
+    count_keys,
+    map_with_counts,
+    shards_for,
+    short_key_mask,
+)
 from tabsheaf.llm.word_hashes import GOLDEN, Keys, hash_words, scramble
 
 _END = np.uint64(GOLDEN >> 1)
+_UPPER_HALF = 1 << 63
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -53,8 +63,9 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    keys_of = partial(_ngram_keys, order=order)
-    return NgramModel(count_keys(docs, keys_of, shards_for(docs), is_exact=_is_token), order)
+    n_shards = 2 * shards_for(docs)
+    keys_of = partial(_ngram_keys, order=order, n_shards=n_shards)
+    return NgramModel(count_keys(docs, keys_of, n_shards, is_exact=_is_token), order)
 
 
 def score_texts(
@@ -74,29 +85,30 @@ def score_texts(
     return map_with_counts(
         docs.selectExpr("bigint(doc_id) as doc_id", "text"),
         model.counts,
-        partial(_ngram_keys, order=model.order),
+        partial(_ngram_keys, order=model.order, n_shards=model.counts.n_shards),
         finish,
         _SCORES,
         max_broadcast_bytes=max_broadcast_bytes,
     )
 
 
-def _ngram_keys(texts: pa.Array, order: int) -> Keys:
-    """Per token, one column for each n-gram that ends in it. Keys of single tokens are odd, all others even.
+def _ngram_keys(texts: pa.Array, order: int, n_shards: int) -> Keys:
+    """Per token, one column for each n-gram that ends in it.
 
+    Single tokens fall into the lower half of the shards, so that short keys are packed among themselves.
     What lies before a text reads as end tokens, so the end token's count is that of the first context.
     """
     words = hash_words(texts)
-    tokens = Keys(np.insert(words.values, words.bounds[1:], _END) | 1, words.bounds + np.arange(len(words.bounds)))
+    tokens = Keys(np.insert(words.values, words.bounds[1:], _END) >> 1, words.bounds + np.arange(len(words.bounds)))
     columns, joined, places = [tokens.values], tokens.values, tokens.places
     for back in range(1, order):
         joined = joined * GOLDEN + np.where(places >= back, np.roll(tokens.values, back), _END)
-        columns.append(scramble(joined) >> 1 << 1)
+        columns.append(scramble(joined) & short_key_mask(n_shards) | _UPPER_HALF)
     return Keys(np.stack(columns, axis=1), tokens.bounds)
 
 
 def _is_token(keys: np.ndarray) -> np.ndarray:
-    return keys & 1 == 1
+    return keys < _UPPER_HALF
 
 
 def _score(

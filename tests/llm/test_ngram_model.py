@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tabsheaf.llm import count_filter
 from tabsheaf.llm.count_filter import count_keys, map_with_counts
 from tabsheaf.llm.ngram_model import fit_ngram_model, score_texts
 from tabsheaf.llm.queries import text_likelihoods
@@ -92,6 +93,18 @@ def test_scores_follow_the_plain_model_on_either_path(spark, order):
     assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0), actual)
 
 
+def test_scores_hold_over_many_shards_and_tokens_keep_to_their_own(spark, monkeypatch):
+    monkeypatch.setattr(count_filter, "_TEXT_BYTES_PER_SHARD", 1000)
+    rows = list(enumerate(prose(seed, 200) for seed in range(40)))
+    training = [text for _, text in rows[:30]]
+    model = fit_ngram_model(texts_table(spark, training))
+    with_tokens = {row.shard for row in model.counts.shards.where("n_exact_keys > 0").collect()}
+    assert with_tokens == set(range(model.counts.n_shards // 2)) and len(with_tokens) > 30
+    actual = sorted(score_texts(texts_table(spark, rows), model, max_broadcast_bytes=0).collect())
+    for row, (*exact, score) in zip(actual, plain_scores(training, rows, 2), strict=True):
+        assert list(row[:4]) == pytest.approx(exact) and row.score == pytest.approx(score, rel=0.02)
+
+
 def test_word_order_is_learned(spark):
     chance, phrases = random.Random(1), [prose(seed, 8) for seed in range(30)]
     texts = [" ".join(chance.choices(phrases, k=20)) for _ in range(51)]
