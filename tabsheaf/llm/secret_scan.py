@@ -15,7 +15,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsheaf.functions.binding import let
+from tabsheaf.functions.binding import let, with_evaluated
 from tabsheaf.functions.numbers import quotient
 from tabsheaf.llm.corpus import TEXT_JOIN_BROADCAST_BYTES, text_or_empty, wrapped
 from tabsheaf.plans.joins import lookup_join
@@ -27,6 +27,8 @@ from tabsheaf.storage.files import Location, without_wildcards
 _MATCHES = "array<struct<rule_version: string, match_no: int, step: int, length: int, is_secret: boolean>>"
 _LEDGER = f"blob binary, rule_versions array<string>, matches {_MATCHES}"
 _BLOCK_LENGTH = 256
+# The sieve has at most this many rows of two longs. With ten million blobs due, it stops over nine in ten others.
+_SIEVE_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -90,16 +92,13 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """One row per blob and run that scanned it: the `rule_versions` that were applied, and their `matches`."""
-        if not Location(self.spark, self.folder).exists():
+        if self._is_new():
             return local_table(self.spark, [], _LEDGER)
         return self.spark.read.schema(_LEDGER).parquet(without_wildcards(self.folder))
 
     def update(self, versions: DataFrame) -> None:
         """Scan the pairs of blob and rule version that the ledger lacks, and append them."""
-        blobs = versions.select(_blob().alias("blob"), text_or_empty().alias("text")).dropDuplicates(["blob"])
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-        unseen = F.array_except(self._rule_versions(), F.coalesce("seen", F.array()))
-        due = blobs.join(seen, "blob", "left").withColumn("rule_versions", unseen).where("size(rule_versions) > 0")
+        due = self._due(self._sieved(versions))
         scanned = due.select("blob", "rule_versions", F.concat(*map(_matches, self.rules)).alias("matches"))
         scanned.write.mode("append").parquet(self.folder)
 
@@ -139,9 +138,34 @@ class BlobLedger:
         clean = F.when(F.size(secrets) > 0, _without(text, secrets, mark)).otherwise(text)
         return self._joined(versions).select(F.col("row").withField("text", clean).alias("row")).select("row.*")
 
+    def _is_new(self) -> bool:
+        return not Location(self.spark, self.folder).exists()
+
     def _rule_versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules])
 
+    def _due(self, blobs: DataFrame) -> DataFrame:
+        """One row per `blob` that some rules have not seen, with those `rule_versions`."""
+        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
+        unseen = F.array_except(self._rule_versions(), F.coalesce("seen", F.array()))
+        distinct = blobs.dropDuplicates(["blob"])
+        return distinct.join(seen, "blob", "left").withColumn("rule_versions", unseen).where("size(rule_versions) > 0")
+
+    def _sieved(self, versions: DataFrame) -> DataFrame:
+        """`(blob, text)` of all versions that are due and a few others, so that old texts are not shuffled again.
+
+        What is due is found from the addresses alone and broadcast as a Bloom filter of bounded size.
+        """
+        if self._is_new():
+            return versions.select(_blob().alias("blob"), text_or_empty().alias("text"))
+        blobs = with_evaluated(versions.select(text_or_empty().alias("text")), blob=_blob())
+        cell = F.pmod(F.xxhash64("blob"), F.lit(_SIEVE_CELLS))
+        bits = F.expr(" | ".join(f"shiftleft(1L, hash(blob, {seed}) & 63)" for seed in range(3)))
+        due = self._due(blobs.select("blob"))
+        sieve = materialize(due.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits")))
+        passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
+        return blobs.join(F.broadcast(sieve), passes, "left_semi")
+
     def _joined(self, versions: DataFrame) -> DataFrame:
         self.update(versions)
         # The copies of one blob differ in their other columns, so those spread them over the salts.
