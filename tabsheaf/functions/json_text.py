@@ -29,6 +29,8 @@ _MAX_NUMBER_LENGTH = 1000
 _MAX_STRING_LENGTH = 20_000_000
 NO_LIMITS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ONLY_TEXTS = {**NO_LIMITS, "maxNumLen": str(2**31 - 1), "maxNestingDepth": str(2**31 - 1)}
+# The parser counts one digit too few in a number that crosses the end of its buffer.
+_REFUSE_LONG_NUMBERS = {**NO_LIMITS, "maxNumLen": str(_MAX_EXACT_DIGITS - 1)}
 
 # A random text that no data holds. Being long, it is ruled out in most cells without a search.
 NUMBER_MARK = "<exact-number-7c1f0b9e52d84a6fb3e0d47a91c6285f>"
@@ -66,15 +68,25 @@ def parse_exact(text: Column, mark: str = NUMBER_MARK) -> Column:
 
 def _parse(text: Column, mark: str, enclosed: Callable[[Column], Column]) -> Column:
     is_demanding = (F.octet_length(text) > _MAX_STRING_LENGTH) | text.rlike(f"[.-9]{{{_MAX_EXACT_DIGITS + 1}}}")
-    unlimited = F.from_json(_between("[", enclosed(_wrapped(text, mark)), "]"), "array<variant>", NO_LIMITS)
-    return F.when(is_demanding, F.get(unlimited, 0)).otherwise(F.try_parse_json(enclosed(text)))
+    unlimited = _parse_with(enclosed(_wrapped(text, mark)), NO_LIMITS)
+    return F.when(is_demanding, unlimited).otherwise(F.try_parse_json(enclosed(text)))
+
+
+def _parse_with(text: Column, options: dict[str, str]) -> Column:
+    """`from_json` heeds its options only for a variant that lies inside another value."""
+    return F.get(F.from_json(_between("[", text, "]"), "array<variant>", options), 0)
 
 
 def parse_stored(text: Column) -> Column:
-    """`parse_exact`, except that valid JSON which no variant can hold is an error rather than null."""
+    """`parse_exact`, except that valid JSON which no variant can hold is an error rather than null.
+
+    Searching a text for long numbers costs nearly as much as parsing it. So arrays and objects first
+    go to a parser that refuses such numbers, and only what it refuses is searched.
+    """
+    ordinary = F.when(F.left(text, F.lit(1)).isin("[", "{"), _parse_with(text, _REFUSE_LONG_NUMBERS))
     is_valid = F.from_json(_between('{"v":', text, ',"ends":true}'), "ends boolean", ONLY_TEXTS)["ends"]
     problem = F.concat(F.lit("JSON is too large, too deep or repeats a member name: "), F.left(text, F.lit(60)))
-    return F.coalesce(parse_exact(text), F.when(is_valid, F.raise_error(problem)))
+    return F.coalesce(ordinary, parse_exact(text), F.when(is_valid, F.raise_error(problem)))
 
 
 def exact_json(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabsheaf.functions.field_types import as_array, typed_json
-from tabsheaf.functions.json_text import read_json
+from tabsheaf.functions.json_text import exact_json, parse_exact, parse_stored, read_json
 from tabsheaf.jobs.compact import compact_datasets
 from tabsheaf.jobs.export import export_dataset
 from tabsheaf.jobs.load import load_csv, load_query, register_dataset
@@ -72,6 +72,17 @@ def test_json_in_cells_is_read_exactly_and_must_be_one_value(spark):
     assert spark.range(1).select(written).first()[0] == f'{{"a":1.5,"b":{DIGITS[3]}}}'
 
 
+def test_the_quick_parser_of_stored_text_agrees_with_the_exact_one(spark):
+    """The padding moves numbers of about 38 digits across the end of the parser's buffer."""
+    numbers = [f"{start}{'7' * n_digits}" for start in ("", "-", "0.", "-0.0", "12.") for n_digits in range(34, 42)]
+    compact = [f'["{"x" * padding}",{number}]' for number in numbers for padding in (0, 3960, 3975, 3994, 3995)]
+    odd = ["[1] junk", "[1],2", "[1]] junk", "1,2", " [1]", "[1", "[1,[2]", "[01]", "[NaN]", "['a']", "[1,]", "{a:1}"]
+    odd += ['["\t"]', '["\\q"]', "[1e400,1E2,-0,1.50]", '{"é":"😀\\ud83d\\ude00"}', "[]", "{}", "null", "", None]
+    table, text = spark.createDataFrame([[each] for each in compact + odd], "text string"), F.col("text")
+    stored, exact = zip(*table.select(exact_json(parse_stored(text)), exact_json(parse_exact(text))).collect())
+    assert stored == exact and list(stored[: len(compact)]) == compact
+
+
 def test_a_huge_cell_on_several_lines_is_loaded_read_and_merged(empty_store, tmp_path):
     store, path = empty_store, tmp_path / "huge.csv"
     path.write_text(f'id,text\n1,a\n2,"{"x" * 21_000_000}\ny"\n3,c\n')
