@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabsheaf import Store
 from tabsheaf.model import CATALOG, CHUNKS
 from tabsheaf.models.features import is_held_out
-from tabsheaf.models.field_matches import CROWDED_CLUE, propose_matches
+from tabsheaf.models.field_matches import propose_matches
 from tabsheaf.models.field_types import LABELS, propose_types
 from tabsheaf.operators.keys import discover_keys
 from tabsheaf.queries import models, quality
@@ -143,8 +143,29 @@ def test_recall_holds_among_many_canonic_datasets_of_one_schema(spark, n_familie
     assert quality_row.n_true_matches > 0 and quality_row.recall > 0.95
 
 
+def test_copies_are_found_in_a_crowd_whose_list_of_types_is_their_only_clue(spark, either_join):
+    families, datasets = [first + second for first in "abcde" for second in "uvwxyz"], []
+    for family in families:
+        rows, other_rows = ([[f"{family}-{n}", f"{n} of {family}"] for n in range(at, at + 20)] for at in (10, 50))
+        datasets += [
+            (family, f"{family}code,{family}label", rows, {"is_canonic": True, "dataset_name": f"{family} sales"}),
+            (f"{family} copy", "p,q", other_rows, {"sametypes_as": family, "dataset_name": f"{family} archive"}),
+        ]
+    matches = propose_matches(*small_store(spark, datasets))
+    of_copies = matches.proposals.where("dataset_id % 2 = 1").select("dataset_id", "canonic_urn", "proposal")
+    assert_same_rows(of_copies.distinct(), [(2 * at + 1, family, "merge") for at, family in enumerate(families)])
+    assert matches.quality.first().recall == 1
+
+
+def test_a_crowded_clue_counts_without_a_shared_namespace_name_or_value(spark):
+    heads = [(f"head {n}", "code,label", [[f"c{n}", f"label {n}"]], {"is_canonic": True}) for n in range(30)]
+    stranger = ("stranger", "code,label", [["other", "values"]], {"ns_name": "elsewhere", "dataset_name": "y"})
+    proposals = propose_matches(*small_store(spark, [*heads, stranger])).proposals.where("dataset_id = 30")
+    assert_same_rows(proposals.select("field_name", "canonic_urn"), [("code", "head 0"), ("label", "head 0")])
+
+
 def test_a_crowd_of_equal_canonic_datasets_still_gives_proposals(spark):
-    rows, n_twins = [[f"c{n}", f"label {n}"] for n in range(20)], 3 * CROWDED_CLUE
+    rows, n_twins = [[f"c{n}", f"label {n}"] for n in range(20)], 48
     datasets = [(f"twin {n}", "code,label", rows, {"is_canonic": True}) for n in range(n_twins)]
     proposals = propose_matches(*small_store(spark, [*datasets, ("copy", "code,label", rows[2:], {})])).proposals
     expected = [(0, "twin 1", "merge"), *((at, "twin 0", "merge") for at in range(1, n_twins + 1))]
