@@ -52,12 +52,14 @@ class ChatFormat:
     """`ranks_path` is a byte-level BPE rank file. The two marks get the ids after its first free one.
 
     Turns whose role is `system_role` belong to no participant. A dialogue is cut between turns into
-    parts of about `part_bytes`.
+    parts of about `part_bytes`. A later part repeats about `context_share` of that from the turns just
+    before it, and as much from the dialogue's first system turns. Both are rounded up to whole turns.
     """
 
     ranks_path: str
     system_role: str = "system"
     part_bytes: int = 256 << 10
+    context_share: float = 0.125
 
 
 def rotate_perspectives(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
@@ -68,6 +70,9 @@ def rotate_perspectives(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
     exclusive) and as `loss_mask` (per token). A mark that a turn merely spells is ordinary text in
     `input_ids`. Parts ascend from 0, with gaps after very long turns, and no turn is cut or left out.
 
+    A later part opens with context: earlier system turns and the turns just before it, at least one.
+    These repeats have no loss, add no `speaker` and do not count in `n_turns`.
+
     Turns are ordered by `turn`, nulls last, then by role and by a hash of the text. Repeated rows count
     once. A null text is empty, a null role is one nameless participant, and null ids are one
     conversation. A part with system turns alone gives one row with a null speaker and no loss.
@@ -88,29 +93,64 @@ def rotate_perspectives(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
             yield pa.RecordBatch.from_pylist(examples, _EXAMPLE)
 
     prepare_workers(turns.sparkSession)
-    in_order = F.sort_array(F.collect_set(F.struct("place", "text")))
-    dialogue = F.transform(in_order, lambda turn: F.struct(turn.place.role.alias("role"), turn.text.alias("text")))
-    parts = _with_parts(turns, chat_format.part_bytes).groupBy("conv_id", "part").agg(dialogue.alias("turns"))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "text", "is_context")))
+    dialogue = F.transform(in_order, lambda turn: turn.withField("role", turn.place.role).dropFields("place"))
+    parts = _with_parts(turns, chat_format).groupBy("conv_id", "part").agg(dialogue.alias("turns"))
     return parts.mapInArrow(render, from_arrow_schema(_EXAMPLE))
 
 
-def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Number the parts by running totals over the turns' sizes alone. Most turns are in part 0 and need no lookup."""
+def _with_parts(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    """One row per turn and part that shows it, found from sizes alone. Most are only in part 0 and need no lookup."""
     conv_id, text = F.col("conv_id").cast("bigint").alias("conv_id"), text_or_empty()
     place = F.struct(conv_id, F.isnull("turn").alias("late"), "turn", "role", F.xxhash64(text).alias("text_hash"))
     rows = turns.select(conv_id, place.alias("place"), text.alias("text"))
     weight = F.octet_length(F.concat_ws("", "place.role", "text")).cast("bigint") + _BYTES_PER_TURN
     sizes = materialize(rows.select("conv_id", "place", weight.alias("weight")).distinct())
     summed = with_total_before(sizes, "before", weight="weight", group="conv_id", order=["place"])
-    later = materialize(summed.selectExpr("place", f"before div {part_bytes} as part").where("part > 0"))
+    later = materialize(_placements(summed, chat_format))
     joined = lookup_join(
         rows, later, ["place"], "left", spread_by=["place"], max_broadcast_bytes=TEXT_JOIN_BROADCAST_BYTES
     )
-    return joined.fillna({"part": 0})
+    return joined.fillna({"part": 0, "is_context": False})
+
+
+def _placements(summed: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    """Every `(place, part, is_context)` of the turns that a part after the first may show."""
+    part_bytes, context_bytes = chat_format.part_bytes, int(chat_format.context_share * chat_format.part_bytes)
+    is_system = F.col("place.role") == chat_format.system_role
+    placed = materialize(
+        summed.selectExpr(
+            "struct(conv_id) as conversation",
+            "place",
+            "weight",
+            f"before div {part_bytes} as own_part",
+            f"(before + weight) div {part_bytes} as part_of_next",
+            f"(before + weight + {context_bytes}) div {part_bytes} as last_part",
+        ).where((F.col("last_part") > 0) | is_system)
+    )
+    reached = F.explode(F.sequence("part_of_next", "last_part")).alias("part")
+    recent = placed.where("last_part > own_part").select("place", "own_part", reached)
+
+    later = placed.where("own_part > 0").withColumn("part", F.col("own_part"))
+    later_parts = later.select("conversation", "part").distinct()
+    system = placed.where(is_system).join(later.select("conversation").distinct(), "conversation", "left_semi")
+    system = with_total_before(system, "before", weight="weight", group="conversation", order=["place"])
+    opening = system.where(F.col("before") <= context_bytes).select("conversation", "place", "own_part")
+    instructions = lookup_join(later_parts, opening, ["conversation"], spread_by=["part"]).drop("conversation")
+
+    repeats = recent.unionByName(instructions).where("part > own_part")
+    at_home_too = repeats.select("place", "own_part", F.explode(F.array("own_part", "part")).alias("part"))
+    shown = at_home_too.unionByName(later.select("place", "own_part", "part"))
+    return shown.selectExpr("place", "part", "part > own_part as is_context").distinct()
 
 
 def _perspectives(dialogue: list[dict], chat_format: ChatFormat) -> Iterator[dict]:
     """The renderings of one part. Each turn is tokenized once, whatever the number of participants."""
+    new_roles = [turn["role"] for turn in dialogue if not turn["is_context"]]
+    if not new_roles:
+        # A very long turn spans this whole part, so there is nothing for the context to lead up to.
+        return
+    speakers = [role for role in dict.fromkeys(new_roles) if role != chat_format.system_role]
     encoding = load_byte_bpe(chat_format.ranks_path)
     start_id, end_id = encoding.max_token_value + 2, encoding.max_token_value + 3
     roles = dict.fromkeys(turn["role"] for turn in dialogue)
@@ -121,17 +161,17 @@ def _perspectives(dialogue: list[dict], chat_format: ChatFormat) -> Iterator[dic
 
     as_other = {role: header(_title(role, chat_format)) for role in roles}
     as_assistant, line_end = header("assistant"), ("\n", np.array(encoding.encode_ordinary("\n"), np.int32), False)
-    for speaker in [role for role in roles if role != chat_format.system_role] or [None]:
+    for speaker in speakers or [None]:
         segments = []
         for turn, body in zip(dialogue, bodies):
-            is_own = turn["role"] == speaker
+            is_own = bool(speakers) and turn["role"] == speaker
             opening = as_assistant if is_own else as_other[turn["role"]]
-            segments += [opening, (turn["text"] + END, body, is_own), line_end]
+            segments += [opening, (turn["text"] + END, body, is_own and not turn["is_context"]), line_end]
         texts, ids, has_loss = zip(*segments)
         ends = np.cumsum([len(text) for text in texts]).tolist()
         yield {
             "speaker": speaker,
-            "n_turns": len(dialogue),
+            "n_turns": len(new_roles),
             "text": "".join(texts),
             "loss_spans": [(end - len(text), end) for text, end, is_own in zip(texts, ends, has_loss) if is_own],
             "input_ids": np.concatenate(ids),

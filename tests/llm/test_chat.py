@@ -97,3 +97,35 @@ def test_a_huge_conversation_is_cut_into_parts_that_lose_no_turn(spark, configur
         said[row.speaker] += learned(row)
     assert said == {f"p{number}": [turn[3] for turn in turns[number::3]] for number in range(3)}
     assert max(row.n_turns for row in rows) < 60
+
+
+def shown(row):
+    return [message.partition("\n")[2] for message in row.text.split(f"{END}\n")[:-1]]
+
+
+def test_later_parts_open_with_the_system_turn_and_recent_turns_without_loss(spark, either_join, chat_format):
+    # With its role and markup each turn weighs 100 bytes, so a part has ten turns and repeats two.
+    roles = ["system", *["ana", "bob"] * 17]
+    texts = {
+        conv_id: [f"{conv_id} says {turn}".ljust(36 - len(role), ".") for turn, role in enumerate(roles)]
+        for conv_id in (1, None)
+    }
+    turns = [(conv_id, at, roles[at], text) for conv_id, said in texts.items() for at, text in enumerate(said)]
+    rows = rendered(spark, turns, replace(chat_format, part_bytes=1000))
+    assert len(rows) == 2 * 4 * 2
+    for row in rows:
+        said, first = texts[row.conv_id], 10 * row.part
+        new = said[first : first + 10]
+        assert shown(row) == ([said[0], *said[first - 2 : first]] if first else []) + new
+        assert learned(row) == [text for text, role in zip(new, roles[first:]) if role == row.speaker]
+        assert row.n_turns == len(new) and decoded(row.input_ids, chat_format) == row.text
+        assert decoded(compress(row.input_ids, row.loss_mask), chat_format) == END.join([*learned(row), ""])
+
+
+def test_a_reply_keeps_a_prompt_that_is_longer_than_a_part(spark, chat_format):
+    prompt = "Why? " * 700
+    said = [("cy", "Hello."), ("system", "Be brief."), ("cy", "So. " * 180), ("ana", prompt), ("bo", "Because.")]
+    rows = rendered(spark, [(1, at, *turn) for at, turn in enumerate(said)], replace(chat_format, part_bytes=1000))
+    assert sorted((row.part, row.speaker) for row in rows) == [(0, "ana"), (0, "cy"), (4, "bo")]
+    [reply] = [row for row in rows if row.part]
+    assert shown(reply) == ["Be brief.", prompt, "Because."] and learned(reply) == ["Because."]
