@@ -4,15 +4,18 @@ import json
 import random
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tabsheaf import Store
 from tabsheaf.model import CATALOG, CHUNKS
+from tabsheaf.models import field_matches, field_pairs
 from tabsheaf.models.features import is_held_out
 from tabsheaf.models.field_matches import propose_matches
 from tabsheaf.models.field_types import LABELS, propose_types
 from tabsheaf.operators.keys import discover_keys
+from tabsheaf.plans import scratch
 from tabsheaf.queries import models, quality
 from tabsheaf.queries.common import REPORTS_SETTING
 from tests.awkward import descriptor
@@ -172,6 +175,42 @@ def test_a_crowd_of_equal_canonic_datasets_still_gives_proposals(spark):
     assert_same_rows(proposals.select("dataset_id", "canonic_urn", "proposal").distinct(), expected)
 
 
+def crowd(n_families):
+    """Canonic datasets of one schema, each followed by a linked copy."""
+    datasets = []
+    for family in range(n_families):
+        rows = [[f"{family}-{n}", f"{n} of family {family}"] for n in range(20)]
+        datasets += [
+            (f"head {family}", "code,label", rows, {"is_canonic": True}),
+            (f"copy {family}", "code,label", rows, {"sametypes_as": f"head {family}"}),
+        ]
+    return datasets
+
+
+def test_field_pairs_are_not_kept_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    datasets = crowd(40)
+    assert propose_matches(*small_store(spark, datasets)).quality.first().recall == 1
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 10 * len(datasets)
+
+
+def test_small_blocks_and_counted_examples_lose_no_pair(spark, monkeypatch):
+    def fit_and_count(examples, identity, **options):
+        totals.update(examples.groupBy("label").sum("count").collect())
+        assert examples.count() == examples.select(*field_pairs.EVIDENCE, "label").distinct().count()
+        return fit_tree(examples, identity, **options)
+
+    n_families, totals, fit_tree = 40, {}, field_matches.fit_tree
+    monkeypatch.setattr(field_matches, "FIELDS_PER_BLOCK", 50)
+    monkeypatch.setattr(field_matches, "MAX_LISTED_EXAMPLES", 0)
+    monkeypatch.setattr(field_matches, "fit_tree", fit_and_count)
+    proposals = propose_matches(*small_store(spark, crowd(n_families))).proposals.where("dataset_id % 2 = 1")
+    n_training = sum(sha1_id(f"copy {family}") % 5 > 0 for family in range(n_families))
+    assert totals == {1: 2 * n_training, 0: (4 * n_families - 2) * n_training}
+    expected = [(2 * at + 1, f"head {at}", name, name) for at in range(n_families) for name in ("code", "label")]
+    assert_same_rows(proposals.select("dataset_id", "canonic_urn", "field_name", "canonic_field_name"), expected)
+
+
 def test_key_pairs_that_pass_the_trial_are_still_checked_on_all_rows(spark):
     rows = [[n // 20, n % 20, n % 20 if n else 1] for n in range(400)]
     keys = discover_keys(*small_store(spark, [("grid", "a,b,c", rows, {})]), trial_rows=10)
