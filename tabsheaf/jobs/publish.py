@@ -1,14 +1,15 @@
 """Publishing a whole store as data packages, CSV files with descriptors, that can be read without it.
 
-    <folder>/data/dataset=<id>/part=<n>/    one CSV file: a header and the next rows, in stored order
-    <folder>/packages/                      one JSON descriptor per file, with paths relative to <folder>
+    <folder>/data/        CSV files, each with a header and the next rows of one dataset, in stored order
+    <folder>/packages/    one JSON descriptor per file, with paths relative to <folder>
 
-All datasets are written by one job, and a large one by many tasks.
+All datasets are written by one job, and a large one by many tasks. There are at least as many files
+as datasets, so wherever pyarrow reaches the folder, the tasks write and read them and none is listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsheaf.functions import names
@@ -25,6 +26,7 @@ from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.numbering import with_preceding_total
 from tabsheaf.plans.scratch import materialize, scratch_scope
 from tabsheaf.sources.text_files import read_csv_records
+from tabsheaf.storage import record_files
 from tabsheaf.storage.files import without_wildcards
 from tabsheaf.store import Store
 
@@ -43,8 +45,10 @@ def export_packages(store: Store, folder: str, rows_per_file: int = ROWS_PER_FIL
     judged = describe(store.catalog).withColumn("reason", reason)
     with scratch_scope():
         datasets = judged.where("reason is null")
-        _write_files(store.chunks, datasets.select("dataset_id", "layout", "field_names"), folder, rows_per_file)
-        _write_descriptors(datasets, folder)
+        layouts = datasets.select("dataset_id", "layout", "field_names")
+        records = _records(store.chunks, layouts, rows_per_file)
+        write = _write_in_tasks if record_files.can_reach(store.spark, folder) else _write_by_spark
+        _write_descriptors(datasets, write(records, folder), folder)
     return judged.where("reason is not null").select("urn", "reason")
 
 
@@ -59,15 +63,33 @@ def read_packages(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("urn", urn)
         .select("urn", "field_types", "key_names", F.posexplode("paths").alias("part", "path"))
     )
-
-    records = read_csv_records(spark, [f"{folder}/data"], recursive=True).withColumn("path", _relative(F.col("uri")))
-    cells = split_cells(F.col("record_text"), F.lit(",")).alias("cells")
+    read = _read_in_tasks if record_files.can_reach(spark, folder) else _read_by_spark
+    cells = split_cells(F.col("record_text"), F.lit(","))
+    return read(files, folder).select("urn", "row_no", cells.alias("cells"), "field_types", "key_names")
+
+
+def _read_in_tasks(files: DataFrame, folder: str) -> DataFrame:
+    """Only files that others follow are counted beforehand, so the rows get their numbers without a shuffle."""
+    dataset_id = F.regexp_extract("path", r"(-?[0-9]+)(_[0-9]+\.csv$|/part=)", 1).try_cast("bigint")
+    in_order = Window.partitionBy("urn").orderBy(dataset_id, "part", "path")
+    counted = files.withColumn("is_followed", F.lead("path").over(in_order).isNotNull()).where("is_followed")
+    rows = record_files.read_records(counted.select("path"), folder).where("record_no > 0")
+    rows_before = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = files.join(rows.groupBy("path").count(), "path", "left").withColumn("rows_before", rows_before)
+    records = record_files.read_records(placed, folder, first_only=["field_types", "key_names"])
+    row_no = F.when(F.col("record_no") > 0, F.zeroifnull("rows_before") + F.col("record_no")).otherwise(0)
+    return records.where("record_no > 0 or part = 0").withColumn("row_no", row_no)
+
+
+def _read_by_spark(files: DataFrame, folder: str) -> DataFrame:
+    records = read_csv_records(files.sparkSession, [f"{folder}/data"], recursive=True)
+    records = records.withColumn("path", _relative(F.col("uri")))
     headers = records.where("line_no = 0").join(files.where("part = 0"), "path")
     rows = lookup_join(records.where("line_no > 0"), files.select("path", "urn"), ["path"], spread_by=["line_no"])
     placed = rows.selectExpr("urn", "file_start + line_no as place", "record_text")
     numbered = with_preceding_total(placed, "n_before", weight=F.lit(1), group=["urn"], position="place")
-    return numbered.select("urn", (F.col("n_before") + 1).alias("row_no"), cells).unionByName(
-        headers.select("urn", F.col("line_no").alias("row_no"), cells, "field_types", "key_names"),
+    return numbered.select("urn", (F.col("n_before") + 1).alias("row_no"), "record_text").unionByName(
+        headers.select("urn", F.col("line_no").alias("row_no"), "record_text", "field_types", "key_names"),
         allowMissingColumns=True,
     )
 
@@ -80,30 +102,46 @@ def _record(cells: Column) -> Column:
     return F.array_join(F.transform(cells, quote_cell), ",")
 
 
-def _write_files(chunks: DataFrame, datasets: DataFrame, folder: str, rows_per_file: int) -> None:
-    """A row that opens a further file brings that file's header along."""
+def _records(chunks: DataFrame, datasets: DataFrame, rows_per_file: int) -> DataFrame:
+    """`(dataset_id, part, row_no, lines)`. A row that opens a further file brings that file's header along."""
     header, row_no = _record(F.col("field_names")), F.col("row_no")
     opens_file = (row_no > 1) & ((row_no - 1) % rows_per_file == 0)
     lines = F.concat_ws("\n", F.when(opens_file, header), _record(field_cells(F.col("row"), F.col("field_names"))))
     rows = explode_rows(with_rows_before(chunks_of(chunks, datasets)))
-    (
+    return (
         rows.select("dataset_id", quotient(row_no - 1, rows_per_file), row_no, lines)
         .union(datasets.select("dataset_id", F.lit(0), F.lit(0), header))
-        .toDF("dataset", "part", "row_no", "lines")
+        .toDF("dataset_id", "part", "row_no", "lines")
+    )
+
+
+def _write_in_tasks(records: DataFrame, folder: str) -> DataFrame:
+    """Write `data/<run of ids>/<id>_<part>.csv`, and return the files as `(dataset_id, part, path)`."""
+    # Writing no rows creates the folder, and refuses one that exists.
+    records.select("part", "lines").limit(0).write.partitionBy("part").text(f"{folder}/data")
+    run = quotient(F.col("dataset_id"), IDS_PER_PACKAGE)
+    path = F.format_string("data/%s/%s_%s.csv", run, "dataset_id", "part")
+    return record_files.write_records(records, folder, ["dataset_id", "part"], path, order="row_no", text="lines")
+
+
+def _write_by_spark(records: DataFrame, folder: str) -> DataFrame:
+    """Write one file to each `data/dataset=<id>/part=<part>`, and return them as `(dataset_id, part, path)`."""
+    (
+        records.withColumnRenamed("dataset_id", "dataset")
         .repartition("dataset", "part")
         .sortWithinPartitions("dataset", "part", "row_no")
         .drop("row_no")
         .write.partitionBy("dataset", "part")
         .text(f"{folder}/data")
     )
-
-
-def _write_descriptors(datasets: DataFrame, folder: str) -> None:
-    reader = datasets.sparkSession.read.option("recursiveFileLookup", True)
+    reader = records.sparkSession.read.option("recursiveFileLookup", True)
     listing = reader.load(without_wildcards(f"{folder}/data"), "binaryFile")
     path = _relative(F.col("path"))
     dataset_id, part = (F.regexp_extract(path, f"/{key}=(-?[0-9]+)/", 1).cast("bigint") for key in ("dataset", "part"))
-    files = listing.select(dataset_id.alias("dataset_id"), part.alias("part"), path.alias("path"))
+    return listing.select(dataset_id.alias("dataset_id"), part.alias("part"), path.alias("path"))
+
+
+def _write_descriptors(datasets: DataFrame, files: DataFrame, folder: str) -> None:
     resource = with_members(
         F.col("info"),
         ns=json_scalar(F.col("ns_name")),

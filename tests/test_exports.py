@@ -7,8 +7,10 @@ from pyspark.errors import AnalysisException
 from tabsheaf.jobs import export, publish
 from tabsheaf.operators.assertions import expand_lists, report_text
 from tabsheaf.operators.rows import pack_rows
-from tests.awkward import CELL_TEXTS, FIELD_NAMES
+from tabsheaf.storage import record_files
+from tests.awkward import CELL_TEXTS, FIELD_NAMES, descriptor
 from tests.comparing import assert_same_rows
+from tests.small_stores import store_of
 
 
 def files_in(folder):
@@ -97,3 +99,25 @@ def test_published_packages_can_be_read_without_the_library(spark, store, tmp_pa
     assert [file[0] for file in files] == [["n"]] * 3 and [row for file in files for row in file[1:]] == rows
     read_back = publish.read_packages(spark, str(folder)).where("urn = 'long'").select("row_no", "cells")
     assert_same_rows(read_back, enumerate([["n"], *rows]))
+
+
+def test_publishing_needs_no_folder_per_dataset_and_overwrites_nothing(spark, tmp_path):
+    store = store_of(spark, tmp_path, **{f"d{n}": ("tab-aoa", descriptor("n"), [f"[[{n}]]"]) for n in range(30)})
+    folder = tmp_path / "published [1] 100%"
+    publish.export_packages(store, str(folder))
+    [run] = [each for each in (folder / "data").rglob("*") if each.is_dir()]
+    assert sorted(file.read_text() for file in run.iterdir()) == sorted(f'"n"\n"{n}"\n' for n in range(30))
+    with pytest.raises(AnalysisException, match="already exists"):
+        publish.export_packages(store, str(folder))
+
+
+@pytest.mark.parametrize("in_tasks", [True, False], ids=["pyarrow", "spark"])
+def test_published_records_survive_the_borders_of_files_and_batches(spark, tmp_path, configure, monkeypatch, in_tasks):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    monkeypatch.setattr(record_files, "_BATCH_ROWS", 2)
+    monkeypatch.setattr(record_files, "can_reach", lambda *_: in_tasks)
+    rows = [[text] for text in (None, "", 'a"\nb', "\n\n", "\r", "é\r\n", '"', None, "x" * 100_000, None)]
+    texts, empty = ("tab-aoa", descriptor("text"), [json.dumps(rows)]), ("tab-aoa", descriptor("a,b"), [])
+    publish.export_packages(store_of(spark, tmp_path, texts=texts, empty=empty), f"{tmp_path}/out", rows_per_file=3)
+    expected = [("empty", 0, ["a", "b"]), *(("texts", *each) for each in enumerate([["text"], *rows]))]
+    assert_same_rows(publish.read_packages(spark, f"{tmp_path}/out").select("urn", "row_no", "cells"), expected)
