@@ -21,7 +21,7 @@ from tabsheaf.functions.numbers import quotient
 from tabsheaf.functions.text import normalize_term
 from tabsheaf.model import TABULAR_LAYOUTS
 from tabsheaf.operators.catalog import describe, has_fields
-from tabsheaf.operators.rows import chunks_of, explode_rows, with_rows_before
+from tabsheaf.operators.rows import explode_rows, numbered_chunks_of
 from tabsheaf.plans.joins import lookup_join
 from tabsheaf.plans.numbering import with_preceding_total
 from tabsheaf.plans.scratch import materialize, scratch_scope
@@ -107,7 +107,7 @@ def _records(chunks: DataFrame, datasets: DataFrame, rows_per_file: int) -> Data
     header, row_no = _record(F.col("field_names")), F.col("row_no")
     opens_file = (row_no > 1) & ((row_no - 1) % rows_per_file == 0)
     lines = F.concat_ws("\n", F.when(opens_file, header), _record(field_cells(F.col("row"), F.col("field_names"))))
-    rows = explode_rows(with_rows_before(chunks_of(chunks, datasets)))
+    rows = explode_rows(numbered_chunks_of(chunks, datasets))
     return (
         rows.select("dataset_id", quotient(row_no - 1, rows_per_file), row_no, lines)
         .union(datasets.select("dataset_id", F.lit(0), F.lit(0), header))

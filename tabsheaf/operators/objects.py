@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from tabsheaf.functions.arrays import position_map
 from tabsheaf.functions.binding import let
 from tabsheaf.functions.cells import row_json
-from tabsheaf.functions.json_text import MEMBERS, json_scalar, read_exact
+from tabsheaf.functions.json_text import MEMBERS, NO_LIMITS, json_scalar, read_exact
 from tabsheaf.operators.validation import keyed_rows
+from tabsheaf.plans.joins import lookup_join
+from tabsheaf.plans.scratch import materialize
+
+# A group with more rows than this is merged member by member, on many tasks.
+MAX_GATHERED_ROWS = 1000
+# So is one with several rows that together have more bytes than this.
+MAX_GATHERED_BYTES = 4 << 20
+# Compact JSON holds no control characters, so these can mark where its members and their names end.
+_AFTER_MEMBER, _AFTER_NAME = "\n", "\t"
 
 
 def merge_objects(df: DataFrame, group: Sequence[str], objects: str, order: str) -> DataFrame:
@@ -39,17 +48,73 @@ def merge_rows_by_key(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _merge_members(df: DataFrame, group: Sequence[str], members: Column, order: str) -> DataFrame:
+    """Each object is shuffled once, as one text. Only those of large groups are taken apart, to be reduced first."""
+    texts = F.transform_values(members, lambda key, value: F.concat_ws(_AFTER_NAME, json_scalar(key), row_json(value)))
+    text = F.coalesce(F.array_join(F.sort_array(F.map_entries(texts))["value"], _AFTER_MEMBER), F.lit(""))
+    rows = materialize(df.select(F.struct(*group).alias("group"), F.col(order).alias("turn"), text.alias("members")))
+    # Groups with equal hashes are measured together, which at worst makes a small one count as large.
+    rows = rows.withColumn("group_hash", F.xxhash64("group"))
+    large = materialize(
+        rows.groupBy("group_hash")
+        .agg(F.count("*").alias("n_rows"), F.sum(F.octet_length("members")).alias("n_bytes"))
+        .where(f"n_rows > {MAX_GATHERED_ROWS} or (n_rows > 1 and n_bytes > {MAX_GATHERED_BYTES})")
+        .select("group_hash")
+    )
+    if large.isEmpty():
+        merged = _merge_small_groups(rows)
+    else:
+        of_small, of_large = (
+            lookup_join(rows, large, ["group_hash"], how, spread_by=["turn"]) for how in ("left_anti", "left_semi")
+        )
+        merged = _merge_small_groups(of_small).unionByName(_merge_large_groups(of_large))
+    inside = F.replace(F.replace("members", F.lit(_AFTER_NAME), F.lit(":")), F.lit(_AFTER_MEMBER), F.lit(","))
+    return merged.select("group.*", "first", "n_rows", F.concat(F.lit("{"), inside, F.lit("}")).alias("doc"))
+
+
+def _entries(members: Column, turn: Column) -> Column:
+    """An object's members as `(name, turn, text)`, so that of those with one name the greatest wins."""
+
+    def entry(text: Column) -> Column:
+        quoted = F.substring_index(text, _AFTER_NAME, 1)
+        unescaped = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>", NO_LIMITS)[0]
+        name = F.when(quoted.contains("\\"), unescaped).otherwise(F.replace(quoted, F.lit('"')))
+        return F.struct(name.alias("name"), turn.alias("turn"), text.alias("text"))
+
+    return F.transform(F.array_remove(F.split(members, _AFTER_MEMBER), ""), entry)
+
+
+def _merge_small_groups(rows: DataFrame) -> DataFrame:
+    def winners(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, index: ~entry["name"].eqNullSafe(F.get(entries, index + 1)["name"]))
+
+    # Collecting reduces nothing, so the rows are shuffled first.
+    gathered = (
+        rows.repartition("group")
+        .groupBy("group")
+        .agg(
+            F.min("turn").alias("first"),
+            F.count("*").alias("n_rows"),
+            F.collect_list(F.struct("members", "turn")).alias("rows"),
+        )
+    )
+    entries = F.sort_array(F.flatten(F.transform("rows", lambda row: _entries(row["members"], row["turn"]))))
+    merged = F.array_join(let(entries, winners)["text"], _AFTER_MEMBER)
+    members = F.when(F.col("n_rows") == 1, F.col("rows")[0]["members"]).otherwise(merged)
+    return gathered.select("group", "first", "n_rows", members.alias("members"))
+
+
+def _merge_large_groups(rows: DataFrame) -> DataFrame:
     """Members are reduced one by one before the shuffle, so only the winners of a group meet, however large it is."""
-    entries = F.map_entries(F.transform_values(members, lambda _, value: row_json(value)))
     # Every row also gives one entry without a name, by which the rows are counted.
-    counted = F.array_append(F.coalesce(entries, F.array()), F.lit(None).cast("struct<key:string,value:string>"))
+    nothing = F.lit(None).cast("string")
+    nameless = F.struct(nothing.alias("name"), "turn", nothing.alias("text"))
     winners = (
-        df.select(F.struct(*group).alias("group"), F.col(order).alias("turn"), F.inline(counted))
-        .groupBy("group", "key")
-        .agg(F.expr("max(struct(turn, value)).value as value"), F.min("turn").alias("first"), F.count("*").alias("n"))
+        rows.select("group", F.inline(F.array_append(_entries(F.col("members"), F.col("turn")), nameless)))
+        .groupBy("group", "name")
+        .agg(F.expr("max(struct(turn, text)).text as text"), F.min("turn").alias("first"), F.count("*").alias("n"))
+    )
+    named = F.collect_list(F.when(F.isnotnull("name"), F.struct("name", "text")))
+    members = F.array_join(F.sort_array(named)["text"], _AFTER_MEMBER)
+    return winners.groupBy("group").agg(
+        F.min("first").alias("first"), F.max("n").alias("n_rows"), members.alias("members")
     )
-    text = F.concat(json_scalar(F.col("key")), F.lit(":"), "value")
-    member = F.when(F.isnotnull("key"), F.struct("key", text.alias("text")))
-    doc = F.concat(F.lit("{"), F.array_join(F.sort_array(F.collect_list(member))["text"], ","), F.lit("}"))
-    merged = winners.groupBy("group").agg(F.min("first").alias("first"), F.max("n").alias("n_rows"), doc.alias("doc"))
-    return merged.select("group.*", "first", "n_rows", "doc")

@@ -13,7 +13,7 @@ from tabsheaf.functions.cells import key_cells
 from tabsheaf.functions.field_types import CHECKED_TYPES, is_misfit
 from tabsheaf.functions.json_text import is_filled_array, is_object
 from tabsheaf.operators.catalog import describe, describe_keys
-from tabsheaf.operators.rows import chunks_of, explode_rows, rows_in_chunk, rows_with_cells, with_rows_before
+from tabsheaf.operators.rows import chunks_of, explode_rows, numbered_chunks_of, rows_in_chunk, rows_with_cells
 
 CHECKED_LAYOUTS = ("tab-aoa", "tab-1apr", "tab-aoo")
 
@@ -102,9 +102,8 @@ def find_misfits(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     ).where(is_misfit(F.col("cell_text"), F.col("field_type")))
 
 
-def _keyed_chunks(chunks: DataFrame, catalog: DataFrame, has_key: Column) -> DataFrame:
-    keyed = describe_keys(catalog).where(has_key)
-    return chunks_of(chunks, keyed.select("dataset_id", "layout", "field_names", "key_positions"))
+def _keyed_datasets(catalog: DataFrame, has_key: Column) -> DataFrame:
+    return describe_keys(catalog).where(has_key).select("dataset_id", "layout", "field_names", "key_positions")
 
 
 def _key_of(row: Column) -> Column:
@@ -113,7 +112,7 @@ def _key_of(row: Column) -> Column:
 
 def keyed_rows(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows that have a whole primary key, with their `row_no`, `key_cells` and `field_names`."""
-    rows = explode_rows(with_rows_before(_keyed_chunks(chunks, catalog, ~has_null(F.col("key_positions")))))
+    rows = explode_rows(numbered_chunks_of(chunks, _keyed_datasets(catalog, ~has_null(F.col("key_positions")))))
     return with_evaluated(rows, key_cells=_key_of(F.col("row"))).where(~has_null(F.col("key_cells")))
 
 
@@ -130,7 +129,7 @@ def find_repeated_keys(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def key_texts(chunks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each keyed dataset's rows with their key cells joined by ';'. A null cell or an unknown key name gives null."""
-    keyed = _keyed_chunks(chunks, catalog, F.isnotnull("key_names"))
+    keyed = chunks_of(chunks, _keyed_datasets(catalog, F.isnotnull("key_names")))
     rows = explode_rows(keyed).withColumn("key_cells", _key_of(F.col("row")))
     key_text = F.when(~has_null(F.col("key_cells")), F.array_join("key_cells", ";"))
     return rows.select("chunk_id", "pos", "dataset_id", key_text.alias("key_text"))

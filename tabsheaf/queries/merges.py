@@ -12,7 +12,7 @@ from tabsheaf.jobs.compact import compact_datasets
 from tabsheaf.jobs.convert import convert_to_arrays
 from tabsheaf.jobs.upsert import upsert
 from tabsheaf.operators.objects import merge_rows_by_key
-from tabsheaf.operators.rows import PLACE, chunks_of, explode_rows, with_rows_before
+from tabsheaf.operators.rows import PLACE, chunks_of, explode_rows, numbered_chunks_of, with_rows_before
 from tabsheaf.operators.summary import with_row_counts
 from tabsheaf.operators.validation import chunk_statistics
 from tabsheaf.plans.joins import lookup_join
@@ -136,7 +136,7 @@ def layout_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = convert_to_arrays(store)
     write_report(verdicts.where("reason is not null"), "refused-conversions")
     datasets = materialize(store.catalog.join(verdicts, "dataset_id", "left_semi").select("dataset_id", "layout"))
-    rows = explode_rows(with_rows_before(chunks_of(store.chunks, datasets)), as_json=True)
+    rows = explode_rows(numbered_chunks_of(store.chunks, datasets), as_json=True)
     return rows.select("dataset_id", "row_no", "layout", "row_json")
 
 
