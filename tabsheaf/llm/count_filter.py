@@ -33,6 +33,7 @@ _BITS_SET = 5
 _TEXT_BYTES_PER_SHARD = 4 << 20
 _TEXT_BYTES_PER_BLOCK = 4 << 20
 _KEYS_PER_RUN = 1 << 20
+_KEYS_PER_STEP = 1 << 15
 
 _SEEDS = scramble(np.arange(1, 2**16 + 1, dtype=np.uint64))
 _BIT_PATTERNS = np.bitwise_or.reduce([np.uint64(1) << ((_SEEDS >> 6 * bit) & 63) for bit in range(_BITS_SET)])
@@ -98,11 +99,7 @@ def count_keys(
     @tidy
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _in_runs(keys_of(piece["text"]).values.ravel() for piece in text_slices(batches)):
-            keys, counts = np.unique(run, return_counts=True)
-            shards, bounds = _by_shard(keys, n_shards)
-            yield pa.record_batch(
-                {"shard": shards, "keys": pack_ascending(keys, bounds), "counts": pack(counts, bounds)}
-            )
+            yield from _packed_sums(run, n_shards)
 
     @tidy
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,6 +295,18 @@ def _in_runs(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
+def _packed_sums(run: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Sort a run in place and count its keys a stretch at a time, since packing needs many working copies.
+
+    A key that spans several stretches gets a sum in each, which its shard adds up like any others.
+    """
+    run.sort()
+    for start in range(0, len(run), _KEYS_PER_STEP):
+        keys, counts = np.unique(run[start : start + _KEYS_PER_STEP], return_counts=True)
+        shards, bounds = _by_shard(keys, n_shards)
+        yield pa.record_batch({"shard": shards, "keys": pack_ascending(keys, bounds), "counts": pack(counts, bounds)})
+
+
 def _totals(runs: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of a shard's runs, ascending, and the sum of each one's counts."""
     waiting, n_new = [], 0

@@ -37,6 +37,7 @@ from tabsheaf.llm.count_filter import (
     short_key_mask,
 )
 from tabsheaf.llm.word_hashes import Keys, hash_shingles
+from tabsheaf.llm.workers import tidy
 from tabsheaf.plans.graphs import connected_components
 from tabsheaf.plans.joins import lookup_join, salted_join
 from tabsheaf.plans.scratch import materialize
@@ -242,6 +243,7 @@ def _candidates(met: DataFrame, similarity: Similarity) -> DataFrame:
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates that link, as `(a, b, jaccard)`."""
 
+    @tidy
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = (batch[name].to_pylist() for name in ("shingle", "a_size", "b_size"))

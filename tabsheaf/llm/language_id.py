@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsheaf.llm.corpus import wrapped
-from tabsheaf.llm.workers import flat_bytes, padded, prepare_workers, text_slices
+from tabsheaf.llm.workers import flat_bytes, padded, prepare_workers, text_slices, tidy
 from tabsheaf.sources.tables import local_table
 
 UNDETERMINED = "und"
@@ -185,6 +185,7 @@ def _sample(usable: DataFrame, n_texts: Mapping[str, int], quota: int) -> DataFr
     A cut-off on the key leaves about twice the quota, so only those rows are shuffled and ranked.
     """
 
+    @tidy
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, max_rows=_ROWS_PER_SLICE):
             features = [row.tobytes() for row in _features(piece["text"]).astype(np.float16)]
@@ -209,25 +210,31 @@ def _train_machines(sample: DataFrame, matches: Sequence[tuple[list[str], list[s
         for language in contestant
     ]
 
-    def train(rows: pa.Table) -> pa.Table:
-        order = pc.sort_indices(rows, [("key", "ascending"), ("sign", "ascending")]).to_pylist()
-        features = [np.frombuffer(rows["features"][row].as_buffer(), np.float16) for row in order]
-        weights = _fit_machine(features, rows["sign"].to_numpy()[order])
-        return pa.table({"machine": rows["machine"][:1], "weights": [weights.tobytes()]})
+    @tidy
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = []
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            machine, features = row["machine"], np.frombuffer(row["features"], np.float16)
+            used = np.flatnonzero(features).astype(np.uint16)
+            examples.append((row["key"], row["sign"], used, features[used].astype(np.float32)))
+        _, signs, columns, values = zip(*sorted(examples, key=lambda example: example[:2]))
+        weights = _fit_machine(columns, values, np.array(signs))
+        yield pa.record_batch({"machine": pa.array([machine], pa.int32()), "weights": [weights.tobytes()]})
 
     entered = sample.join(local_table(sample.sparkSession, sides, "lang string, machine int, sign int"), "lang")
     return entered.groupBy("machine").applyInArrow(train, "machine int, weights binary")
 
 
-def _fit_machine(features: Sequence[np.ndarray], signs: np.ndarray, cost: float = 2.0) -> np.ndarray:
+def _fit_machine(
+    columns: Sequence[np.ndarray], values: Sequence[np.ndarray], signs: np.ndarray, cost: float = 2.0
+) -> np.ndarray:
     """A linear machine with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008).
 
     Errors on the smaller side cost more, so that both sides weigh the same. The rows have length 1
-    and come in hash order, which is as good as a shuffle.
+    and come in hash order, which is as good as a shuffle. Each is given by its non-zero `values` and
+    their `columns`.
     """
     slack = {sign: np.mean(signs == sign) / cost for sign in (1, -1)}
-    columns = [np.flatnonzero(row).astype(np.uint16) for row in features]
-    values = [row[used].astype(np.float32) for row, used in zip(features, columns)]
     weights, duals = np.zeros(_N_FEATURES, np.float32), [0.0] * len(signs)
     for _ in range(20):
         largest_step = 0.0

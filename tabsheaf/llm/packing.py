@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabsheaf.llm.corpus import blocks_for
 from tabsheaf.llm.tokenizing import TOKEN_ID, load_encoder
-from tabsheaf.llm.workers import in_groups, prepare_workers, text_slices, tidy
+from tabsheaf.llm.workers import in_groups, prepare_workers, release_memory, text_slices, tidy
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
@@ -60,13 +60,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     @tidy
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, parts in in_groups(batches, "pool"):
-            next_sequence = first_id = pool * _IDS_PER_POOL
-            # A pool can outgrow its size, by very long texts or repeated rows, and is then packed in instalments.
-            for pieces in _instalments(_cut(parts, packing, first_id), 4 * packing.pool_bytes):
-                sequences, offsets = best_fit_decreasing(pieces["length"].to_pylist(), packing.window)
-                placed = pieces.append_column("sequence_id", pa.array(sequences + next_sequence))
-                yield from placed.append_column("offset", pa.array(offsets)).to_batches()
-                next_sequence += int(sequences.max()) + 1
+            yield from _pack_pool(parts, packing, pool * _IDS_PER_POOL)
 
     prepare_workers(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -137,22 +131,36 @@ class _OpenSequences:
             node, value = node // 2, max(value, self._largest[node ^ 1])
 
 
+def _pack_pool(batches: Iterable[pa.RecordBatch], packing: Packing, first_id: int) -> Iterator[pa.RecordBatch]:
+    next_sequence = first_id
+    # A pool can outgrow its size, by very long texts or repeated rows, and is then packed in instalments.
+    for pieces in _instalments(_cut(batches, packing, first_id), 4 * packing.pool_bytes):
+        sequences, offsets = best_fit_decreasing(pieces["length"].to_pylist(), packing.window)
+        placed = pieces.append_column("sequence_id", pa.array(sequences + next_sequence))
+        yield from placed.append_column("offset", pa.array(offsets)).to_batches()
+        next_sequence += int(sequences.max()) + 1
+
+
 def _cut(batches: Iterable[pa.RecordBatch], packing: Packing, next_row: int) -> Iterator[pa.RecordBatch]:
     """Tokenize documents and cut them into full windows and a rest."""
     for batch in text_slices(batches, max_bytes=4 << 20):
+        # Tokenizing works in Arrow's pool and cutting in the C heap, and neither can reuse what the other has freed.
+        release_memory()
         ids, bounds = load_encoder(packing.tokenizer_path).encode(batch["text"])
+        release_memory()
         ids, sizes = np.insert(ids, bounds[1:], packing.end_id), np.diff(bounds) + 1
         n_pieces = -(-sizes // packing.window)
         rows = np.repeat(np.arange(len(sizes)), n_pieces)
         starts = (np.arange(len(rows)) - (np.cumsum(n_pieces) - n_pieces)[rows]) * packing.window
         lengths = np.minimum(sizes[rows] - starts, packing.window)
+        ends = pa.array(np.append(0, np.cumsum(lengths)) * ids.itemsize, pa.int32())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": sizes[rows],
-                "ids": [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])],
+                "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, ends.buffers()[1], pa.py_buffer(ids)]),
                 "row_id": rows + next_row,
             }
         )

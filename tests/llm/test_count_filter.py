@@ -61,6 +61,19 @@ def test_a_shard_does_not_hold_all_sums_of_its_frequent_keys(monkeypatch):
     assert peak_bytes < 1 << 20
 
 
+def test_a_run_is_counted_in_less_room_than_it_takes():
+    rare, frequent = np.arange(900_000, dtype=np.uint64) << 44, np.full(100_000, 2**63, np.uint64)
+    run = np.random.default_rng(0).permutation(np.concatenate([rare, frequent]))
+    expected = np.unique(run, return_counts=True)
+    np.testing.assert_equal(count_filter._totals(count_filter._packed_sums(run.copy(), 5)), expected)
+    tracemalloc.start()
+    shards = {shard for batch in count_filter._packed_sums(run, 5) for shard in batch["shard"].to_pylist()}
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert shards == set(range(5))
+    assert peak_bytes < run.nbytes
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "routed"])
 def test_counts_are_right_with_more_shards_than_keys(spark, configure, monkeypatch, max_broadcast_bytes):
     """Tiny batches make the rows of one shard span several, and the unseen words ask shards that hold nothing."""

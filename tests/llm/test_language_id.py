@@ -36,6 +36,16 @@ def test_close_languages_are_told_apart_on_held_out_texts(spark, model):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_the_model_does_not_depend_on_how_its_examples_are_batched(spark, configure):
+    def learned_weights():
+        model = fit_language_model(documents_table(spark, corpus(range(20))))
+        return [tournament.weights.tobytes() for tournament in (model.between, *model.within)]
+
+    at_once = learned_weights()
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    assert learned_weights() == at_once
+
+
 def test_the_whole_text_decides_and_nothing_else(spark, model):
     text = prose(1, 2000, SYLLABLES["da"]) + " " + prose(2, 200_000, SYLLABLES["pt"])
     short = prose(3, 5, SYLLABLES["no"])
